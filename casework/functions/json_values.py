@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Variant types of a JSON string or integer. An integer too long for a bigint becomes a decimal of
-# 19 digits or more; a shorter whole decimal was written with a fraction, like 12.0.
-_STRING_OR_INTEGER = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
+# The variant type of an integer too long for a bigint. A whole decimal of fewer than 19 digits was
+# written with a fraction, like 12.0.
+_LONG_INTEGER = r"\ADECIMAL\((?:19|[23]\d),0\)"
 
 # How the variant type of each kind of JSON value begins. Every other type is a number.
 _JSON_TYPES = {
@@ -19,7 +19,8 @@ _JSON_TYPES = {
 
 def json_text(value: Column) -> Column:
     """A JSON string unchanged, a JSON integer as its digits, and null for any other value."""
-    is_text = F.schema_of_variant(value).rlike(_STRING_OR_INTEGER)
+    kind = F.schema_of_variant(value)
+    is_text = kind.isin("STRING", "BIGINT") | kind.rlike(_LONG_INTEGER)
     return F.when(is_text, value.try_cast("string"))
 
 

@@ -25,19 +25,21 @@ def parse_instant(column: str) -> Column:
     dates and clock times.
     """
     text = F.col(column)
-    length = F.length(text)
     sign = F.substring(text, -6, 1)
-    has_offset = (length > 10) & sign.isin("+", "-")
-    clock_as_utc = (
-        F.when(text.endswith("Z"), text)
-        .when(length == 10, F.concat(text, F.lit("T00:00:00Z")))
-        .when(has_offset, F.concat(F.left(text, length - 6), F.lit("Z")))
-        .otherwise(F.concat(text, F.lit("Z")))
-    )
     hours = F.substring(text, -6, 3).try_cast("bigint")
     minutes = F.concat(sign, F.substring(text, -2, 2)).try_cast("bigint")
-    offset = F.when(has_offset, hours * HOUR + minutes * MINUTE).otherwise(0)
-    return F.when(text.rlike(_READABLE), shifted(clock_as_utc.try_cast("timestamp"), -offset))
+    local_clock = F.left(text, F.length(text) - 6)
+
+    def cast(start: Column, ending: str) -> Column:
+        return F.concat(start, F.lit(ending)).try_cast("timestamp")
+
+    return (
+        F.when(~text.rlike(_READABLE), None)
+        .when(text.endswith("Z"), text.try_cast("timestamp"))
+        .when(~text.contains(":"), cast(text, "T00:00:00Z"))
+        .when(sign.isin("+", "-"), shifted(cast(local_clock, "Z"), -hours * HOUR - minutes * MINUTE))
+        .otherwise(cast(text, "Z"))
+    )
 
 
 def as_utc(moment: datetime) -> datetime:

@@ -1,42 +1,50 @@
 """Connected components by randomised contraction.
 
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
-2020). In each pass every node merges into the neighbour that ranks first in a fresh pseudo-random
-order. The graph shrinks by a constant factor per pass, so even a long chain needs only a
-logarithmic number of passes, and finished components drop out of the work.
+2020). In each pass the nodes get fresh pseudo-random ranks, and every node merges into the
+first-ranked node that it is seen to be connected to. The graph shrinks by a constant factor per
+pass, so even a long chain needs only a logarithmic number of them, and finished components drop
+out of the work.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.operators.joins import lookup_join
 from casework.operators.lineage import written
 
+# How many Arrow batches of edges a task looks at together, which bounds its memory.
+_BATCHES_AT_ONCE = 50
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each ``node`` with its ``component``, named after its least node, and that one's ``size``.
+    """Give each ``node`` its ``component``, named after the least node in it, and its ``size``.
 
     ``nodes`` lists every node once. ``edges`` has the columns ``node`` and ``other``, in either
     direction; loops and repeats are harmless.
     """
     merges = []
     edges = written(_simplified(edges))
-    while not edges.isEmpty():
+    while not merges or not edges.isEmpty():
         merge = written(_choose_groups(edges, seed=len(merges)))
         edges = written(_simplified(_renamed(_renamed(edges, "node", merge), "other", merge)))
         merges.append(merge)
 
-    members = nodes.select("node", F.col("node").alias("group"))
-    if merges:
-        # Composing from the last pass back keeps each join as small as the graph was by then.
-        final = merges.pop()
-        for merge in reversed(merges):
-            final = _renamed(merge, "group", final)
-        members = written(_renamed(members, "group", final))
-    groups = members.groupBy("group").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
+    # Composing from the last pass back keeps each join as small as the graph was by then.
+    members = merges.pop()
+    for merge in reversed(merges):
+        members = written(_renamed(merge, "group", members))
+    groups = members.groupBy("group").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return nodes.join(lookup_join(members, groups, "group"), "node", "left").select(
+        "node",
+        F.coalesce("least", "node").alias("component"),
+        F.coalesce("size", F.lit(1)).alias("size"),
     )
-    return lookup_join(members, groups, "group").drop("group")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -46,17 +54,33 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each ``node`` to a ``group``: its first-ranked neighbour's first-ranked neighbour."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("node", "other")
-    ]
-    choices = (
-        edges.select(F.least(*ends).alias("best"), F.explode(F.array("node", "other")).alias("end"))
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.min("best")["name"].alias("group"))
-    )
-    return _renamed(choices, "group", choices)
+    """Map each ``node`` to a ``group``: the first-ranked node that any task finds it connected to.
+
+    A task follows paths through the edges that it happens to hold. In a large graph that finds
+    little more than the neighbours, but it saves the many last passes over a small one.
+    """
+
+    # Nested so that it is sent by value, and executors need no copy of this package.
+    def follow_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            held = pd.concat(chunk)
+            ends = pd.concat([held["node"], held["other"]])
+            ranks = np.concatenate([held["node_rank"], held["other_rank"]])
+            by_rank = pd.Index(ends.iloc[ranks.argsort()].unique())
+            left, right = by_rank.get_indexer(ends).reshape(2, -1)
+            root = np.arange(len(by_rank))
+            while (left != right).any():
+                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+                while (root[root] != root).any():
+                    root = root[root]
+                left, right = root[left], root[right]
+            yield pd.DataFrame({"node": by_rank, "group": by_rank[root]})
+
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    schema = edges.withColumnRenamed("other", "group").schema
+    found = edges.withColumns(ranks).mapInPandas(follow_paths, schema)
+    first_ranked = F.min_by("group", F.xxhash64(F.lit(seed), "group"))
+    return found.groupBy("node").agg(first_ranked.alias("group"))
 
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

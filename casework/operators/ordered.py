@@ -18,6 +18,8 @@ from casework.operators.lineage import checkpointed
 MAX_TOP_ROWS = 100_000
 
 _SLICE = "_slice"
+_PLACE = "_place"
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 # The lower 33 bits of ``monotonically_increasing_id`` are a row's place in its partition.
 _PLACE_MASK = (1 << 33) - 1
@@ -63,18 +65,24 @@ def sweep(
     Each step maps new column names to aggregates, and may use the columns of the steps before it.
     Rows that tie in ``order`` follow each other in no particular order.
     """
-    sliced = checkpointed(_in_slices(rows, [*keys, *order]))
+    sliced = _sliced(rows, [*keys, *order])
+    # Spark cannot tell that a checkpoint is partitioned by slice. This says so, moving each slice
+    # as one block, where hashing would scatter the rows and could put two slices in one task.
+    result = sliced.repartitionById(sliced.rdd.getNumPartitions(), _SLICE)
+    crossing = _crossing(sliced, keys)
     for step in steps:
-        sliced = _accumulate(sliced, keys, order, step)
-    return sliced.drop(_SLICE)
+        carry = _carry(crossing, keys, step)
+        result = _plus_carry(_within_slices(result, keys, step), carry, keys, step)
+        if step is not steps[-1]:
+            crossing = _plus_carry(_within_slices(crossing, keys, step), carry, keys, step)
+    return result.drop(_SLICE, _PLACE)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order."""
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    sliced = _in_slices(rows, order).sortWithinPartitions(*order).withColumn(name, place)
-    sliced = checkpointed(sliced)
-    return _add_carry(sliced, sliced, [], {name: running_sum(F.lit(1))}).drop(_SLICE)
+    sliced = _sliced(rows, order).withColumnRenamed(_PLACE, name)
+    step = {name: running_sum(F.lit(1))}
+    return _plus_carry(sliced, _carry(sliced, [], step), [], step).drop(_SLICE)
 
 
 def page(rows: DataFrame, key: str, offset: int, limit: int, name: str) -> DataFrame:
@@ -88,52 +96,47 @@ def page(rows: DataFrame, key: str, offset: int, limit: int, name: str) -> DataF
     return placed.where(F.col(name).between(offset + 1, end))
 
 
-def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Tag rows with their slice. The cuts come from a sample, so save the result before use."""
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows into slices, and note each row's slice and its place in it.
+
+    The cuts come from a sample and would differ if they were made again, so the result is saved.
+    """
     tie_breaker = F.xxhash64(*rows.columns)
-    return rows.repartitionByRange(*order, tie_breaker).withColumn(_SLICE, F.spark_partition_id())
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    in_order = rows.repartitionByRange(*order, tie_breaker).sortWithinPartitions(*order)
+    return checkpointed(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
 
 
-def _accumulate(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    step: Mapping[str, Running],
-) -> DataFrame:
-    earlier_rows = (
-        Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = {name: run.aggregate(run.value).over(earlier_rows) for name, run in step.items()}
-    return _add_carry(sliced.withColumns(within), sliced, keys, step)
+def _crossing(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the keys that open a slice, since no other key can be in more than one.
+
+    There is one such key per slice, whatever the size of the data. So they can be broadcast, and
+    so can their carries, of which there are at most two per slice.
+    """
+    if not keys:
+        return sliced
+    openers = sliced.where(F.col(_PLACE) == 0).select(F.struct(*keys).alias("_opener"))
+    return sliced.join(F.broadcast(openers), F.struct(*keys) == F.col("_opener"), "left_semi")
+
+
+def _within_slices(rows: DataFrame, keys: Sequence[str], step: Mapping[str, Running]) -> DataFrame:
+    earlier = Window.partitionBy(*keys, _SLICE).orderBy(_PLACE).rowsBetween(*_ALL_BEFORE)
+    return rows.withColumns({n: run.aggregate(run.value).over(earlier) for n, run in step.items()})
+
+
+def _carry(rows: DataFrame, keys: Sequence[str], step: Mapping[str, Running]) -> DataFrame:
+    """For each key and slice, the aggregates of the key's rows in all earlier slices."""
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*_ALL_BEFORE)
+    totals = [run.aggregate(run.value).alias(name) for name, run in step.items()]
+    carried = {name: run.aggregate(name).over(earlier) for name, run in step.items()}
+    return rows.groupBy(*keys, _SLICE).agg(*totals).withColumns(carried)
 
 
-def _add_carry(
-    partial: DataFrame, sliced: DataFrame, keys: Sequence[str], step: Mapping[str, Running]
+def _plus_carry(
+    rows: DataFrame, carry: DataFrame, keys: Sequence[str], step: Mapping[str, Running]
 ) -> DataFrame:
-    """Merge each slice's own results with the totals of the same keys in earlier slices."""
-    group = [*keys, _SLICE]
-    carried = {name: f"_carried_{name}" for name in [*group, *step]}
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = (
-        sliced.groupBy(*group)
-        .agg(*(run.aggregate(run.value).alias(name) for name, run in step.items()))
-        .select(
-            *group,
-            *(run.aggregate(name).over(earlier_slices).alias(name) for name, run in step.items()),
-            F.count("*").over(earlier_slices).alias("_earlier_slices"),
-        )
-        .where(F.col("_earlier_slices") > 0)
-        .drop("_earlier_slices")
-        .withColumnsRenamed(carried)
-    )
-    # A cut between two slices goes through at most one key, so whatever the size of the data there
-    # are fewer carry rows than slices.
-    same_group = [F.col(name).eqNullSafe(F.col(carried[name])) for name in group]
-    merged = {name: run.merge(F.col(name), F.col(carried[name])) for name, run in step.items()}
-    return (
-        partial.join(F.broadcast(carry), same_group, "left")
-        .withColumns(merged)
-        .drop(*carried.values())
-    )
+    theirs = {name: f"_carried_{name}" for name in carry.columns}
+    same_group = [F.col(name).eqNullSafe(F.col(theirs[name])) for name in (*keys, _SLICE)]
+    merged = {name: run.merge(F.col(name), F.col(theirs[name])) for name, run in step.items()}
+    joined = rows.join(F.broadcast(carry.withColumnsRenamed(theirs)), same_group, "left")
+    return joined.withColumns(merged).drop(*theirs.values())

@@ -16,14 +16,19 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_document(rows: DataFrame, body: Column) -> DataFrame:
-    """Add ``document``: the body as a variant, or null unless it is one strict JSON value.
+    """Parse a JSON body into ``document``, which is null unless the body is one strict JSON value.
 
     Spark's parser ignores whatever follows the first value. The body is therefore parsed as the
     first element of an array whose second is a hash of the body, which is only found in that place
     when nothing else came between. An object that repeats a name counts as invalid.
     """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    document = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_computed(rows, "_sealed", sealed).withColumn(DOCUMENT, document).drop("_sealed")
+    seal = F.xxhash64(body)
+    sealed = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_whole = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal
+    parsed = with_computed(rows, DOCUMENT, F.try_parse_json(sealed))
+    return parsed.withColumn(DOCUMENT, F.when(is_whole, F.col(DOCUMENT)))
+
+
+def document_value(path: str, kind: str) -> Column:
+    """The parsed body's value at a path such as ``a[0].b``, null unless it is of that SQL type."""
+    return F.try_variant_get(DOCUMENT, f"$[0].{path}", kind)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casework.defaults import LOOKUP_URL, RUN_TIME
 from casework.functions.addresses import lookup_url
 from casework.functions.rules import audit_columns, has_account
+from casework.operators.joins import KeySet
 from casework.operators.lineage import checkpointed
 from casework.operators.ordered import page
 from casework.schemas import ADDRESS, ADDRESS_CACHE, SERVICE_REQUESTS
@@ -120,14 +121,19 @@ def uncached(requests: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def resolve_new_addresses(
-    cache: Table, requests: DataFrame, service: LookupService, run_time: datetime
+    cache: Table,
+    requests: DataFrame,
+    service: LookupService,
+    run_time: datetime,
+    within: KeySet | None = None,
 ) -> int:
     """Look up and cache the requests' uncached addresses. Returns how many there were.
 
-    Each batch is saved before the next is asked for, so a restart repeats at most one batch.
+    Each batch is saved before the next is asked for, so a restart repeats at most one batch. For a
+    few requests, pass their addresses as ``within`` to spare the rest of the cache a shuffle.
     """
     processed = 0
-    for batch in _batches(uncached(requests, cache.read()), service.batch_size):
+    for batch in _batches(uncached(requests, cache.read(within)), service.batch_size):
         processed += cache.append(service.answers(batch).withColumns(audit_columns(run_time)))
         log.info("addresses: processed %d", processed)
     return processed

@@ -10,6 +10,7 @@ from casework.operators.joins import lookup_join
 from casework.operators.lineage import checkpointed
 from casework.operators.versions import first_version
 from casework.plans.ingestion.loads import LoadCounts
+from casework.session import side_by_side
 from casework.sources.feeds import REQUESTS, VIOLATIONS, Feed
 from casework.sources.inputs import read_input
 from casework.sources.pages import entry_layout, page_entries, rejected_entries
@@ -57,19 +58,24 @@ def load_violation_pages(
 def load_pages(warehouse: Warehouse, feed: Feed, pages: DataFrame) -> LoadCounts:
     """Quarantine what is unfit, and store each new id's earliest record from before a stop."""
     entries = checkpointed(page_entries(pages, feed))
-    quarantine_entries(warehouse, feed, entries)
     records = _before_stop(entries).dropna(subset=feed.id)
     earliest = first_version(records, [feed.id], "page_id", "record_no")
     table = warehouse.table(feed.stored)
-    added = table.insert_absent(earliest.withColumn(feed.time, parse_instant(feed.time)))
-    counts = LoadCounts(records.count(), added)
+    fetched, added, _ = side_by_side(
+        warehouse.spark,
+        records.count,
+        lambda: table.insert_absent(earliest.withColumn(feed.time, parse_instant(feed.time))),
+        lambda: quarantine_entries(warehouse, feed, entries),
+    )
+    counts = LoadCounts(fetched, added)
     log.info("%s: fetched %d records, added %d", feed.name, *counts)
     return counts
 
 
 def quarantine_entries(warehouse: Warehouse, feed: Feed, entries: DataFrame) -> None:
     """Set aside, only once, the unfit pages and the records without an id."""
-    added = warehouse.quarantine(entry_layout(feed)).insert_absent(rejected_entries(entries, feed))
+    rejected = rejected_entries(entries, feed).hint("rebalance")
+    added = warehouse.quarantine(entry_layout(feed)).insert_absent(rejected)
     log.info("%s: quarantined %d pages and records", feed.name, added)
 
 

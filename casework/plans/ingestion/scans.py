@@ -55,11 +55,12 @@ def ordered_page(
 
 def event_times(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Turn every delivery's mixed-format time into an instant, and mark those in the year."""
-    times = from_both_feeds(
-        lambda feed: feed.read(spark, data_dir)
-        .select(ARRIVAL, F.col(feed.time).alias("event_time"))
-        .distinct()
-    )
+
+    def times_of(feed: Feed) -> DataFrame:
+        timed = feed.read(spark, data_dir)
+        return timed.select(ARRIVAL, F.col(feed.time).alias("event_time")).distinct()
+
+    times = from_both_feeds(spark, times_of)
     return times.withColumn("in_window", F.isnotnull("event_time") & in_year("event_time", year))
 
 

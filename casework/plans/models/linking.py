@@ -1,9 +1,9 @@
 """Linking addresses that nothing else resolves to their likely property.
 
-An address is broken into *clues*: its house number together with each short fragment of its words.
-Fragments survive typing errors and added text, which whole strings do not. Resolved spellings teach
-two things: which account each clue points to, and how far each fragment can be trusted. The clues
-of an unresolved address then vote.
+An address is broken into *clues*: its house number together with each of its words and word ends.
+Some of those fragments survive typing errors and added text, which the whole string does not.
+Resolved spellings teach two things: which account each clue points to, and how far each fragment
+can be trusted. The clues of an unresolved address then vote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,10 @@ from casework.schemas import ACCOUNT, ADDRESS, ADDRESS_CACHE
 from casework.sources.lookups import latest_answers, read_responses
 from casework.sources.warehouse import read_stored
 
-FRAGMENT_LENGTH = 5
 CONFIDENT = 0.6
 
+# A word, its first five letters and its last five.
+_FRAGMENTS = (r"\p{L}+", r"(?<!\p{L})\p{L}{5}", r"\p{L}{5}(?!\p{L})")
 _CLUE = ("fragment", "number")
 
 
@@ -70,13 +71,12 @@ def link(addresses: DataFrame, spellings: DataFrame) -> DataFrame:
 
 def _clues(addresses: DataFrame) -> DataFrame:
     """One row per distinct fragment of each address, with its house number or ``''``."""
-    # Every run of that many letters, overlaps included, and shorter words whole.
-    pattern = rf"(?=(\p{{L}}{{{FRAGMENT_LENGTH}}}|(?<!\p{{L}})\p{{L}}+))"
-    text = clean_address(ADDRESS)
+    text = F.upper(ADDRESS)
+    fragments = F.concat(*(F.regexp_extract_all(text, F.lit(part), 0) for part in _FRAGMENTS))
     return addresses.select(
         "*",
         F.regexp_extract(ADDRESS, r"\A\W*(\d+)", 1).alias("number"),
-        F.explode_outer(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))).alias("fragment"),
+        F.explode_outer(F.array_distinct(fragments)).alias("fragment"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casework.functions.addresses import STREET_TYPES
 from casework.functions.rules import has_account
 from casework.operators.joins import lookup_join
+from casework.operators.lineage import written
 from casework.plans.addresses.cache import pending_addresses
 from casework.plans.models import classifier
 from casework.schemas import ACCOUNT, ADDRESS, ADDRESS_CACHE
@@ -21,8 +22,8 @@ TRAITS = {
     "lower case": r"[a-z]",
     "full stop": r"\.",
     "other punctuation": r"[,;?%*+]",
-    "odd white space": r"\A\s|\s\z|\s\s|[\t ]",
-    "outside ASCII": r"[^\x00-\x7F ]",
+    "odd white space": r"\A\s|\s\z|\s\s|[\t\u00A0]",
+    "outside ASCII": r"[^\x00-\x7F\u00A0]",
     "street type spelled out": rf"(?i)\b(?:{'|'.join(STREET_TYPES)})\b",
     "unit": r"(?i)#|\b(?:APT|UNIT|FLOOR)\b",
     "range or fraction": r"\d[-/]\d",
@@ -41,7 +42,7 @@ def predict_lookup_failure(
     saved for ``screen_pending_addresses``.
     """
     cache = read_stored(spark, data_dir, ADDRESS_CACHE).select(ADDRESS, ACCOUNT)
-    vocabulary = cache.select(F.explode(_words()).alias("word")).groupBy("word").count()
+    vocabulary = written(cache.select(F.explode(_words()).alias("word")).groupBy("word").count())
     # A new address has not added to the counts, so a training address must not see its own share.
     examples = _with_rarest_word(cache, vocabulary.withColumn("count", F.col("count") - 1))
     model = classifier.train(examples, _features(), ~has_account())

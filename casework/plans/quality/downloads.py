@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.json_values import json_type
 from casework.operators.lineage import checkpointed
-from casework.operators.parsing import DOCUMENT, with_document
+from casework.operators.parsing import document_value, with_document
 from casework.schemas import REQUEST_ID
 from casework.sources.feeds import REQUESTS, Feed, from_both_feeds
 from casework.sources.inputs import read_input
@@ -19,7 +19,7 @@ def page_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         pages = with_fault(read_input(spark, data_dir, feed.pages), feed, check_status=True)
         return pages.select("page_id", "download_id", "page_offset", F.col("fault").alias("reason"))
 
-    return from_both_feeds(faults).dropna(subset="reason")
+    return from_both_feeds(spark, faults).dropna(subset="reason")
 
 
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def inventory(feed: Feed) -> DataFrame:
-        records = F.try_variant_get(DOCUMENT, "$.rows", "array<map<string, variant>>")
+        records = document_value("rows", "array<map<string, variant>>")
         return (
             with_document(read_input(spark, data_dir, feed.pages), F.col("body"))
             .select("page_id", F.explode(records).alias("record"))
@@ -72,4 +72,4 @@ def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("expected", F.col("field_name").isin(feed.stored.columns))
         )
 
-    return from_both_feeds(inventory)
+    return from_both_feeds(spark, inventory)

@@ -29,13 +29,11 @@ from casework.schemas import (
     Layout,
 )
 from casework.sources.endpoint import PagedEndpoint
-from casework.sources.feeds import FEEDS
+from casework.sources.feeds import Feed, for_both_feeds
 from casework.sources.inputs import read_input
 from casework.sources.lookups import LookupService, lookup_service
 from casework.sources.warehouse import Warehouse
 
-HEADLINE = ("total_requests", "requests_with_violations", "open_requests")
-
 
 class Run(NamedTuple):
     """Where a run left its tables, and how many rows each of its stages handled."""
@@ -61,31 +59,59 @@ def run(
     The run builds on the state that earlier ones stored, unless ``clean`` discards it first.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir, clean=clean)
-    row_counts = {}
-    for feed in FEEDS:
+
+    def load(feed: Feed) -> dict[str, int]:
         timed = fetch_deliveries(spark, data_dir, feed, year, agency, endpoint)
-        loaded = load_feed(warehouse, feed, timed, year, agency)
-        row_counts |= {f"{feed.name}_{stage}": rows for stage, rows in loaded._asdict().items()}
-    row_counts |= match_and_report(warehouse, lookup_service(spark, data_dir, lookup), run_time)
-    return Run(warehouse, row_counts)
+        fetched, added = load_feed(warehouse, feed, timed, year, agency)
+        return {f"{feed.name}_fetched": fetched, f"{feed.name}_added": added}
+
+    requests, violations = for_both_feeds(spark, load)
+    matching = match_and_report(warehouse, lookup_service(spark, data_dir, lookup), run_time)
+    return Run(warehouse, requests | violations | matching)
 
 
-def full_rebuild(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def full_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    year: int = YEAR,
+    agency: str = AGENCY,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
     """Do a clean ``run``, and return the size of each table with the report's figures."""
-    warehouse, _ = run(spark, data_dir, clean=True, **options)
+    warehouse, _ = run(
+        spark,
+        data_dir,
+        output_dir=output_dir,
+        clean=True,
+        year=year,
+        agency=agency,
+        run_time=run_time,
+    )
     return stored_summary(
         warehouse, "total_violations", "cached_addresses", "counted_requests", "violation_count_sum"
     )
 
 
-def incremental_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def incremental_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    year: int = YEAR,
+    agency: str = AGENCY,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
     """Do a ``run`` over the stored state, and return every request with its account and count.
 
     Old requests are recounted too, so late violations reach them. ``is_new`` marks the requests
     that the input folder's stored table did not have when the run began.
     """
     before = Warehouse(spark, data_dir, seed_dir=data_dir).table(SERVICE_REQUESTS).read()
-    warehouse, _ = run(spark, data_dir, clean=False, **options)
+    warehouse, _ = run(
+        spark, data_dir, output_dir=output_dir, year=year, agency=agency, run_time=run_time
+    )
     return (
         warehouse.table(SERVICE_REQUESTS)
         .read()
@@ -105,8 +131,9 @@ def rebuild_from_pages(
 ) -> DataFrame:
     """Rebuild all tables and the report from archived responses, without calling any service."""
     warehouse = Warehouse(spark, output_dir, clean=True)
-    for feed in FEEDS:
-        load_pages(warehouse, feed, read_input(spark, data_dir, feed.pages))
+    for_both_feeds(
+        spark, lambda feed: load_pages(warehouse, feed, read_input(spark, data_dir, feed.pages))
+    )
     match_and_report(warehouse, lookup_service(spark, data_dir, None), run_time)
     return stored_summary(warehouse, "total_violations")
 
@@ -126,25 +153,25 @@ def match_and_report(
 
 def stored_summary(warehouse: Warehouse, *sizes: str) -> DataFrame:
     """The report's figures from a warehouse's tables, with the named sizes of those tables."""
-    count = F.col("violation_count")
+    rows = F.count("*")
     figures: list[tuple[Layout, dict[str, Column]]] = [
-        (SERVICE_REQUESTS, {"total_requests": F.lit(1), "open_requests": is_open()}),
-        (CODE_VIOLATIONS, {"total_violations": F.lit(1)}),
-        (ADDRESS_CACHE, {"cached_addresses": F.lit(1)}),
+        (SERVICE_REQUESTS, {"total_requests": rows, "open_requests": F.count_if(is_open())}),
+        (CODE_VIOLATIONS, {"total_violations": rows}),
+        (ADDRESS_CACHE, {"cached_addresses": rows}),
         (
             VIOLATION_COUNTS,
             {
-                "counted_requests": F.lit(1),
-                "violation_count_sum": count,
-                "requests_with_violations": count > 0,
+                "counted_requests": rows,
+                "violation_count_sum": F.sum("violation_count"),
+                "requests_with_violations": F.count_if(F.col("violation_count") > 0),
             },
         ),
     ]
-    wanted = [HEADLINE[0], *sizes, *HEADLINE[1:]]
-    contributions = [
-        warehouse.table(layout).read().select(*(v.cast("bigint").alias(n) for n, v in terms.items()))
-        for layout, terms in figures
-        if terms.keys() & wanted
+    wanted = ["total_requests", *sizes, "requests_with_violations", "open_requests"]
+    one_row_each = [
+        warehouse.table(layout).read().agg(*(value.alias(name) for name, value in named.items()))
+        for layout, named in figures
+        if named.keys() & wanted
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), contributions)
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), one_row_each)
     return with_headline_rates(stacked.agg(*(total(name).alias(name) for name in wanted)))

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,13 @@ from casework.functions.times import in_year, parse_instant
 from casework.operators.parsing import with_computed
 from casework.operators.versions import first_version, last_version
 from casework.schemas import ARRIVAL, Layout
+from casework.session import side_by_side
 from casework.sources.inputs import read_input
 
 TIME_TEXT = "time_text"
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -92,9 +97,14 @@ VIOLATIONS = Feed(
 FEEDS = (REQUESTS, VIOLATIONS)
 
 
-def from_both_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
+def for_both_feeds(spark: SparkSession, work: Callable[[Feed], Result]) -> list[Result]:
+    """Do the same for requests and for violations, at the same time."""
+    return side_by_side(spark, *(partial(work, feed) for feed in FEEDS))
+
+
+def from_both_feeds(spark: SparkSession, rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     """Stack the rows that a function gives for each feed, under a first column ``feed``."""
-    requests, violations = (
-        rows_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS
+    requests, violations = for_both_feeds(
+        spark, lambda feed: rows_of(feed).select(F.lit(feed.name).alias("feed"), "*")
     )
-    return requests.unionByName(violations)
+    return requests.unionByName(violations, allowMissingColumns=True)

@@ -22,6 +22,11 @@ class Files:
         system, location = self._locate(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
+    def size(self, paths: list[str]) -> int:
+        """The bytes under these paths."""
+        located = map(self._locate, paths)
+        return sum(system.getContentSummary(path).getLength() for system, path in located)
+
     def write_text(self, path: str, text: str) -> None:
         """Put a small text file at the path. Readers never see it half written."""
         system, target = self._locate(path)

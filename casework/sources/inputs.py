@@ -1,9 +1,12 @@
 """Reading the input tables, which lie in one folder as ``<name>.parquet`` files or folders."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from casework.schemas import Layout
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column."""
@@ -34,7 +37,12 @@ def stream_input(
 def _check_columns(spark: SparkSession, data_dir: str, layout: Layout) -> None:
     """Fail on a missing column, which a read with a declared schema would fill with nulls."""
     path = input_path(data_dir, layout)
-    found = spark.read.parquet(path).columns
+    try:
+        found = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() == _NO_FILES_YET:
+            return
+        raise
     missing = [column for column in layout.columns if column not in found]
     if missing:
         raise SchemaError(f"{path} lacks these columns: {', '.join(missing)}")

@@ -18,7 +18,7 @@ from casework.functions.addresses import lookup_url
 from casework.functions.json_values import json_text
 from casework.functions.rules import has_account
 from casework.operators.lineage import checkpointed
-from casework.operators.parsing import DOCUMENT, with_document
+from casework.operators.parsing import DOCUMENT, document_value, with_document
 from casework.operators.versions import last_version
 from casework.schemas import ACCOUNT, ADDRESS, LOOKUP_RESPONSES
 from casework.sources.inputs import read_input
@@ -39,7 +39,7 @@ def with_answer(responses: DataFrame) -> DataFrame:
         .when(F.isnotnull(DOCUMENT) | (status == 404), "not_found")
         .otherwise("error")
     )
-    first_account = F.try_variant_get(DOCUMENT, f"$.features[0].properties.{ACCOUNT}", "variant")
+    first_account = document_value(f"features[0].properties.{ACCOUNT}", "variant")
     return (
         _parsed(responses)
         .withColumn("_value", first_account)
@@ -51,9 +51,7 @@ def with_answer(responses: DataFrame) -> DataFrame:
 
 def with_candidates(responses: DataFrame) -> DataFrame:
     """Replace each body by ``candidates``, the distinct accounts that it offers."""
-    features = F.try_variant_get(
-        DOCUMENT, "$.features", f"array<struct<properties: struct<{ACCOUNT}: variant>>>"
-    )
+    features = document_value("features", f"array<struct<properties struct<{ACCOUNT} variant>>>")
     accounts = F.transform(features, lambda feature: json_text(feature["properties"][ACCOUNT]))
     candidates = F.array_distinct(F.filter(accounts, lambda account: has_account(account)))
     return _parsed(responses).withColumn("candidates", candidates).drop(DOCUMENT)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.json_values import json_integer, json_text
-from casework.operators.parsing import DOCUMENT, with_computed, with_document
+from casework.operators.parsing import DOCUMENT, document_value, with_computed, with_document
 from casework.schemas import Layout
 from casework.sources.feeds import Feed
 
@@ -19,7 +19,7 @@ _FIELD_READERS = {"string": json_text, "bigint": json_integer}
 def with_fault(pages: DataFrame, feed: Feed, check_status: bool) -> DataFrame:
     """Add ``fault``, which says why a page is unfit and is null if it is fit."""
     fields = ", ".join(f"{name}: variant" for name in feed.stored.columns)
-    records = F.try_variant_get(DOCUMENT, "$.rows", f"array<struct<{fields}>>")
+    records = document_value("rows", f"array<struct<{fields}>>")
 
     def is_incomplete(record: Column) -> Column:
         return F.greatest(*(F.isnull(record[name]) for name in feed.stored.columns))

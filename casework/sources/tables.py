@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from casework.operators.joins import KeySet
 from casework.operators.versions import last_version
 from casework.schemas import Layout
-from casework.sources.files import NumberedFolders
+from casework.sources.files import Files, NumberedFolders
 
-# Reads have to merge the change folders, so the table is rewritten once there are this many.
 MAX_CHANGE_FOLDERS = 32
 
 _REMOVED = "_removed"
@@ -56,7 +55,7 @@ class Table:
             .parquet(*changes)
             .withColumn("_folder", F.col("_metadata.file_path"))
         )
-        newest = last_version(changed, self.layout.key, "_folder")
+        newest = last_version(changed, self.layout.key, "_folder") if changes[1:] else changed
         live = newest.where(~F.col(_REMOVED).eqNullSafe(True)).select(*self.layout.columns)
         return narrow(live).unionByName(self._absent_from(rows, changed))
 
@@ -108,8 +107,12 @@ class Table:
         return base, folders[start + len(base) :]
 
     def _is_due_for_rewrite(self) -> bool:
+        """Whether there is no folder to add to yet, or merging the changes makes reads slow."""
         base, changes = self._current_folders()
-        return not base or len(changes) >= MAX_CHANGE_FOLDERS
+        if not changes:
+            return not base
+        files = Files(self._spark)
+        return len(changes) >= MAX_CHANGE_FOLDERS or files.size(changes) > files.size(base) / 2
 
     def _read_base(self, folders: list[str]) -> DataFrame:
         if folders or self._seed_path:

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from casework.defaults import AGENCY, YEAR
 from casework.functions.rules import has_account, is_open
 from casework.operators.joins import KeySet
-from casework.plans.outcomes import with_account
 from casework.schemas import ACCOUNT, ADDRESS_CACHE, ARRIVAL, REQUEST_ID, REQUEST_TIME, Layout
 from casework.sources.feeds import REQUESTS
 from casework.sources.warehouse import Warehouse, read_stored
-from casework.streaming.merging import PREVIOUS_ACCOUNT, keep_last, touched_accounts
+from casework.streaming.merging import (
+    PREVIOUS_ACCOUNT,
+    keep_last,
+    touched_accounts,
+    with_batch_account,
+)
 from casework.streaming.runner import CATCH_UP, Pace, run_stream, stream_feed
 
 CURRENT_REQUESTS = Layout(
@@ -52,7 +56,7 @@ def stream_open_backlog(
     cache = read_stored(spark, data_dir, ADDRESS_CACHE)
 
     def absorb(batch: DataFrame) -> None:
-        accounts = touched_accounts(keep_last(requests, with_account(batch, cache, "left"), ARRIVAL))
+        accounts = touched_accounts(keep_last(requests, with_batch_account(batch, cache), ARRIVAL))
         touched = KeySet(accounts, ACCOUNT) if backlog.exists() else None
         # The bare accounts give a row with a count of 0 where nothing is open any more.
         counts = (

@@ -9,6 +9,7 @@ from casework.operators.joins import KeySet
 from casework.plans.ingestion.loads import quarantine_deliveries
 from casework.plans.ingestion.page_loads import quarantine_entries
 from casework.schemas import ARRIVAL, CODE_VIOLATIONS, REQUEST_ID, SERVICE_REQUESTS, Layout
+from casework.session import side_by_side
 from casework.sources.feeds import REQUESTS, VIOLATIONS, Feed
 from casework.sources.inputs import stream_input
 from casework.sources.pages import page_entries
@@ -104,6 +105,10 @@ def load_batch(
     warehouse: Warehouse, feed: Feed, timed: DataFrame, year: int, agency: str
 ) -> DataFrame:
     """Quarantine and store a batch of deliveries. Returns the stored rows with the batch's ids."""
-    quarantine_deliveries(warehouse, feed, timed)
-    qualifying = timed.where(feed.qualifies(year, agency))
-    return keep_first(warehouse.table(STREAMED[feed.name]), qualifying, ARRIVAL)
+    table = warehouse.table(STREAMED[feed.name])
+    stored, _ = side_by_side(
+        warehouse.spark,
+        lambda: keep_first(table, timed.where(feed.qualifies(year, agency)), ARRIVAL),
+        lambda: quarantine_deliveries(warehouse, feed, timed),
+    )
+    return stored

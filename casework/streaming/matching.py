@@ -12,7 +12,6 @@ from casework.operators.lineage import checkpointed
 from casework.operators.timeline import count_later, followed_within
 from casework.plans.addresses.cache import resolve_new_addresses
 from casework.plans.matching.counts import recount
-from casework.plans.outcomes import located, with_account
 from casework.plans.reports.summary import save_report
 from casework.plans.runs.end_to_end import match_and_report, stored_summary
 from casework.schemas import (
@@ -27,11 +26,12 @@ from casework.schemas import (
     VIOLATION_TIME,
     Layout,
 )
-from casework.sources.feeds import FEEDS, REQUESTS, VIOLATIONS
+from casework.session import side_by_side
+from casework.sources.feeds import REQUESTS, VIOLATIONS, Feed, for_both_feeds
 from casework.sources.lookups import LookupService, lookup_service
 from casework.sources.warehouse import Warehouse, read_stored
 from casework.streaming.loads import load_batch
-from casework.streaming.merging import touched_accounts
+from casework.streaming.merging import touched_accounts, with_batch_account
 from casework.streaming.runner import CATCH_UP, Pace, deliveries_of, run_stream, stream_both_feeds
 
 ALERTS = Layout("alerts", (REQUEST_ID, ACCOUNT), {REQUEST_ID: "string", ACCOUNT: "string"})
@@ -96,13 +96,15 @@ def stream_request_summary(
         requests, violations = _load_both(warehouse, batch, year, agency)
         service, now = lookup_service(spark, data_dir, lookup), pace.stamp(run_time)
         if counts.exists():
-            resolve_new_addresses(cache, requests, service, now)
+            resolve_new_addresses(cache, requests, service, now, KeySet(requests, ADDRESS))
             _recount_affected(warehouse, requests, violations, cache.read(), now)
             save_report(warehouse, stored_summary(warehouse), now)
         else:
             match_and_report(warehouse, service, now)
 
     run_stream(stream_both_feeds(spark, data_dir, pace), warehouse, "summary", absorb, pace)
+    if not counts.exists():
+        match_and_report(warehouse, lookup_service(spark, data_dir, lookup), run_time)
     return stored_summary(warehouse)
 
 
@@ -126,13 +128,16 @@ def stream_prompt_validation(
 
     def absorb(batch: DataFrame) -> None:
         asked = deliveries_of(batch, REQUESTS).where(REQUESTS.qualifies(year, agency))
-        asked = located(asked, cache).distinct()
+        asked = with_batch_account(asked, cache).select(*SEEN_REQUESTS.columns).dropna().distinct()
         cited = deliveries_of(batch, VIOLATIONS).where(VIOLATIONS.qualifies() & has_account())
         cited = cited.select(*SEEN_CASES.columns).distinct()
         accounts = asked.select(ACCOUNT).union(cited.select(ACCOUNT))
         touched = KeySet(accounts, ACCOUNT) if alerts.exists() else None
-        requests.insert_absent(asked, within=touched)
-        cases.insert_absent(cited, within=touched)
+        side_by_side(
+            spark,
+            lambda: requests.insert_absent(asked, within=touched),
+            lambda: cases.insert_absent(cited, within=touched),
+        )
         followed = followed_within(requests.read(touched), cases.read(touched), days)
         alerts.insert_absent(followed.select(*ALERTS.columns).distinct(), within=touched)
 
@@ -141,7 +146,10 @@ def stream_prompt_validation(
 
 
 def _load_both(warehouse: Warehouse, batch: DataFrame, year: int, agency: str) -> list[DataFrame]:
-    return [load_batch(warehouse, feed, deliveries_of(batch, feed), year, agency) for feed in FEEDS]
+    def load(feed: Feed) -> DataFrame:
+        return load_batch(warehouse, feed, deliveries_of(batch, feed), year, agency)
+
+    return for_both_feeds(warehouse.spark, load)
 
 
 def _recount_affected(
@@ -157,10 +165,8 @@ def _recount_affected(
     """
     cited_addresses = KeySet(KeySet(touched_accounts(violations), ACCOUNT).keep(cache), ADDRESS)
     neighbours = warehouse.table(SERVICE_REQUESTS).read(cited_addresses)
-    affected = requests.select(*neighbours.columns).union(neighbours).distinct()
-    affected = checkpointed(
-        with_account(affected, cache, how="left").select(REQUEST_ID, ACCOUNT, REQUEST_TIME)
-    )
+    affected = checkpointed(requests.select(*neighbours.columns).union(neighbours).distinct())
+    affected = with_batch_account(affected, cache).select(REQUEST_ID, ACCOUNT, REQUEST_TIME)
     counts = count_later(affected, warehouse.table(CODE_VIOLATIONS).read(KeySet(affected, ACCOUNT)))
     counts = counts.withColumns(audit_columns(run_time))
     warehouse.table(VIOLATION_COUNTS).upsert(counts, remove=~has_account())

@@ -16,7 +16,8 @@ from casework.functions.rules import has_account
 from casework.operators.joins import KeySet
 from casework.operators.lineage import checkpointed
 from casework.operators.versions import first_version, last_version
-from casework.schemas import ACCOUNT
+from casework.plans.outcomes import with_account
+from casework.schemas import ACCOUNT, ADDRESS
 from casework.sources.tables import Table
 
 PREVIOUS_ACCOUNT = "previous_account"
@@ -38,6 +39,11 @@ def touched_accounts(stored: DataFrame) -> DataFrame:
     return accounts.where(has_account())
 
 
+def with_batch_account(requests: DataFrame, cache: DataFrame) -> DataFrame:
+    """Give a batch of requests their accounts or null, without shuffling the whole cache for it."""
+    return with_account(requests, KeySet(requests, ADDRESS).keep(cache), how="left")
+
+
 def _keep(
     table: Table,
     contenders: DataFrame,
@@ -50,7 +56,8 @@ def _keep(
 
     (key,) = table.layout.key
     keys = KeySet(contenders, key)
-    noted = [F.col(ACCOUNT).alias(PREVIOUS_ACCOUNT)] if PREVIOUS_ACCOUNT in table.layout.types else []
+    notes_account = PREVIOUS_ACCOUNT in table.layout.columns
+    noted = [F.col(ACCOUNT).alias(PREVIOUS_ACCOUNT)] if notes_account else []
     holders = table.read(keys).select(key, F.struct(*order).alias("_held"), *noted)
     # A row from a batch load has no order. Null sorts lowest, so no earlier version displaces it.
     changes = checkpointed(

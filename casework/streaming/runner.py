@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators.lineage import checkpointed
-from casework.sources.feeds import FEEDS, TIME_TEXT, Feed
+from casework.sources.feeds import TIME_TEXT, Feed, from_both_feeds
 from casework.sources.inputs import stream_input
 from casework.sources.warehouse import Warehouse
 
@@ -39,11 +39,7 @@ def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, pace: Pace) -> D
 
 def stream_both_feeds(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """One stream of both feeds, so that the tables they share have a single writer."""
-    requests, violations = (
-        stream_feed(spark, data_dir, feed, pace).withColumn("feed", F.lit(feed.name))
-        for feed in FEEDS
-    )
-    return requests.unionByName(violations, allowMissingColumns=True)
+    return from_both_feeds(spark, lambda feed: stream_feed(spark, data_dir, feed, pace))
 
 
 def deliveries_of(batch: DataFrame, feed: Feed) -> DataFrame:
