@@ -28,6 +28,7 @@ def parse_instant(column: str) -> Column:
     sign = F.substring(text, -6, 1)
     hours = F.substring(text, -6, 3).try_cast("bigint")
     minutes = F.concat(sign, F.substring(text, -2, 2)).try_cast("bigint")
+    offset = hours * HOUR + minutes * MINUTE
     local_clock = F.left(text, F.length(text) - 6)
 
     def cast(start: Column, ending: str) -> Column:
@@ -37,7 +38,7 @@ def parse_instant(column: str) -> Column:
         F.when(~text.rlike(_READABLE), None)
         .when(text.endswith("Z"), text.try_cast("timestamp"))
         .when(~text.contains(":"), cast(text, "T00:00:00Z"))
-        .when(sign.isin("+", "-"), shifted(cast(local_clock, "Z"), -hours * HOUR - minutes * MINUTE))
+        .when(sign.isin("+", "-"), shifted(cast(local_clock, "Z"), -offset))
         .otherwise(cast(text, "Z"))
     )
 

@@ -68,7 +68,7 @@ def sweep(
     sliced = _sliced(rows, [*keys, *order])
     # Spark cannot tell that a checkpoint is partitioned by slice. This says so, moving each slice
     # as one block, where hashing would scatter the rows and could put two slices in one task.
-    result = sliced.repartitionById(sliced.rdd.getNumPartitions(), _SLICE)
+    result = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
     crossing = _crossing(sliced, keys)
     for step in steps:
         carry = _carry(crossing, keys, step)

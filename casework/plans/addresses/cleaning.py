@@ -67,4 +67,5 @@ def look_up_cleaned(addresses: DataFrame, service: LookupService) -> DataFrame:
     """Add ``clean_address`` and its answer, asking for each distinct cleaned text once."""
     cleaned = addresses.select(ADDRESS, clean_address(ADDRESS).alias("clean_address"))
     answers = service.answers(cleaned.select(F.col("clean_address").alias(ADDRESS)).distinct())
-    return lookup_join(cleaned, answers.withColumnRenamed(ADDRESS, "clean_address"), "clean_address")
+    answers = answers.withColumnRenamed(ADDRESS, "clean_address")
+    return lookup_join(cleaned, answers, "clean_address")

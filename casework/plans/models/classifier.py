@@ -11,7 +11,9 @@ from casework.operators.lineage import checkpointed
 from casework.sources.warehouse import Warehouse
 
 
-def train(examples: DataFrame, features: Sequence[Column], label: Column) -> LogisticRegressionModel:
+def train(
+    examples: DataFrame, features: Sequence[Column], label: Column
+) -> LogisticRegressionModel:
     """Fit the probability of a boolean label.
 
     Features are flags and small counts, so most examples are alike. They are merged into weighted
@@ -36,7 +38,9 @@ def with_probability(
     return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def save(warehouse: Warehouse, name: str, model: LogisticRegressionModel, **tables: DataFrame) -> None:
+def save(
+    warehouse: Warehouse, name: str, model: LogisticRegressionModel, **tables: DataFrame
+) -> None:
     """Save a new version of a model, with any tables that its features are made from."""
     versions = warehouse.models(name)
     folder = versions.next("trained")

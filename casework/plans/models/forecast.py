@@ -69,7 +69,8 @@ def forecast_daily_requests(
     city = weekdays.groupBy("weekday").agg((F.sum("recent") + 1).alias("city_recent"))
     area = Window.partitionBy("zipcode")
     city_share = F.col("city_recent") / F.sum("city_recent").over(area)
-    share = (F.col("recent") + CITY_WEIGHT * city_share) / (F.sum("recent").over(area) + CITY_WEIGHT)
+    blended = F.col("recent") + CITY_WEIGHT * city_share
+    share = blended / (F.sum("recent").over(area) + CITY_WEIGHT)
     return (
         weekdays.join(F.broadcast(city), "weekday")
         .withColumn("forecast", F.sum("smoothed").over(area) * share)

@@ -6,7 +6,7 @@ Resolved spellings teach two things: which account each clue points to, and how
 can be trusted. The clues of an unresolved address then vote.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions.addresses import clean_address
@@ -65,17 +65,21 @@ def link(addresses: DataFrame, spellings: DataFrame) -> DataFrame:
             F.max(F.struct(F.round("votes", 9), ACCOUNT))[ACCOUNT].alias(ACCOUNT),
             F.zeroifnull(F.round(F.max("votes") / F.sum("trust"), 6)).alias("confidence"),
         )
-        .withColumn("is_confident", F.col("confidence") >= CONFIDENT)
+        .withColumn("is_confident", (F.col("confidence") >= CONFIDENT) & (_house_number() != ""))
     )
 
 
+def _house_number() -> Column:
+    return F.regexp_extract(ADDRESS, r"\A\W*(\d+)", 1)
+
+
 def _clues(addresses: DataFrame) -> DataFrame:
     """One row per distinct fragment of each address, with its house number or ``''``."""
     text = F.upper(ADDRESS)
     fragments = F.concat(*(F.regexp_extract_all(text, F.lit(part), 0) for part in _FRAGMENTS))
     return addresses.select(
         "*",
-        F.regexp_extract(ADDRESS, r"\A\W*(\d+)", 1).alias("number"),
+        _house_number().alias("number"),
         F.explode_outer(F.array_distinct(fragments)).alias("fragment"),
     )
 

@@ -27,12 +27,13 @@ def segment_accounts(spark: SparkSession, data_dir: str, *, segments: int = 5) -
     cited = violations.where(has_account()).select(ACCOUNT, F.lit(0), F.lit(0), F.lit(1))
     events = asked.union(cited).toDF(ACCOUNT, *MEASURES)
     accounts = checkpointed(events.groupBy(ACCOUNT).agg(*(F.sum(m).alias(m) for m in MEASURES)))
-    if accounts.isEmpty():
-        return accounts.withColumn("segment", F.lit(0))
 
     # Most properties share their counts with many others, so distinct points are fitted, weighted.
-    point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
     points = checkpointed(accounts.groupBy(*MEASURES).count().orderBy(*MEASURES))
+    segments = min(segments, points.count())
+    if segments < 2:
+        return accounts.withColumn("segment", F.lit(0))
+    point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
     model = _fit(points.withColumn("features", point), segments)
 
     activity = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
@@ -42,10 +43,10 @@ def segment_accounts(spark: SparkSession, data_dir: str, *, segments: int = 5) -
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means, from another start if one leaves a segment empty that could be filled."""
-    fillable = min(segments, points.count())
+    """Run k-means, and again from another start if it leaves a segment empty."""
+    k_means = KMeans(k=segments, weightCol="count", initSteps=segments - 1, maxIter=100)
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, weightCol="count", initSteps=4, maxIter=100, seed=seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
+        model = k_means.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes):
             break
     return model

@@ -61,7 +61,8 @@ def rank_open_requests(spark: SparkSession, data_dir: str, *, output_dir: str) -
     requests, cache, violations = read_state(spark, data_dir)
     model, _ = classifier.load(Warehouse(spark, output_dir), MODEL)
     waiting = located(requests.where(is_open()).dropna(subset=REQUEST_TIME), cache)
-    scored = classifier.with_probability(count_within(waiting, violations, HISTORY), _features(), model)
+    histories = count_within(waiting, violations, HISTORY)
+    scored = classifier.with_probability(histories, _features(), model)
     return scored.select(REQUEST_ID, ACCOUNT, REQUEST_TIME, "probability")
 
 

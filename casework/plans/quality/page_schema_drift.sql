@@ -1,8 +1,8 @@
 -- uses: checked_pages
 SELECT feed, field_name,
-       CASE kind WHEN 'VARCHAR' THEN 'string'
-                 WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
-                 ELSE lower(kind) END AS json_type,
+       CASE WHEN kind = 'VARCHAR' THEN 'string'
+            WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(kind) END AS json_type,
        count(*) AS records, min(page_id) AS first_page_id, field_name IN fields AS expected
 FROM (
     SELECT feed, page_id, fields,

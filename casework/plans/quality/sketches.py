@@ -61,15 +61,14 @@ def frequent_addresses(spark: SparkSession, data_dir: str, *, share: float = 0.0
             F.expr(f"approx_top_k_accumulate({ADDRESS}, {counters})").alias("sketch"),
         )
     )
-    whole = lanes.agg(
+    # Grouped by a constant, because the merge fails in a task that is given no sketch at all.
+    whole = lanes.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-    ).where(F.col("total_rows") > 0)
-    top = F.expr(f"approx_top_k_estimate(sketch, {counters})")
-    return (
-        whole.select(F.inline(top).alias(ADDRESS, "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") > F.col("total_rows") * share * 0.75)
     )
+    top = F.expr(f"approx_top_k_estimate(sketch, {counters})")
+    estimates = whole.select(F.inline(top).alias(ADDRESS, "estimated_rows"), "total_rows")
+    return estimates.where(F.col("estimated_rows") > F.col("total_rows") * share * 0.75)
 
 
 def _lane() -> Column:

@@ -90,7 +90,8 @@ def rolling_daily_rates(spark: SparkSession, data_dir: str, *, year: int = YEAR)
         .where(F.col("day").between(first_day - timedelta(reach), last_day))
     )
     # Each day's counts go to every trailing window that contains the day.
-    shares = daily.withColumn("request_date", F.explode(F.sequence("day", F.date_add("day", reach))))
+    window_ends = F.sequence("day", F.date_add("day", reach))
+    shares = daily.withColumn("request_date", F.explode(window_ends))
     calendar = spark.tvf.explode(F.sequence(F.lit(first_day), F.lit(last_day))).toDF("request_date")
     is_own_day = F.col("day") == F.col("request_date")
     measures = ("requests", "validated")

@@ -35,7 +35,9 @@ def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 2000) -> DataFrame:
+def approx_delay_quantiles(
+    spark: SparkSession, data_dir: str, *, accuracy: int = 2000
+) -> DataFrame:
     """Estimate percentiles of the wait over all requests, with a rank error of ``1 / accuracy``."""
     shares = [share / 100 for share in OVERALL_PERCENTILES]
     sketch = _delays(spark, data_dir).agg(

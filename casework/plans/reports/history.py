@@ -54,8 +54,8 @@ def report_history(
         .groupBy("run_at")
         .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in moments))
     )
-    totals = sweep(gains, [], ["run_at"], {f"earlier_{name}": running_sum(name) for name in moments})
-    return totals.select(
+    earlier = {f"earlier_{name}": running_sum(name) for name in moments}
+    return sweep(gains, [], ["run_at"], earlier).select(
         "run_at", *((F.col(f"earlier_{name}") + F.col(name)).alias(name) for name in moments)
     )
 

@@ -45,4 +45,5 @@ def audit_sample(spark: SparkSession, data_dir: str, *, draws: int = 20) -> Data
     strata = with_outcome(*read_state(spark, data_dir)).select(
         REQUEST_ID, request_month(), outcome.alias("outcome"), F.sha2(REQUEST_ID, 256).alias("lot")
     )
-    return top_per_group(strata, ["request_month", "outcome"], ["lot"], draws, "draw_no").drop("lot")
+    drawn = top_per_group(strata, ["request_month", "outcome"], ["lot"], draws, "draw_no")
+    return drawn.drop("lot")

@@ -1,7 +1,8 @@
 -- uses: outcomes
 SELECT request_month,
-       (row_number() OVER (PARTITION BY request_month
-                           ORDER BY validated DESC, requests DESC, opa_account_num))::INTEGER AS place,
+       (row_number() OVER (
+           PARTITION BY request_month ORDER BY validated DESC, requests DESC, opa_account_num
+       ))::INTEGER AS place,
        opa_account_num, validated, requests
 FROM (
     SELECT request_month, opa_account_num,

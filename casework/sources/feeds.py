@@ -40,7 +40,7 @@ class Feed:
         return self.timed(read_input(spark, data_dir, self.deliveries))
 
     def timed(self, deliveries: DataFrame) -> DataFrame:
-        """Turn the time column into an instant, null if unreadable; ``time_text`` keeps the text."""
+        """Make the time column an instant, null if unreadable; ``time_text`` keeps the text."""
         renamed = deliveries.withColumnRenamed(self.time, TIME_TEXT)
         return with_computed(renamed, self.time, parse_instant(TIME_TEXT))
 

@@ -88,7 +88,8 @@ class RecordedLookups:
     def answers(self, addresses: DataFrame) -> DataFrame:
         known = latest_answers(self.responses).withColumn("_responded", F.lit(True))
         answer = F.when(F.col("_responded"), F.col(ACCOUNT)).otherwise("")
-        return addresses.select(ADDRESS).join(known, ADDRESS, "left").select(ADDRESS, answer.alias(ACCOUNT))
+        asked = addresses.select(ADDRESS).join(known, ADDRESS, "left")
+        return asked.select(ADDRESS, answer.alias(ACCOUNT))
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,9 @@ class LiveLookups:
                 replies = list(pool.map(lambda url: call(self.transport, url, self.timeout), urls))
                 statuses = pa.array([status for status, _ in replies], pa.int32())
                 bodies = pa.array([body for _, body in replies], pa.string())
-                yield pa.record_batch({ADDRESS: batch[ADDRESS], "http_status": statuses, "body": bodies})
+                yield pa.record_batch(
+                    {ADDRESS: batch[ADDRESS], "http_status": statuses, "body": bodies}
+                )
 
 
 def lookup_service(spark: SparkSession, data_dir: str, live: LookupService | None) -> LookupService:

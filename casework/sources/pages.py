@@ -31,7 +31,8 @@ def with_fault(pages: DataFrame, feed: Feed, check_status: bool) -> DataFrame:
     )
     if check_status:
         status = F.col("http_status")
-        fault = F.when(status.isNull(), "no_response").when(status >= 400, "http_error").otherwise(fault)
+        failed_call = F.when(status.isNull(), "no_response").when(status >= 400, "http_error")
+        fault = failed_call.otherwise(fault)
     parsed = with_document(pages, F.col("body")).withColumn("_records", records)
     return with_computed(parsed, "fault", fault).drop(DOCUMENT)
 

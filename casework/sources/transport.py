@@ -1,4 +1,4 @@
-"""The HTTP client behind the live sources. Any picklable callable of the same shape can stand in."""
+"""The HTTP client behind the live sources. Any picklable callable like it can stand in."""
 
 import logging
 import threading
@@ -18,7 +18,7 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
         try:
             import requests
         except ImportError as error:
-            raise ImportError("live sources need the 'requests' package on the executors") from error
+            raise ImportError("live sources need 'requests' on the executors") from error
         _per_thread.session = requests.Session()
     response = _per_thread.session.get(url, timeout=timeout)
     return response.status_code, response.content.decode(errors="replace")
