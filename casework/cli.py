@@ -58,14 +58,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casework").setLevel(options.log_level)
 
-    spark = build_session(f"casework {options.job.__name__}")
-    result = options.job(spark, options.data_dir, **keywords)
-    if not isinstance(result, DataFrame):
-        return
-    if options.save_as:
-        result.write.parquet(options.save_as)
-    else:
-        result.show(options.show, truncate=80)
+    with build_session(f"casework {options.job.__name__}") as spark:
+        result = options.job(spark, options.data_dir, **keywords)
+        if not isinstance(result, DataFrame):
+            return
+        if options.save_as:
+            result.write.parquet(options.save_as)
+        else:
+            result.show(options.show, truncate=80)
 
 
 def build_parser() -> argparse.ArgumentParser:

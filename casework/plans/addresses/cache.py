@@ -145,6 +145,6 @@ def _batches(addresses: DataFrame, size: int | None) -> Iterator[DataFrame]:
         yield addresses
         return
     addresses = checkpointed(addresses)
-    count = math.ceil(addresses.count() / size)
+    count = max(1, math.ceil(addresses.count() / size))
     for number in range(count):
         yield addresses.where(F.pmod(F.xxhash64(ADDRESS), F.lit(count)) == number)

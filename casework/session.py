@@ -1,7 +1,8 @@
-"""Starting a Spark session, and submitting independent work to it at the same time."""
+"""Starting and configuring a Spark session, and submitting independent work to it at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,6 @@ PREFERRED_SETTINGS = {
     # The rows of a hot key compress so well that the default factor of 5 underrates them.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -34,6 +32,22 @@ def build_session(name: str) -> SparkSession:
     return spark
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {setting: spark.conf.get(setting, None) for setting in values}
+    try:
+        for setting, value in values.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
 

@@ -40,11 +40,23 @@ LOOKUP_HEALTH = Layout(
     },
 )
 
+# Keeps state on the executors' disks instead of in their heaps.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_address_cache(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep each address's newest answer, and its number of ``attempts``, as responses land."""
+    """Keep each address's newest answer, and its number of ``attempts``, as responses land.
+
+    The state grows with the addresses. It is split into ``state_partitions``, by default one per
+    core of the cluster, and that number is fixed by the stream's first start.
+    """
     cache = (
         _answers(spark, data_dir, pace)
         .groupBy(ADDRESS)
@@ -55,7 +67,11 @@ def stream_address_cache(
             F.count("*").alias("attempts"),
         )
     )
-    return _maintain(cache, Warehouse(spark, output_dir), LIVE_ADDRESS_CACHE, pace)
+    settings = {
+        "spark.sql.shuffle.partitions": state_partitions or spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    }
+    return _maintain(cache, Warehouse(spark, output_dir), LIVE_ADDRESS_CACHE, pace, settings)
 
 
 def stream_lookup_health(
@@ -74,14 +90,18 @@ def stream_lookup_health(
         )
         .withColumn("pct_errors", percent("errors", "calls"))
     )
-    return _maintain(hours, Warehouse(spark, output_dir), LOOKUP_HEALTH, pace)
+    # Each task reduces its responses to a row per hour, so the state needs few partitions.
+    settings = {"spark.sql.shuffle.partitions": 4}
+    return _maintain(hours, Warehouse(spark, output_dir), LOOKUP_HEALTH, pace, settings)
 
 
 def _answers(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return with_answer(stream_input(spark, data_dir, LOOKUP_RESPONSES, pace.files_per_batch))
 
 
-def _maintain(aggregate: DataFrame, warehouse: Warehouse, layout: Layout, pace: Pace) -> DataFrame:
+def _maintain(
+    aggregate: DataFrame, warehouse: Warehouse, layout: Layout, pace: Pace, settings: dict
+) -> DataFrame:
     table = warehouse.table(layout)
-    run_stream(aggregate, warehouse, layout.name, table.upsert, pace)
+    run_stream(aggregate, warehouse, layout.name, table.upsert, pace, settings)
     return table.read()

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casework.defaults import AGENCY, RUN_TIME, YEAR
 from casework.functions.rules import audit_columns, has_account

@@ -1,6 +1,6 @@
 """Starting a stream over the input folder and handing its batches to a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators.lineage import checkpointed
+from casework.session import changed_settings
 from casework.sources.feeds import TIME_TEXT, Feed, from_both_feeds
 from casework.sources.inputs import stream_input
 from casework.sources.warehouse import Warehouse
@@ -53,19 +54,22 @@ def run_stream(
     name: str,
     absorb: Callable[[DataFrame], object],
     pace: Pace,
+    settings: Mapping[str, object] | None = None,
 ) -> None:
     """Pass each batch of new or updated rows to ``absorb``, going on from the saved progress.
 
-    The batch is saved first, or its files would be read and parsed again for every use.
+    The batch is saved first, or its files would be read and parsed again for every use. A stream
+    copies the session's settings when it starts, so ``settings`` apply to this stream alone.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _number: absorb(checkpointed(batch)))
         .option("checkpointLocation", warehouse.progress_path(name))
         .trigger(**trigger)
-        .start()
     )
+    with changed_settings(warehouse.spark, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+from contextlib import nullcontext
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -17,7 +19,7 @@ from tests.compare import assert_same, defined_result
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name: nullcontext(spark))
 
 
 def keywords(command: str) -> dict:
@@ -63,3 +65,8 @@ def test_a_result_is_shown_or_saved(awkward_dir, output_dir, capsys):
     assert "pct_with_violations" in capsys.readouterr().out
     cli.main(["request_summary", awkward_dir, "--save-as", output_dir])
     assert_same(pq.read_table(output_dir), defined_result(request_summary, awkward_dir))
+
+
+def test_the_list_of_jobs_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| \[`(\w+)`\]", listing, re.MULTILINE) == [job.__name__ for job in JOBS]

@@ -59,12 +59,12 @@ def test_split_shuffled_and_replayed_input(spark, job, tmp_path, awkward_dir, ou
     landing.land(**{name: first for name, (first, _) in halves.items()})
     job(spark, landing.path, output_dir=output_dir)
 
-    def stop_before_saving_progress(rows, warehouse, name, absorb, pace):
+    def stop_before_saving_progress(rows, warehouse, name, absorb, *rest):
         def absorb_and_stop(batch):
             absorb(batch)
             raise InterruptedError
 
-        runner.run_stream(rows, warehouse, name, absorb_and_stop, pace)
+        runner.run_stream(rows, warehouse, name, absorb_and_stop, *rest)
 
     landing.land(**{name: second for name, (_, second) in halves.items()})
     with pytest.MonkeyPatch.context() as patch:
