@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from casework.operators.lineage import checkpointed
 
-# Pages that end within this many rows are found with a top-k, without sorting the table.
-MAX_TOP_ROWS = 100_000
+# Pages that end within this many rows are found with a top-k, without sorting the table. One task
+# merges the tops of all others, so their number is limited too.
+MAX_TOP_ROWS = 20_000
+MAX_TOP_TASKS = 2_000
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -90,7 +92,7 @@ def page(rows: DataFrame, key: str, offset: int, limit: int, name: str) -> DataF
     end = offset + limit
     if end <= MAX_TOP_ROWS:
         place = F.row_number().over(Window.orderBy(key)).cast("bigint")
-        placed = rows.orderBy(key).limit(end).withColumn(name, place)
+        placed = rows.coalesce(MAX_TOP_TASKS).orderBy(key).limit(end).withColumn(name, place)
     else:
         placed = numbered(rows, [key], name).withColumn(name, F.col(name) + 1)
     return placed.where(F.col(name).between(offset + 1, end))

@@ -1,8 +1,16 @@
-"""Forecasting each postal area's daily requests, to plan inspection staff."""
+"""Forecasting each postal area's daily requests, to plan inspection staff.
+
+A forecast is the area's weekly level, times the weekday's share of a week, times the city's trend.
+One area has too few requests to show a trend or tell a storm from chance, so those come from the
+daily totals of the whole city.
+"""
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.defaults import AGENCY
@@ -12,12 +20,20 @@ from casework.operators.lineage import checkpointed
 from casework.schemas import REQUEST_TIME
 from casework.sources.feeds import REQUESTS
 
+HISTORY_DAYS = 84
 # Each week weighs this much of the week after it in an area's level.
-WEEKLY_DECAY = 0.6
-# Weekday patterns are taken from this many weeks.
-PATTERN_WEEKS = 12
-# The city's pattern weighs as much as this many of an area's own requests.
-CITY_WEIGHT = 200
+WEEKLY_DECAY = 0.8
+# An area with this many requests a week gets half of its weekday pattern from the city's.
+CITY_WEIGHT = 100
+
+
+class CityPattern(NamedTuple):
+    """What all areas share. Days count from the first day forecast, and weekdays are days mod 7."""
+
+    # What a request on each of the days -1, -2 and so on adds to a weekly level; 0 in a storm.
+    weights: list[float]
+    weekday_shares: list[float]
+    daily_growth: float
 
 
 def forecast_daily_requests(
@@ -30,50 +46,51 @@ def forecast_daily_requests(
 ) -> DataFrame:
     """Forecast each area's requests per day from ``first_day`` on, beside the ``actual`` counts.
 
-    Only the earlier days of that year are learned from. The forecast is the area's weekly level,
-    smoothed exponentially, times the weekday's share of a week. A quiet area has too few requests
-    for a pattern of its own, so its shares lean on the whole city's.
+    Only the earlier days of that year are learned from, and only areas seen by then are forecast.
     """
-    last_day = first_day + timedelta(weeks=weeks, days=-1)
     requests = REQUESTS.first_versions(REQUESTS.read(spark, data_dir), first_day.year, agency)
-    daily = (
+    day, count = F.col("day"), F.col("count")
+    daily = checkpointed(
         requests.fillna({"zipcode": ""})
-        .groupBy("zipcode", utc_date(REQUEST_TIME).alias("day"))
+        .groupBy("zipcode", F.datediff(utc_date(REQUEST_TIME), F.lit(first_day)).alias("day"))
         .count()
-        .where(F.col("day") <= last_day)
     )
+    history = range(-min(HISTORY_DAYS, (first_day - timedelta(1)).timetuple().tm_yday), 0)
+    totals = daily.where(day.between(history[0], -1)).groupBy("day").sum("count").collect()
+    city = _fit_city(pd.Series(dict(totals), index=history, dtype=float).fillna(0))
 
-    # An area has at most a year of days, so they fit in one map, from which the calendar is filled.
-    calendar = F.sequence(F.lit(date(first_day.year, 1, 1)), F.lit(last_day))
-    days = (
-        daily.groupBy("zipcode")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("counts"),
-            F.min("day").alias("first_seen"),
+    weight = F.get(F.lit(city.weights), -day - 1)
+    by_weekday = [total(F.when(F.pmod(day, F.lit(7)) == n, weight * count)) for n in range(7)]
+    areas = daily.groupBy("zipcode").agg(
+        F.min(day).alias("first_seen"),
+        total(weight * count).alias("level"),
+        F.array(*by_weekday).alias("by_weekday"),
+        F.map_from_entries(F.collect_list(F.when(day >= 0, F.struct(day, count)))).alias("actuals"),
+    )
+    blended = F.col("by_weekday")[day % 7] + CITY_WEIGHT * F.lit(city.weekday_shares)[day % 7]
+    share = blended / (F.col("level") + CITY_WEIGHT)
+    return (
+        areas.where(F.col("first_seen") < 0)
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(7 * weeks - 1))))
+        .select(
+            "zipcode",
+            F.date_add(F.lit(first_day), day).alias("request_date"),
+            (F.col("level") * share * F.exp(city.daily_growth * day)).alias("forecast"),
+            F.zeroifnull(F.try_element_at("actuals", day)).alias("actual"),
         )
-        .where(F.col("first_seen") < first_day)
-        .withColumn("request_date", F.explode(calendar))
-        .withColumn("actual", F.zeroifnull(F.try_element_at("counts", "request_date")))
     )
 
-    weeks_ago = F.floor((F.datediff(F.lit(first_day), "request_date") - 1) / 7)
-    weight = F.when(weeks_ago >= 0, F.pow(F.lit(WEEKLY_DECAY), weeks_ago))
-    weekdays = days.groupBy("zipcode", F.weekday("request_date").alias("weekday")).agg(
-        (F.sum(weight * F.col("actual")) / F.sum(weight)).alias("smoothed"),
-        total(F.when(weeks_ago.between(0, PATTERN_WEEKS - 1), F.col("actual"))).alias("recent"),
-        F.collect_list(F.when(weeks_ago < 0, F.struct("request_date", "actual"))).alias("ahead"),
-    )
 
-    weekdays = checkpointed(weekdays)
-    # Seven rows, so safe to broadcast.
-    city = weekdays.groupBy("weekday").agg((F.sum("recent") + 1).alias("city_recent"))
-    area = Window.partitionBy("zipcode")
-    city_share = F.col("city_recent") / F.sum("city_recent").over(area)
-    blended = F.col("recent") + CITY_WEIGHT * city_share
-    share = blended / (F.sum("recent").over(area) + CITY_WEIGHT)
-    return (
-        weekdays.join(F.broadcast(city), "weekday")
-        .withColumn("forecast", F.sum("smoothed").over(area) * share)
-        .select("zipcode", "forecast", F.inline("ahead"))
-        .select("zipcode", "request_date", "forecast", "actual")
-    )
+def _fit_city(totals: pd.Series) -> CityPattern:
+    """Fit the city's pattern to its number of requests on each day of the history."""
+    days = totals.index.to_series()
+    weekday = days % 7
+    typical = totals.groupby(weekday).transform("median")
+    is_calm = totals <= 1.3 * typical + 3 * np.sqrt(typical + 1)
+    changes = np.log1p(totals).diff(28).dropna() / 28
+    growth = float(changes.median()) if len(changes) else 0.0
+
+    recency = is_calm * WEEKLY_DECAY ** (-days / 7)
+    weights = recency / (recency * np.exp(growth * days)).groupby(weekday).transform("sum")
+    levels = (weights * totals).groupby(weekday).sum().reindex(range(7), fill_value=0) + 0.1
+    return CityPattern(weights.tolist()[::-1], (levels / levels.sum()).tolist(), growth)

@@ -1,5 +1,7 @@
 """Sorting properties into segments, to tell problem properties from quiet ones."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from casework.sources.warehouse import read_state
 MEASURES = ("requests", "open_requests", "violations")
 
 _MAX_STARTS = 10
+# The share of the total spread that may be left within the segments.
+_GOOD_ENOUGH = 0.4
 
 
 def segment_accounts(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
@@ -33,8 +37,9 @@ def segment_accounts(spark: SparkSession, data_dir: str, *, segments: int = 5) -
     segments = min(segments, points.count())
     if segments < 2:
         return accounts.withColumn("segment", F.lit(0))
+    spread = accounts.agg(F.count("*") * sum(F.var_pop(F.log1p(m)) for m in MEASURES)).first()[0]
     point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
-    model = _fit(points.withColumn("features", point), segments)
+    model = _fit(points.withColumn("features", point), segments, _GOOD_ENOUGH * spread)
 
     activity = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     ranks = F.lit([sorted(activity).index(entry) for entry in activity])
@@ -42,11 +47,17 @@ def segment_accounts(spark: SparkSession, data_dir: str, *, segments: int = 5) -
     return assigned.select(*accounts.columns, ranks[F.col("prediction")].alias("segment"))
 
 
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means, and again from another start if it leaves a segment empty."""
+def _fit(points: DataFrame, segments: int, good_cost: float) -> KMeansModel:
+    """Run k-means from one start after another until a fit is good enough, or return the best.
+
+    A poor start leaves a segment empty, or spends several on a few outliers.
+    """
     k_means = KMeans(k=segments, weightCol="count", initSteps=segments - 1, maxIter=100)
+    fits = []
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes):
+        cost = model.summary.trainingCost if all(model.summary.clusterSizes) else math.inf
+        fits.append((cost, seed, model))
+        if cost <= good_cost:
             break
-    return model
+    return min(fits)[-1]

@@ -1,6 +1,6 @@
 """Models must beat simple baselines on rows that they were not trained on."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -21,11 +21,21 @@ from casework.plans.reports.accounts import account_profile
 from casework.schemas import ACCOUNT, ADDRESS, ADDRESS_CACHE, REQUEST_ID, REQUEST_TIME
 from casework.sources.feeds import REQUESTS
 from casework.sources.warehouse import read_stored
-from tests.compare import assert_same, defined_result, rows_of
+from tests.compare import assert_same, defined_result, open_tables, rows_of
 from tests.made_up import at, lookup_body
 
 NEW_YEAR = at("2025-01-01")
 
+RECENT_VIOLATIONS = """
+    SELECT service_request_id, count(cartodb_id) AS recent
+    FROM service_requests
+    JOIN address_cache c USING (address)
+    LEFT JOIN code_violations v
+           ON v.opa_account_num = c.opa_account_num AND casecreateddate < requested_datetime
+          AND casecreateddate >= requested_datetime - INTERVAL 90 DAY
+    GROUP BY service_request_id
+"""
+
 
 def roc_area(scores: pd.Series, labels: pd.Series) -> float:
     positives = labels.sum()
@@ -57,7 +67,9 @@ def test_predicting_validation(spark, city_dir, output_dir):
     assert len(scored) == len(predicted) == len(held_out)
     assert (scored.label == (scored.after_30d > 0)).all()
     assert brier_score(scored.probability, scored.label) < brier_score(training_rate, scored.label)
-    assert roc_area(scored.probability, scored.label) > roc_area(scored.before_30d, scored.label)
+    with open_tables(city_dir) as database:
+        scored = scored.merge(database.sql(RECENT_VIOLATIONS).df())
+    assert roc_area(scored.probability, scored.label) > roc_area(scored.recent, scored.label)
 
     ranked = rank_open_requests(spark, city_dir, output_dir=output_dir).toPandas()
     both = ranked.merge(predicted, on=REQUEST_ID)
@@ -117,6 +129,17 @@ def test_the_forecast_beats_recent_weekday_means(spark, city_dir):
     assert error < sum(abs(means.get((a, d.weekday()), 0) - actual) for a, d, _, actual in rows)
 
 
+def test_the_forecast_follows_a_trend_and_ignores_a_storm(spark, tables):
+    def usual(day: date) -> int:
+        return int((300 if day.weekday() < 5 else 100) * 0.995 ** (day - date(2025, 11, 3)).days)
+
+    days = [date(2025, 8, 1) + timedelta(n) for n in range(122)]
+    made = [day for day in days for _ in range(usual(day))] + [date(2025, 10, 29)] * 2000
+    feed = [(n, NEW_YEAR, str(n), "", "", str(day), AGENCY) for n, day in enumerate(made)]
+    rows = rows_of(forecast_daily_requests(spark, tables(request_feed=feed)))
+    assert [row[2] for row in rows] == pytest.approx([row[3] for row in rows], rel=0.02)
+
+
 def test_the_forecast_does_not_see_the_future(spark, tables):
     def forecast(*later):
         days = [("2025-10-28", None), ("2025-11-02T23:59:59", None), *later]
