@@ -13,7 +13,7 @@ that are needed.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casework.functions.rules import has_account
@@ -89,6 +89,11 @@ def followed_within(requests: DataFrame, violations: DataFrame, days: int) -> Da
     )
 
 
+def by_case(violations: DataFrame, key: str = ACCOUNT) -> GroupedData:
+    """Group the records that share an account and an instant, to put fewer rows on a timeline."""
+    return _matchable(violations, key).groupBy(key, VIOLATION_TIME)
+
+
 def look_ahead(
     requests: DataFrame,
     violations: DataFrame,
@@ -121,16 +126,17 @@ def count_later(
     requests: DataFrame, violations: DataFrame, name: str = "violation_count", key: str = ACCOUNT
 ) -> DataFrame:
     """Add to every request the number of violations that follow it."""
-    violations = violations.select(VIOLATION_ID, key, VIOLATION_TIME)
-    return look_ahead(requests, violations, {name: running_count(~F.col(_IS_REQUEST))}, [key])
+    cases = by_case(violations, key).agg(F.count("*").alias("_records"))
+    return look_ahead(requests, cases, {name: running_sum("_records")}, [key])
 
 
 def first_later(requests: DataFrame, violations: DataFrame) -> DataFrame:
     """Add to every request the id and time of the next violation; ties go to the lowest id."""
+    cases = by_case(violations).agg(F.min(VIOLATION_ID).alias(VIOLATION_ID))
     violation = F.when(~F.col(_IS_REQUEST), F.struct(VIOLATION_TIME, VIOLATION_ID))
     # The time is tracked by itself so that callers who ignore the id do not pay for the struct.
     aggregates = {"_first": running_min(violation), "_first_at": running_min(VIOLATION_TIME)}
-    return look_ahead(requests, violations, aggregates).select(
+    return look_ahead(requests, cases, aggregates).select(
         *requests.columns, f"_first.{VIOLATION_ID}", F.col("_first_at").alias(VIOLATION_TIME)
     )
 
@@ -146,8 +152,7 @@ def count_within(
     edges = sorted({edge for span in spans.values() for edge in (span.start, span.end)})
     edge = F.col("_edge")
     moved_cases = (
-        _matchable(violations)
-        .groupBy(ACCOUNT, VIOLATION_TIME)
+        by_case(violations)
         .agg(F.count("*").alias("_records"))
         .withColumn("_edge", F.explode(F.lit(edges)))
         .withColumn(VIOLATION_TIME, shifted(VIOLATION_TIME, -edge))
@@ -227,13 +232,13 @@ def _together(requests: DataFrame, violations: DataFrame) -> DataFrame:
     )
 
 
-def _latest_first(*ties: str) -> list:
+def _latest_first(*ties: str) -> list[Column | str]:
     """The order in which a request comes after just the violations that follow it in time."""
     time = F.coalesce(REQUEST_TIME, VIOLATION_TIME)
     return [time.desc_nulls_first(), F.desc(_IS_REQUEST), *ties]
 
 
-def _earliest_first(*ties: str) -> list:
+def _earliest_first(*ties: str) -> list[Column | str]:
     """The order in which a violation comes after just the requests that it follows in time."""
     time = F.coalesce(REQUEST_TIME, VIOLATION_TIME)
     return [time.asc_nulls_first(), F.asc(_IS_REQUEST), *ties]

@@ -10,8 +10,9 @@ from casework.defaults import RUN_TIME, YEAR
 from casework.functions.rules import audit_columns
 from casework.operators.joins import KeySet
 from casework.operators.lineage import checkpointed
-from casework.operators.ordered import running_count
+from casework.operators.ordered import running_sum
 from casework.operators.timeline import (
+    by_case,
     count_later,
     count_within,
     days_after,
@@ -101,12 +102,10 @@ def late_violation_recount(
         warehouse.table(SERVICE_REQUESTS).read(), warehouse.table(ADDRESS_CACHE).read(touched)
     )
     known = violations.read(touched).withColumn("was_stored", F.lit(True)).unionByName(arrivals)
-    counts = {
-        "old_count": running_count(F.col("was_stored")),
-        "new_count": running_count(F.isnotnull(VIOLATION_ID)),
-    }
+    cases = by_case(known).agg(F.count_if("was_stored").alias("old"), F.count("*").alias("new"))
+    counts = {"old_count": running_sum("old"), "new_count": running_sum("new")}
     changes = checkpointed(
-        look_ahead(requests, known, counts)
+        look_ahead(requests, cases, counts)
         .where(F.col("new_count") > F.col("old_count"))
         .drop(REQUEST_TIME)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.rules import is_open
 from casework.functions.times import as_utc, instant
+from casework.operators.lineage import checkpointed
 from casework.operators.timeline import count_within, days_after, days_before
 from casework.plans.models import classifier
 from casework.plans.outcomes import located
@@ -44,11 +45,11 @@ def predict_validation(
     time = F.col(REQUEST_TIME)
     is_training = time < instant(train_before)
     is_scored = (time >= instant(score_from)) & (time < instant(score_before))
-    examples = count_within(
-        located(requests.where(is_training | is_scored), cache),
-        violations,
-        {**HISTORY, "followers": days_after(HORIZON_DAYS)},
-    ).withColumn("label", F.col("followers") > 0)
+    wanted = located(requests.where(is_training | is_scored), cache)
+    spans = {**HISTORY, "followers": days_after(HORIZON_DAYS)}
+    examples = checkpointed(
+        count_within(wanted, violations, spans).withColumn("label", F.col("followers") > 0)
+    )
 
     model = classifier.train(examples.where(is_training), _features(), F.col("label"))
     classifier.save(Warehouse(spark, output_dir), MODEL, model)

@@ -6,16 +6,9 @@ from pyspark.sql import functions as F
 from casework.defaults import AGENCY, YEAR
 from casework.functions.rules import is_open, percent
 from casework.operators.ordered import running_min, running_sum, sweep
-from casework.operators.timeline import look_ahead, with_last_violation
+from casework.operators.timeline import by_case, look_ahead, with_last_violation
 from casework.plans.outcomes import is_followed, request_month, resolved, with_account, with_outcome
-from casework.schemas import (
-    ACCOUNT,
-    ADDRESS_CACHE,
-    REQUEST_ID,
-    REQUEST_TIME,
-    VIOLATION_ID,
-    VIOLATION_TIME,
-)
+from casework.schemas import ACCOUNT, ADDRESS_CACHE, REQUEST_ID, REQUEST_TIME, VIOLATION_ID
 from casework.sources.feeds import REQUESTS, VIOLATIONS
 from casework.sources.warehouse import read_state, read_stored
 
@@ -33,10 +26,9 @@ def report_history(
     cache = read_stored(spark, data_dir, ADDRESS_CACHE)
     requests = with_account(REQUESTS.first_versions(request_feed, year, agency), cache, "left")
     requests = requests.select(REQUEST_ID, ACCOUNT, REQUEST_TIME, "fetched_at", "status")
-    violations = VIOLATIONS.first_versions(violation_feed, year).select(
-        VIOLATION_ID, ACCOUNT, VIOLATION_TIME, F.col("fetched_at").alias("known_at")
-    )
-    requests = look_ahead(requests, violations, {"evidence_at": running_min("known_at")})
+    violations = VIOLATIONS.first_versions(violation_feed, year)
+    cases = by_case(violations).agg(F.min("fetched_at").alias("known_at"))
+    requests = look_ahead(requests, cases, {"evidence_at": running_min("known_at")})
 
     moments = {
         "total_requests": F.col("fetched_at"),

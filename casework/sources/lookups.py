@@ -86,10 +86,10 @@ class RecordedLookups:
     batch_size: int | None = None
 
     def answers(self, addresses: DataFrame) -> DataFrame:
-        known = latest_answers(self.responses).withColumn("_responded", F.lit(True))
-        answer = F.when(F.col("_responded"), F.col(ACCOUNT)).otherwise("")
-        asked = addresses.select(ADDRESS).join(known, ADDRESS, "left")
-        return asked.select(ADDRESS, answer.alias(ACCOUNT))
+        # Joined before parsing, so that only the bodies that are asked for are parsed.
+        latest = last_version(self.responses, [ADDRESS], "response_id")
+        asked = addresses.select(ADDRESS).join(latest, ADDRESS, "left")
+        return with_answer(asked).select(ADDRESS, ACCOUNT)
 
 
 @dataclass(frozen=True)

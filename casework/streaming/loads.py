@@ -1,5 +1,7 @@
 """Streams that keep the tables of requests and violations, and the daily volumes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +48,8 @@ def stream_load_requests(
 ) -> DataFrame:
     """Keep a table with the first version of each request as the feed's rows land."""
     warehouse = Warehouse(spark, output_dir)
-
-    def absorb(batch: DataFrame) -> None:
-        load_batch(warehouse, REQUESTS, batch, year, agency)
-
-    run_stream(stream_feed(spark, data_dir, REQUESTS, pace), warehouse, "requests", absorb, pace)
+    deliveries = to_load(REQUESTS, stream_feed(spark, data_dir, REQUESTS, pace), year, agency)
+    run_stream(deliveries, warehouse, "requests", partial(load_batch, warehouse, REQUESTS), pace)
     return warehouse.table(SERVICE_REQUESTS).read()
 
 
@@ -101,14 +100,24 @@ def stream_daily_volume(
     return volume.read()
 
 
-def load_batch(
-    warehouse: Warehouse, feed: Feed, timed: DataFrame, year: int, agency: str
-) -> DataFrame:
-    """Quarantine and store a batch of deliveries. Returns the stored rows with the batch's ids."""
-    table = warehouse.table(STREAMED[feed.name])
+def to_load(feed: Feed, timed: DataFrame, year: int, agency: str) -> DataFrame:
+    """Cut deliveries down to what ``load_batch`` needs: rejected ones whole, the rest as stored."""
+    is_rejected = feed.rejection().isNotNull()
+    return timed.where(is_rejected | feed.qualifies(year, agency)).select(
+        ARRIVAL,
+        *feed.stored.columns,
+        F.when(is_rejected, F.struct(*timed.columns)).alias(f"rejected_{feed.name}"),
+    )
+
+
+def load_batch(warehouse: Warehouse, feed: Feed, batch: DataFrame) -> DataFrame:
+    """Quarantine and store a batch's rows of one feed. Returns the stored rows with their ids."""
+    rejected = f"rejected_{feed.name}"
+    set_aside = batch.where(F.isnotnull(rejected)).select(f"{rejected}.*")
+    qualifying = batch.where(F.isnull(rejected) & F.isnotnull(feed.id))
     stored, _ = side_by_side(
         warehouse.spark,
-        lambda: keep_first(table, timed.where(feed.qualifies(year, agency)), ARRIVAL),
-        lambda: quarantine_deliveries(warehouse, feed, timed),
+        lambda: keep_first(warehouse.table(STREAMED[feed.name]), qualifying, ARRIVAL),
+        lambda: quarantine_deliveries(warehouse, feed, set_aside),
     )
     return stored

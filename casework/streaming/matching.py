@@ -1,4 +1,9 @@
-"""Streams that match requests with violations, whichever of the two arrives first."""
+"""Streams that match requests with violations, whichever of the two arrives first.
+
+Both feeds go through one streaming query, so that the tables they share have a single writer. A
+stream-to-stream join would not do: it would pair all rows of a busy account in one task, and it
+could not take a match back when an earlier version of a record turns up.
+"""
 
 from datetime import datetime
 
@@ -26,12 +31,12 @@ from casework.schemas import (
     Layout,
 )
 from casework.session import side_by_side
-from casework.sources.feeds import REQUESTS, VIOLATIONS, Feed, for_both_feeds
+from casework.sources.feeds import REQUESTS, Feed, for_both_feeds, from_both_feeds
 from casework.sources.lookups import LookupService, lookup_service
 from casework.sources.warehouse import Warehouse, read_stored
-from casework.streaming.loads import load_batch
+from casework.streaming.loads import load_batch, to_load
 from casework.streaming.merging import touched_accounts, with_batch_account
-from casework.streaming.runner import CATCH_UP, Pace, deliveries_of, run_stream, stream_both_feeds
+from casework.streaming.runner import CATCH_UP, Pace, run_stream, stream_feed
 
 ALERTS = Layout("alerts", (REQUEST_ID, ACCOUNT), {REQUEST_ID: "string", ACCOUNT: "string"})
 SEEN_REQUESTS = Layout(
@@ -62,13 +67,14 @@ def stream_violation_counts(
     cache = read_stored(spark, data_dir, ADDRESS_CACHE)
 
     def absorb(batch: DataFrame) -> None:
-        requests, violations = _load_both(warehouse, batch, year, agency)
+        requests, violations = _load_both(warehouse, batch)
         if counts.exists():
             _recount_affected(warehouse, requests, violations, cache, pace.stamp(run_time))
         else:
             recount(warehouse, pace.stamp(run_time), cache)
 
-    run_stream(stream_both_feeds(spark, data_dir, pace), warehouse, "counts", absorb, pace)
+    deliveries = _both_to_load(spark, data_dir, year, agency, pace)
+    run_stream(deliveries, warehouse, "counts", absorb, pace)
     return counts.read().select(REQUEST_ID, ACCOUNT, "violation_count")
 
 
@@ -92,7 +98,7 @@ def stream_request_summary(
     cache, counts = warehouse.table(ADDRESS_CACHE), warehouse.table(VIOLATION_COUNTS)
 
     def absorb(batch: DataFrame) -> None:
-        requests, violations = _load_both(warehouse, batch, year, agency)
+        requests, violations = _load_both(warehouse, batch)
         service, now = lookup_service(spark, data_dir, lookup), pace.stamp(run_time)
         if counts.exists():
             resolve_new_addresses(cache, requests, service, now, KeySet(requests, ADDRESS))
@@ -101,7 +107,8 @@ def stream_request_summary(
         else:
             match_and_report(warehouse, service, now)
 
-    run_stream(stream_both_feeds(spark, data_dir, pace), warehouse, "summary", absorb, pace)
+    deliveries = _both_to_load(spark, data_dir, year, agency, pace)
+    run_stream(deliveries, warehouse, "summary", absorb, pace)
     if not counts.exists():
         match_and_report(warehouse, lookup_service(spark, data_dir, lookup), run_time)
     return stored_summary(warehouse)
@@ -126,10 +133,9 @@ def stream_prompt_validation(
     cache = read_stored(spark, data_dir, ADDRESS_CACHE)
 
     def absorb(batch: DataFrame) -> None:
-        asked = deliveries_of(batch, REQUESTS).where(REQUESTS.qualifies(year, agency))
-        asked = with_batch_account(asked, cache).select(*SEEN_REQUESTS.columns).dropna().distinct()
-        cited = deliveries_of(batch, VIOLATIONS).where(VIOLATIONS.qualifies() & has_account())
-        cited = cited.select(*SEEN_CASES.columns).distinct()
+        asked = with_batch_account(batch.select(REQUEST_ID, ADDRESS, REQUEST_TIME).dropna(), cache)
+        asked = asked.select(*SEEN_REQUESTS.columns).dropna().distinct()
+        cited = batch.where(has_account()).select(*SEEN_CASES.columns).distinct()
         accounts = asked.select(ACCOUNT).union(cited.select(ACCOUNT))
         touched = KeySet(accounts, ACCOUNT) if alerts.exists() else None
         side_by_side(
@@ -140,15 +146,24 @@ def stream_prompt_validation(
         followed = followed_within(requests.read(touched), cases.read(touched), days)
         alerts.insert_absent(followed.select(*ALERTS.columns).distinct(), within=touched)
 
-    run_stream(stream_both_feeds(spark, data_dir, pace), warehouse, "alerts", absorb, pace)
+    def usable(feed: Feed) -> DataFrame:
+        in_scope = feed.qualifies(year, agency) if feed is REQUESTS else feed.qualifies()
+        return stream_feed(spark, data_dir, feed, pace).where(in_scope).select(*feed.stored.columns)
+
+    run_stream(from_both_feeds(spark, usable), warehouse, "alerts", absorb, pace)
     return alerts.read()
 
 
-def _load_both(warehouse: Warehouse, batch: DataFrame, year: int, agency: str) -> list[DataFrame]:
-    def load(feed: Feed) -> DataFrame:
-        return load_batch(warehouse, feed, deliveries_of(batch, feed), year, agency)
+def _both_to_load(
+    spark: SparkSession, data_dir: str, year: int, agency: str, pace: Pace
+) -> DataFrame:
+    return from_both_feeds(
+        spark, lambda feed: to_load(feed, stream_feed(spark, data_dir, feed, pace), year, agency)
+    )
+
 
-    return for_both_feeds(warehouse.spark, load)
+def _load_both(warehouse: Warehouse, batch: DataFrame) -> list[DataFrame]:
+    return for_both_feeds(warehouse.spark, lambda feed: load_batch(warehouse, feed, batch))
 
 
 def _recount_affected(

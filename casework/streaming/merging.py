@@ -25,12 +25,12 @@ PREVIOUS_ACCOUNT = "previous_account"
 
 def keep_first(table: Table, rows: DataFrame, *order: str) -> DataFrame:
     """Merge in the rows that are lowest in ``order``. Returns the stored rows with their keys."""
-    return _keep(table, first_version(rows, table.layout.key, *order), order, operator.lt)
+    return _keep(table, rows, order, first_version, operator.lt)
 
 
 def keep_last(table: Table, rows: DataFrame, *order: str) -> DataFrame:
     """Merge in the rows that are highest in ``order``. Returns the stored rows with their keys."""
-    return _keep(table, last_version(rows, table.layout.key, *order), order, operator.gt)
+    return _keep(table, rows, order, last_version, operator.gt)
 
 
 def touched_accounts(stored: DataFrame) -> DataFrame:
@@ -46,16 +46,18 @@ def with_batch_account(requests: DataFrame, cache: DataFrame) -> DataFrame:
 
 def _keep(
     table: Table,
-    contenders: DataFrame,
+    rows: DataFrame,
     order: Sequence[str],
+    best: Callable[..., DataFrame],
     beats: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    contenders = best(rows, table.layout.key, *order)
     if not table.exists():
         table.append(contenders.withColumn(PREVIOUS_ACCOUNT, F.lit(None).cast("string")))
         return table.read()
 
     (key,) = table.layout.key
-    keys = KeySet(contenders, key)
+    keys = KeySet(rows, key)
     notes_account = PREVIOUS_ACCOUNT in table.layout.columns
     noted = [F.col(ACCOUNT).alias(PREVIOUS_ACCOUNT)] if notes_account else []
     holders = table.read(keys).select(key, F.struct(*order).alias("_held"), *noted)
