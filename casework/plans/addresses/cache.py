@@ -110,14 +110,8 @@ def retry_failed_lookups(
 
 def uncached(requests: DataFrame, cache: DataFrame) -> DataFrame:
     """The distinct addresses of the requests that have no row in the cache."""
-    addresses = requests.select(ADDRESS).where(F.isnotnull(ADDRESS))
-    # Catalyst would move an anti join below the distinct, and so shuffle every request instead of
-    # every address. One aggregate over both tables leaves it no such choice.
-    flagged = addresses.withColumn("cached", F.lit(False)).unionByName(
-        cache.select(ADDRESS, F.lit(True).alias("cached"))
-    )
-    seen = flagged.groupBy(ADDRESS).agg(F.bool_or("cached").alias("cached"))
-    return seen.where(~F.col("cached")).select(ADDRESS)
+    addresses = requests.select(ADDRESS).where(F.isnotnull(ADDRESS)).distinct()
+    return addresses.join(cache, ADDRESS, "left_anti")
 
 
 def resolve_new_addresses(

@@ -87,29 +87,35 @@ def _clues(addresses: DataFrame) -> DataFrame:
 def _pointers(spellings: DataFrame) -> DataFrame:
     """For each clue, its commonest account and that account's ``share`` of the clue's spellings.
 
-    ``pairs`` is how many ordered pairs those spellings make, and ``agreeing`` how many of them have
-    one account. Every spelling is also filed without its number, for addresses that have none.
+    The other columns count ordered pairs of spellings of which the first has the clue, by what the
+    second shares with it. Every spelling is also filed without its number, for corners.
     """
+    sizes = spellings.groupBy(ACCOUNT).agg(F.count("*").alias("size"))
     count = F.col("count")
     return (
-        _clues(spellings)
+        _clues(lookup_join(spellings, sizes, ACCOUNT))
         .withColumn("number", F.explode(F.array_distinct(F.array("number", F.lit("")))))
-        .groupBy(*_CLUE, ACCOUNT)
+        .groupBy(*_CLUE, ACCOUNT, "size")
         .count()
         .groupBy(*_CLUE)
         .agg(
             F.max(F.struct(count, ACCOUNT))[ACCOUNT].alias(ACCOUNT),
             (F.max(count) / F.sum(count)).alias("share"),
-            F.sum(count * (count - 1.0)).alias("agreeing"),
-            (F.sum(count) * (F.sum(count) - 1.0)).alias("pairs"),
+            (F.sum(count) * (F.sum(count) - 1.0)).alias("same_clue"),
+            F.sum(count * (F.col("size") - 1.0)).alias("same_account"),
+            F.sum(count * (count - 1.0)).alias("same_both"),
         )
     )
 
 
 def _trust(pointers: DataFrame) -> DataFrame:
-    """For each fragment, the chance that two spellings with it and one number share an account.
+    """Rate each fragment from 0 to 1 by how well it identifies a property, given a house number.
 
-    That is near 1 for part of a street's name and low for ``ST`` or ``APT``.
+    Spellings that share it should share an account, which fails for ``ST``. Spellings that share an
+    account should share it, which fails for ``APT``. Parts of street names pass both tests.
     """
-    chance = (F.sum("agreeing") + 1) / (F.sum("pairs") + 2)
-    return pointers.where(F.col("number") != "").groupBy("fragment").agg(chance.alias("trust"))
+    precision, recall = (
+        (F.sum("same_both") + 1) / (F.sum(pairs) + 2) for pairs in ("same_clue", "same_account")
+    )
+    numbered = pointers.where(F.col("number") != "")
+    return numbered.groupBy("fragment").agg((precision * recall).alias("trust"))

@@ -1,4 +1,9 @@
-"""The table of request outcomes that analysts read."""
+"""The table of request outcomes that analysts read.
+
+Each publication is a new numbered folder of plain Parquet with one subfolder per month. A month is
+read from the newest finished publication that has it. So publishing a month again replaces that
+month only, all at once, and never takes files away from under a running query.
+"""
 
 from collections.abc import Sequence
 
@@ -8,9 +13,25 @@ from pyspark.sql import functions as F
 from casework.functions.rules import has_account, is_open
 from casework.operators.timeline import count_later
 from casework.plans.outcomes import request_month, with_account
-from casework.schemas import ACCOUNT
+from casework.schemas import ACCOUNT, SERVICE_REQUESTS, Layout
+from casework.sources.files import Files, NumberedFolders
 from casework.sources.warehouse import Warehouse, read_state
 
+MONTH = "request_month"
+
+REQUEST_OUTCOMES = Layout(
+    "request_outcomes",
+    SERVICE_REQUESTS.key,
+    {
+        **SERVICE_REQUESTS.types,
+        MONTH: "string",
+        ACCOUNT: "string",
+        "violation_count": "bigint",
+        "is_validated": "boolean",
+        "is_open": "boolean",
+    },
+)
+
 
 def publish_request_outcomes(
     spark: SparkSession,
@@ -19,7 +40,7 @@ def publish_request_outcomes(
     output_dir: str | None = None,
     months: Sequence[str] = (),
 ) -> DataFrame:
-    """Publish each request's account, count and flags as plain Parquet, one folder per month.
+    """Publish each request's account, count and flags for analysts, in one folder per month.
 
     Publishing replaces the months that it writes and leaves the others, so ``months`` (as
     ``yyyy-MM``) can refresh a few. Returns the whole published table.
@@ -35,8 +56,25 @@ def publish_request_outcomes(
         (F.col("later") > 0).alias("is_validated"),
         is_open().alias("is_open"),
     )
-    path = f"{Warehouse(spark, output_dir).root}/request_outcomes"
+    root = Warehouse(spark, output_dir).root
     # Rebalancing gives a small month one file, yet shares a large month among many tasks.
-    writer = outcomes.hint("rebalance", "request_month").write.partitionBy("request_month")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-    return spark.read.schema(outcomes.schema).parquet(path).select(*outcomes.columns)
+    writer = outcomes.hint("rebalance", MONTH).write.partitionBy(MONTH)
+    _publications(spark, root).write(writer, "published")
+    return read_published(spark, root)
+
+
+def read_published(spark: SparkSession, output_dir: str, months: Sequence[str] = ()) -> DataFrame:
+    """The published table as it now stands, or only some of its months."""
+    files = Files(spark)
+    newest = {
+        folder.rpartition("=")[2]: folder
+        for publication in _publications(spark, output_dir).finished()
+        for folder in files.matching(f"{publication}/{MONTH}=*")
+    }
+    folders = [folder for month, folder in newest.items() if not months or month in months]
+    month = F.regexp_extract("_metadata.file_path", r"=([^/]+)/[^/]+$", 1)
+    return spark.read.schema(REQUEST_OUTCOMES.ddl).parquet(*folders).withColumn(MONTH, month)
+
+
+def _publications(spark: SparkSession, output_dir: str) -> NumberedFolders:
+    return NumberedFolders(spark, f"{output_dir}/{REQUEST_OUTCOMES.name}")

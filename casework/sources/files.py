@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Files:
@@ -70,6 +70,11 @@ class NumberedFolders:
         number = int(taken[-1].rpartition("/")[2].partition("-")[0]) + 1 if taken else 1
         return f"{self._path}/{number:08d}-{label}"
 
+    def write(self, writer: DataFrameWriter, label: str) -> None:
+        """Write Parquet to a new folder, which Spark marks as finished when all tasks are."""
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self.next(label))
+
     def finish(self, folder: str) -> None:
-        """Mark a folder as finished. Spark does this itself for the DataFrames it writes."""
+        """Mark as finished a folder that was filled in some other way."""
         self._files.write_text(f"{folder}/_SUCCESS", "")

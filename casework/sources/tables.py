@@ -20,6 +20,8 @@ from casework.operators.versions import last_version
 from casework.schemas import Layout
 from casework.sources.files import Files, NumberedFolders
 
+# A table is rewritten as one folder when it has this many. Changes cost more to read.
+MAX_ADDED_FOLDERS = 512
 MAX_CHANGE_FOLDERS = 32
 
 _REMOVED = "_removed"
@@ -95,8 +97,7 @@ class Table:
         rows = rows.observe(observation, count.alias("rows"))
         if untouched is not None:
             rows = rows.unionByName(untouched)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folders.next(kind))
+        self._folders.write(rows.write, kind)
         return observation.get["rows"]
 
     def _current_folders(self) -> tuple[list[str], list[str]]:
@@ -107,12 +108,12 @@ class Table:
         return base, folders[start + len(base) :]
 
     def _is_due_for_rewrite(self) -> bool:
-        """Whether there is no folder to add to yet, or merging the changes makes reads slow."""
+        """Whether there is no folder to add to yet, or so much was added that reads are slow."""
         base, changes = self._current_folders()
-        if not changes:
-            return not base
+        if not base or len(base) >= MAX_ADDED_FOLDERS or len(changes) >= MAX_CHANGE_FOLDERS:
+            return True
         files = Files(self._spark)
-        return len(changes) >= MAX_CHANGE_FOLDERS or files.size(changes) > files.size(base) / 2
+        return bool(changes) and files.size(changes) > files.size(base) / 2
 
     def _read_base(self, folders: list[str]) -> DataFrame:
         if folders or self._seed_path:

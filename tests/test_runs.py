@@ -12,7 +12,7 @@ from casework.plans.ingestion.page_loads import load_violation_pages
 from casework.plans.matching.counts import late_violation_recount, violation_counts
 from casework.plans.matching.pairs import match_one_to_one
 from casework.plans.quality.downloads import page_failures
-from casework.plans.reports.publish import publish_request_outcomes
+from casework.plans.reports.publish import publish_request_outcomes, read_published
 from casework.plans.reports.summary import report_text, request_summary
 from casework.plans.runs import end_to_end
 from casework.plans.runs.end_to_end import run, stored_summary
@@ -163,5 +163,7 @@ def test_publishing_a_month_again_leaves_the_others(spark, tables, output_dir):
     publish("Open")
     expected = [("2025-01", "Open"), ("2025-02", "Closed"), ("unknown", "Open")]
     assert publish("Closed", months=["2025-02"]) == expected
-    folders = sorted(path.name for path in Path(output_dir, "request_outcomes").glob("*=*"))
-    assert folders == [f"request_month={month}" for month, _ in expected]
+    folders = sorted(Path(output_dir, "request_outcomes").glob("*/request_month=*"))
+    written = [path.name.partition("=")[2] for path in folders]
+    assert written == ["2025-01", "2025-02", "unknown", "2025-02"]
+    assert rows_of(read_published(spark, output_dir, ["2025-02"]).select("status")) == [("Closed",)]
