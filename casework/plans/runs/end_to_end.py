@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casework.defaults import AGENCY, RUN_TIME, YEAR
 from casework.functions.rules import is_open, total
 from casework.plans.addresses.cache import resolve_new_addresses
-from casework.plans.ingestion.loads import fetch_deliveries, load_feed
+from casework.plans.ingestion.loads import load_feed
 from casework.plans.ingestion.page_loads import load_pages
 from casework.plans.matching.counts import recount
 from casework.plans.outcomes import with_headline_rates
@@ -29,7 +29,7 @@ from casework.schemas import (
     Layout,
 )
 from casework.sources.endpoint import PagedEndpoint
-from casework.sources.feeds import Feed, for_both_feeds
+from casework.sources.feeds import FEEDS, Feed, for_both_feeds
 from casework.sources.inputs import read_input
 from casework.sources.lookups import LookupService, lookup_service
 from casework.sources.warehouse import Warehouse
@@ -61,11 +61,11 @@ def run(
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir, clean=clean)
 
     def load(feed: Feed) -> dict[str, int]:
-        timed = fetch_deliveries(spark, data_dir, feed, year, agency, endpoint)
-        fetched, added = load_feed(warehouse, feed, timed, year, agency)
+        fetched, added = load_feed(warehouse, feed, endpoint or data_dir, year, agency)
         return {f"{feed.name}_fetched": fetched, f"{feed.name}_added": added}
 
-    requests, violations = for_both_feeds(spark, load)
+    # Two downloads at once would go at twice the endpoint's rate limit.
+    requests, violations = map(load, FEEDS) if endpoint else for_both_feeds(spark, load)
     matching = match_and_report(warehouse, lookup_service(spark, data_dir, lookup), run_time)
     return Run(warehouse, requests | violations | matching)
 

@@ -10,7 +10,7 @@ from itertools import count
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casework.defaults import PAGE_SIZE
@@ -32,7 +32,11 @@ _RESPONSE_DDL = "fetched_at timestamp, page_offset bigint, http_status int, body
 
 
 class DownloadError(RuntimeError):
-    """A page before the end of a download was unfit, so rows would be missing."""
+    """A download met an unfit page. ``received`` has the deliveries from the pages before it."""
+
+    def __init__(self, message: str, received: DataFrame) -> None:
+        super().__init__(message)
+        self.received = received
 
 
 @dataclass(frozen=True)
@@ -66,17 +70,21 @@ class PagedEndpoint:
         ``arrival_seq`` is a row's place in the download, from 0. Columns that no load stores are
         not asked for, and are null.
         """
-        entries = self._download(spark, feed, self.query(feed, year, agency), page_size)
+        entries, end = self._download(spark, feed, self.query(feed, year, agency), page_size)
         known = {ARRIVAL: F.col("page_offset") + F.col("record_no")}
         if feed.agency:
             known[feed.agency] = F.lit(agency).cast("string")
         entries = entries.withColumns(known)
-        return entries.select(
+        received = entries.select(
             *(
                 name if name in entries.columns else F.lit(None).cast(kind).alias(name)
                 for name, kind in feed.deliveries.types.items()
             )
         )
+        if end.fault:
+            page = f"the page of {feed.name} at offset {end.page_offset}"
+            raise DownloadError(f"{page} is unfit: {end.fault}, status {end.http_status}", received)
+        return received
 
     def query(self, feed: Feed, year: int, agency: str | None) -> str:
         """The SQL for a whole download. Without a full order, pages would repeat and skip rows."""
@@ -88,8 +96,10 @@ class PagedEndpoint:
             tests.append(f"{feed.agency} = '{quoted}'")
         return f"SELECT {columns} FROM {table} WHERE {' AND '.join(tests)} ORDER BY {columns}"
 
-    def _download(self, spark: SparkSession, feed: Feed, query: str, page_size: int) -> DataFrame:
-        """The records on the pages before the first that has none."""
+    def _download(
+        self, spark: SparkSession, feed: Feed, query: str, page_size: int
+    ) -> tuple[DataFrame, Row]:
+        """The records on the pages before the first that has none, and that page."""
         waves = []
         for first_page in count(0, self.tasks * self.pages_per_task):
             fetch = partial(self._fetch, query, page_size, first_page)
@@ -109,12 +119,8 @@ class PagedEndpoint:
             end = endings.select("page_offset", "http_status", "fault").sort("page_offset").first()
             if end:
                 break
-        if end.fault:
-            raise DownloadError(
-                f"the page of {feed.name} at offset {end.page_offset} is unfit: "
-                f"{end.fault}, HTTP status {end.http_status}"
-            )
-        return reduce(DataFrame.unionByName, waves).where(F.col("page_offset") < end.page_offset)
+        entries = reduce(DataFrame.unionByName, waves)
+        return entries.where(F.col("page_offset") < end.page_offset), end
 
     def _fetch(
         self, query: str, page_size: int, first_page: int, batches: Iterator[pa.RecordBatch]

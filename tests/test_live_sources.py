@@ -9,12 +9,14 @@ import pytest
 from casework.defaults import AGENCY
 from casework.plans.addresses.cache import refresh_address_cache, retry_failed_lookups
 from casework.plans.addresses.cleaning import normalize_addresses
+from casework.plans.ingestion.loads import load_violations
 from casework.plans.ingestion.scans import scan_requests, scan_violations
 from casework.plans.runs.end_to_end import run
-from casework.schemas import ACCOUNT, ADDRESS
+from casework.schemas import ACCOUNT, ADDRESS, CODE_VIOLATIONS
 from casework.sources.endpoint import DownloadError, PagedEndpoint
 from casework.sources.lookups import LiveLookups
 from casework.sources.transport import http_get
+from casework.sources.warehouse import read_stored
 from tests.compare import rows_of
 from tests.fake_services import LOOKUP_URL, SOURCE_URL, FakeLookups, FakeSource
 from tests.made_up import at
@@ -59,6 +61,17 @@ def test_a_failed_page_fails_the_read(spark, tmp_path, status, fault):
         scan_violations(spark, "", page_size=3, endpoint=endpoint)
 
 
+def test_a_failed_load_keeps_its_rows_and_a_restart_adds_the_rest(spark, tmp_path, output_dir):
+    def load(faults):
+        endpoint = endpoint_for(FakeSource(tmp_path, violations(10_005), faults))
+        return load_violations(spark, output_dir, output_dir=output_dir, endpoint=endpoint)
+
+    with pytest.raises(DownloadError):
+        load({10_000: 500})
+    assert read_stored(spark, output_dir, CODE_VIOLATIONS).count() == 10_000
+    assert load({}).count() == 10_005
+
+
 def test_downloads_keep_to_the_rate_limit_and_fetch_each_page_once(spark, tmp_path):
     source = FakeSource(tmp_path, violations(10))
     scanned = scan_violations(spark, "", page_size=1, endpoint=endpoint_for(source, 4))
@@ -135,16 +148,19 @@ def test_a_whole_run_needs_only_the_two_services(spark, tmp_path, output_dir):
         ],
         **violations(2),
     }
-    lookups = FakeLookups(tmp_path, {"1 ELM ST": "007"})
+    source, lookups = FakeSource(tmp_path, remote), FakeLookups(tmp_path, {"1 ELM ST": "007"})
     run(
         spark,
         output_dir,
         output_dir=output_dir,
-        endpoint=endpoint_for(FakeSource(tmp_path, remote)),
+        endpoint=endpoint_for(source, calls_per_second=3),
         lookup=LiveLookups(LOOKUP_URL, tasks=2, transport=lookups),
     )
     report = Path(output_dir, "report.txt").read_text()
     assert "Requests: 2\n" in report and report.count(": 1 (50.0%)") == 2
+    pages = [call["url"] for call in source.calls() if call["url"].startswith(SOURCE_URL)]
+    # One feed after the other, each with one full page and an empty one for either task.
+    assert ["FROM service_requests" in url for url in pages] == [True] * 3 + [False] * 3
 
 
 def test_the_http_client_reuses_its_session(monkeypatch):

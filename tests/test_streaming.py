@@ -1,5 +1,8 @@
 """Streams must end the same however their input is split, ordered, stopped and replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -7,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from casework.catalog import SUBJECTS
 from casework.defaults import AGENCY
+from casework.sources.lookups import LiveLookups
 from casework.sources.tables import Table
 from casework.streaming import runner
 from casework.streaming.backlog import stream_open_backlog
@@ -15,6 +19,7 @@ from casework.streaming.matching import stream_request_summary, stream_violation
 from casework.streaming.runner import Pace
 from tests import made_up
 from tests.compare import assert_same, defined_result, rows_of
+from tests.fake_services import LOOKUP_URL, FakeLookups
 from tests.made_up import at
 
 STREAMED = ("request_feed", "violation_feed", "violation_pages", "lookup_responses")
@@ -35,7 +40,8 @@ class Landing:
     def land(self, **tables: list[tuple]) -> None:
         for name, rows in tables.items():
             folder = Path(self.path, f"{name}.parquet")
-            made_up.write_file(folder / f"{len(list(folder.iterdir()))}.parquet", name, rows)
+            made_up.write_file(folder / "_landing", name, rows)
+            (folder / "_landing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -123,6 +129,41 @@ def test_batches_in_order_only_add_files(spark, two_properties, output_dir):
     assert folders == ["00000001-full", "00000002-added", "00000003-added"]
 
 
+def test_a_running_stream_looks_up_new_addresses_and_refreshes_the_report(
+    spark, two_properties, tmp_path, output_dir
+):
+    service = FakeLookups(tmp_path, {"FIR": "009"})
+    options = {"lookup": LiveLookups(LOOKUP_URL, tasks=1, transport=service)}
+    report = Path(output_dir, "report.txt")
+
+    def wait_for(text):
+        deadline = time.monotonic() + 180
+        while True:
+            with suppress(FileNotFoundError):
+                if text in report.read_text():
+                    return
+            assert not stream.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        options |= {"output_dir": output_dir, "pace": Pace(every="1 second")}
+        stream = pool.submit(stream_request_summary, spark, two_properties.path, **options)
+        try:
+            two_properties.land(request_feed=[delivery(1, "a", "ELM"), delivery(2, "b", "FIR")])
+            wait_for("Violations: 0 (0.0%)")
+            two_properties.land(
+                request_feed=[delivery(3, "c", "FIR"), delivery(4, "d", "YEW")],
+                violation_feed=[(1, NEW_YEAR, 1, "009", "2025-04-01")],
+            )
+            wait_for("Violations: 2 (50.0%)")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(stream.result()) == [(4, 2, 4, 50.0, 100.0)]
+    assert service.asked() == ["FIR", "YEW"]
+
+
 def test_the_summary_covers_stored_state_before_any_file_lands(spark, tmp_path, output_dir):
     landing = Landing(
         tmp_path / "input",
