@@ -49,6 +49,7 @@ _OBJECTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or save its result."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     try:
@@ -69,6 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job, whose help is the job's docstring."""
     parser = argparse.ArgumentParser(
         "casework", description="Measure how often service requests are followed by violations."
     )

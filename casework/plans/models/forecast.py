@@ -56,6 +56,7 @@ def forecast_daily_requests(
         .count()
     )
     history = range(-min(HISTORY_DAYS, (first_day - timedelta(1)).timetuple().tm_yday), 0)
+    # One total per day of the history, however many requests there are.
     totals = daily.where(day.between(history[0], -1)).groupBy("day").sum("count").collect()
     city = _fit_city(pd.Series(dict(totals), index=history, dtype=float).fillna(0))
 

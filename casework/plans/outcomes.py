@@ -43,6 +43,7 @@ def is_followed(last_violation: str = "last_violation_at") -> Column:
 
 
 def request_month() -> Column:
+    """The month in which a request was made, or ``unknown``."""
     return utc_month(REQUEST_TIME).alias("request_month")
 
 

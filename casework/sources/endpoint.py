@@ -1,6 +1,7 @@
 """Reading a feed from a remote endpoint that answers ``GET <url>?q=<SQL>`` with pages of JSON."""
 
 import json
+import logging
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from casework.sources.feeds import REQUESTS, Feed
 from casework.sources.pages import page_entries
 from casework.sources.transport import Transport, call, http_get
 
+log = logging.getLogger(__name__)
+
 _RESPONSE = pa.schema(
     {
         "fetched_at": pa.timestamp("us", "UTC"),
@@ -100,8 +103,10 @@ class PagedEndpoint:
         self, spark: SparkSession, feed: Feed, query: str, page_size: int
     ) -> tuple[DataFrame, Row]:
         """The records on the pages before the first that has none, and that page."""
+        log.debug("%s: %s", feed.name, query)
         waves = []
         for first_page in count(0, self.tasks * self.pages_per_task):
+            log.info("%s: downloading from offset %d", feed.name, first_page * page_size)
             fetch = partial(self._fetch, query, page_size, first_page)
             pages = (
                 spark.range(self.tasks, numPartitions=self.tasks)

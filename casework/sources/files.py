@@ -1,9 +1,12 @@
 """The few file operations that Spark's API lacks, on any file system that Hadoop can reach."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Files:
     """File operations with the Hadoop settings of one session."""
@@ -14,6 +17,7 @@ class Files:
         self._settings = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, location = self._locate(path)
         return system.exists(location)
 
@@ -73,7 +77,9 @@ class NumberedFolders:
     def write(self, writer: DataFrameWriter, label: str) -> None:
         """Write Parquet to a new folder, which Spark marks as finished when all tasks are."""
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.next(label))
+        folder = self.next(label)
+        log.debug("writing %s", folder)
+        writer.parquet(folder)
 
     def finish(self, folder: str) -> None:
         """Mark as finished a folder that was filled in some other way."""

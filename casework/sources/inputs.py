@@ -13,6 +13,7 @@ class SchemaError(ValueError):
 
 
 def input_path(data_dir: str, layout: Layout) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{layout.name}.parquet"
 
 

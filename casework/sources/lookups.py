@@ -26,6 +26,7 @@ from casework.sources.transport import Transport, call, http_get
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded responses in the input folder."""
     return read_input(spark, data_dir, LOOKUP_RESPONSES)
 
 

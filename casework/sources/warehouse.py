@@ -37,6 +37,7 @@ class Warehouse:
         self._seed_dir = None if started else seed_dir
 
     def table(self, layout: Layout) -> Table:
+        """The table of this layout, whether or not it has been written yet."""
         seed_path = input_path(self._seed_dir, layout) if self._seed_dir else None
         if seed_path and not Files(self.spark).exists(seed_path):
             seed_path = None
@@ -73,5 +74,6 @@ def read_stored(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame
 
 
 def read_state(spark: SparkSession, data_dir: str) -> State:
+    """The stored requests, address cache and violations."""
     layouts = SERVICE_REQUESTS, ADDRESS_CACHE, CODE_VIOLATIONS
     return State(*(read_stored(spark, data_dir, layout) for layout in layouts))
