@@ -6,7 +6,7 @@ from casework.plans.addresses import cache, cleaning, resolution, sites
 from casework.plans.ingestion import loads, page_loads, scans
 from casework.plans.matching import counts, episodes, pairs
 from casework.plans.models import forecast, linking, lookup_failure, segments, validation
-from casework.plans.quality import deliveries, downloads, sketches
+from casework.plans.quality import deliveries, downloads, sketches, statuses
 from casework.plans.reports import accounts, breakdowns, delays, history, publish, samples, summary
 from casework.plans.runs import end_to_end, preview
 from casework.streaming import backlog, lookups, matching
@@ -91,7 +91,7 @@ SUBJECTS: dict[str, list[Callable]] = {
         deliveries.feed_lateness,
         deliveries.reconcile_requests,
         deliveries.violation_conflicts,
-        deliveries.request_status_history,
+        statuses.request_status_history,
         deliveries.text_order_audit,
         downloads.page_failures,
         downloads.download_audit,

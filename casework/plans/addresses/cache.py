@@ -63,6 +63,7 @@ def refresh_address_cache(
     service takes the place of the table of responses.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
+    warehouse.require(SERVICE_REQUESTS)
     cache = warehouse.table(ADDRESS_CACHE)
     requests = warehouse.table(SERVICE_REQUESTS).read()
     resolve_new_addresses(cache, requests, lookup_service(spark, data_dir, lookup), run_time)
@@ -82,7 +83,8 @@ def upsert_address_cache(
     """
     cache = Warehouse(spark, output_dir, seed_dir=data_dir).table(ADDRESS_CACHE)
     answers = latest_answers(read_responses(spark, data_dir))
-    log.info("addresses: merged %d", cache.upsert(answers.withColumns(audit_columns(run_time))))
+    merged = cache.upsert(answers.withColumns(audit_columns(run_time)))
+    log.info("addresses: merged %d", merged)
     return cache.read()
 
 
@@ -99,12 +101,15 @@ def retry_failed_lookups(
     Timeouts and errors were cached like misses, so some failures are only bad luck. Returns the
     rows that were retried as they now stand, and whether each was ``recovered``.
     """
-    cache = Warehouse(spark, output_dir, seed_dir=data_dir).table(ADDRESS_CACHE)
+    warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
+    warehouse.require(ADDRESS_CACHE)
+    cache = warehouse.table(ADDRESS_CACHE)
     service = lookup_service(spark, data_dir, lookup)
     failed = cache.read().where(~has_account()).select(ADDRESS)
     for batch in _batches(failed, service.batch_size):
         hits = service.answers(batch).where(has_account())
-        log.info("addresses: recovered %d", cache.upsert(hits.withColumns(audit_columns(run_time))))
+        recovered = cache.upsert(hits.withColumns(audit_columns(run_time)))
+        log.info("addresses: recovered %d", recovered)
     return cache.read().join(failed, ADDRESS, "left_semi").withColumn("recovered", has_account())
 
 

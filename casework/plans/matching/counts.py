@@ -34,7 +34,7 @@ from casework.schemas import (
 )
 from casework.sources.feeds import VIOLATIONS
 from casework.sources.lookups import latest_answers, read_responses
-from casework.sources.warehouse import Warehouse, read_state
+from casework.sources.warehouse import STATE_TABLES, Warehouse, read_state
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,7 @@ def violation_counts(
     without an account has no row. Returns the counts table.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
+    warehouse.require(*STATE_TABLES)
     recount(warehouse, run_time)
     return warehouse.table(VIOLATION_COUNTS).read()
 
@@ -70,6 +71,7 @@ def upsert_violation_counts(
     resolves keeps its earlier row. Returns the counts table.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
+    warehouse.require(*STATE_TABLES)
     recount(warehouse, earlier_run_time)
     cached = warehouse.table(ADDRESS_CACHE).read().select(ADDRESS, ACCOUNT)
     current = overlay(cached, latest_answers(read_responses(spark, data_dir)), [ADDRESS])
@@ -91,6 +93,7 @@ def late_violation_recount(
     totals, not increments, so a restart after a stop raises none of them twice.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
+    warehouse.require(*STATE_TABLES)
     violations = warehouse.table(CODE_VIOLATIONS)
     arrivals = checkpointed(
         VIOLATIONS.first_versions(VIOLATIONS.read(spark, data_dir), year)
@@ -110,8 +113,9 @@ def late_violation_recount(
         .drop(REQUEST_TIME)
     )
     rows = changes.withColumns({"violation_count": F.col("new_count"), **audit_columns(run_time)})
-    log.info("counts: wrote %d rows", warehouse.table(VIOLATION_COUNTS).upsert(rows))
-    violations.append(arrivals)
+    raised = warehouse.table(VIOLATION_COUNTS).upsert(rows)
+    added = violations.append(arrivals)
+    log.info("violations: added %d, which raised %d counts", added, raised)
     return changes.withColumn("newly_validated", F.col("old_count") == 0)
 
 

@@ -10,6 +10,8 @@ from casework.sources.files import Files, NumberedFolders
 from casework.sources.inputs import input_path
 from casework.sources.tables import Table
 
+STATE_TABLES = (SERVICE_REQUESTS, ADDRESS_CACHE, CODE_VIOLATIONS)
+
 
 class Warehouse:
     """A job's output folder; without ``root``, a new one under ``spark.checkpoint.dir``.
@@ -43,6 +45,13 @@ class Warehouse:
             seed_path = None
         return Table(self.spark, f"{self._state}/tables/{layout.name}", layout, seed_path)
 
+    def require(self, *layouts: Layout) -> None:
+        """Fail unless these tables exist, since one that does not would read as empty."""
+        missing = [layout.name for layout in layouts if not self.table(layout).exists()]
+        if missing:
+            folder = self._seed_dir or self.root
+            raise FileNotFoundError(f"{folder} lacks these tables: {', '.join(missing)}")
+
     def quarantine(self, layout: Layout) -> Table:
         """The table for rejected rows of this layout, each with its ``reason``."""
         path = f"{self._state}/quarantine/{layout.name}"
@@ -67,13 +76,11 @@ class State(NamedTuple):
 
 def read_stored(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """A stored table: what jobs have written to the folder, or else its input of that name."""
-    table = Warehouse(spark, data_dir, seed_dir=data_dir).table(layout)
-    if not table.exists():
-        raise FileNotFoundError(f"{data_dir} holds no {layout.name} table")
-    return table.read()
+    warehouse = Warehouse(spark, data_dir, seed_dir=data_dir)
+    warehouse.require(layout)
+    return warehouse.table(layout).read()
 
 
 def read_state(spark: SparkSession, data_dir: str) -> State:
     """The stored requests, address cache and violations."""
-    layouts = SERVICE_REQUESTS, ADDRESS_CACHE, CODE_VIOLATIONS
-    return State(*(read_stored(spark, data_dir, layout) for layout in layouts))
+    return State(*(read_stored(spark, data_dir, layout) for layout in STATE_TABLES))

@@ -12,11 +12,11 @@ from casework.plans.addresses.cleaning import normalize_addresses
 from casework.plans.ingestion.loads import load_violations
 from casework.plans.ingestion.scans import scan_requests, scan_violations
 from casework.plans.runs.end_to_end import run
-from casework.schemas import ACCOUNT, ADDRESS, CODE_VIOLATIONS
+from casework.schemas import ACCOUNT, ADDRESS, CODE_VIOLATIONS, VIOLATION_FEED
 from casework.sources.endpoint import DownloadError, PagedEndpoint
 from casework.sources.lookups import LiveLookups
 from casework.sources.transport import http_get
-from casework.sources.warehouse import read_stored
+from casework.sources.warehouse import Warehouse, read_stored
 from tests.compare import rows_of
 from tests.fake_services import LOOKUP_URL, SOURCE_URL, FakeLookups, FakeSource
 from tests.made_up import at
@@ -72,6 +72,16 @@ def test_a_failed_load_keeps_its_rows_and_a_restart_adds_the_rest(spark, tmp_pat
     assert load({}).count() == 10_005
 
 
+def test_a_downloaded_row_is_quarantined_once_wherever_it_lies(spark, tmp_path, output_dir):
+    rows = []
+    for number in (2, 1):
+        rows.append((number, "007", "2025-02-30"))
+        endpoint = endpoint_for(FakeSource(tmp_path, {"code_violations": rows}))
+        load_violations(spark, output_dir, output_dir=output_dir, endpoint=endpoint)
+    quarantine = Warehouse(spark, output_dir).quarantine(VIOLATION_FEED).read()
+    assert rows_of(quarantine.select(*CODE_VIOLATIONS.columns)) == sorted(rows)
+
+
 def test_downloads_keep_to_the_rate_limit_and_fetch_each_page_once(spark, tmp_path):
     source = FakeSource(tmp_path, violations(10))
     scanned = scan_violations(spark, "", page_size=1, endpoint=endpoint_for(source, 4))

@@ -31,7 +31,7 @@ from casework.sources.inputs import SchemaError
 from casework.sources.pages import entry_layout
 from casework.sources.warehouse import Warehouse
 from tests.compare import assert_same, defined_result, rows_of
-from tests.made_up import at
+from tests.made_up import at, write_file
 
 NEW_YEAR = at("2025-01-01")
 
@@ -117,6 +117,13 @@ def test_a_missing_column_fails_the_load(spark, tables):
         load_requests(spark, str(feed.parent))
 
 
+def test_counting_without_stored_violations_fails(spark, tmp_path):
+    for name in ("service_requests", "address_cache"):
+        write_file(tmp_path / f"{name}.parquet", name, [])
+    with pytest.raises(FileNotFoundError, match="code_violations"):
+        violation_counts(spark, str(tmp_path))
+
+
 def test_loading_pages_again_adds_and_quarantines_nothing(spark, awkward_dir, output_dir):
     for _ in range(2):
         loaded = load_violation_pages(spark, awkward_dir, output_dir=output_dir)
