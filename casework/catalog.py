@@ -48,6 +48,7 @@ SUBJECTS: dict[str, list[Callable]] = {
         cleaning.normalize_addresses,
         cleaning.normalization_gain,
         cleaning.fuzzy_address_match,
+        cleaning.account_format_misses,
         sites.property_clusters,
         sites.cluster_violation_counts,
     ],
@@ -90,11 +91,13 @@ SUBJECTS: dict[str, list[Callable]] = {
         deliveries.feed_validation,
         deliveries.feed_lateness,
         deliveries.reconcile_requests,
+        deliveries.reconcile_violations,
         deliveries.violation_conflicts,
         statuses.request_status_history,
         deliveries.text_order_audit,
         downloads.page_failures,
         downloads.download_audit,
+        downloads.violation_download_audit,
         downloads.page_schema_drift,
         sketches.approx_distinct_addresses,
         sketches.frequent_addresses,

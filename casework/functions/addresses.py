@@ -1,4 +1,4 @@
-"""Cleaning and URL-encoding of address text."""
+"""Cleaning addresses and account numbers, and encoding addresses for URLs."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,6 +15,8 @@ STREET_TYPES = {
     "BOULEVARD": "BLVD",
 }
 
+ACCOUNT_DIGITS = 9
+
 # Spark encodes text for HTML forms; these are the four places where a URL path differs.
 _FORM_TO_PATH = {"+": "%20", "*": "%2A", "%2F": "/", "%7E": "~"}
 
@@ -28,6 +30,13 @@ def clean_address(address: Column | str) -> Column:
     return text
 
 
+def clean_account(account: str) -> Column:
+    """Strip the spaces from an account number and restore its leading zeros; leave other text."""
+    digits = F.trim(account)
+    is_number = digits.rlike(rf"\A\d{{1,{ACCOUNT_DIGITS}}}\z")
+    return F.when(is_number, F.lpad(digits, ACCOUNT_DIGITS, "0")).otherwise(F.col(account))
+
+
 def lookup_url(base_url: str, address: Column | str) -> Column:
     """The base followed by the address, percent-encoded as a URL path."""
     encoded = F.url_encode(address)

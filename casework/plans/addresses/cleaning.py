@@ -1,14 +1,15 @@
-"""Second chances for the addresses that failed to resolve."""
+"""Second chances for addresses that failed to resolve, and for accounts that failed to match."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.functions.addresses import clean_address
+from casework.functions.addresses import clean_account, clean_address
 from casework.functions.rules import has_account
 from casework.operators.joins import lookup_join
 from casework.operators.one_edit import one_edit_join
-from casework.plans.outcomes import resolved, with_outcome
-from casework.schemas import ACCOUNT, ADDRESS, ADDRESS_CACHE
+from casework.operators.timeline import with_last_violation
+from casework.plans.outcomes import is_followed, resolved, with_outcome
+from casework.schemas import ACCOUNT, ADDRESS, ADDRESS_CACHE, REQUEST_ID
 from casework.sources.lookups import LookupService, lookup_service
 from casework.sources.warehouse import read_state, read_stored
 
@@ -58,6 +59,27 @@ def fuzzy_address_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_format_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests that go unvalidated only because an account number is written untidily.
+
+    Accounts match as exact text, but both sources sometimes pad them or drop their leading zeros.
+    Each request comes with its ``clean_account`` and the latest violation on that.
+    """
+    requests, cache, violations = read_state(spark, data_dir)
+    addresses = with_last_violation(resolved(cache), violations).select(
+        ADDRESS,
+        F.col(ACCOUNT).alias("cached_account"),
+        F.col("last_violation_at").alias("last_as_written"),
+        clean_account(ACCOUNT).alias(ACCOUNT),
+    )
+    return (
+        with_outcome(requests, addresses, violations.withColumn(ACCOUNT, clean_account(ACCOUNT)))
+        .where(F.col("is_validated") & ~is_followed("last_as_written"))
+        .withColumnRenamed(ACCOUNT, "clean_account")
+        .select(REQUEST_ID, "cached_account", "clean_account", "last_violation_at")
+    )
+
+
 def failures(cache: DataFrame) -> DataFrame:
     """The addresses whose lookup gave no account."""
     return cache.where(~has_account()).select(ADDRESS)

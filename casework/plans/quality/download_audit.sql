@@ -1,18 +1,2 @@
--- uses: page_records
-WITH sound AS (SELECT * FROM checked_pages WHERE feed = 'requests' AND body_fault IS NULL),
-ids AS (SELECT download_id, texts[1] AS id FROM page_records WHERE feed = 'requests'),
-missing AS (
-    SELECT download_id, 0::BIGINT AS page_offset FROM request_pages
-    UNION
-    SELECT download_id, page_offset + page_limit FROM sound WHERE len(records) > 0
-    EXCEPT
-    SELECT download_id, page_offset FROM sound
-)
-SELECT download_id, count(*) AS page_count,
-       (SELECT count(*) FROM sound WHERE download_id = p.download_id) AS sound_pages,
-       (SELECT count(id) FROM ids WHERE download_id = p.download_id) AS records,
-       (SELECT count(id) - count(DISTINCT id) FROM ids WHERE download_id = p.download_id)
-           AS repeated_records,
-       (SELECT min(page_offset) FROM missing WHERE download_id = p.download_id) AS resume_offset
-FROM request_pages p
-GROUP BY download_id
+-- uses: download_audits
+SELECT * EXCLUDE (feed) FROM download_audits WHERE feed = 'requests'

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from casework.functions.json_values import json_type
 from casework.operators.lineage import checkpointed
 from casework.operators.parsing import document_value, with_document
-from casework.schemas import REQUEST_ID
-from casework.sources.feeds import REQUESTS, Feed, from_both_feeds
+from casework.sources.feeds import REQUESTS, VIOLATIONS, Feed, from_both_feeds
 from casework.sources.inputs import read_input
 from casework.sources.pages import page_entries, with_fault
 
@@ -28,31 +27,16 @@ def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A download needs a sound page at offset 0 and another after each page that has records.
     ``resume_offset`` is the first of those that it lacks, or null if it is complete.
     """
-    entries = page_entries(read_input(spark, data_dir, REQUESTS.pages), REQUESTS)
-    entries = checkpointed(
-        entries.select("download_id", "page_offset", "page_limit", "fault", "record_no", REQUEST_ID)
-    )
-    stands_for_page = F.zeroifnull("record_no") == 0
-    is_sound = F.isnull("fault")
-    totals = entries.groupBy("download_id").agg(
-        F.count_if(stands_for_page).alias("page_count"),
-        F.count_if(stands_for_page & is_sound).alias("sound_pages"),
-        F.count(REQUEST_ID).alias("records"),
-        (F.count(REQUEST_ID) - F.count_distinct(REQUEST_ID)).alias("repeated_records"),
-    )
+    return _audit(spark, data_dir, REQUESTS)
 
-    pages = entries.where(stands_for_page)
-    following = F.when(F.isnotnull("record_no"), F.col("page_offset") + F.col("page_limit"))
-    needed = F.explode(F.array_compact(F.array(F.lit(0), following))).alias("page_offset")
-    landed = pages.where(is_sound).select("download_id", "page_offset").distinct()
-    gaps = (
-        pages.select("download_id", needed)
-        .distinct()
-        .join(landed.withColumn("landed", F.lit(True)), ["download_id", "page_offset"], "left")
-        .groupBy("download_id")
-        .agg(F.min(F.when(F.isnull("landed"), F.col("page_offset"))).alias("resume_offset"))
-    )
-    return totals.join(gaps, "download_id")
+
+def violation_download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each download of violations for repeated records and missing pages.
+
+    This is ``download_audit`` for the other feed, where an HTTP error or a timeout also spoils a
+    page.
+    """
+    return _audit(spark, data_dir, VIOLATIONS)
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +57,31 @@ def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return from_both_feeds(spark, inventory)
+
+
+def _audit(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    entries = page_entries(read_input(spark, data_dir, feed.pages), feed)
+    entries = checkpointed(
+        entries.select("download_id", "page_offset", "page_limit", "fault", "record_no", feed.id)
+    )
+    stands_for_page = F.zeroifnull("record_no") == 0
+    is_sound = F.isnull("fault")
+    totals = entries.groupBy("download_id").agg(
+        F.count_if(stands_for_page).alias("page_count"),
+        F.count_if(stands_for_page & is_sound).alias("sound_pages"),
+        F.count(feed.id).alias("records"),
+        (F.count(feed.id) - F.count_distinct(feed.id)).alias("repeated_records"),
+    )
+
+    pages = entries.where(stands_for_page)
+    following = F.when(F.isnotnull("record_no"), F.col("page_offset") + F.col("page_limit"))
+    needed = F.explode(F.array_compact(F.array(F.lit(0), following))).alias("page_offset")
+    landed = pages.where(is_sound).select("download_id", "page_offset").distinct()
+    gaps = (
+        pages.select("download_id", needed)
+        .distinct()
+        .join(landed.withColumn("landed", F.lit(True)), ["download_id", "page_offset"], "left")
+        .groupBy("download_id")
+        .agg(F.min(F.when(F.isnull("landed"), F.col("page_offset"))).alias("resume_offset"))
+    )
+    return totals.join(gaps, "download_id")
