@@ -68,10 +68,11 @@ def sweep(
     Rows that tie in ``order`` follow each other in no particular order.
     """
     sliced = _sliced(rows, [*keys, *order])
+    slices = max(1, sliced.rdd.getNumPartitions())
     # Spark cannot tell that a checkpoint is partitioned by slice. This says so, moving each slice
     # as one block, where hashing would scatter the rows and could put two slices in one task.
-    result = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
-    crossing = _crossing(sliced, keys)
+    result = sliced.repartitionById(slices, _SLICE)
+    crossing = _crossing(sliced, keys) if slices > 1 else sliced.limit(0)
     for step in steps:
         carry = _carry(crossing, keys, step)
         result = _plus_carry(_within_slices(result, keys, step), carry, keys, step)
@@ -127,7 +128,10 @@ def _within_slices(rows: DataFrame, keys: Sequence[str], step: Mapping[str, Runn
 
 
 def _carry(rows: DataFrame, keys: Sequence[str], step: Mapping[str, Running]) -> DataFrame:
-    """For each key and slice, the aggregates of the key's rows in all earlier slices."""
+    """For each key and slice, the aggregates of the key's rows in all earlier slices.
+
+    The window sees only the totals, of which a key has at most one per slice.
+    """
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*_ALL_BEFORE)
     totals = [run.aggregate(run.value).alias(name) for name, run in step.items()]
     carried = {name: run.aggregate(name).over(earlier) for name, run in step.items()}

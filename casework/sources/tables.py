@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators.joins import KeySet
+from casework.operators.lineage import checkpointed
 from casework.operators.versions import last_version
 from casework.schemas import Layout
 from casework.sources.files import Files, NumberedFolders
@@ -88,7 +89,10 @@ class Table:
         rows = rows.select(*self.layout.columns, removed.alias(_REMOVED))
         if not self._is_due_for_rewrite():
             return self._write("changed", rows)
-        untouched = self._absent_from(self.read(), rows) if self.exists() else None
+        untouched = None
+        if self.exists():
+            rows = checkpointed(rows)
+            untouched = self._absent_from(self.read(), rows)
         return self._write("full", rows.where(~F.col(_REMOVED)).drop(_REMOVED), untouched)
 
     def _write(self, kind: str, rows: DataFrame, untouched: DataFrame | None = None) -> int:
