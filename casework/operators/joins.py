@@ -30,20 +30,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left
 class KeySet:
     """The distinct values of one column, for cutting large tables down to the rows that matter.
 
-    The set is measured once. A small one is broadcast, so that the large table is scanned but not
-    shuffled; a larger one is joined like any other table.
+    The set is measured once. A small one is broadcast, so that the large table is not shuffled; a
+    larger one is joined like any other table. Its range goes to the scan, which skips the row
+    groups outside it, so a batch of new ids costs little however many old ones are stored.
     """
 
     def __init__(self, rows: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> None:
         values = checkpointed(rows.select(key).dropna().distinct())
-        size = values.agg(total(F.length(_as_bytes(key)) + _BYTES_PER_ENTRY)).first()[0]
+        entry_size = F.length(_as_bytes(key)) + _BYTES_PER_ENTRY
+        # The bounds travel as bytes, since Python cannot hold every date and text that Spark can.
+        measures = total(entry_size), _as_bytes(F.min(key)), _as_bytes(F.max(key))
+        size, *bounds = values.agg(*measures).first()
+        kind = values.schema[key].dataType
         self._key = key
+        self._in_range = F.col(key).between(*(F.lit(b).cast("string").cast(kind) for b in bounds))
         self._values = F.broadcast(values) if size <= max_bytes else values
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        return lookup_join(rows, self._values, self._key, how="left_semi")
+        return lookup_join(rows.where(self._in_range), self._values, self._key, how="left_semi")
 
 
-def _as_bytes(key: str) -> Column:
-    return F.col(key).cast("string").cast("binary")
+def _as_bytes(key: Column | str) -> Column:
+    value = F.col(key) if isinstance(key, str) else key
+    return value.cast("string").cast("binary")

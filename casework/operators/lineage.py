@@ -33,13 +33,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, *folders: str) -> DataFrame:
     """Like ``checkpointed``, but through Parquet, from which the planner learns the true size.
 
     A checkpoint keeps the size estimate of the plan behind it. In a loop of joins those estimates
-    multiply without limit, so loops use this function.
+    multiply without limit, so loops use this function. A filter on the ``folders`` columns reads
+    only its own part of the result.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -48,6 +48,10 @@ class Feed:
         """Why a timed delivery can never be loaded, or null."""
         return F.when(F.isnull(self.id), "null_id").when(F.isnull(self.time), "bad_time")
 
+    def rejected_row(self, timed: DataFrame) -> Column:
+        """A rejected delivery as one struct, and null for any other, which so stays narrow."""
+        return F.when(self.rejection().isNotNull(), F.struct(*timed.columns))
+
     def qualifies(self, year: int | None = None, agency: str | None = None) -> Column:
         """Whether a timed delivery has an id and a time, and fits any year and agency given.
 

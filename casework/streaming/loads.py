@@ -102,11 +102,8 @@ def stream_daily_volume(
 
 def to_load(feed: Feed, timed: DataFrame, year: int, agency: str) -> DataFrame:
     """Cut deliveries down to what ``load_batch`` needs: rejected ones whole, the rest as stored."""
-    is_rejected = feed.rejection().isNotNull()
-    return timed.where(is_rejected | feed.qualifies(year, agency)).select(
-        ARRIVAL,
-        *feed.stored.columns,
-        F.when(is_rejected, F.struct(*timed.columns)).alias(f"rejected_{feed.name}"),
+    return timed.where(feed.rejection().isNotNull() | feed.qualifies(year, agency)).select(
+        ARRIVAL, *feed.stored.columns, feed.rejected_row(timed).alias(f"rejected_{feed.name}")
     )
 
 
