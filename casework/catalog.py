@@ -6,8 +6,18 @@ from casework.plans.addresses import cache, cleaning, resolution, sites
 from casework.plans.ingestion import loads, page_loads, scans
 from casework.plans.matching import counts, episodes, pairs
 from casework.plans.models import forecast, linking, lookup_failure, segments, validation
-from casework.plans.quality import deliveries, downloads, sketches, statuses
-from casework.plans.reports import accounts, breakdowns, delays, history, publish, samples, summary
+from casework.plans.quality import deliveries, downloads, incidents, integrity, sketches, statuses
+from casework.plans.reports import (
+    accounts,
+    attribution,
+    breakdowns,
+    closures,
+    delays,
+    history,
+    publish,
+    samples,
+    summary,
+)
 from casework.plans.runs import end_to_end, preview
 from casework.streaming import backlog, lookups, matching
 from casework.streaming import loads as stream_loads
@@ -81,6 +91,10 @@ SUBJECTS: dict[str, list[Callable]] = {
         delays.delay_percentiles,
         delays.approx_delay_quantiles,
         delays.time_to_violation_curve,
+        attribution.validation_above_chance,
+        attribution.violation_code_summary,
+        closures.closure_times,
+        closures.premature_closures,
         accounts.account_profile,
         accounts.top_accounts_by_month,
         samples.sampled_validation_rate,
@@ -99,6 +113,9 @@ SUBJECTS: dict[str, list[Callable]] = {
         downloads.download_audit,
         downloads.violation_download_audit,
         downloads.page_schema_drift,
+        incidents.lookup_outages,
+        incidents.request_surges,
+        integrity.stored_table_checks,
         sketches.approx_distinct_addresses,
         sketches.frequent_addresses,
     ],

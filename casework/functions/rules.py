@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from casework.functions.times import instant
 from casework.schemas import ACCOUNT
 
-# The only spellings of a status that count as open.
+# The only spellings of a status that count as open, and as closed.
 OPEN_STATUSES = ("Open", "open")
+CLOSED_STATUSES = ("Closed", "closed")
 
 
 def is_open(status: str = "status") -> Column:
@@ -17,6 +18,11 @@ def is_open(status: str = "status") -> Column:
     return F.col(status).isNotNull() & F.col(status).isin(*OPEN_STATUSES)
 
 
+def is_closed(status: str = "status") -> Column:
+    """Whether a status is exactly one of the closed spellings. Never null."""
+    return F.col(status).isNotNull() & F.col(status).isin(*CLOSED_STATUSES)
+
+
 def has_account(account: Column | str = ACCOUNT) -> Column:
     """Whether an account names a property; failed lookups leave null or ``''``. Never null."""
     value = F.col(account) if isinstance(account, str) else account

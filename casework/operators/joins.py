@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.rules import total
-from casework.operators.lineage import checkpointed
+from casework.operators.lineage import measured
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 48
@@ -36,15 +36,18 @@ class KeySet:
     """
 
     def __init__(self, rows: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> None:
-        values = checkpointed(rows.select(key).dropna().distinct())
-        entry_size = F.length(_as_bytes(key)) + _BYTES_PER_ENTRY
         # The bounds travel as bytes, since Python cannot hold every date and text that Spark can.
-        measures = total(entry_size), _as_bytes(F.min(key)), _as_bytes(F.max(key))
-        size, *bounds = values.agg(*measures).first()
+        values, facts = measured(
+            rows.select(key).dropna().distinct(),
+            size=total(F.length(_as_bytes(key)) + _BYTES_PER_ENTRY),
+            low=_as_bytes(F.min(key)),
+            high=_as_bytes(F.max(key)),
+        )
         kind = values.schema[key].dataType
+        low, high = (F.lit(facts[end]).cast("string").cast(kind) for end in ("low", "high"))
         self._key = key
-        self._in_range = F.col(key).between(*(F.lit(b).cast("string").cast(kind) for b in bounds))
-        self._values = F.broadcast(values) if size <= max_bytes else values
+        self._in_range = F.col(key).between(low, high)
+        self._values = F.broadcast(values) if facts["size"] <= max_bytes else values
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""

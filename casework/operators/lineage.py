@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +34,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """The rows ``checkpointed``, and the values of some aggregates, taken in the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpointed(rows.observe(observation, *named)), observation.get
+
+
 def written(rows: DataFrame, *folders: str) -> DataFrame:
     """Like ``checkpointed``, but through Parquet, from which the planner learns the true size.
 

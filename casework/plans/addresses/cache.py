@@ -12,7 +12,7 @@ from casework.defaults import LOOKUP_URL, RUN_TIME
 from casework.functions.addresses import lookup_url
 from casework.functions.rules import audit_columns, has_account
 from casework.operators.joins import KeySet
-from casework.operators.lineage import checkpointed, written
+from casework.operators.lineage import measured, written
 from casework.operators.ordered import page
 from casework.schemas import ADDRESS, ADDRESS_CACHE, SERVICE_REQUESTS
 from casework.sources.lookups import LookupService, latest_answers, lookup_service, read_responses
@@ -143,8 +143,8 @@ def _batches(addresses: DataFrame, size: int | None) -> Iterator[DataFrame]:
     if size is None:
         yield addresses
         return
-    addresses = checkpointed(addresses)
-    count = max(1, math.ceil(addresses.count() / size))
+    addresses, totals = measured(addresses, rows=F.count("*"))
+    count = max(1, math.ceil(totals["rows"] / size))
     dealt = addresses.withColumn("batch", F.pmod(F.xxhash64(ADDRESS), F.lit(count)))
     dealt = written(dealt.repartition("batch"), "batch")
     for number in range(count):

@@ -53,9 +53,17 @@ def predict_lookup_failure(
     return scored.select(ADDRESS, "probability", (~has_account()).alias("failed"))
 
 
-def screen_pending_addresses(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
-    """Score the pending addresses with the saved model, to clean the doubtful ones first."""
-    model, folder = classifier.load(Warehouse(spark, output_dir), MODEL)
+def screen_pending_addresses(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Score the pending addresses with the saved model, to clean the doubtful ones first.
+
+    Without an ``output_dir`` to take the model from, one is trained first.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if output_dir is None:
+        predict_lookup_failure(spark, data_dir, output_dir=warehouse.root)
+    model, folder = classifier.load(warehouse, MODEL)
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
     addresses = _with_rarest_word(pending_addresses(spark, data_dir), vocabulary)
     return classifier.with_probability(addresses, _features(), model).select(ADDRESS, "probability")

@@ -57,10 +57,18 @@ def predict_validation(
     return scored.select(REQUEST_ID, "probability", "label")
 
 
-def rank_open_requests(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
-    """Score the open requests with the saved model, to inspect the likeliest first."""
+def rank_open_requests(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Score the open requests with the saved model, to inspect the likeliest first.
+
+    Without an ``output_dir`` to take the model from, one is trained first.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if output_dir is None:
+        predict_validation(spark, data_dir, output_dir=warehouse.root)
+    model, _ = classifier.load(warehouse, MODEL)
     requests, cache, violations = read_state(spark, data_dir)
-    model, _ = classifier.load(Warehouse(spark, output_dir), MODEL)
     waiting = located(requests.where(is_open()).dropna(subset=REQUEST_TIME), cache)
     histories = count_within(waiting, violations, HISTORY)
     scored = classifier.with_probability(histories, _features(), model)

@@ -15,11 +15,15 @@ ARRIVAL = "arrival_seq"
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, the columns that identify a row, and the Spark SQL type of each column."""
+    """A table's name, the columns that identify a row, and the Spark SQL type of each column.
+
+    Files may lack the ``optional`` columns, which then read as null.
+    """
 
     name: str
     key: tuple[str, ...]
     types: Mapping[str, str]
+    optional: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -30,8 +34,8 @@ class Layout:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
     def plus(self, **types: str) -> Self:
-        """The same table with more columns."""
-        return replace(self, types={**self.types, **types})
+        """The same table with more columns, which its older files do not have."""
+        return replace(self, types={**self.types, **types}, optional=(*self.optional, *types))
 
 
 # Raw inputs.

@@ -19,15 +19,16 @@ def input_path(data_dir: str, layout: Layout) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The declared columns of an input table."""
-    _check_columns(spark, data_dir, layout)
-    return spark.read.schema(layout.ddl).parquet(input_path(data_dir, layout))
+    path = input_path(data_dir, layout)
+    check_columns(spark, path, layout)
+    return spark.read.schema(layout.ddl).parquet(path)
 
 
 def stream_input(
     spark: SparkSession, data_dir: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:
     """The declared columns of an input table, as a stream of the files that land in it."""
-    _check_columns(spark, data_dir, layout)
+    check_columns(spark, input_path(data_dir, layout), layout)
     reader = spark.readStream.schema(layout.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -35,15 +36,14 @@ def stream_input(
     return reader.parquet(f"{data_dir}/{{{layout.name}.parquet}}")
 
 
-def _check_columns(spark: SparkSession, data_dir: str, layout: Layout) -> None:
+def check_columns(spark: SparkSession, path: str, layout: Layout) -> None:
     """Fail on a missing column, which a read with a declared schema would fill with nulls."""
-    path = input_path(data_dir, layout)
     try:
         found = spark.read.parquet(path).columns
     except AnalysisException as error:
         if error.getCondition() == _NO_FILES_YET:
             return
         raise
-    missing = [column for column in layout.columns if column not in found]
+    missing = [column for column in layout.columns if column not in (*found, *layout.optional)]
     if missing:
         raise SchemaError(f"{path} lacks these columns: {', '.join(missing)}")

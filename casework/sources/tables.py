@@ -20,6 +20,7 @@ from casework.operators.lineage import checkpointed
 from casework.operators.versions import last_version
 from casework.schemas import Layout
 from casework.sources.files import Files, NumberedFolders
+from casework.sources.inputs import check_columns
 
 # A table is rewritten as one folder when it has this many. Changes cost more to read.
 MAX_ADDED_FOLDERS = 512
@@ -96,6 +97,8 @@ class Table:
         return self._write("full", rows.where(~F.col(_REMOVED)).drop(_REMOVED), untouched)
 
     def _write(self, kind: str, rows: DataFrame, untouched: DataFrame | None = None) -> int:
+        if self._seed_path and not self._folders.finished():
+            check_columns(self._spark, self._seed_path, self.layout)
         observation = Observation()
         count = F.count_if(~F.col(_REMOVED)) if kind == "changed" else F.count("*")
         rows = rows.observe(observation, count.alias("rows"))

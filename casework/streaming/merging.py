@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.rules import has_account
 from casework.operators.joins import KeySet
-from casework.operators.lineage import checkpointed
+from casework.operators.lineage import measured
 from casework.operators.versions import first_version, last_version
 from casework.plans.outcomes import with_account
 from casework.schemas import ACCOUNT, ADDRESS
@@ -62,13 +62,14 @@ def _keep(
     noted = [F.col(ACCOUNT).alias(PREVIOUS_ACCOUNT)] if notes_account else []
     holders = table.read(keys).select(key, F.struct(*order).alias("_held"), *noted)
     # A row from a batch load has no order. Null sorts lowest, so no earlier version displaces it.
-    changes = checkpointed(
+    changes, counts = measured(
         contenders.join(holders, key, "left")
         .where(F.isnull("_held") | beats(F.struct(*order), F.col("_held")))
-        .select(*table.layout.columns, F.isnotnull("_held").alias("_displaces"))
+        .select(*table.layout.columns, F.isnotnull("_held").alias("_displaces")),
+        displaced=F.count_if("_displaces"),
     )
-    if changes.where("_displaces").isEmpty():
-        table.append(changes)
-    else:
+    if counts["displaced"]:
         table.upsert(changes)
+    else:
+        table.append(changes)
     return table.read(keys)

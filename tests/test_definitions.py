@@ -1,5 +1,7 @@
 """Every job that has a SQL definition must return exactly what the definition says."""
 
+import re
+
 import pytest
 
 from casework.catalog import JOBS
@@ -8,13 +10,18 @@ from tests.compare import assert_same, defined_result
 
 DEFINED = [job for job in JOBS if sql_definition(job)]
 
+# Operators that test every pair of rows, or call Python for each row.
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 
 @pytest.mark.parametrize("inputs", ["city_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", DEFINED, ids=lambda job: job.__name__)
 def test_job_matches_its_definition(spark, request, job, inputs):
     data_dir = request.getfixturevalue(inputs)
     expected = defined_result(job, data_dir)
-    assert_same(job(spark, data_dir), expected)
+    result = job(spark, data_dir)
+    assert_same(result, expected)
+    assert not UNSCALABLE.search(result._jdf.queryExecution().sparkPlan().toString())
 
 
 def test_only_estimates_and_models_lack_a_definition():

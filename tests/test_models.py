@@ -115,6 +115,14 @@ def test_predicting_lookup_failure(spark, city_dir, output_dir):
     assert len(both) > 0 and np.allclose(both.probability_x, both.probability_y)
 
 
+@pytest.mark.parametrize("job", [rank_open_requests, screen_pending_addresses])
+def test_scoring_trains_a_model_only_if_no_folder_is_named(spark, job, awkward_dir, output_dir):
+    probabilities = job(spark, awkward_dir).toPandas().probability
+    assert len(probabilities) > 0 and probabilities.between(0, 1).all()
+    with pytest.raises(FileNotFoundError, match="no trained"):
+        job(spark, awkward_dir, output_dir=output_dir)
+
+
 def test_the_forecast_beats_recent_weekday_means(spark, city_dir):
     requests = REQUESTS.first_versions(REQUESTS.read(spark, city_dir), 2025, AGENCY)
     requests = requests.select("zipcode", REQUEST_TIME).fillna("").toArrow().to_pandas()

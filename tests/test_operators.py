@@ -61,6 +61,21 @@ def test_a_key_set_is_broadcast_only_when_small(skewed, settings, max_bytes):
     assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == (max_bytes > 0)
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [
+        "-10L, 9L, 10L",
+        "'', '9', CAST(X'FF' AS STRING)",
+        "DATE'0000-12-31', DATE'2025-01-01', DATE'+10000-01-01'",
+    ],
+)
+def test_a_key_set_keeps_the_ends_of_its_range(spark, keys):
+    rows = spark.sql(f"SELECT * FROM posexplode(array({keys})) AS keys (place, key)")
+    for wanted in ([0, 2], [1], []):
+        kept = KeySet(rows.where(F.col("place").isin(wanted)), "key").keep(rows)
+        assert sorted(row.place for row in kept.select("place").collect()) == wanted
+
+
 def test_pairs_do_not_depend_on_the_block_size(spark, awkward_dir):
     requests, cache, violations = read_state(spark, awkward_dir)
     requests = located(requests, cache)

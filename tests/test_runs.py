@@ -117,6 +117,14 @@ def test_a_missing_column_fails_the_load(spark, tables):
         load_requests(spark, str(feed.parent))
 
 
+def test_a_stored_table_that_lacks_a_column_is_not_copied(spark, tables, output_dir):
+    stored = Path(tables(service_requests=[("1", "Open", "ELM")]), "service_requests.parquet")
+    pq.write_table(pq.read_table(stored).drop_columns("address"), stored)
+    with pytest.raises(SchemaError, match="address"):
+        load_requests(spark, str(stored.parent), output_dir=output_dir)
+    assert not Warehouse(spark, output_dir).table(SERVICE_REQUESTS).exists()
+
+
 def test_counting_without_stored_violations_fails(spark, tmp_path):
     for name in ("service_requests", "address_cache"):
         write_file(tmp_path / f"{name}.parquet", name, [])

@@ -6,14 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from casework.operators.joins import lookup_join
+from casework.operators.joins import KeySet, lookup_join
 from casework.operators.lineage import CHECKPOINT_SETTING, shared_folder
 from casework.operators.timeline import count_later
 from casework.plans.addresses.resolution import requests_per_address
 from casework.plans.quality.deliveries import reconcile_requests
 from casework.plans.reports.summary import request_summary
 from casework.schemas import ACCOUNT, REQUEST_ID, REQUEST_TIME, VIOLATION_ID, VIOLATION_TIME
-from casework.sources.warehouse import Warehouse
+from casework.sources.warehouse import Warehouse, read_state
 
 
 def final_plan(rows) -> str:
@@ -72,6 +72,14 @@ def test_filters_and_columns_reach_the_scan(spark, city_dir, settings):
         assert f"GreaterThanOrEqual({REQUEST_TIME}" in stored_scan
 
 
+def test_the_range_of_a_key_set_reaches_the_scan(spark, city_dir, settings):
+    keys = KeySet(spark.range(500, 600).toDF(VIOLATION_ID), VIOLATION_ID)
+    with settings({"spark.sql.maxMetadataStringLength": "2000"}):
+        kept = keys.keep(read_state(spark, city_dir).violations)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual({VIOLATION_ID},500), LessThanOrEqual({VIOLATION_ID},599)" in plan
+
+
 def test_the_summary_forms_no_pairs_and_reads_no_ids(spark, city_dir):
     plan = final_plan(request_summary(spark, city_dir))
     assert f"partial_max({VIOLATION_TIME}" in plan
