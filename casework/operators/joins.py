@@ -45,13 +45,15 @@ class KeySet:
         )
         kind = values.schema[key].dataType
         low, high = (F.lit(facts[end]).cast("string").cast(kind) for end in ("low", "high"))
+        self.values = values
+        self.is_small = facts["size"] <= max_bytes
         self._key = key
         self._in_range = F.col(key).between(low, high)
-        self._values = F.broadcast(values) if facts["size"] <= max_bytes else values
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        return lookup_join(rows.where(self._in_range), self._values, self._key, how="left_semi")
+        values = F.broadcast(self.values) if self.is_small else self.values
+        return lookup_join(rows.where(self._in_range), values, self._key, how="left_semi")
 
 
 def _as_bytes(key: Column | str) -> Column:

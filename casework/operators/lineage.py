@@ -44,9 +44,9 @@ def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[
 def written(rows: DataFrame, *folders: str) -> DataFrame:
     """Like ``checkpointed``, but through Parquet, from which the planner learns the true size.
 
-    A checkpoint keeps the size estimate of the plan behind it. In a loop of joins those estimates
-    multiply without limit, so loops use this function. A filter on the ``folders`` columns reads
-    only its own part of the result.
+    A checkpoint keeps the size estimate of the plan behind it. That makes Spark shuffle a large
+    table to join it to a result that is in fact tiny, and in a loop of joins the estimates multiply
+    without limit. A filter on the ``folders`` columns reads only its own part of the result.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.operators.lineage import checkpointed
+from casework.operators.lineage import checkpointed, measured
 
 # Pages that end within this many rows are found with a top-k, without sorting the table. One task
 # merges the tops of all others, so their number is limited too.
@@ -67,12 +67,15 @@ def sweep(
     Each step maps new column names to aggregates, and may use the columns of the steps before it.
     Rows that tie in ``order`` follow each other in no particular order.
     """
-    sliced = _sliced(rows, [*keys, *order])
-    slices = max(1, sliced.rdd.getNumPartitions())
+    sliced, cuts = measured(
+        _sliced(rows, [*keys, *order]),
+        slices=F.zeroifnull(F.max(_SLICE)) + 1,
+        openers=F.collect_set(F.when(F.col(_PLACE) == 0, _key_hash(keys))),
+    )
     # Spark cannot tell that a checkpoint is partitioned by slice. This says so, moving each slice
     # as one block, where hashing would scatter the rows and could put two slices in one task.
-    result = sliced.repartitionById(slices, _SLICE)
-    crossing = _crossing(sliced, keys) if slices > 1 else sliced.limit(0)
+    result = sliced.repartitionById(cuts["slices"], _SLICE)
+    crossing = _crossing(sliced, keys, cuts["openers"]) if cuts["slices"] > 1 else sliced.limit(0)
     for step in steps:
         carry = _carry(crossing, keys, step)
         result = _plus_carry(_within_slices(result, keys, step), carry, keys, step)
@@ -83,7 +86,7 @@ def sweep(
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order."""
-    sliced = _sliced(rows, order).withColumnRenamed(_PLACE, name)
+    sliced = checkpointed(_sliced(rows, order)).withColumnRenamed(_PLACE, name)
     step = {name: running_sum(F.lit(1))}
     return _plus_carry(sliced, _carry(sliced, [], step), [], step).drop(_SLICE)
 
@@ -102,24 +105,26 @@ def page(rows: DataFrame, key: str, offset: int, limit: int, name: str) -> DataF
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows into slices, and note each row's slice and its place in it.
 
-    The cuts come from a sample and would differ if they were made again, so the result is saved.
+    The cuts come from a sample and would differ if they were made again, so save the result.
     """
     tie_breaker = F.xxhash64(*rows.columns)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     in_order = rows.repartitionByRange(*order, tie_breaker).sortWithinPartitions(*order)
-    return checkpointed(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
+    return in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
 
 
-def _crossing(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _crossing(sliced: DataFrame, keys: Sequence[str], openers: list[int]) -> DataFrame:
     """The rows of the keys that open a slice, since no other key can be in more than one.
 
-    There is one such key per slice, whatever the size of the data. So they can be broadcast, and
-    so can their carries, of which there are at most two per slice.
+    ``openers`` has the hash of one key per slice, whatever the size of the data. Their carries, at
+    most two per slice, can therefore be broadcast. A key that only shares a hash carries nothing.
     """
-    if not keys:
-        return sliced
-    openers = sliced.where(F.col(_PLACE) == 0).select(F.struct(*keys).alias("_opener"))
-    return sliced.join(F.broadcast(openers), F.struct(*keys) == F.col("_opener"), "left_semi")
+    is_opener = f"_hash IN ({', '.join(map(str, openers))})"
+    return sliced.withColumn("_hash", _key_hash(keys)).where(is_opener).drop("_hash")
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
 
 
 def _within_slices(rows: DataFrame, keys: Sequence[str], step: Mapping[str, Running]) -> DataFrame:

@@ -9,7 +9,7 @@ from casework.defaults import YEAR
 from casework.functions.rules import has_account
 from casework.functions.times import instant
 from casework.operators.joins import lookup_join
-from casework.operators.lineage import checkpointed
+from casework.operators.lineage import written
 from casework.operators.timeline import with_last_violation
 from casework.operators.versions import last_version
 from casework.plans.outcomes import is_followed, resolved
@@ -85,7 +85,7 @@ def cache_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         on_account = drifted.withColumn(ACCOUNT, F.col(f"{side}_account"))
         drifted = with_last_violation(on_account, violations)
         drifted = drifted.withColumnRenamed("last_violation_at", f"last_on_{side}")
-    drifted = checkpointed(drifted)
+    drifted = written(drifted)
     effects = (
         lookup_join(requests, drifted, ADDRESS, how="inner")
         .groupBy(ADDRESS)

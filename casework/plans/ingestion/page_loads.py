@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.times import parse_instant
 from casework.operators.joins import lookup_join
-from casework.operators.lineage import checkpointed
+from casework.operators.lineage import checkpointed, written
 from casework.operators.versions import first_version
 from casework.plans.ingestion.loads import LoadCounts
 from casework.session import side_by_side
@@ -81,7 +81,7 @@ def quarantine_entries(warehouse: Warehouse, feed: Feed, entries: DataFrame) ->
 
 def _before_stop(entries: DataFrame) -> DataFrame:
     """The records that each download got before its first page without any."""
-    stops = (
+    stops = written(
         entries.where(F.isnull("record_no"))
         .groupBy("download_id")
         .agg(F.min("page_id").alias("stop_page"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casework.defaults import YEAR
 from casework.functions.times import seconds_between, whole_days, year_start
-from casework.operators.joins import lookup_join
+from casework.operators.lineage import written
 from casework.operators.ordered import numbered
 from casework.operators.timeline import first_later
 from casework.plans.outcomes import located, request_month
@@ -19,19 +19,26 @@ OVERALL_PERCENTILES = (10, 25, 50, 75, 90, 99)
 def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each month's mean and exact nearest-rank percentiles of the wait, in seconds."""
     delays = numbered(_delays(spark, data_dir), ["request_month", "delay"], "number")
-    months = delays.groupBy("request_month").agg(
-        F.count("*").alias("validated"), F.min("number").alias("first_number")
+    # Each percentile is fetched by its row's number. A join on the month would have only hot keys.
+    rank = F.ceil(F.col("validated") * F.col("share") / 100)
+    wanted = written(
+        delays.groupBy("request_month")
+        .agg(
+            F.count("*").alias("validated"),
+            F.avg("delay").alias("mean_seconds"),
+            F.min("number").alias("number"),
+        )
+        .withColumn("share", F.explode(F.lit(list(MONTHLY_PERCENTILES))))
+        .withColumn("number", F.col("number") + rank - 1)
     )
-    rank = F.col("number") - F.col("first_number") + 1
 
     def percentile(share: int) -> Column:
-        reached = rank * 100 >= F.col("validated") * share
-        return F.min(F.when(reached, F.col("delay"))).alias(f"p{share}_seconds")
+        return F.max(F.when(F.col("share") == share, F.col("delay"))).alias(f"p{share}_seconds")
 
     return (
-        lookup_join(delays, months, "request_month")
-        .groupBy("request_month", "validated")
-        .agg(F.avg("delay").alias("mean_seconds"), *map(percentile, MONTHLY_PERCENTILES))
+        wanted.join(delays.select("number", "delay"), "number")
+        .groupBy("request_month", "validated", "mean_seconds")
+        .agg(*map(percentile, MONTHLY_PERCENTILES))
     )
 
 

@@ -9,7 +9,8 @@ from casework.operators.ordered import running_min, running_sum, sweep
 from casework.operators.timeline import by_case, look_ahead, with_last_violation
 from casework.plans.outcomes import is_followed, request_month, resolved, with_account, with_outcome
 from casework.schemas import ACCOUNT, ADDRESS_CACHE, REQUEST_ID, REQUEST_TIME, VIOLATION_ID
-from casework.sources.feeds import REQUESTS, VIOLATIONS
+from casework.sources.feeds import REQUESTS, VIOLATIONS, from_both_feeds
+from casework.sources.inputs import read_input
 from casework.sources.warehouse import read_state, read_stored
 
 
@@ -37,12 +38,13 @@ def report_history(
         ),
         "open_requests": F.when(is_open(), F.col("fetched_at")),
     }
-    downloads = request_feed.select("fetched_at").union(violation_feed.select("fetched_at"))
+    deliveries = from_both_feeds(spark, lambda feed: read_input(spark, data_dir, feed.deliveries))
+    downloads = deliveries.select(F.col("fetched_at").alias("run_at"))
     gains = (
         requests.withColumns(moments)
         .unpivot([], list(moments), "measure", "run_at")
         .dropna()
-        .unionByName(downloads.toDF("run_at"), allowMissingColumns=True)
+        .unionByName(downloads, allowMissingColumns=True)
         .groupBy("run_at")
         .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in moments))
     )

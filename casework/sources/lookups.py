@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casework.functions.addresses import lookup_url
 from casework.functions.json_values import json_text
 from casework.functions.rules import has_account
+from casework.operators.joins import KeySet
 from casework.operators.lineage import checkpointed
 from casework.operators.parsing import DOCUMENT, document_value, with_document
 from casework.operators.versions import last_version
@@ -87,10 +88,11 @@ class RecordedLookups:
     batch_size: int | None = None
 
     def answers(self, addresses: DataFrame) -> DataFrame:
-        # Joined before parsing, so that only the bodies that are asked for are parsed.
-        latest = last_version(self.responses, [ADDRESS], "response_id")
-        asked = addresses.select(ADDRESS).join(latest, ADDRESS, "left")
-        return with_answer(asked).select(ADDRESS, ACCOUNT)
+        # Only the wanted bodies are parsed and, if they are few, only they are shuffled.
+        asked = KeySet(addresses, ADDRESS)
+        responses = asked.keep(self.responses) if asked.is_small else self.responses
+        latest = last_version(responses, [ADDRESS], "response_id")
+        return with_answer(asked.values.join(latest, ADDRESS, "left")).select(ADDRESS, ACCOUNT)
 
 
 @dataclass(frozen=True)
