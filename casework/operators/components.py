@@ -8,7 +8,7 @@ out of the work.
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from casework.operators.joins import lookup_join
 from casework.operators.lineage import written
 
-# How many Arrow batches of edges a task looks at together, which bounds its memory.
-_BATCHES_AT_ONCE = 50
+# How many edges a task looks at together, which bounds its memory.
+EDGES_AT_ONCE = 500_000
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE
+) -> DataFrame:
     """Give each ``node`` its ``component``, named after the least node in it, and its ``size``.
 
     ``nodes`` lists every node once. ``edges`` has the columns ``node`` and ``other``, in either
@@ -30,10 +32,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = written(_simplified(edges))
-    while not merges or not edges.isEmpty():
-        merge = written(_choose_groups(edges, seed=len(merges)))
-        edges = written(_simplified(_renamed(_renamed(edges, "node", merge), "other", merge)))
+    while True:
+        tasks = max(ceil(edges.count() / edges_at_once), 1)
+        merge = written(_choose_groups(edges.coalesce(tasks), edges_at_once, seed=len(merges)))
         merges.append(merge)
+        if tasks == 1:
+            break
+        edges = written(_simplified(_renamed(_renamed(edges, "node", merge), "other", merge)))
 
     # Composing from the last pass back keeps each join as small as the graph was by then.
     members = merges.pop()
@@ -53,28 +58,36 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_groups(edges: DataFrame, edges_at_once: int, seed: int) -> DataFrame:
     """Map each ``node`` to a ``group``: the first-ranked node that any task finds it connected to.
 
     A task follows paths through the edges that it happens to hold. In a large graph that finds
     little more than the neighbours, but it saves the many last passes over a small one.
     """
 
-    # Nested so that it is sent by value, and executors need no copy of this package.
+    # Nested so that they are sent by value, and executors need no copy of this package.
+    def merged(held: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat([held["node"], held["other"]])
+        ranks = np.concatenate([held["node_rank"], held["other_rank"]])
+        by_rank = pd.Index(ends.iloc[ranks.argsort()].unique())
+        left, right = by_rank.get_indexer(ends).reshape(2, -1)
+        root = np.arange(len(by_rank))
+        while (left != right).any():
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while (root[root] != root).any():
+                root = root[root]
+            left, right = root[left], root[right]
+        return pd.DataFrame({"node": by_rank, "group": by_rank[root]})
+
     def follow_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-            held = pd.concat(chunk)
-            ends = pd.concat([held["node"], held["other"]])
-            ranks = np.concatenate([held["node_rank"], held["other_rank"]])
-            by_rank = pd.Index(ends.iloc[ranks.argsort()].unique())
-            left, right = by_rank.get_indexer(ends).reshape(2, -1)
-            root = np.arange(len(by_rank))
-            while (left != right).any():
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while (root[root] != root).any():
-                    root = root[root]
-                left, right = root[left], root[right]
-            yield pd.DataFrame({"node": by_rank, "group": by_rank[root]})
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield merged(pd.concat(held))
+                held = []
+        if held:
+            yield merged(pd.concat(held))
 
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
     schema = edges.withColumnRenamed("other", "group").schema

@@ -93,9 +93,10 @@ def test_components_of_long_chains_and_large_stars(spark, settings):
     chain, star, loners = names[:800], names[800:1290], names[1290:]
     edges = [*itertools.pairwise(chain), *((leaf, star[0]) for leaf in star), (loners[0],) * 2]
     nodes = spark.createDataFrame([(name,) for name in names], "node string")
-    # Tiny Arrow batches keep any task from seeing much of the graph, so many passes are needed.
-    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        found = connected_components(nodes, spark.createDataFrame(edges * 2, ["node", "other"]))
+    # No task may see much of the graph, so many passes are needed.
+    links = spark.createDataFrame(edges * 2, ["node", "other"])
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = connected_components(nodes, links, edges_at_once=100)
     groups = [chain, star, *([name] for name in loners)]
     assert rows_of(found) == sorted((n, min(group), len(group)) for group in groups for n in group)
 
