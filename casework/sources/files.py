@@ -21,6 +21,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system spelled out, so that it means the same on any machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that fit a glob pattern, sorted."""
         system, location = self._locate(pattern)
@@ -32,12 +37,16 @@ class Files:
         return sum(system.getContentSummary(path).getLength() for system, path in located)
 
     def write_text(self, path: str, text: str) -> None:
-        """Put a small text file at the path. Readers never see it half written."""
+        """Put a small text file at the path, in UTF-8."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Put a small file at the path. Readers never see it half written."""
         system, target = self._locate(path)
         draft = self._hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
