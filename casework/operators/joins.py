@@ -1,5 +1,7 @@
 """Joins on keys that may be very unevenly used."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from casework.functions.rules import total
 from casework.operators.lineage import measured
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# A set of up to this size, some ten thousand values, can be written out in a filter.
+MAX_LISTED_BYTES = 640 * 1024
 _BYTES_PER_ENTRY = 48
 
 
@@ -47,6 +51,7 @@ class KeySet:
         low, high = (F.lit(facts[end]).cast("string").cast(kind) for end in ("low", "high"))
         self.values = values
         self.is_small = facts["size"] <= max_bytes
+        self._is_listable = facts["size"] <= min(max_bytes, MAX_LISTED_BYTES)
         self._key = key
         self._in_range = F.col(key).between(low, high)
 
@@ -55,6 +60,20 @@ class KeySet:
         values = F.broadcast(self.values) if self.is_small else self.values
         return lookup_join(rows.where(self._in_range), values, self._key, how="left_semi")
 
+    def seek(self, rows: DataFrame) -> DataFrame:
+        """Like ``keep``, for files sorted by the key: a few values go to the scan one by one.
+
+        It then reads only the pages that may hold them, however far apart they lie.
+        """
+        return rows.where(self._is_listed) if self._is_listable else self.keep(rows)
+
+    @cached_property
+    def _is_listed(self) -> Column:
+        kind = self.values.schema[self._key].dataType.simpleString()
+        values = self.values.select(F.hex(_as_bytes(self._key))).collect()
+        literals = ", ".join(f"X'{digits}'::STRING::{kind}" for (digits,) in values)
+        return F.expr(f"`{self._key}` IN ({literals})" if values else "false")
+
 
 def _as_bytes(key: Column | str) -> Column:
     value = F.col(key) if isinstance(key, str) else key

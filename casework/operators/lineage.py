@@ -1,12 +1,16 @@
 """Saving intermediate results in shared storage, where they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OBSERVATION_WAIT_SECONDS = 30.0
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +38,39 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Tally:
+    """Aggregates that are taken in passing, by an action on ``rows``.
+
+    Spark reports them in a listener event, which a busy application may drop, and leaves them out
+    if the optimizer removes that part of the plan. They are then computed by a job of their own.
+    """
+
+    def __init__(self, rows: DataFrame, /, **aggregates: Column) -> None:
+        self._unobserved = rows
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *self._aggregates)
+
+    def totals(self, saved: DataFrame | None = None) -> dict[str, Any]:
+        """The values, once the action has ended. ``saved`` is a cheaper copy of the same rows."""
+        reported: dict[str, Any] = {}
+
+        def wait() -> None:
+            with suppress(Py4JError):
+                reported.update(self._observation.get)
+
+        waiting = threading.Thread(target=wait, daemon=True)
+        waiting.start()
+        waiting.join(OBSERVATION_WAIT_SECONDS)
+        rows = self._unobserved if saved is None else saved
+        return reported or rows.agg(*self._aggregates).first().asDict()
+
+
 def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """The rows ``checkpointed``, and the values of some aggregates, taken in the same pass."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return checkpointed(rows.observe(observation, *named)), observation.get
+    tally = Tally(rows, **aggregates)
+    saved = checkpointed(tally.rows)
+    return saved, tally.totals(saved)
 
 
 def written(rows: DataFrame, *folders: str) -> DataFrame:

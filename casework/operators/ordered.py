@@ -1,16 +1,17 @@
 """Running totals and row numbers over orders that are too long for one task.
 
 A window partitioned by a key gives all of that key's rows to one task. Here the rows are first cut
-into slices of about equal size by range partitioning, which samples the data and so cuts a busy key
-as often as its size needs. Each slice is worked on by itself, and what the earlier slices hand over
-is added afterwards.
+into slices at sampled rows, so that a busy key is cut as often as its size needs. Each slice is
+worked on by itself, and what the earlier slices hand over is added afterwards.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from casework.operators.lineage import checkpointed, measured
 
@@ -19,12 +20,27 @@ from casework.operators.lineage import checkpointed, measured
 MAX_TOP_ROWS = 20_000
 MAX_TOP_TASKS = 2_000
 
+# Slices reach the tasks by hash, so a task needs many small ones for the load to be even.
+_CUTS_PER_TASK = 16
+# A key on which fewer of the sampled cuts fall is small, and stays whole.
+_MIN_CUTS = 3
+
+_KEY = "_key"
+_TIE = "_tie"
 _SLICE = "_slice"
 _PLACE = "_place"
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 # The lower 33 bits of ``monotonically_increasing_id`` are a row's place in its partition.
 _PLACE_MASK = (1 << 33) - 1
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
+
+@dataclass(frozen=True)
+class Descending:
+    """A term of a sweep's order that runs from high to low. Nulls still come first."""
+
+    value: Column | str
 
 
 @dataclass(frozen=True)
@@ -59,29 +75,37 @@ def running_max(value: Column | str) -> Running:
 def sweep(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[Column | str | Descending],
     *steps: Mapping[str, Running],
 ) -> DataFrame:
     """Give each row aggregates of the rows that come before it among those with its keys.
 
     Each step maps new column names to aggregates, and may use the columns of the steps before it.
-    Rows that tie in ``order`` follow each other in no particular order.
+    Rows that tie in ``order`` follow each other by their hash. The rows are shuffled once.
     """
-    sliced, cuts = measured(
-        _sliced(rows, [*keys, *order]),
-        slices=F.zeroifnull(F.max(_SLICE)) + 1,
-        openers=F.collect_set(F.when(F.col(_PLACE) == 0, _key_hash(keys))),
-    )
-    # Spark cannot tell that a checkpoint is partitioned by slice. This says so, moving each slice
-    # as one block, where hashing would scatter the rows and could put two slices in one task.
-    result = sliced.repartitionById(cuts["slices"], _SLICE)
-    crossing = _crossing(sliced, keys, cuts["openers"]) if cuts["slices"] > 1 else sliced.limit(0)
+    saved, totals = measured(rows, rows=F.count("*"))
+    terms = {_KEY: _key_hash(keys)}
+    terms |= {f"_order_{place}": term for place, term in enumerate(order)}
+    terms[_TIE] = F.xxhash64(*rows.columns)
+    falls = {name: isinstance(term, Descending) for name, term in terms.items()}
+    values = [term.value if falls[name] else term for name, term in terms.items()]
+    ranked = saved.select("*", *values).toDF(*rows.columns, *terms)
+    in_order = [F.desc_nulls_first(name) if falls[name] else F.asc(name) for name in terms]
+
+    busy, cuts = _cuts(ranked.select(*terms), in_order, totals["rows"])
+    is_busy = F.expr(f"{_KEY} IN ({', '.join(map(str, busy))})" if busy else "false")
+    slices = F.when(is_busy, _cuts_passed(cuts, busy.total(), falls)).otherwise(0)
+    result = ranked.withColumn(_SLICE, slices)
+    crossing = result.where(is_busy)
     for step in steps:
-        carry = _carry(crossing, keys, step)
-        result = _plus_carry(_within_slices(result, keys, step), carry, keys, step)
-        if step is not steps[-1]:
-            crossing = _plus_carry(_within_slices(crossing, keys, step), carry, keys, step)
-    return result.drop(_SLICE, _PLACE)
+        result = _within_slices(result, keys, in_order[1:], step)
+        if busy:
+            carry = _carry(crossing, keys, step)
+            result = _plus_carry(result, carry, keys, step)
+            if step is not steps[-1]:
+                crossing = _within_slices(crossing, keys, in_order[1:], step)
+                crossing = _plus_carry(crossing, carry, keys, step)
+    return result.drop(_SLICE, *terms)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -113,22 +137,48 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
 
 
-def _crossing(sliced: DataFrame, keys: Sequence[str], openers: list[int]) -> DataFrame:
-    """The rows of the keys that open a slice, since no other key can be in more than one.
+def _cuts(terms: DataFrame, in_order: list[Column], total: int) -> tuple[Counter[int], Column]:
+    """The number of cuts of each busy key's hash, and all those cuts as one sorted constant.
 
-    ``openers`` has the hash of one key per slice, whatever the size of the data. Their carries, at
-    most two per slice, can therefore be broadcast. A key that only shares a hash carries nothing.
+    Their number follows that of the tasks, whatever the size of the data. They can therefore be
+    collected, and the carries of the slices between them broadcast.
     """
-    is_opener = f"_hash IN ({', '.join(map(str, openers))})"
-    return sliced.withColumn("_hash", _key_hash(keys)).where(is_opener).drop("_hash")
+    wanted = _CUTS_PER_TASK * int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = terms.where(F.pmod(_TIE, max(total, 1)) < wanted).orderBy(*in_order).limit(2 * wanted)
+    cuts = sample.select(_KEY, F.to_json(F.struct("*"), _EXACT_JSON)).collect()
+    counts = Counter(key for key, _ in cuts)
+    busy = Counter({key: count for key, count in counts.items() if count >= _MIN_CUTS})
+    listed = f"[{','.join(cut for key, cut in cuts if key in busy)}]"
+    return busy, F.from_json(F.lit(listed), ArrayType(terms.schema), _EXACT_JSON)
+
+
+def _cuts_passed(cuts: Column, count: int, falls: Mapping[str, bool]) -> Column:
+    """How many of the cuts lie at or before a row, by binary search."""
+
+    def has_passed(cut: Column) -> Column:
+        def sides(name: str) -> tuple[Column, Column]:
+            if not falls[name]:
+                return cut[name], F.col(name)
+            return tuple(F.struct(F.isnull(v), v.alias(name)) for v in (F.col(name), cut[name]))
+
+        earlier, later = zip(*map(sides, falls), strict=True)
+        return cut.isNotNull() & (F.struct(*earlier) <= F.struct(*later))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(has_passed(F.get(cuts, passed + stride - 1)), passed + stride).otherwise(passed)
+
+    strides = [1 << power for power in reversed(range(max(count, 1).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _within_slices(rows: DataFrame, keys: Sequence[str], step: Mapping[str, Running]) -> DataFrame:
-    earlier = Window.partitionBy(*keys, _SLICE).orderBy(_PLACE).rowsBetween(*_ALL_BEFORE)
+def _within_slices(
+    rows: DataFrame, keys: Sequence[str], order: list[Column], step: Mapping[str, Running]
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(*_ALL_BEFORE)
     return rows.withColumns({n: run.aggregate(run.value).over(earlier) for n, run in step.items()})
 
 

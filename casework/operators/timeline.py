@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from casework.functions.rules import has_account
 from casework.functions.times import DAY, period_number, shifted
 from casework.operators.joins import lookup_join
+from casework.operators.lineage import checkpointed
 from casework.operators.ordered import (
+    Descending,
     Running,
     running_count,
     running_max,
@@ -175,7 +177,7 @@ def later_pairs(requests: DataFrame, violations: DataFrame, block_size: int = 10
     timeline = _together(requests, _matchable(violations))
     later = F.col("_later")
     counts = {"_later": running_count(~F.col(_IS_REQUEST))}
-    swept = sweep(timeline, [ACCOUNT], _latest_first(VIOLATION_ID), counts)
+    swept = checkpointed(sweep(timeline, [ACCOUNT], _latest_first(VIOLATION_ID), counts))
     ranked = swept.where(~F.col(_IS_REQUEST)).select(
         *violations.columns, later.alias("_rank"), F.floor(later / block_size).alias("_block")
     )
@@ -232,13 +234,11 @@ def _together(requests: DataFrame, violations: DataFrame) -> DataFrame:
     )
 
 
-def _latest_first(*ties: str) -> list[Column | str]:
+def _latest_first(*ties: str) -> list[Descending | str]:
     """The order in which a request comes after just the violations that follow it in time."""
-    time = F.coalesce(REQUEST_TIME, VIOLATION_TIME)
-    return [time.desc_nulls_first(), F.desc(_IS_REQUEST), *ties]
+    return [Descending(F.coalesce(REQUEST_TIME, VIOLATION_TIME)), Descending(_IS_REQUEST), *ties]
 
 
 def _earliest_first(*ties: str) -> list[Column | str]:
     """The order in which a violation comes after just the requests that it follows in time."""
-    time = F.coalesce(REQUEST_TIME, VIOLATION_TIME)
-    return [time.asc_nulls_first(), F.asc(_IS_REQUEST), *ties]
+    return [F.coalesce(REQUEST_TIME, VIOLATION_TIME), _IS_REQUEST, *ties]

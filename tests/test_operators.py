@@ -2,16 +2,17 @@
 
 import itertools
 import random
+import threading
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
-from casework.operators import ordered
+from casework.operators import lineage, ordered
 from casework.operators.components import connected_components
 from casework.operators.joins import KeySet
 from casework.operators.one_edit import one_edit_join
-from casework.operators.ordered import numbered, page, running_max, running_sum, sweep
+from casework.operators.ordered import Descending, numbered, page, running_max, running_sum, sweep
 from casework.operators.timeline import later_pairs
 from casework.plans.outcomes import located
 from casework.schemas import ACCOUNT, REQUEST_ID, REQUEST_TIME, VIOLATION_ID, VIOLATION_TIME
@@ -37,7 +38,7 @@ def test_a_sweep_equals_a_window(skewed, settings, keys, adaptive):
     expected = expected.withColumn("peak", F.max("sum").over(earlier))
     steps = {"sum": running_sum("value")}, {"peak": running_max("sum")}
     with settings({"spark.sql.adaptive.enabled": adaptive, "spark.sql.shuffle.partitions": "23"}):
-        assert_same(sweep(skewed, keys, [F.desc("n")], *steps), expected)
+        assert_same(sweep(skewed, keys, [Descending("n")], *steps), expected)
 
 
 def test_rows_are_numbered_across_slices(skewed):
@@ -72,8 +73,17 @@ def test_a_key_set_is_broadcast_only_when_small(skewed, settings, max_bytes):
 def test_a_key_set_keeps_the_ends_of_its_range(spark, keys):
     rows = spark.sql(f"SELECT * FROM posexplode(array({keys})) AS keys (place, key)")
     for wanted in ([0, 2], [1], []):
-        kept = KeySet(rows.where(F.col("place").isin(wanted)), "key").keep(rows)
-        assert sorted(row.place for row in kept.select("place").collect()) == wanted
+        keys = KeySet(rows.where(F.col("place").isin(wanted)), "key")
+        for kept in (keys.keep(rows), keys.seek(rows)):
+            assert sorted(row.place for row in kept.select("place").collect()) == wanted
+
+
+def test_totals_are_computed_when_their_event_never_comes(skewed, monkeypatch):
+    released = threading.Event()
+    monkeypatch.setattr(lineage, "OBSERVATION_WAIT_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: released.wait(60) and {}))
+    assert lineage.measured(skewed, top=F.max("n"))[1] == {"top": 1499}
+    released.set()
 
 
 def test_pairs_do_not_depend_on_the_block_size(spark, awkward_dir):
