@@ -3,9 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The variant type of an integer too long for a bigint. A whole decimal of fewer than 19 digits was
-# written with a fraction, like 12.0.
-_LONG_INTEGER = r"\ADECIMAL\((?:19|[23]\d),0\)"
+# Spark parses an integer too long for a bigint as it does a fraction, and rounds the longest. Such
+# integers are therefore turned into strings beforehand, with this Unicode noncharacter in front.
+_INTEGER_MARK = "\ufdd0integer:"
+_LONG_INTEGER = r"(?<![\w.+-])-?[1-9]\d{18,}+(?=\s*+(?:[,\]}]|\z))"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_LONG_INTEGER = rf'\G((?:{_STRING}|(?!{_LONG_INTEGER})[^"])*+)({_LONG_INTEGER})'
 
 # How the variant type of each kind of JSON value begins. Every other type is a number.
 _JSON_TYPES = {
@@ -17,20 +20,31 @@ _JSON_TYPES = {
 }
 
 
+def with_exact_integers(body: Column) -> Column:
+    """Prepare JSON text so that the functions below read integers of any length as written."""
+    marked = F.regexp_replace(body, _NEXT_LONG_INTEGER, f'$1"{_INTEGER_MARK}$2"')
+    return F.when(body.rlike(r"\d{19}"), marked).otherwise(body)
+
+
 def json_text(value: Column) -> Column:
     """A JSON string unchanged, a JSON integer as its digits, and null for any other value."""
-    kind = F.schema_of_variant(value)
-    is_text = kind.isin("STRING", "BIGINT") | kind.rlike(_LONG_INTEGER)
-    return F.when(is_text, value.try_cast("string"))
+    is_text = F.schema_of_variant(value).isin("STRING", "BIGINT")
+    return F.when(is_text, F.replace(value.try_cast("string"), F.lit(_INTEGER_MARK)))
 
 
 def json_integer(value: Column) -> Column:
-    """A JSON integer as a bigint, and null for any other value, quoted digits included."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    """A JSON integer that fits a bigint, and null for any other value, quoted digits included."""
+    short = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return short.when(_is_long_integer(value), json_text(value).try_cast("bigint"))
 
 
 def json_type(value: Column) -> Column:
     """The name that JSON gives to a value's type."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
     outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, outer_type), F.lit("number"))
+    name = F.coalesce(F.try_element_at(names, outer_type), F.lit("number"))
+    return F.when(_is_long_integer(value), "number").otherwise(name)
+
+
+def _is_long_integer(value: Column) -> Column:
+    return value.try_cast("string").startswith(_INTEGER_MARK)

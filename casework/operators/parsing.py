@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casework.functions.json_values import with_exact_integers
+
 DOCUMENT = "document"
 
 
@@ -23,7 +25,8 @@ def with_document(rows: DataFrame, body: Column) -> DataFrame:
     when nothing else came between. An object that repeats a name counts as invalid.
     """
     seal = F.xxhash64(body)
-    sealed = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
+    exact = with_exact_integers(body)
+    sealed = F.concat(F.lit("["), exact, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal
     parsed = with_computed(rows, DOCUMENT, F.try_parse_json(sealed))
     return parsed.withColumn(DOCUMENT, F.when(is_whole, F.col(DOCUMENT)))

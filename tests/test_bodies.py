@@ -14,6 +14,10 @@ def test_answers_and_outcomes(spark):
         (399, f" {FOUND}\n"): ("007", "found"),
         (200, lookup_body(12)): ("12", "found"),
         (200, lookup_body(10**30)): (str(10**30), "found"),
+        (200, lookup_body(-(10**38) - 1, 10**50)): (str(-(10**38) - 1), "found"),
+        (200, lookup_body(f'\\" {10**20},')): (f'\\" {10**20},', "found"),
+        (200, lookup_body(7).replace("7", "1" * 19 + ".0")): ("", "not_found"),
+        (200, lookup_body(7).replace("7", "0." + "1" * 19)): ("", "not_found"),
         (200, lookup_body(None, "9")): (None, "not_found"),
         (200, lookup_body("")): ("", "not_found"),
         (200, lookup_body(12.0)): ("", "not_found"),
@@ -33,7 +37,7 @@ def test_answers_and_outcomes(spark):
     not_json = [
         *("", " ", FOUND[:-1], FOUND.replace('"', "'"), '{"a":NaN}', '{"a":01}', '{"a":"\t"}'),
         *(FOUND + rest for rest in (" x", "]", "}", ",1", ",1]", FOUND, " // done")),
-        FOUND[:-1] + ",}",
+        *(FOUND[:-1] + ",}", f"{{{10**20}:1}}", f"[0{10**20}]"),
     ]
     expected |= {(200, body): ("", "error") for body in not_json}
     cases = list(expected)
@@ -62,13 +66,15 @@ def entries_of(spark, feed, status, body):
 def test_violation_ids_must_be_json_integers(spark):
     records = ",".join(
         f'{{"casecreateddate":null,"opa_account_num":{value},"cartodb_id":{value}}}'
-        for value in ("5", '"5"', "5.0", "5e0")
+        for value in ("5", '"5"', "5.0", "5e0", 2**63 - 1, 2**63)
     )
     assert entries_of(spark, VIOLATIONS, 200, f'{{"rows":[{records}]}}') == [
         (None, 0, 5, "5"),
         (None, 1, None, "5"),
         (None, 2, None, None),
         (None, 3, None, None),
+        (None, 4, 2**63 - 1, str(2**63 - 1)),
+        (None, 5, None, str(2**63)),
     ]
 
 
