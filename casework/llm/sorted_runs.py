@@ -9,13 +9,12 @@ knows the bucketing, so it joins and merges runs without shuffling them.
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.sources.files import NumberedFolders
+from casework.sources.files import Files, NumberedFolders
 
 
 class Run(NamedTuple):
@@ -36,7 +35,8 @@ class SortedRuns:
         if fan_out < 2:
             raise ValueError("the fan-out must be at least 2")
         self._spark = spark
-        self._folders = NumberedFolders(spark, path)
+        self._path = Files(spark).qualified(path)
+        self._folders = NumberedFolders(spark, self._path)
         self._schema = schema
         self._fan_out = fan_out
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,9 +54,19 @@ class SortedRuns:
         return any(run.level == 0 and run.batch == _folder_name(batch) for run in self._finished())
 
     def read(self, *runs: Run) -> DataFrame:
-        """The rows of some runs, or none."""
-        frames = [self._read(run) for run in runs]
-        return reduce(DataFrame.union, frames or [self._spark.createDataFrame([], self._schema)])
+        """The rows of one or more runs.
+
+        They are read as a single table: Spark 4.1 takes a union of bucketed scans to be bucketed
+        too, but runs it as if it were not, so that a key's rows would not meet.
+        """
+        names = ",".join(run.path.rpartition("/")[2] for run in runs)
+        with self._table_name() as table:
+            self._spark.sql(
+                f"CREATE TABLE {table} ({self._schema}) USING parquet CLUSTERED BY (key)"
+                f" SORTED BY (key) INTO {self._buckets} BUCKETS LOCATION {{pattern}}",
+                pattern=f"{self._path}/{{{names}}}",
+            )
+            return self._spark.table(table)
 
     def add(self, batch: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Write a new run, and compact if it is time; ``merge`` makes one row of each key's."""
@@ -79,15 +89,6 @@ class SortedRuns:
             writer.option("path", path).saveAsTable(table)
         self._folders.finish(path)
 
-    def _read(self, run: Run) -> DataFrame:
-        with self._table_name() as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} ({self._schema}) USING parquet CLUSTERED BY (key)"
-                f" SORTED BY (key) INTO {run.buckets} BUCKETS LOCATION {{path}}",
-                path=run.path,
-            )
-            return self._spark.table(table)
-
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """Spark learns of bucketing only from a catalog. Dropping the entry leaves the files."""
