@@ -179,7 +179,12 @@ def _within_slices(
     rows: DataFrame, keys: Sequence[str], order: list[Column], step: Mapping[str, Running]
 ) -> DataFrame:
     earlier = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(*_ALL_BEFORE)
-    return rows.withColumns({n: run.aggregate(run.value).over(earlier) for n, run in step.items()})
+
+    def within(run: Running) -> Column:
+        # Merging with nothing gives a first row the value that stands for no rows.
+        return run.merge(run.aggregate(run.value).over(earlier), F.lit(None))
+
+    return rows.withColumns({name: within(run) for name, run in step.items()})
 
 
 def _carry(rows: DataFrame, keys: Sequence[str], step: Mapping[str, Running]) -> DataFrame:

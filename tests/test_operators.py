@@ -41,6 +41,11 @@ def test_a_sweep_equals_a_window(skewed, settings, keys, adaptive):
         assert_same(sweep(skewed, keys, [Descending("n")], *steps), expected)
 
 
+def test_a_sweep_without_a_busy_key_starts_its_sums_at_zero(skewed):
+    swept = sweep(skewed, ["n"], ["value"], {"sum": running_sum("n"), "peak": running_max("n")})
+    assert set(rows_of(swept.select("sum", "peak"))) == {(0, None)}
+
+
 def test_rows_are_numbered_across_slices(skewed):
     rows = numbered(skewed, [F.desc("n")], "number").select("n", "number")
     assert rows_of(rows) == [(n, 1499 - n) for n in range(1500)]
