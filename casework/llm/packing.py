@@ -35,6 +35,8 @@ PHASES = 256
 _TOPICS = 4_096
 # What a document takes up besides its text, so that empty ones fill shards too.
 _ROW_BYTES = 256
+# Most work is done once per distinct word of a slice, so large slices pay.
+_SLICE_BYTES = 10 * 1024 * 1024
 
 _ENCODED_SCHEMA = "shard long, draw long, doc_id long, ids binary, entries binary"
 _PIECE_SCHEMA = (
@@ -87,7 +89,7 @@ def pack_documents(
     plan = docs.sparkSession.sparkContext.broadcast(_Plan(corpus, shelf_starts, tokenizer))
 
     def encode(batches: Batches) -> Batches:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE_BYTES):
             words = split_words(batch["text"])
             entries, bounds = term_entries(words)
             shelves = _shelves(batch, entries, bounds)
@@ -125,7 +127,7 @@ def _census(rows: DataFrame) -> tuple[Bm25, np.ndarray]:
     def count(batches: Batches) -> Batches:
         counters = np.zeros(cuts[-1] + 2, np.int64)
         frequencies, shelf_bytes, totals = np.split(counters, cuts)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE_BYTES):
             words = split_words(pc.ascii_lower(batch["text"]))
             entries, bounds = term_entries(words)
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES

@@ -44,16 +44,16 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about ``SLICE_BYTES``, or more where one text is longer."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of about ``slice_bytes``, or more where one text is longer."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    bounds = run_bounds((np.cumsum(sizes) - sizes) // SLICE_BYTES)
+    bounds = run_bounds((np.cumsum(sizes) - sizes) // slice_bytes)
     return (slice(start, end) for start, end in pairwise(bounds.tolist()))
 
 
-def small_batches(batches: Batches) -> Batches:
+def small_batches(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
     """The same rows, cut into ``text_slices``."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], slice_bytes))
 
 
 def sorted_groups(batches: Batches, keys: Sequence[str], max_bytes: int | None = None) -> Batches:

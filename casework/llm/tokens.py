@@ -1,23 +1,26 @@
 """Token ids of many texts, exactly as a ``tokenizers`` file gives them.
 
 A tokenizer that drops white space gives each word the same ids wherever it stands, so each distinct
-word is encoded once. Whether a tokenizer allows a shortcut is read from its definition.
+word of a batch is encoded once. For plain words its steps are simple enough to apply to all of them
+together, many times faster; other words, and other kinds of tokenizer, go through the library.
 """
 
 import json
 import re
-from array import array
+import string
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from casework.llm.tasks import from_binary
+from casework.llm.merges import Merges
+from casework.llm.tasks import from_binary, to_binary
 from casework.llm.words import Words, as_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 200_000
 
 # The steps before the model in lower-casing tokenizers with word ends.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -43,53 +46,88 @@ _WORDWISE_STEPS = {
         ],
     },
 }
-# Printable ASCII and Latin-1 letters, on which all versions of Unicode agree.
-_PLAIN_WORD = re.compile("[!-~À-ÿ]*")
+_WORDWISE_MODEL = {
+    "type": "BPE",
+    "dropout": None,
+    "continuing_subword_prefix": None,
+    "end_of_word_suffix": "</w>",
+    "ignore_merges": False,
+}
+
+# Plain words have only characters on which all versions of Unicode agree, and none that could begin
+# a contraction or a special token.
+_ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN = re.sub("['<]", "", string.ascii_letters + string.digits + string.punctuation) + _ACCENTED
+_PLAIN_WORD = f"^[{re.escape(_PLAIN)}]+$"
+_LETTER, _DIGIT, _OTHER = range(3)
+_KINDS = np.array(
+    [_LETTER if n > 127 or chr(n).isalpha() else _OTHER - chr(n).isdigit() for n in range(256)],
+    np.uint8,
+)
 
 
 class Encoder:
-    """One worker's tokenizer, with a bounded memory of the words it has met."""
+    """One worker's tokenizer."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._encode_word = lru_cache(MAX_REMEMBERED_WORDS)(self._encode)
+        self._merges = None
         settings = json.loads(definition)
-        self._is_wordwise = all(settings[step] == kind for step, kind in _WORDWISE_STEPS.items())
-        self._is_wordwise &= all(
-            re.fullmatch(r"<\|\S+", token["content"]) for token in settings["added_tokens"]
-        )
-        self._remembered: dict[bytes, bytes] = {}
-        if self._is_wordwise:
-            spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
-            self._byte_symbols = {code: spell(chr(code))[0][0] for code in range(0xC0, 0x100)}
-            self._pieces = regex.compile(_PIECE).findall
-            self._merge = self._tokenizer.model.tokenize
+        if not _is_wordwise(settings):
+            return
+        ids = settings["model"]["vocab"]
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"])
+        self._merges = Merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]))
+        # The id of each byte within a piece, and at its end.
+        self._byte_ids = np.zeros((2, 256), np.uint16)
+        for character in _PLAIN:
+            ((spelling, _),) = self._tokenizer.pre_tokenizer.pre_tokenize_str(character)
+            for byte, symbol in zip(character.encode(), spelling, strict=True):
+                self._byte_ids[:, byte] = ids[symbol], ids[f"{symbol}</w>"]
 
     def encode(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given also as their words, and the bounds between the texts."""
-        if not self._is_wordwise:
-            encoded = [self._encode(text.decode(errors="replace")) for text in as_bytes(texts)]
-            return from_binary(pa.array(encoded, pa.binary()), np.uint32)
-
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        vocabulary = as_bytes(words.vocabulary)
-        encoded = list(map(self._remembered.get, vocabulary))
-        for code in [code for code, ids in enumerate(encoded) if ids is None]:
-            word = vocabulary[code]
-            encoded[code] = self._remembered[word] = self._encode_word(word.decode(errors="replace"))
-        ids, bounds = from_binary(pa.array(encoded, pa.binary()).take(words.codes), np.uint32)
+        if self._merges is None:
+            return from_binary(pa.array(map(self._encode, as_bytes(texts)), pa.binary()), np.uint32)
+        vocabulary = words.vocabulary
+        is_short = pc.less_equal(pc.binary_length(vocabulary), Merges.MAX_PIECE_LENGTH)
+        is_plain = pc.and_(is_short, pc.match_substring_regex(vocabulary, _PLAIN_WORD))
+        others = [
+            self._encode_word(word) if len(word) <= Merges.MAX_PIECE_LENGTH else self._encode(word)
+            for word in as_bytes(vocabulary.filter(pc.invert(is_plain)))
+        ]
+        encoded = [self._encode_plain(vocabulary.filter(is_plain)), pa.array(others, pa.binary())]
+        mask = is_plain.to_numpy(zero_copy_only=False)
+        rows = np.where(mask, np.cumsum(mask), len(encoded[0]) + np.cumsum(~mask)) - 1
+        ids, bounds = from_binary(pa.concat_arrays(encoded).take(rows[words.codes]), np.uint32)
         return ids, bounds[words.bounds]
 
-    def _encode_word(self, word: str) -> bytes:
-        """Plain words go straight to the model, which spares the costly tracking of offsets."""
-        if "<|" in word or not _PLAIN_WORD.fullmatch(word):
-            return self._encode(word)
-        pieces = self._pieces(word.lower())
-        if not word.isascii():
-            pieces = [piece.translate(self._byte_symbols) for piece in pieces]
-        return array("I", [token.id for piece in pieces for token in self._merge(piece)]).tobytes()
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Cut words into runs of letters, single digits and runs of the rest, and merge those."""
+        content, word_bounds = from_binary(pc.utf8_lower(words), np.uint8)
+        kinds = _KINDS[content]
+        is_bound = np.ones(len(content) + 1, bool)
+        is_bound[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)
+        is_bound[word_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        symbols, ends = self._byte_ids[0][content], bounds[1:] - 1
+        symbols[ends] = self._byte_ids[1][content[ends]]
+        ids, id_bounds = self._merges.apply(symbols, bounds)
+        return to_binary(ids.astype(np.uint32), id_bounds[np.searchsorted(bounds, word_bounds)])
+
+    def _encode(self, text: bytes) -> bytes:
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32).tobytes()
+
 
-    def _encode(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+def _is_wordwise(settings: dict) -> bool:
+    model = settings["model"]
+    return (
+        all(settings[step] == kind for step, kind in _WORDWISE_STEPS.items())
+        and all(model.get(name) == value for name, value in _WORDWISE_MODEL.items())
+        and max(len(model["vocab"]), len(model["merges"])) <= Merges.MAX_IDS
+        and all(re.fullmatch(r"<\S+", token["content"]) for token in settings["added_tokens"])
+    )

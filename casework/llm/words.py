@@ -5,9 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from casework.llm.tasks import ranges
+from casework.llm.tasks import from_binary, ranges
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -69,8 +68,19 @@ def as_bytes(strings: pa.Array) -> list[bytes]:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
-    return np.fromiter(map(xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
+    """A 64-bit hash of each string: of its length and the sum of those of its 8-byte chunks."""
+    content, bounds = from_binary(strings, np.uint8)
+    lengths = np.diff(bounds).astype(np.int64)
+    counts = lengths // 8 + 1
+    ends = np.cumsum(counts)
+    places = 8 * ranges(np.zeros_like(counts), counts)
+    padded = np.append(content, np.zeros(8, np.uint8))
+    chunk_at = np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
+    chunks = chunk_at[np.repeat(bounds[:-1], counts) + places]
+    chunks[ends - 1] &= (1 << 8 * (lengths & 7).view(np.uint64)) - 1
+    places = places.view(np.uint64)
+    sums = np.cumsum(combine_hashes([places, chunks, places]))[ends - 1]
+    return combine_hashes([np.diff(sums, prepend=np.uint64(0)), lengths.view(np.uint64)])
 
 
 def combine_hashes(columns: list[np.ndarray]) -> np.ndarray:
