@@ -1,7 +1,7 @@
 """Column names and declared layouts of the tables that the jobs read and write."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 REQUEST_ID = "service_request_id"
@@ -11,19 +11,24 @@ VIOLATION_TIME = "casecreateddate"
 ADDRESS = "address"
 ACCOUNT = "opa_account_num"
 ARRIVAL = "arrival_seq"
+PREVIOUS_ACCOUNT = "previous_account"
 
 
 @dataclass(frozen=True)
 class Layout:
     """A table's name, the columns that identify a row, and the Spark SQL type of each column.
 
-    Files may lack the ``optional`` columns, which then read as null.
+    Files may lack the ``optional`` columns, which then read as null. ``bookkeeping`` names the
+    columns that only some jobs write and read, and that all others must preserve. Stored files are
+    sorted by ``sought_by``, the column whose values streams look up.
     """
 
     name: str
     key: tuple[str, ...]
     types: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    bookkeeping: Mapping[str, str] = field(default_factory=dict)
+    sought_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -37,6 +42,10 @@ class Layout:
         """The same table with more columns, which its older files do not have."""
         return replace(self, types={**self.types, **types}, optional=(*self.optional, *types))
 
+    def with_bookkeeping(self, *names: str) -> Self:
+        """The same table with these of its bookkeeping columns in view, or with all of them."""
+        return self.plus(**{name: self.bookkeeping[name] for name in names or self.bookkeeping})
+
 
 # Raw inputs.
 
@@ -98,24 +107,40 @@ LOOKUP_RESPONSES = Layout(
     },
 )
 
+STATUS_CHANGES = Layout(
+    "status_changes",
+    ("change_id",),
+    {"change_id": "bigint", REQUEST_ID: "string", "status": "string", "changed_at": "timestamp"},
+)
+
 # State that is kept between runs.
 
 SERVICE_REQUESTS = Layout(
     "service_requests",
     (REQUEST_ID,),
     {REQUEST_ID: "string", "status": "string", ADDRESS: "string", REQUEST_TIME: "timestamp"},
+    bookkeeping={ARRIVAL: "bigint"},
+    sought_by=ADDRESS,
 )
 
 CODE_VIOLATIONS = Layout(
     "code_violations",
     (VIOLATION_ID,),
     {VIOLATION_ID: "bigint", ACCOUNT: "string", VIOLATION_TIME: "timestamp"},
+    bookkeeping={
+        ARRIVAL: "bigint",
+        PREVIOUS_ACCOUNT: "string",
+        "page_id": "bigint",
+        "record_no": "int",
+    },
+    sought_by=ACCOUNT,
 )
 
 ADDRESS_CACHE = Layout(
     "address_cache",
     (ADDRESS,),
     {ADDRESS: "string", ACCOUNT: "string", "created_at": "timestamp", "updated_at": "timestamp"},
+    sought_by=ADDRESS,
 )
 
 VIOLATION_COUNTS = Layout(
@@ -128,4 +153,5 @@ VIOLATION_COUNTS = Layout(
         "created_at": "timestamp",
         "updated_at": "timestamp",
     },
+    sought_by=REQUEST_ID,
 )

@@ -1,5 +1,6 @@
 """The few file operations that Spark's API lacks, on any file system that Hadoop can reach."""
 
+import json
 import logging
 import uuid
 
@@ -36,6 +37,22 @@ class Files:
         located = map(self._locate, paths)
         return sum(system.getContentSummary(path).getLength() for system, path in located)
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file in UTF-8."""
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a new path, which must not be taken."""
+        system, destination = self._locate(target)
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(self._hadoop.Path(path), destination):
+            raise OSError(f"cannot move {path} to {target}")
+
     def write_text(self, path: str, text: str) -> None:
         """Put a small text file at the path, in UTF-8."""
         self.write_bytes(path, text.encode())
@@ -59,6 +76,23 @@ class Files:
         return location.getFileSystem(self._settings), location
 
 
+class Note:
+    """A few values that a job leaves for its next run, replaced as a whole."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._files = Files(spark)
+        self._path = path
+
+    def read(self) -> dict:
+        """The values last written, or none."""
+        exists = self._files.exists(self._path)
+        return json.loads(self._files.read_text(self._path)) if exists else {}
+
+    def write(self, **values: object) -> None:
+        """Keep these values in place of all earlier ones."""
+        self._files.write_text(self._path, json.dumps(values))
+
+
 class NumberedFolders:
     """Write-once subfolders named ``<number>-<label>``, each finished once it holds ``_SUCCESS``.
 
@@ -72,6 +106,11 @@ class NumberedFolders:
         self._files = Files(spark)
         self._path = path
 
+    @staticmethod
+    def number(folder: str) -> int:
+        """The number in a folder's name."""
+        return int(folder.rpartition("/")[2].partition("-")[0])
+
     def finished(self) -> list[str]:
         """The paths of the finished folders, oldest first."""
         markers = self._files.matching(f"{self._path}/{self._PATTERN}/_SUCCESS")
@@ -80,7 +119,7 @@ class NumberedFolders:
     def next(self, label: str) -> str:
         """The path of a new folder."""
         taken = self._files.matching(f"{self._path}/{self._PATTERN}")
-        number = int(taken[-1].rpartition("/")[2].partition("-")[0]) + 1 if taken else 1
+        number = self.number(taken[-1]) + 1 if taken else 1
         return f"{self._path}/{number:08d}-{label}"
 
     def write(self, writer: DataFrameWriter, label: str) -> None:

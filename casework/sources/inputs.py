@@ -1,12 +1,22 @@
 """Reading the input tables, which lie in one folder as ``<name>.parquet`` files or folders."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from casework.schemas import Layout
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
+# For each type, a value that no real row has, as a SQL literal.
+_ABSENT = {
+    "string": "'\ufdd0absent'",
+    "bigint": "-9223372036854775783L",
+    "int": "-2147483629",
+    "timestamp": "TIMESTAMP '1583-01-02 03:04:05.678901Z'",
+}
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column."""
@@ -24,20 +34,45 @@ def read_input(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return spark.read.schema(layout.ddl).parquet(path)
 
 
+def load_input(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """``read_input`` for rows that will be stored, and so must not miss a column in any file."""
+    path = input_path(data_dir, layout)
+    check_columns(spark, path, layout)
+    return read_checked(spark.read, path, layout)
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:
     """The declared columns of an input table, as a stream of the files that land in it."""
     check_columns(spark, input_path(data_dir, layout), layout)
-    reader = spark.readStream.schema(layout.ddl)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a plain path to be a folder; written as a pattern, it may be one file too.
-    return reader.parquet(f"{data_dir}/{{{layout.name}.parquet}}")
+    return read_checked(reader, f"{data_dir}/{{{layout.name}.parquet}}", layout)
+
+
+def read_checked(
+    reader: DataFrameReader | DataStreamReader, path: str, layout: Layout
+) -> DataFrame:
+    """Read Parquet so that the scan itself fails at a row whose file lacks a declared column.
+
+    Spark fills a missing column with its default value, which is how it is told from one of nulls.
+    """
+    schema = StructType.fromDDL(layout.ddl)
+    cases = []
+    for column in schema:
+        if column.name not in layout.optional:
+            absent = _ABSENT[layout.types[column.name]]
+            column.metadata = {"EXISTS_DEFAULT": absent}
+            error = f"raise_error('a file of {layout.name} lacks the column {column.name}')"
+            cases.append(f"WHEN {column.name} = {absent} THEN {error}")
+    return reader.schema(schema).parquet(path).where(f"CASE {' '.join(cases)} ELSE true END")
 
 
 def check_columns(spark: SparkSession, path: str, layout: Layout) -> None:
-    """Fail on a missing column, which a read with a declared schema would fill with nulls."""
+    """Fail at once if the first file lacks a column, which would otherwise read as nulls."""
     try:
         found = spark.read.parquet(path).columns
     except AnalysisException as error:

@@ -12,19 +12,21 @@ rather than what the table holds. There are three kinds of folder:
 from collections.abc import Callable
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators.joins import KeySet
-from casework.operators.lineage import checkpointed
-from casework.operators.versions import last_version
+from casework.operators.lineage import Tally, checkpointed
+from casework.operators.versions import last_version, overlay
 from casework.schemas import Layout
 from casework.sources.files import Files, NumberedFolders
-from casework.sources.inputs import check_columns
+from casework.sources.inputs import check_columns, read_checked
 
 # A table is rewritten as one folder when it has this many. Changes cost more to read.
 MAX_ADDED_FOLDERS = 512
 MAX_CHANGE_FOLDERS = 32
+# A scan for a few values reads this many rows around each.
+PAGE_ROWS = 1_000
 
 _REMOVED = "_removed"
 
@@ -47,21 +49,13 @@ class Table:
         """Whether the table has been written or seeded."""
         return bool(self._seed_path or self._folders.finished())
 
-    def read(self, within: KeySet | None = None) -> DataFrame:
-        """The current rows, or only those in a key set."""
-        narrow: Callable[[DataFrame], DataFrame] = within.keep if within else lambda rows: rows
-        base, changes = self._current_folders()
-        rows = narrow(self._read_base(base))
-        if not changes:
-            return rows
-        changed = (
-            self._spark.read.schema(f"{self.layout.ddl}, {_REMOVED} boolean")
-            .parquet(*changes)
-            .withColumn("_folder", F.col("_metadata.file_path"))
-        )
-        newest = last_version(changed, self.layout.key, "_folder") if changes[1:] else changed
-        live = newest.where(~F.col(_REMOVED).eqNullSafe(True)).select(*self.layout.columns)
-        return narrow(live).unionByName(self._absent_from(rows, changed))
+    def version(self) -> int:
+        """A number that rises with every finished write, from 0."""
+        return max(map(NumberedFolders.number, self._folders.finished()), default=0)
+
+    def read(self, within: KeySet | None = None, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier version; all, or only those in a key set."""
+        return self._read(self.layout, within, version)
 
     def replace(self, rows: DataFrame) -> int:
         """Make these rows the whole table. Returns their number."""
@@ -71,7 +65,7 @@ class Table:
         """Add rows whose keys are known not to be stored. Returns their number."""
         rows = rows.select(*self.layout.columns)
         if self._is_due_for_rewrite():
-            return self._write("full", rows, self.read())
+            return self._rewrite(rows, DataFrame.unionByName)
         return self._write("added", rows)
 
     def insert_absent(self, rows: DataFrame, within: KeySet | None = None) -> int:
@@ -90,26 +84,74 @@ class Table:
         rows = rows.select(*self.layout.columns, removed.alias(_REMOVED))
         if not self._is_due_for_rewrite():
             return self._write("changed", rows)
-        untouched = None
-        if self.exists():
-            rows = checkpointed(rows)
-            untouched = self._absent_from(self.read(), rows)
-        return self._write("full", rows.where(~F.col(_REMOVED)).drop(_REMOVED), untouched)
-
-    def _write(self, kind: str, rows: DataFrame, untouched: DataFrame | None = None) -> int:
-        if self._seed_path and not self._folders.finished():
+        changes = checkpointed(rows) if self.exists() else rows
+        return self._rewrite(
+            changes.where(~F.col(_REMOVED)).drop(_REMOVED),
+            lambda stored, fresh: self._absent_from(stored, changes).unionByName(fresh),
+        )
+
+    def merge(self, rows: DataFrame) -> int:
+        """An ``upsert`` of most of the table, which is rewritten now to spare its readers that."""
+        fresh = rows.select(*self.layout.columns)
+        return self._rewrite(fresh, lambda *both: overlay(*both, self.layout.key), in_ranges=False)
+
+    def _read(
+        self, layout: Layout, within: KeySet | None = None, version: int | None = None
+    ) -> DataFrame:
+        narrow: Callable[[DataFrame], DataFrame] = within.seek if within else lambda rows: rows
+        base, changes = self._current_folders(version)
+        rows = narrow(self._read_base(base, layout))
+        if not changes:
+            return rows
+        changed = (
+            self._spark.read.schema(f"{layout.ddl}, {_REMOVED} boolean")
+            .parquet(*changes)
+            .withColumn("_folder", F.col("_metadata.file_path"))
+        )
+        newest = last_version(changed, layout.key, "_folder") if changes[1:] else changed
+        live = newest.where(~F.col(_REMOVED).eqNullSafe(True)).select(*layout.columns)
+        return narrow(live).unionByName(self._absent_from(rows, changed))
+
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        in_ranges: bool = True,
+    ) -> int:
+        """Write the stored and the new rows as one folder, with every job's bookkeeping.
+
+        A compaction gives each file a range of keys, so that a scan for a key can skip the others.
+        """
+        if not self.exists():
+            return self._write("full", rows)
+        if is_seed := not self._folders.finished():
             check_columns(self._spark, self._seed_path, self.layout)
-        observation = Observation()
-        count = F.count_if(~F.col(_REMOVED)) if kind == "changed" else F.count("*")
-        rows = rows.observe(observation, count.alias("rows"))
-        if untouched is not None:
-            rows = rows.unionByName(untouched)
-        self._folders.write(rows.write, kind)
-        return observation.get["rows"]
-
-    def _current_folders(self) -> tuple[list[str], list[str]]:
+            stored = read_checked(self._spark.read, self._seed_path, self.layout)
+        else:
+            stored = self._read(self.layout.with_bookkeeping())
+        tally = Tally(rows, rows=F.count("*"))
+        whole = combine(stored, tally.rows.to(stored.schema.toNullable()))
+        if in_ranges and not is_seed:
+            # Cutting ranges reads the rows twice, which would count them twice.
+            whole = checkpointed(whole).repartitionByRange(*self.layout.key)
+        self._save("full", whole)
+        return tally.totals()["rows"]
+
+    def _write(self, kind: str, rows: DataFrame) -> int:
+        tally = Tally(rows, rows=F.count_if(~F.col(_REMOVED)) if kind == "changed" else F.count("*"))
+        self._save(kind, tally.rows)
+        return tally.totals()["rows"]
+
+    def _save(self, kind: str, rows: DataFrame) -> None:
+        if self.layout.sought_by:
+            rows = rows.sortWithinPartitions(self.layout.sought_by)
+        self._folders.write(rows.write.option("parquet.page.row.count.limit", PAGE_ROWS), kind)
+
+    def _current_folders(self, version: int | None = None) -> tuple[list[str], list[str]]:
         """The folders since the last full one: those before the first change, and the rest."""
         folders = self._folders.finished()
+        if version is not None:
+            folders = [path for path in folders if NumberedFolders.number(path) <= version]
         start = max((n for n, path in enumerate(folders) if path.endswith("-full")), default=0)
         base = list(takewhile(lambda path: not path.endswith("-changed"), folders[start:]))
         return base, folders[start + len(base) :]
@@ -122,10 +164,10 @@ class Table:
         files = Files(self._spark)
         return bool(changes) and files.size(changes) > files.size(base) / 2
 
-    def _read_base(self, folders: list[str]) -> DataFrame:
+    def _read_base(self, folders: list[str], layout: Layout) -> DataFrame:
         if folders or self._seed_path:
-            return self._spark.read.schema(self.layout.ddl).parquet(*folders or [self._seed_path])
-        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.layout.types.items()]
+            return self._spark.read.schema(layout.ddl).parquet(*folders or [self._seed_path])
+        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in layout.types.items()]
         return self._spark.range(1).selectExpr(*columns).limit(0)
 
     def _absent_from(self, rows: DataFrame, others: DataFrame) -> DataFrame:

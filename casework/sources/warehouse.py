@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casework.operators.lineage import new_folder
 from casework.schemas import ADDRESS_CACHE, CODE_VIOLATIONS, SERVICE_REQUESTS, Layout
-from casework.sources.files import Files, NumberedFolders
+from casework.sources.files import Files, Note, NumberedFolders
 from casework.sources.inputs import input_path
 from casework.sources.tables import Table
 
@@ -61,6 +61,10 @@ class Warehouse:
         """Where a stream saves how far it has come."""
         return f"{self._state}/progress/{stream}"
 
+    def note(self, job: str) -> Note:
+        """What a job keeps from one run to the next besides its tables."""
+        return Note(self.spark, f"{self._state}/notes/{job}.json")
+
     def models(self, name: str) -> NumberedFolders:
         """The saved versions of a trained model."""
         return NumberedFolders(self.spark, f"{self.root}/models/{name}")
@@ -74,11 +78,16 @@ class State(NamedTuple):
     violations: DataFrame
 
 
-def read_stored(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+def stored_table(spark: SparkSession, data_dir: str, layout: Layout) -> Table:
     """A stored table: what jobs have written to the folder, or else its input of that name."""
     warehouse = Warehouse(spark, data_dir, seed_dir=data_dir)
     warehouse.require(layout)
-    return warehouse.table(layout).read()
+    return warehouse.table(layout)
+
+
+def read_stored(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """The rows of a ``stored_table``."""
+    return stored_table(spark, data_dir, layout).read()
 
 
 def read_state(spark: SparkSession, data_dir: str) -> State:

@@ -22,6 +22,7 @@ LAYOUTS = {
         schemas.SERVICE_REQUESTS,
         schemas.CODE_VIOLATIONS,
         schemas.ADDRESS_CACHE,
+        schemas.STATUS_CHANGES,
     )
 }
 
@@ -92,6 +93,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
                 | {"1 ELM ST": "007", "OAK ST & ELM ST": "", "2 OAK ST - back door": None}
             ).items()
         ],
+        "status_changes": [
+            (number, request, draw.choice(STATUSES), draw.maybe(draw.instant()))
+            for number in draw.sample(range(2000), 900)
+            for request in [draw.maybe(str(draw.mostly(7, range(260))))]
+        ],
     }
 
 
