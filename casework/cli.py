@@ -29,6 +29,7 @@ _OBJECTS = {
             "request_table": ("request_table", "the endpoint's table of requests"),
             "violation_table": ("violation_table", "the endpoint's table of violations"),
             "calls_per_second": ("calls_per_second", "the endpoint's rate limit"),
+            "pages_per_task": ("pages_per_task", "the pages that each task fetches between saves"),
         },
     ),
     "lookup": (
@@ -36,6 +37,7 @@ _OBJECTS = {
         {
             "lookup_url": ("base_url", "resolve addresses by appending them to this URL"),
             "max_calls": ("max_calls", "the most lookups under way at once"),
+            "lookups_per_save": ("batch_size", "the lookups that are made between saves"),
         },
     ),
     "pace": (

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from casework.functions.times import parse_instant
 from casework.operators.joins import lookup_join
-from casework.operators.lineage import checkpointed, written
+from casework.operators.lineage import Tally, checkpointed, written
 from casework.operators.versions import first_version
 from casework.plans.ingestion.loads import LoadCounts
 from casework.session import side_by_side
 from casework.sources.feeds import REQUESTS, VIOLATIONS, Feed
-from casework.sources.inputs import read_input
+from casework.sources.inputs import load_input, read_input
 from casework.sources.pages import entry_layout, page_entries, rejected_entries
 from casework.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def load_request_pages(
     before that stays loaded, and its restart adds the rest.
     """
     warehouse = Warehouse(spark, output_dir)
-    load_pages(warehouse, REQUESTS, read_input(spark, data_dir, REQUESTS.pages))
+    load_pages(warehouse, REQUESTS, load_input(spark, data_dir, REQUESTS.pages))
     return warehouse.table(REQUESTS.stored).read()
 
 
@@ -51,23 +51,22 @@ def load_violation_pages(
     it got before that stays loaded, and its restart adds the rest.
     """
     warehouse = Warehouse(spark, output_dir)
-    load_pages(warehouse, VIOLATIONS, read_input(spark, data_dir, VIOLATIONS.pages))
+    load_pages(warehouse, VIOLATIONS, load_input(spark, data_dir, VIOLATIONS.pages))
     return warehouse.table(VIOLATIONS.stored).read()
 
 
 def load_pages(warehouse: Warehouse, feed: Feed, pages: DataFrame) -> LoadCounts:
     """Quarantine what is unfit, and store each new id's earliest record from before a stop."""
     entries = checkpointed(page_entries(pages, feed))
-    records = _before_stop(entries).dropna(subset=feed.id)
-    earliest = first_version(records, [feed.id], "page_id", "record_no")
+    records = Tally(_before_stop(entries).dropna(subset=feed.id), fetched=F.count("*"))
+    earliest = first_version(records.rows, [feed.id], "page_id", "record_no")
     table = warehouse.table(feed.stored)
-    fetched, added, _ = side_by_side(
+    added, _ = side_by_side(
         warehouse.spark,
-        records.count,
         lambda: table.insert_absent(earliest.withColumn(feed.time, parse_instant(feed.time))),
         lambda: quarantine_entries(warehouse, feed, entries),
     )
-    counts = LoadCounts(fetched, added)
+    counts = LoadCounts(records.totals()["fetched"], added)
     log.info("%s: fetched %d records, added %d", feed.name, *counts)
     return counts
 

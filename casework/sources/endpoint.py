@@ -6,16 +6,16 @@ import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.defaults import PAGE_SIZE
-from casework.operators.lineage import checkpointed
+from casework.operators.lineage import checkpointed, new_folder
 from casework.schemas import ARRIVAL
 from casework.sources.feeds import REQUESTS, Feed
 from casework.sources.pages import page_entries
@@ -27,19 +27,18 @@ _RESPONSE = pa.schema(
     {
         "fetched_at": pa.timestamp("us", "UTC"),
         "page_offset": pa.int64(),
+        "page_limit": pa.int32(),
         "http_status": pa.int32(),
         "body": pa.string(),
     }
 )
-_RESPONSE_DDL = "fetched_at timestamp, page_offset bigint, http_status int, body string"
+_RESPONSE_DDL = (
+    "fetched_at timestamp, page_offset bigint, page_limit int, http_status int, body string"
+)
 
 
 class DownloadError(RuntimeError):
-    """A download met an unfit page. ``received`` has the deliveries from the pages before it."""
-
-    def __init__(self, message: str, received: DataFrame) -> None:
-        super().__init__(message)
-        self.received = received
+    """A download met an unfit page, or an empty one that was not its end."""
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,8 @@ class PagedEndpoint:
 
     The length of a download is not known beforehand, so it goes in waves of ``pages_per_task``
     pages for each task until one is empty. Each wave is saved as it lands, and is not fetched again
-    if an executor is lost later. All tasks together keep to ``calls_per_second``.
+    if an executor is lost later. The rest of a short page is asked for again, so a source that caps
+    its replies loses no rows. All tasks together keep to ``calls_per_second``.
     """
 
     url: str
@@ -57,7 +57,7 @@ class PagedEndpoint:
     calls_per_second: float = 2.0
     timeout: float = 60.0
     tasks: int = 4
-    pages_per_task: int = 250
+    pages_per_task: int = 5
     transport: Transport = http_get
 
     def deliveries(
@@ -68,26 +68,49 @@ class PagedEndpoint:
         agency: str | None = None,
         page_size: int = PAGE_SIZE,
     ) -> DataFrame:
-        """Download a year of the feed, in the layout of its input table.
+        """All ``waves`` of a download together."""
+        folder = new_folder(spark, "download")
+        for wave in self.waves(spark, feed, year, agency, page_size):
+            wave.write.mode("append").parquet(folder)
+        return spark.read.schema(feed.deliveries.ddl).parquet(folder)
+
+    def waves(
+        self,
+        spark: SparkSession,
+        feed: Feed,
+        year: int,
+        agency: str | None = None,
+        page_size: int = PAGE_SIZE,
+    ) -> Iterator[DataFrame]:
+        """Download a year of the feed a wave at a time, in the layout of its input table.
 
         ``arrival_seq`` is a row's place in the download, from 0. Columns that no load stores are
-        not asked for, and are null.
+        not asked for, and are null. The rows before an unfit page come before the error does.
         """
-        entries, end = self._download(spark, feed, self.query(feed, year, agency), page_size)
-        known = {ARRIVAL: F.col("page_offset") + F.col("record_no")}
-        if feed.agency:
-            known[feed.agency] = F.lit(agency).cast("string")
-        entries = entries.withColumns(known)
-        received = entries.select(
-            *(
-                name if name in entries.columns else F.lit(None).cast(kind).alias(name)
-                for name, kind in feed.deliveries.types.items()
+        query = self.query(feed, year, agency)
+        log.debug("%s: %s", feed.name, query)
+        for first_page in count(0, self.tasks * self.pages_per_task):
+            log.info("%s: downloading from offset %d", feed.name, first_page * page_size)
+            pages = (
+                spark.range(self.tasks, numPartitions=self.tasks)
+                .mapInArrow(partial(self._fetch, query, page_size, first_page), _RESPONSE_DDL)
+                .withColumns({"page_id": F.col("page_offset"), "download_id": F.lit(0)})
             )
-        )
-        if end.fault:
+            entries = checkpointed(page_entries(pages, feed))
+            records = entries.where(F.col("record_no") < F.col("page_limit"))
+            endings = entries.where(F.isnull("record_no"))
+            end = endings.select("page_offset", "http_status", "fault").sort("page_offset").first()
+            if not end:
+                yield _as_deliveries(records, feed, agency)
+                continue
+
+            yield _as_deliveries(records.where(F.col("page_offset") < end.page_offset), feed, agency)
             page = f"the page of {feed.name} at offset {end.page_offset}"
-            raise DownloadError(f"{page} is unfit: {end.fault}, status {end.http_status}", received)
-        return received
+            if end.fault:
+                raise DownloadError(f"{page} is unfit: {end.fault}, status {end.http_status}")
+            if not records.where(F.col("page_offset") > end.page_offset).isEmpty():
+                raise DownloadError(f"{page} is empty, but a later one is not")
+            return
 
     def query(self, feed: Feed, year: int, agency: str | None) -> str:
         """The SQL for a whole download. Without a full order, pages would repeat and skip rows."""
@@ -99,54 +122,45 @@ class PagedEndpoint:
             tests.append(f"{feed.agency} = '{quoted}'")
         return f"SELECT {columns} FROM {table} WHERE {' AND '.join(tests)} ORDER BY {columns}"
 
-    def _download(
-        self, spark: SparkSession, feed: Feed, query: str, page_size: int
-    ) -> tuple[DataFrame, Row]:
-        """The records on the pages before the first that has none, and that page."""
-        log.debug("%s: %s", feed.name, query)
-        waves = []
-        for first_page in count(0, self.tasks * self.pages_per_task):
-            log.info("%s: downloading from offset %d", feed.name, first_page * page_size)
-            fetch = partial(self._fetch, query, page_size, first_page)
-            pages = (
-                spark.range(self.tasks, numPartitions=self.tasks)
-                .mapInArrow(fetch, _RESPONSE_DDL)
-                .withColumns(
-                    {
-                        "page_id": F.col("page_offset"),
-                        "download_id": F.lit(0),
-                        "page_limit": F.lit(page_size),
-                    }
-                )
-            )
-            waves.append(checkpointed(page_entries(pages, feed)))
-            endings = waves[-1].where(F.isnull("record_no"))
-            end = endings.select("page_offset", "http_status", "fault").sort("page_offset").first()
-            if end:
-                break
-        entries = reduce(DataFrame.unionByName, waves)
-        return entries.where(F.col("page_offset") < end.page_offset), end
-
     def _fetch(
         self, query: str, page_size: int, first_page: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """On an executor: fetch every ``tasks``-th page of a wave, up to one without records."""
+        """On an executor: fetch every ``tasks``-th page of a wave, up to a reply without rows.
+
+        A reply's ``page_limit`` is the number of rows that its page still lacked.
+        """
         pause = 1 / self.calls_per_second
-        for task in (number for batch in batches for number in batch["id"].to_pylist()):
-            next_call = time.monotonic() + (task + 1) * pause
-            for turn in range(self.pages_per_task):
+        (task,) = (number for batch in batches for number in batch["id"].to_pylist())
+        next_call = time.monotonic() + (task + 1) * pause
+        for turn in range(self.pages_per_task):
+            offset, limit = (first_page + turn * self.tasks + task) * page_size, page_size
+            while limit > 0:
                 time.sleep(max(0.0, next_call - time.monotonic()))
                 next_call = time.monotonic() + self.tasks * pause
-                offset = (first_page + turn * self.tasks + task) * page_size
                 url = f"{self.url}?q={quote(f'{query} LIMIT {page_size} OFFSET {offset}')}"
                 status, body = call(self.transport, url, self.timeout)
-                yield pa.record_batch([[datetime.now(UTC)], [offset], [status], [body]], _RESPONSE)
-                if not _has_records(body):
-                    break
+                response = [datetime.now(UTC), offset, limit, status, body]
+                yield pa.record_batch([[value] for value in response], _RESPONSE)
+                if not (received := _count_records(body)):
+                    return
+                offset, limit = offset + received, limit - received
+
+
+def _as_deliveries(records: DataFrame, feed: Feed, agency: str | None) -> DataFrame:
+    known = {ARRIVAL: F.col("page_offset") + F.col("record_no")}
+    if feed.agency:
+        known[feed.agency] = F.lit(agency).cast("string")
+    records = records.withColumns(known)
+    return records.select(
+        *(
+            name if name in records.columns else F.lit(None).cast(kind).alias(name)
+            for name, kind in feed.deliveries.types.items()
+        )
+    )
 
 
-def _has_records(body: str | None) -> bool:
+def _count_records(body: str | None) -> int:
     try:
-        return bool(json.loads(body)["rows"])
+        return len(json.loads(body, parse_int=str)["rows"])
     except (ValueError, TypeError, KeyError):
-        return False
+        return 0

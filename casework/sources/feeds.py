@@ -48,9 +48,23 @@ class Feed:
         """Why a timed delivery can never be loaded, or null."""
         return F.when(F.isnull(self.id), "null_id").when(F.isnull(self.time), "bad_time")
 
-    def rejected_row(self, timed: DataFrame) -> Column:
-        """A rejected delivery as one struct, and null for any other, which so stays narrow."""
-        return F.when(self.rejection().isNotNull(), F.struct(*timed.columns))
+    @property
+    def rejected_column(self) -> str:
+        """The struct in which ``to_load`` keeps a rejected delivery; null for any other."""
+        return f"rejected_{self.name}"
+
+    def to_load(self, timed: DataFrame, year: int, agency: str | None) -> DataFrame:
+        """Cut deliveries down to what a load needs: rejected ones whole, the rest as stored."""
+        is_rejected = self.rejection().isNotNull()
+        whole = F.when(is_rejected, F.struct(*timed.columns)).alias(self.rejected_column)
+        wanted = timed.where(is_rejected | self.qualifies(year, agency))
+        return wanted.select(ARRIVAL, *self.stored.columns, whole)
+
+    def split_load(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The qualifying and the rejected deliveries of this feed among rows from ``to_load``."""
+        qualifying = rows.where(F.isnull(self.rejected_column) & F.isnotnull(self.id))
+        rejected = rows.where(F.isnotnull(self.rejected_column))
+        return qualifying, rejected.select(f"{self.rejected_column}.*")
 
     def qualifies(self, year: int | None = None, agency: str | None = None) -> Column:
         """Whether a timed delivery has an id and a time, and fits any year and agency given.

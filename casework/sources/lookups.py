@@ -88,11 +88,12 @@ class RecordedLookups:
     batch_size: int | None = None
 
     def answers(self, addresses: DataFrame) -> DataFrame:
-        # Only the wanted bodies are parsed and, if they are few, only they are shuffled.
+        # No body is shuffled, and if the wanted ones are few, only they are parsed.
         asked = KeySet(addresses, ADDRESS)
         responses = asked.keep(self.responses) if asked.is_small else self.responses
-        latest = last_version(responses, [ADDRESS], "response_id")
-        return with_answer(asked.values.join(latest, ADDRESS, "left")).select(ADDRESS, ACCOUNT)
+        latest = latest_answers(responses).withColumn("responded", F.lit(True))
+        answer = F.when(F.col("responded"), F.col(ACCOUNT)).otherwise("")
+        return asked.values.join(latest, ADDRESS, "left").select(ADDRESS, answer.alias(ACCOUNT))
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ class LiveLookups:
     timeout: float = 10.0
     max_calls: int = 300
     tasks: int = 10
-    batch_size: int | None = 100_000
+    batch_size: int | None = 3_000
     transport: Transport = http_get
 
     def answers(self, addresses: DataFrame) -> DataFrame:

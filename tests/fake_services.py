@@ -46,14 +46,20 @@ class _Service:
 
 @dataclass
 class FakeSource(_Service):
-    """Runs the query on its tables. ``faults`` maps an offset to a status, or None to time out."""
+    """Runs the query on its tables. ``faults`` maps an offset to a status, or None to time out.
+
+    No reply has more than ``max_rows`` rows, and that at the offset ``hole`` has none.
+    """
 
     tables: dict[str, list[tuple]]
     faults: dict[int, int | None] = field(default_factory=dict)
+    max_rows: int | None = None
+    hole: int | None = None
 
     def respond(self, url: str) -> tuple[int, str]:
         (query,) = parse_qs(urlsplit(url).query)["q"]
-        status = self.faults.get(int(query.rpartition(" ")[2]), 200)
+        offset = int(query.rpartition(" ")[2])
+        status = self.faults.get(offset, 200)
         if status is None:
             raise TimeoutError
         with closing(sqlite3.connect(":memory:")) as database:
@@ -63,7 +69,8 @@ class FakeSource(_Service):
                 blanks = ", ".join("?" for _ in columns.split())
                 rows = self.tables.get(name, [])
                 database.executemany(f"INSERT INTO {name} VALUES ({blanks})", rows)
-            return status, json.dumps({"rows": [dict(row) for row in database.execute(query)]})
+            found = [] if offset == self.hole else list(map(dict, database.execute(query)))
+            return status, json.dumps({"rows": found[: self.max_rows]})
 
 
 @dataclass

@@ -44,6 +44,8 @@ def test_options_become_typed_arguments():
     live = keywords("run in --output-dir out --source-url a --calls-per-second .5 --lookup-url b")
     assert live["endpoint"] == PagedEndpoint("a", calls_per_second=0.5)
     assert live["lookup"] == LiveLookups("b")
+    batched = keywords("lookup_addresses in --lookup-url b --lookups-per-save 300")
+    assert batched["lookup"] == LiveLookups("b", batch_size=300)
     assert (datetime.now(UTC) - live["run_time"]).total_seconds() < 60
 
 
