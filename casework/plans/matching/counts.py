@@ -142,10 +142,17 @@ def recount(warehouse: Warehouse, run_time: datetime, accounts: DataFrame | None
 
     Addresses get their accounts from ``accounts`` if that is given, and otherwise from the cache.
     """
+    rows = warehouse.table(VIOLATION_COUNTS).merge(all_counts(warehouse, run_time, accounts))
+    log.info("counts: wrote %d rows", rows)
+    return rows
+
+
+def all_counts(
+    warehouse: Warehouse, run_time: datetime, accounts: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``recount`` writes."""
     if accounts is None:
         accounts = warehouse.table(ADDRESS_CACHE).read()
     requests = located(warehouse.table(SERVICE_REQUESTS).read(), accounts)
     counts = count_later(requests, warehouse.table(CODE_VIOLATIONS).read())
-    rows = warehouse.table(VIOLATION_COUNTS).upsert(counts.withColumns(audit_columns(run_time)))
-    log.info("counts: wrote %d rows", rows)
-    return rows
+    return counts.withColumns(audit_columns(run_time))

@@ -4,6 +4,7 @@ Every stage reads what the one before it stored, and changes nothing when it is
 in any stage ends the run, and running again finishes it as if it had never stopped.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casework.defaults import AGENCY, RUN_TIME, YEAR
 from casework.functions.rules import is_open, total
+from casework.operators.lineage import checkpointed
 from casework.plans.addresses.cache import resolve_new_addresses
 from casework.plans.ingestion.loads import load_feed
 from casework.plans.ingestion.page_loads import load_pages
@@ -30,21 +32,23 @@ from casework.schemas import (
 )
 from casework.sources.endpoint import PagedEndpoint
 from casework.sources.feeds import FEEDS, Feed, for_both_feeds
-from casework.sources.inputs import read_input
+from casework.sources.inputs import load_input
 from casework.sources.lookups import LookupService, lookup_service
 from casework.sources.warehouse import Warehouse
 
 
 class Run(NamedTuple):
-    """Where a run left its tables, and how many rows each of its stages handled."""
+    """Where a run left its tables, how many rows each stage handled, and what it reported."""
 
     warehouse: Warehouse
     row_counts: dict[str, int]
+    summary: DataFrame
 
 
 def run(
     spark: SparkSession,
     data_dir: str,
+    sizes: Sequence[str] = (),
     *,
     output_dir: str | None = None,
     clean: bool = False,
@@ -56,7 +60,8 @@ def run(
 ) -> Run:
     """Load both feeds, resolve new addresses, recount every request and replace the report.
 
-    The run builds on the state that earlier ones stored, unless ``clean`` discards it first.
+    The run builds on the state that earlier ones stored, unless ``clean`` discards it first. Its
+    summary also has the ``sizes`` of ``stored_summary``.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir, clean=clean)
 
@@ -66,8 +71,8 @@ def run(
 
     # Two downloads at once would go at twice the endpoint's rate limit.
     requests, violations = map(load, FEEDS) if endpoint else for_both_feeds(spark, load)
-    matching = match_and_report(warehouse, lookup_service(spark, data_dir, lookup), run_time)
-    return Run(warehouse, requests | violations | matching)
+    rest = match_and_report(warehouse, lookup_service(spark, data_dir, lookup), run_time, *sizes)
+    return rest._replace(row_counts=requests | violations | rest.row_counts)
 
 
 def full_rebuild(
@@ -80,18 +85,16 @@ def full_rebuild(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Do a clean ``run``, and return the size of each table with the report's figures."""
-    warehouse, _ = run(
+    return run(
         spark,
         data_dir,
+        ("total_violations", "cached_addresses", "counted_requests", "violation_count_sum"),
         output_dir=output_dir,
         clean=True,
         year=year,
         agency=agency,
         run_time=run_time,
-    )
-    return stored_summary(
-        warehouse, "total_violations", "cached_addresses", "counted_requests", "violation_count_sum"
-    )
+    ).summary
 
 
 def incremental_run(
@@ -106,15 +109,17 @@ def incremental_run(
     """Do a ``run`` over the stored state, and return every request with its account and count.
 
     Old requests are recounted too, so late violations reach them. ``is_new`` marks the requests
-    that the input folder's stored table did not have when the run began.
+    that this run added, also those from an attempt at it that was stopped.
     """
-    before = Warehouse(spark, data_dir, seed_dir=data_dir).table(SERVICE_REQUESTS).read()
-    warehouse, _ = run(
-        spark, data_dir, output_dir=output_dir, year=year, agency=agency, run_time=run_time
-    )
+    warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
+    requests, unfinished = warehouse.table(SERVICE_REQUESTS), warehouse.note("incremental_run")
+    began_at = unfinished.read().get("began_at", requests.version())
+    unfinished.write(began_at=began_at)
+    run(spark, data_dir, output_dir=warehouse.root, year=year, agency=agency, run_time=run_time)
+    unfinished.write()
+    before = requests.read(version=began_at)
     return (
-        warehouse.table(SERVICE_REQUESTS)
-        .read()
+        requests.read()
         .join(before.select(REQUEST_ID, F.lit(False).alias("is_new")), REQUEST_ID, "left")
         .join(warehouse.table(VIOLATION_COUNTS).read(), REQUEST_ID, "left")
         .fillna({"is_new": True})
@@ -132,23 +137,24 @@ def rebuild_from_pages(
     """Rebuild all tables and the report from archived responses, without calling any service."""
     warehouse = Warehouse(spark, output_dir, clean=True)
     for_both_feeds(
-        spark, lambda feed: load_pages(warehouse, feed, read_input(spark, data_dir, feed.pages))
+        spark, lambda feed: load_pages(warehouse, feed, load_input(spark, data_dir, feed.pages))
     )
-    match_and_report(warehouse, lookup_service(spark, data_dir, None), run_time)
-    return stored_summary(warehouse, "total_violations")
+    service = lookup_service(spark, data_dir, None)
+    return match_and_report(warehouse, service, run_time, "total_violations").summary
 
 
 def match_and_report(
-    warehouse: Warehouse, service: LookupService, run_time: datetime
-) -> dict[str, int]:
-    """The stages after the loads. Returns how many rows each handled."""
+    warehouse: Warehouse, service: LookupService, run_time: datetime, *sizes: str
+) -> Run:
+    """The stages after the loads."""
     cache, requests = warehouse.table(ADDRESS_CACHE), warehouse.table(SERVICE_REQUESTS).read()
     row_counts = {
         "addresses_processed": resolve_new_addresses(cache, requests, service, run_time),
         "counts_written": recount(warehouse, run_time),
     }
-    save_report(warehouse, stored_summary(warehouse), run_time)
-    return row_counts
+    summary = checkpointed(stored_summary(warehouse, *sizes))
+    save_report(warehouse, summary, run_time)
+    return Run(warehouse, row_counts, summary)
 
 
 def stored_summary(warehouse: Warehouse, *sizes: str) -> DataFrame:

@@ -12,8 +12,10 @@ from casework.operators.timeline import count_later
 from casework.plans.addresses.resolution import requests_per_address
 from casework.plans.quality.deliveries import reconcile_requests
 from casework.plans.reports.summary import request_summary
+from casework.plans.runs.end_to_end import run
 from casework.schemas import ACCOUNT, REQUEST_ID, REQUEST_TIME, VIOLATION_ID, VIOLATION_TIME
 from casework.sources.warehouse import Warehouse, read_state
+from tests.plans import executed_plans
 
 
 def final_plan(rows) -> str:
@@ -86,6 +88,16 @@ def test_the_summary_forms_no_pairs_and_reads_no_ids(spark, city_dir):
     assert not re.search(f"Window|NestedLoop|Cartesian|{REQUEST_ID}|{VIOLATION_ID}", plan)
 
 
+def test_a_run_scans_each_feed_once_and_shuffles_no_body(spark, awkward_dir, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        run(spark, awkward_dir)
+    for feed in ("request_feed", "violation_feed"):
+        assert sum(f"{feed}.parquet" in plan for plan in plans) == 1
+    shuffled = [line for plan in plans for line in re.findall(r"\) Exchange\s+(Input .*)", plan)]
+    assert shuffled and not any("body#" in line for line in shuffled)
+    assert sum(bool(re.search(r"\) Exchange\s+Input .*_is_request", plan)) for plan in plans) == 1
+
+
 def test_scratch_and_default_output_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark)
     assert Warehouse(spark).root.startswith(shared_folder(spark))
