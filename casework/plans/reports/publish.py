@@ -1,8 +1,8 @@
 """The table of request outcomes that analysts read.
 
-Each publication is a new numbered folder of plain Parquet with one subfolder per month. A month is
-read from the newest finished publication that has it. So publishing a month again replaces that
-month only, all at once, and never takes files away from under a running query.
+It is plain Parquet with one folder per month, which any tool can read. A publication is first
+written elsewhere in full, and its months then take the place of the old ones by renaming. The old
+ones are kept with the publication that replaced them.
 """
 
 from collections.abc import Sequence
@@ -42,8 +42,9 @@ def publish_request_outcomes(
 ) -> DataFrame:
     """Publish each request's account, count and flags for analysts, in one folder per month.
 
-    Publishing replaces the months that it writes and leaves the others, so ``months`` (as
-    ``yyyy-MM``) can refresh a few. Returns the whole published table.
+    By default every month is replaced, and one without requests becomes empty. ``months`` (as
+    ``yyyy-MM``) replaces only those and leaves the others, so name both months of a request that
+    has moved. Returns the whole published table.
     """
     requests, cache, violations = read_state(spark, data_dir)
     if months:
@@ -57,24 +58,33 @@ def publish_request_outcomes(
         is_open().alias("is_open"),
     )
     root = Warehouse(spark, output_dir).root
-    # Rebalancing gives a small month one file, yet shares a large month among many tasks.
-    writer = outcomes.hint("rebalance", MONTH).write.partitionBy(MONTH)
-    _publications(spark, root).write(writer, "published")
+    _publish(outcomes, root, months)
     return read_published(spark, root)
 
 
 def read_published(spark: SparkSession, output_dir: str, months: Sequence[str] = ()) -> DataFrame:
     """The published table as it now stands, or only some of its months."""
-    files = Files(spark)
-    newest = {
-        folder.rpartition("=")[2]: folder
-        for publication in _publications(spark, output_dir).finished()
-        for folder in files.matching(f"{publication}/{MONTH}=*")
-    }
-    folders = [folder for month, folder in newest.items() if not months or month in months]
-    month = F.regexp_extract("_metadata.file_path", r"=([^/]+)/[^/]+$", 1)
-    return spark.read.schema(REQUEST_OUTCOMES.ddl).parquet(*folders).withColumn(MONTH, month)
+    paths = Files(spark).matching(f"{output_dir}/{REQUEST_OUTCOMES.name}")
+    rows = spark.read.schema(REQUEST_OUTCOMES.ddl).parquet(*paths).select(*REQUEST_OUTCOMES.columns)
+    return rows.where(F.col(MONTH).isin(*months)) if months else rows
+
 
+def _publish(outcomes: DataFrame, root: str, months: Sequence[str]) -> None:
+    files = Files(outcomes.sparkSession)
+    table = f"{root}/{REQUEST_OUTCOMES.name}"
+    publication = NumberedFolders(outcomes.sparkSession, f"{root}/publications").next("published")
+    staged = f"{publication}/staged"
 
-def _publications(spark: SparkSession, output_dir: str) -> NumberedFolders:
-    return NumberedFolders(spark, f"{output_dir}/{REQUEST_OUTCOMES.name}")
+    def months_in(folder: str) -> set[str]:
+        return {path.rpartition("=")[2] for path in files.matching(f"{folder}/{MONTH}=*")}
+
+    # Rebalancing gives a small month one file, yet shares a large month among many tasks.
+    outcomes.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(staged)
+    outdated = {month for month in months_in(table) if not months or month in months}
+    for month in outdated - months_in(staged):
+        outcomes.drop(MONTH).limit(0).write.parquet(f"{staged}/{MONTH}={month}")
+    for month in sorted(months_in(staged)):
+        folder = f"{MONTH}={month}"
+        if month in outdated:
+            files.move(f"{table}/{folder}", f"{publication}/replaced/{folder}")
+        files.move(f"{staged}/{folder}", f"{table}/{folder}")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from casework.defaults import AGENCY
 from casework.plans.ingestion.loads import load_requests, upsert_requests
@@ -15,7 +16,7 @@ from casework.plans.quality.downloads import page_failures
 from casework.plans.reports.publish import publish_request_outcomes, read_published
 from casework.plans.reports.summary import report_text, request_summary
 from casework.plans.runs import end_to_end
-from casework.plans.runs.end_to_end import run, stored_summary
+from casework.plans.runs.end_to_end import incremental_run, run, stored_summary
 from casework.plans.runs.preview import stage_row_counts
 from casework.schemas import (
     ADDRESS_CACHE,
@@ -76,11 +77,27 @@ def test_stops_and_repeats_end_as_one_unbroken_run(spark, awkward_dir, output_di
             patch.setattr(end_to_end, stage, stop)
             run(spark, awkward_dir, output_dir=output_dir)
         assert not Path(output_dir, "report.txt").exists()
-    warehouse, row_counts = run(spark, awkward_dir, output_dir=output_dir)
+    warehouse, row_counts, _ = run(spark, awkward_dir, output_dir=output_dir)
     assert everything_in(warehouse) == everything_in(unbroken.warehouse)
     assert row_counts["requests_added"] == row_counts["addresses_processed"] == 0
 
 
+def test_only_the_run_that_added_a_request_marks_it_as_new(spark, tables, output_dir):
+    data_dir = tables(
+        request_feed=[(1, NEW_YEAR, "added", "Open", None, "2025-06-01", AGENCY)],
+        service_requests=[("old",)],
+    )
+
+    def marked():
+        requests = incremental_run(spark, data_dir, output_dir=output_dir)
+        return rows_of(requests.where("is_new").select(REQUEST_ID))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(end_to_end, "recount", None)
+        marked()
+    assert [marked(), marked()] == [[("added",)], []]
+
+
 def test_a_clean_run_discards_another_years_state(spark, tables, output_dir):
     data_dir = tables(
         request_feed=[
@@ -91,7 +108,7 @@ def test_a_clean_run_discards_another_years_state(spark, tables, output_dir):
     )
 
     def ids(**options):
-        warehouse, _ = run(spark, data_dir, output_dir=output_dir, **options)
+        warehouse, *_ = run(spark, data_dir, output_dir=output_dir, **options)
         return [row[0] for row in rows_of(warehouse.table(SERVICE_REQUESTS).read())]
 
     assert ids(year=2024, agency="Streets") == ["0", "1"]
@@ -117,6 +134,17 @@ def test_a_missing_column_fails_the_load(spark, tables):
         load_requests(spark, str(feed.parent))
 
 
+@pytest.mark.parametrize("column", ["status", "arrival_seq", "fetched_at"])
+def test_a_later_file_without_a_column_stores_nothing(spark, tmp_path, output_dir, column):
+    files = [tmp_path / "request_feed.parquet" / f"{number}.parquet" for number in range(2)]
+    for file in files:
+        write_file(file, "request_feed", [(1, NEW_YEAR, file.stem, None, "A", "2025-06-01", AGENCY)])
+    pq.write_table(pq.read_table(files[1]).drop_columns(column), files[1])
+    with pytest.raises(SparkRuntimeException, match=f"lacks the column {column}"):
+        load_requests(spark, str(tmp_path), output_dir=output_dir)
+    assert not Warehouse(spark, output_dir).table(SERVICE_REQUESTS).exists()
+
+
 def test_a_stored_table_that_lacks_a_column_is_not_copied(spark, tables, output_dir):
     stored = Path(tables(service_requests=[("1", "Open", "ELM")]), "service_requests.parquet")
     pq.write_table(pq.read_table(stored).drop_columns("address"), stored)
@@ -178,7 +206,16 @@ def test_publishing_a_month_again_leaves_the_others(spark, tables, output_dir):
     publish("Open")
     expected = [("2025-01", "Open"), ("2025-02", "Closed"), ("unknown", "Open")]
     assert publish("Closed", months=["2025-02"]) == expected
-    folders = sorted(Path(output_dir, "request_outcomes").glob("*/request_month=*"))
-    written = [path.name.partition("=")[2] for path in folders]
-    assert written == ["2025-01", "2025-02", "unknown", "2025-02"]
+    folders = sorted(Path(output_dir, "request_outcomes").glob("request_month=*"))
+    assert [path.name.partition("=")[2] for path in folders] == ["2025-01", "2025-02", "unknown"]
     assert rows_of(read_published(spark, output_dir, ["2025-02"]).select("status")) == [("Closed",)]
+
+
+def test_a_plain_read_has_a_request_once_after_it_has_moved_month(spark, tables, output_dir):
+    for time in (None, at("2025-02-01")):
+        data_dir = tables(service_requests=[("1", "Open", "", time)])
+        publish_request_outcomes(spark, data_dir, output_dir=output_dir)
+    published = spark.read.parquet(f"{output_dir}/request_outcomes")
+    assert rows_of(published.select(REQUEST_ID, "request_month")) == [("1", "2025-02")]
+    assert spark.read.parquet(f"{output_dir}/request_outcomes/request_month=unknown").isEmpty()
+    assert list(Path(output_dir).glob("publications/*/replaced/request_month=unknown/*.parquet"))
