@@ -13,12 +13,13 @@ from casework.plans.reports import (
     breakdowns,
     closures,
     delays,
+    flow,
     history,
     publish,
     samples,
     summary,
 )
-from casework.plans.runs import end_to_end, preview
+from casework.plans.runs import download, end_to_end, preview
 from casework.streaming import backlog, lookups, matching
 from casework.streaming import loads as stream_loads
 
@@ -27,6 +28,7 @@ SUBJECTS: dict[str, list[Callable]] = {
         end_to_end.full_rebuild,
         end_to_end.incremental_run,
         end_to_end.rebuild_from_pages,
+        download.resumable_download,
         preview.stage_row_counts,
     ],
     "ingestion": [
@@ -95,6 +97,7 @@ SUBJECTS: dict[str, list[Callable]] = {
         attribution.violation_code_summary,
         closures.closure_times,
         closures.premature_closures,
+        flow.daily_case_flow,
         accounts.account_profile,
         accounts.top_accounts_by_month,
         samples.sampled_validation_rate,

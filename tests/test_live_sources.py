@@ -11,8 +11,9 @@ from casework.plans.addresses.cache import refresh_address_cache, retry_failed_l
 from casework.plans.addresses.cleaning import normalize_addresses
 from casework.plans.ingestion.loads import load_violations
 from casework.plans.ingestion.scans import scan_requests, scan_violations
+from casework.plans.runs.download import resumable_download
 from casework.plans.runs.end_to_end import run
-from casework.schemas import ACCOUNT, ADDRESS, CODE_VIOLATIONS, VIOLATION_FEED
+from casework.schemas import ACCOUNT, ADDRESS, CODE_VIOLATIONS, SERVICE_REQUESTS, VIOLATION_FEED
 from casework.sources.endpoint import DownloadError, PagedEndpoint
 from casework.sources.lookups import LiveLookups
 from casework.sources.transport import http_get
@@ -42,6 +43,48 @@ def test_pages_are_read_until_one_is_empty(spark, tmp_path, count):
     assert rows_of(scanned) == [(n, n - n % 3, n % 3, n, "007", "2025-06-01") for n in range(count)]
 
 
+@pytest.mark.parametrize("count", [4, 23])
+def test_a_source_that_caps_its_pages_gives_all_rows(spark, tmp_path, count):
+    endpoint = endpoint_for(FakeSource(tmp_path, violations(count), max_rows=2))
+    scanned = scan_violations(spark, "", page_size=5, endpoint=endpoint)
+    assert rows_of(scanned) == [(n, n - n % 5, n % 5, n, "007", "2025-06-01") for n in range(count)]
+
+
+def test_a_page_that_is_empty_too_early_fails_the_read(spark, tmp_path):
+    endpoint = endpoint_for(FakeSource(tmp_path, violations(20), hole=3))
+    with pytest.raises(DownloadError, match="offset 3 is empty"):
+        scan_violations(spark, "", page_size=3, endpoint=endpoint)
+
+
+def test_a_killed_download_keeps_its_waves_and_lookups(spark, tmp_path, output_dir):
+    requests = [(n, "Open", f"{n} OAK ST", "2025-01-01", AGENCY) for n in range(5)]
+    endpoint = endpoint_for(FakeSource(tmp_path, {"service_requests": requests}))
+    service = FakeLookups(tmp_path, {"4 OAK ST": "007"})
+    live = LiveLookups(LOOKUP_URL, tasks=1, transport=service)
+
+    def download(lookup):
+        options = {"page_size": 1, "lookup_batch_size": 2, "endpoint": endpoint, "lookup": lookup}
+        return rows_of(resumable_download(spark, output_dir, output_dir=output_dir, **options))
+
+    def first_wave_only(*arguments, waves=PagedEndpoint.waves):
+        yield next(waves(*arguments))
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PagedEndpoint, "waves", first_wave_only)
+        download(live)
+    assert read_stored(spark, output_dir, SERVICE_REQUESTS).count() == 4
+    with pytest.raises(InterruptedError):
+        download(StopsAfterOneBatch(live))
+    assert download(live) == [
+        ("addresses", 1, 2, 2, 2, 4),
+        ("addresses", 2, 1, 1, 0, 5),
+        *(("requests", step, 1, 0, 0, 5) for step in range(1, 6)),
+    ]
+    asked = [address for address in service.asked() if not address.startswith(SOURCE_URL)]
+    assert asked == [address for _, _, address, *_ in requests]
+
+
 def test_only_the_wanted_rows_and_columns_are_asked_for(spark, tmp_path):
     agency = "Mayor's Parks & Trees"
     rows = [(9, "Open", "A", "2025-01-01", agency), (8, "Open", "A", "2025-01-01", AGENCY)]
