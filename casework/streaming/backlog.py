@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from casework.defaults import AGENCY, YEAR
 from casework.functions.rules import has_account, is_open
 from casework.operators.joins import KeySet
-from casework.schemas import ACCOUNT, ADDRESS_CACHE, ARRIVAL, REQUEST_ID, REQUEST_TIME, Layout
-from casework.sources.feeds import REQUESTS
-from casework.sources.warehouse import Warehouse, read_stored
-from casework.streaming.merging import (
+from casework.schemas import (
+    ACCOUNT,
+    ADDRESS_CACHE,
+    ARRIVAL,
     PREVIOUS_ACCOUNT,
-    keep_last,
-    touched_accounts,
-    with_batch_account,
+    REQUEST_ID,
+    REQUEST_TIME,
+    Layout,
 )
+from casework.sources.feeds import REQUESTS
+from casework.sources.warehouse import Warehouse, stored_table
+from casework.streaming.merging import keep_last, touched_accounts, with_batch_account
 from casework.streaming.runner import CATCH_UP, Pace, run_stream, stream_feed
 
 CURRENT_REQUESTS = Layout(
@@ -28,6 +31,7 @@ CURRENT_REQUESTS = Layout(
         ARRIVAL: "bigint",
         PREVIOUS_ACCOUNT: "string",
     },
+    sought_by=ACCOUNT,
 )
 
 OPEN_BACKLOG = Layout(
@@ -53,7 +57,7 @@ def stream_open_backlog(
     """
     warehouse = Warehouse(spark, output_dir)
     requests, backlog = warehouse.table(CURRENT_REQUESTS), warehouse.table(OPEN_BACKLOG)
-    cache = read_stored(spark, data_dir, ADDRESS_CACHE)
+    cache = stored_table(spark, data_dir, ADDRESS_CACHE)
 
     def absorb(batch: DataFrame) -> None:
         accounts = touched_accounts(keep_last(requests, with_batch_account(batch, cache), ARRIVAL))

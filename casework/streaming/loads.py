@@ -2,33 +2,44 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.defaults import AGENCY, YEAR
 from casework.functions.times import parse_instant, utc_date
-from casework.operators.joins import KeySet
+from casework.operators.joins import KeySet, lookup_join
+from casework.operators.lineage import checkpointed
 from casework.plans.ingestion.loads import quarantine_deliveries
 from casework.plans.ingestion.page_loads import quarantine_entries
-from casework.schemas import ARRIVAL, CODE_VIOLATIONS, REQUEST_ID, SERVICE_REQUESTS, Layout
+from casework.schemas import (
+    ARRIVAL,
+    CODE_VIOLATIONS,
+    PREVIOUS_ACCOUNT,
+    REQUEST_ID,
+    SERVICE_REQUESTS,
+    Layout,
+)
 from casework.session import side_by_side
 from casework.sources.feeds import REQUESTS, VIOLATIONS, Feed
 from casework.sources.inputs import stream_input
 from casework.sources.pages import page_entries
 from casework.sources.warehouse import Warehouse
-from casework.streaming.merging import PREVIOUS_ACCOUNT, keep_first
-from casework.streaming.runner import CATCH_UP, Pace, run_stream, stream_feed
+from casework.streaming.merging import keep_first
+from casework.streaming.runner import CATCH_UP, Bookmark, Pace, run_stream, stream_feed, stream_load
 
 # The stored tables with the columns that streams need on top. Batch jobs do not see those.
 STREAMED = {
-    REQUESTS.name: SERVICE_REQUESTS.plus(**{ARRIVAL: "bigint"}),
-    VIOLATIONS.name: CODE_VIOLATIONS.plus(**{ARRIVAL: "bigint", PREVIOUS_ACCOUNT: "string"}),
+    REQUESTS.name: SERVICE_REQUESTS.with_bookkeeping(ARRIVAL),
+    VIOLATIONS.name: CODE_VIOLATIONS.with_bookkeeping(ARRIVAL, PREVIOUS_ACCOUNT),
 }
-PAGED_VIOLATIONS = CODE_VIOLATIONS.plus(page_id="bigint", record_no="int")
+PAGED_VIOLATIONS = CODE_VIOLATIONS.with_bookkeeping("page_id", "record_no")
 
 _DAY_AND_AGENCY = {"request_date": "date", "agency_responsible": "string"}
 SEEN_DELIVERIES = Layout(
-    "seen_deliveries", (ARRIVAL,), {ARRIVAL: "bigint", REQUEST_ID: "string", **_DAY_AND_AGENCY}
+    "seen_deliveries",
+    (ARRIVAL,),
+    {ARRIVAL: "bigint", REQUEST_ID: "string", **_DAY_AND_AGENCY},
+    sought_by=REQUEST_ID,
 )
 DAILY_VOLUME = Layout(
     "daily_volume",
@@ -48,7 +59,7 @@ def stream_load_requests(
 ) -> DataFrame:
     """Keep a table with the first version of each request as the feed's rows land."""
     warehouse = Warehouse(spark, output_dir)
-    deliveries = to_load(REQUESTS, stream_feed(spark, data_dir, REQUESTS, pace), year, agency)
+    deliveries = stream_load(spark, data_dir, REQUESTS, year, agency, pace)
     run_stream(deliveries, warehouse, "requests", partial(load_batch, warehouse, REQUESTS), pace)
     return warehouse.table(SERVICE_REQUESTS).read()
 
@@ -78,16 +89,33 @@ def stream_daily_volume(
 ) -> DataFrame:
     """Keep exact counts of distinct requests and deliveries per day and agency.
 
-    Deliveries are remembered in a table, and each batch recounts only the days that it touches.
+    Deliveries are remembered in a table. A batch looks up only its own requests there, and adds
+    what is new to the counts; after a stop half way through a batch, all days are counted afresh.
     """
     warehouse = Warehouse(spark, output_dir)
     seen, volume = warehouse.table(SEEN_DELIVERIES), warehouse.table(DAILY_VOLUME)
+    bookmark = Bookmark(warehouse, "daily_volume", seen, volume)
+    group = DAILY_VOLUME.key
+
+    def counted(deliveries: DataFrame, request: Column) -> DataFrame:
+        counts = F.count_distinct(request).alias("requests"), F.count("*").alias("deliveries")
+        return deliveries.groupBy(*group).agg(*counts)
 
     def absorb(batch: DataFrame) -> None:
-        days = KeySet(batch, "request_date") if seen.exists() else None
-        seen.insert_absent(batch.distinct(), within=days)
-        counts = F.count_distinct(REQUEST_ID).alias("requests"), F.count("*").alias("deliveries")
-        volume.upsert(seen.read(days).groupBy(*DAILY_VOLUME.key).agg(*counts))
+        if bookmark.is_current():
+            known = seen.read(KeySet(batch, REQUEST_ID))
+            fresh = checkpointed(batch.distinct().join(known, ARRIVAL, "left_anti"))
+            repeats = known.select(REQUEST_ID, *group, F.lit(True).alias("is_repeat")).distinct()
+            marked = lookup_join(fresh, repeats, REQUEST_ID, *group)
+            gains = counted(marked, F.when(F.isnull("is_repeat"), F.col(REQUEST_ID)))
+            before = volume.read(KeySet(fresh, "request_date"))
+            sums = (F.sum(name).alias(name) for name in ("requests", "deliveries"))
+            seen.append(fresh)
+            volume.upsert(gains.unionByName(before).groupBy(*group).agg(*sums))
+        else:
+            seen.insert_absent(batch.distinct())
+            volume.replace(counted(seen.read(), F.col(REQUEST_ID)))
+        bookmark.save()
 
     deliveries = (
         stream_feed(spark, data_dir, REQUESTS, pace)
@@ -100,21 +128,12 @@ def stream_daily_volume(
     return volume.read()
 
 
-def to_load(feed: Feed, timed: DataFrame, year: int, agency: str) -> DataFrame:
-    """Cut deliveries down to what ``load_batch`` needs: rejected ones whole, the rest as stored."""
-    return timed.where(feed.rejection().isNotNull() | feed.qualifies(year, agency)).select(
-        ARRIVAL, *feed.stored.columns, feed.rejected_row(timed).alias(f"rejected_{feed.name}")
-    )
-
-
 def load_batch(warehouse: Warehouse, feed: Feed, batch: DataFrame) -> DataFrame:
     """Quarantine and store a batch's rows of one feed. Returns the stored rows with their ids."""
-    rejected = f"rejected_{feed.name}"
-    set_aside = batch.where(F.isnotnull(rejected)).select(f"{rejected}.*")
-    qualifying = batch.where(F.isnull(rejected) & F.isnotnull(feed.id))
+    qualifying, rejected = feed.split_load(batch)
     stored, _ = side_by_side(
         warehouse.spark,
         lambda: keep_first(warehouse.table(STREAMED[feed.name]), qualifying, ARRIVAL),
-        lambda: quarantine_deliveries(warehouse, feed, set_aside),
+        lambda: rejected.isEmpty() or quarantine_deliveries(warehouse, feed, rejected),
     )
     return stored

@@ -54,8 +54,8 @@ def stream_address_cache(
 ) -> DataFrame:
     """Keep each address's newest answer, and its number of ``attempts``, as responses land.
 
-    The state grows with the addresses. It is split into ``state_partitions``, by default one per
-    core of the cluster, and that number is fixed by the stream's first start.
+    The state grows with the addresses. It is split into ``state_partitions``, by default the
+    session's number of shuffle partitions, and that number is fixed by the stream's first start.
     """
     cache = (
         _answers(spark, data_dir, pace)
@@ -67,10 +67,9 @@ def stream_address_cache(
             F.count("*").alias("attempts"),
         )
     )
-    settings = {
-        "spark.sql.shuffle.partitions": state_partitions or spark.sparkContext.defaultParallelism,
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    }
+    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = state_partitions
     return _maintain(cache, Warehouse(spark, output_dir), LIVE_ADDRESS_CACHE, pace, settings)
 
 

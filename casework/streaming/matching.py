@@ -5,19 +5,23 @@ stream-to-stream join would not do: it would pair all rows of a busy account in
 could not take a match back when an earlier version of a record turns up.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casework.defaults import AGENCY, RUN_TIME, YEAR
-from casework.functions.rules import audit_columns, has_account
+from casework.functions.rules import audit_columns, has_account, is_open, total
 from casework.operators.joins import KeySet
 from casework.operators.lineage import checkpointed
 from casework.operators.timeline import count_later, followed_within
 from casework.plans.addresses.cache import resolve_new_addresses
-from casework.plans.matching.counts import recount
+from casework.plans.matching.counts import all_counts
+from casework.plans.outcomes import with_headline_rates
 from casework.plans.reports.summary import save_report
-from casework.plans.runs.end_to_end import match_and_report, stored_summary
+from casework.plans.runs.end_to_end import stored_summary
 from casework.schemas import (
     ACCOUNT,
     ADDRESS,
@@ -33,18 +37,20 @@ from casework.schemas import (
 from casework.session import side_by_side
 from casework.sources.feeds import REQUESTS, Feed, for_both_feeds, from_both_feeds
 from casework.sources.lookups import LookupService, lookup_service
-from casework.sources.warehouse import Warehouse, read_stored
-from casework.streaming.loads import load_batch, to_load
+from casework.sources.tables import Table
+from casework.sources.warehouse import Warehouse, stored_table
+from casework.streaming.loads import load_batch
 from casework.streaming.merging import touched_accounts, with_batch_account
-from casework.streaming.runner import CATCH_UP, Pace, run_stream, stream_feed
+from casework.streaming.runner import CATCH_UP, Bookmark, Pace, run_stream, stream_feed, stream_load
 
-ALERTS = Layout("alerts", (REQUEST_ID, ACCOUNT), {REQUEST_ID: "string", ACCOUNT: "string"})
-SEEN_REQUESTS = Layout(
-    "seen_requests", (*ALERTS.key, REQUEST_TIME), {**ALERTS.types, REQUEST_TIME: "timestamp"}
-)
-SEEN_CASES = Layout(
-    "seen_cases", (ACCOUNT, VIOLATION_TIME), {ACCOUNT: "string", VIOLATION_TIME: "timestamp"}
-)
+_ALERT = {REQUEST_ID: "string", ACCOUNT: "string"}
+_SEEN_REQUEST = {**_ALERT, REQUEST_TIME: "timestamp"}
+_SEEN_CASE = {ACCOUNT: "string", VIOLATION_TIME: "timestamp"}
+ALERTS = Layout("alerts", tuple(_ALERT), _ALERT, sought_by=ACCOUNT)
+SEEN_REQUESTS = Layout("seen_requests", tuple(_SEEN_REQUEST), _SEEN_REQUEST, sought_by=ACCOUNT)
+SEEN_CASES = Layout("seen_cases", tuple(_SEEN_CASE), _SEEN_CASE, sought_by=ACCOUNT)
+
+_MATCHED_TABLES = SERVICE_REQUESTS, CODE_VIOLATIONS, VIOLATION_COUNTS
 
 
 def stream_violation_counts(
@@ -60,21 +66,30 @@ def stream_violation_counts(
     """Keep each request's count of later violations current while both feeds stream in.
 
     The address cache is taken as it is. A batch recounts its own requests and the requests on the
-    accounts of its violations, and no others.
+    accounts of its violations, and no others, unless another job has changed the tables.
     """
     warehouse = Warehouse(spark, output_dir)
     counts = warehouse.table(VIOLATION_COUNTS)
-    cache = read_stored(spark, data_dir, ADDRESS_CACHE)
+    cache = stored_table(spark, data_dir, ADDRESS_CACHE)
+    bookmark = Bookmark(warehouse, "counts", cache, *map(warehouse.table, _MATCHED_TABLES))
+
+    def catch_up() -> None:
+        counts.replace(all_counts(warehouse, pace.stamp(run_time), cache.read()))
+        bookmark.save()
 
     def absorb(batch: DataFrame) -> None:
+        was_current = bookmark.is_current()
         requests, violations = _load_both(warehouse, batch)
-        if counts.exists():
+        if was_current:
             _recount_affected(warehouse, requests, violations, cache, pace.stamp(run_time))
+            bookmark.save()
         else:
-            recount(warehouse, pace.stamp(run_time), cache)
+            catch_up()
 
     deliveries = _both_to_load(spark, data_dir, year, agency, pace)
     run_stream(deliveries, warehouse, "counts", absorb, pace)
+    if not bookmark.is_current():
+        catch_up()
     return counts.read().select(REQUEST_ID, ACCOUNT, "violation_count")
 
 
@@ -91,26 +106,47 @@ def stream_request_summary(
 ) -> DataFrame:
     """Do the whole run continuously on top of the stored state, and return the latest summary.
 
-    Each batch loads its rows, looks up its new addresses, recounts the requests that it affects
-    and replaces the report.
+    Each batch loads its rows, looks up its new addresses, recounts the requests that it affects,
+    moves the totals by the difference and replaces the report. Whatever another job or a stopped
+    batch has left in the tables is first resolved and counted in full.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
     cache, counts = warehouse.table(ADDRESS_CACHE), warehouse.table(VIOLATION_COUNTS)
+    bookmark = Bookmark(warehouse, "summary", cache, *map(warehouse.table, _MATCHED_TABLES))
 
-    def absorb(batch: DataFrame) -> None:
-        requests, violations = _load_both(warehouse, batch)
+    def report(summary: DataFrame, now: datetime) -> None:
+        summary = checkpointed(summary)
+        save_report(warehouse, summary, now)
+        bookmark.save(**summary.first().asDict())
+
+    def catch_up() -> None:
+        service, now = lookup_service(spark, data_dir, lookup), pace.stamp(run_time)
+        resolve_new_addresses(cache, warehouse.table(SERVICE_REQUESTS).read(), service, now)
+        counts.replace(all_counts(warehouse, now))
+        report(stored_summary(warehouse), now)
+
+    def update(batch: DataFrame) -> None:
         service, now = lookup_service(spark, data_dir, lookup), pace.stamp(run_time)
-        if counts.exists():
-            resolve_new_addresses(cache, requests, service, now, KeySet(requests, ADDRESS))
-            _recount_affected(warehouse, requests, violations, cache.read(), now)
-            save_report(warehouse, stored_summary(warehouse), now)
+        delivered, _ = REQUESTS.split_load(batch)
+        old_requests = warehouse.table(SERVICE_REQUESTS).read(KeySet(delivered, REQUEST_ID))
+        old_version = counts.version()
+        requests, violations = _load_both(warehouse, batch)
+        resolve_new_addresses(cache, requests, service, now, KeySet(requests, ADDRESS))
+        ids = KeySet(_recount_affected(warehouse, requests, violations, cache, now), REQUEST_ID)
+        old, new = (old_requests, counts.read(ids, old_version)), (requests, counts.read(ids))
+        report(_moved_summary(bookmark.totals(), old, new), now)
+
+    def absorb(batch: DataFrame) -> None:
+        if bookmark.is_current():
+            update(batch)
         else:
-            match_and_report(warehouse, service, now)
+            _load_both(warehouse, batch)
+            catch_up()
 
     deliveries = _both_to_load(spark, data_dir, year, agency, pace)
     run_stream(deliveries, warehouse, "summary", absorb, pace)
-    if not counts.exists():
-        match_and_report(warehouse, lookup_service(spark, data_dir, lookup), run_time)
+    if not bookmark.is_current():
+        catch_up()
     return stored_summary(warehouse)
 
 
@@ -130,7 +166,7 @@ def stream_prompt_validation(
     """
     warehouse = Warehouse(spark, output_dir)
     requests, cases, alerts = map(warehouse.table, (SEEN_REQUESTS, SEEN_CASES, ALERTS))
-    cache = read_stored(spark, data_dir, ADDRESS_CACHE)
+    cache = stored_table(spark, data_dir, ADDRESS_CACHE)
 
     def absorb(batch: DataFrame) -> None:
         asked = with_batch_account(batch.select(REQUEST_ID, ADDRESS, REQUEST_TIME).dropna(), cache)
@@ -157,9 +193,8 @@ def stream_prompt_validation(
 def _both_to_load(
     spark: SparkSession, data_dir: str, year: int, agency: str, pace: Pace
 ) -> DataFrame:
-    return from_both_feeds(
-        spark, lambda feed: to_load(feed, stream_feed(spark, data_dir, feed, pace), year, agency)
-    )
+    load = partial(stream_load, spark, data_dir, year=year, agency=agency, pace=pace)
+    return from_both_feeds(spark, load)
 
 
 def _load_both(warehouse: Warehouse, batch: DataFrame) -> list[DataFrame]:
@@ -170,17 +205,35 @@ def _recount_affected(
     warehouse: Warehouse,
     requests: DataFrame,
     violations: DataFrame,
-    cache: DataFrame,
+    cache: Table,
     run_time: datetime,
-) -> None:
-    """Recount these stored requests, and all requests on the accounts of these violations.
+) -> DataFrame:
+    """Recount and return these stored requests, and all on the accounts of these violations.
 
     A request whose winning version has no account loses the row that another version gave it.
     """
-    cited_addresses = KeySet(KeySet(touched_accounts(violations), ACCOUNT).keep(cache), ADDRESS)
+    cited_addresses = KeySet(cache.read(KeySet(touched_accounts(violations), ACCOUNT)), ADDRESS)
     neighbours = warehouse.table(SERVICE_REQUESTS).read(cited_addresses)
     affected = checkpointed(requests.select(*neighbours.columns).union(neighbours).distinct())
-    affected = with_batch_account(affected, cache).select(REQUEST_ID, ACCOUNT, REQUEST_TIME)
-    counts = count_later(affected, warehouse.table(CODE_VIOLATIONS).read(KeySet(affected, ACCOUNT)))
+    located = with_batch_account(affected, cache).select(REQUEST_ID, ACCOUNT, REQUEST_TIME)
+    counts = count_later(located, warehouse.table(CODE_VIOLATIONS).read(KeySet(located, ACCOUNT)))
     counts = counts.withColumns(audit_columns(run_time))
     warehouse.table(VIOLATION_COUNTS).upsert(counts, remove=~has_account())
+    return affected
+
+
+def _moved_summary(
+    totals: Mapping[str, int], old: Sequence[DataFrame], new: Sequence[DataFrame]
+) -> DataFrame:
+    """The summary once some old rows of requests and of counts have given way to new ones."""
+    signs = [(rows, -1) for rows in old] + [(rows, 1) for rows in new]
+    signed = [rows.withColumn("sign", F.lit(sign)) for rows, sign in signs]
+    is_request = F.isnull("violation_count")
+    tests = {
+        "total_requests": is_request,
+        "requests_with_violations": F.col("violation_count") > 0,
+        "open_requests": is_request & is_open(),
+    }
+    sums = [(total(F.when(test, F.col("sign"))) + totals[n]).alias(n) for n, test in tests.items()]
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), signed)
+    return with_headline_rates(changes.agg(*sums))

@@ -17,11 +17,9 @@ from casework.operators.joins import KeySet
 from casework.operators.lineage import measured
 from casework.operators.versions import first_version, last_version
 from casework.plans.outcomes import with_account
-from casework.schemas import ACCOUNT, ADDRESS
+from casework.schemas import ACCOUNT, ADDRESS, PREVIOUS_ACCOUNT
 from casework.sources.tables import Table
 
-PREVIOUS_ACCOUNT = "previous_account"
-
 
 def keep_first(table: Table, rows: DataFrame, *order: str) -> DataFrame:
     """Merge in the rows that are lowest in ``order``. Returns the stored rows with their keys."""
@@ -39,9 +37,9 @@ def touched_accounts(stored: DataFrame) -> DataFrame:
     return accounts.where(has_account())
 
 
-def with_batch_account(requests: DataFrame, cache: DataFrame) -> DataFrame:
-    """Give a batch of requests their accounts or null, without shuffling the whole cache for it."""
-    return with_account(requests, KeySet(requests, ADDRESS).keep(cache), how="left")
+def with_batch_account(requests: DataFrame, cache: Table) -> DataFrame:
+    """Give a batch of requests their accounts or null, without reading the whole cache for it."""
+    return with_account(requests, cache.read(KeySet(requests, ADDRESS)), how="left")
 
 
 def _keep(

@@ -1,15 +1,17 @@
 """Starting a stream over the input folder and handing its batches to a job."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casework.operators.lineage import checkpointed
+from casework.schemas import ARRIVAL
 from casework.session import changed_settings
 from casework.sources.feeds import Feed
 from casework.sources.inputs import stream_input
+from casework.sources.tables import Table
 from casework.sources.warehouse import Warehouse
 
 
@@ -32,9 +34,47 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class Bookmark:
+    """A stream's record that what it derives was complete at certain versions of some tables.
+
+    If they have changed since, another job has written to them or a batch was stopped half way.
+    Updating only what the next batch touches would then not be enough.
+    """
+
+    def __init__(self, warehouse: Warehouse, stream: str, *tables: Table) -> None:
+        self._note = warehouse.note(stream)
+        self._tables = tables
+
+    def is_current(self) -> bool:
+        """Whether the tables are as they were at the last ``save``."""
+        return self._note.read().get("versions") == self._versions()
+
+    def totals(self) -> dict[str, int]:
+        """The running totals of the last ``save``."""
+        return self._note.read()["totals"]
+
+    def save(self, **totals: int) -> None:
+        """Record the tables' present versions, with any running totals."""
+        self._note.write(versions=self._versions(), totals=totals)
+
+    def _versions(self) -> dict[str, int]:
+        return {table.layout.name: table.version() for table in self._tables}
+
+
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, pace: Pace) -> DataFrame:
-    """A stream of one feed's timed deliveries."""
-    return feed.timed(stream_input(spark, data_dir, feed.deliveries, pace.files_per_batch))
+    """A stream of one feed's timed deliveries, of which only the stored columns are required."""
+    needed = ARRIVAL, feed.agency, *feed.stored.columns
+    others = tuple(column for column in feed.deliveries.columns if column not in needed)
+    layout = replace(feed.deliveries, optional=others)
+    return feed.timed(stream_input(spark, data_dir, layout, pace.files_per_batch))
+
+
+def stream_load(
+    spark: SparkSession, data_dir: str, feed: Feed, year: int, agency: str, pace: Pace
+) -> DataFrame:
+    """A stream of what ``Feed.to_load`` makes of one feed."""
+    timed = feed.timed(stream_input(spark, data_dir, feed.deliveries, pace.files_per_batch))
+    return feed.to_load(timed, year, agency)
 
 
 def run_stream(

@@ -1,26 +1,37 @@
 """Streams must end the same however their input is split, ordered, stopped and replayed."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from casework.catalog import SUBJECTS
 from casework.defaults import AGENCY
+from casework.plans.ingestion.loads import load_requests
+from casework.plans.matching.counts import late_violation_recount, violation_counts
+from casework.schemas import ADDRESS_CACHE, SERVICE_REQUESTS
 from casework.sources.lookups import LiveLookups
 from casework.sources.tables import Table
+from casework.sources.warehouse import Warehouse
 from casework.streaming import runner
 from casework.streaming.backlog import stream_open_backlog
-from casework.streaming.loads import stream_load_requests
-from casework.streaming.matching import stream_request_summary, stream_violation_counts
+from casework.streaming.loads import stream_daily_volume, stream_load_requests
+from casework.streaming.matching import (
+    stream_prompt_validation,
+    stream_request_summary,
+    stream_violation_counts,
+)
 from casework.streaming.runner import Pace
 from tests import made_up
 from tests.compare import assert_same, defined_result, rows_of
 from tests.fake_services import LOOKUP_URL, FakeLookups
-from tests.made_up import at
+from tests.made_up import at, lookup_body
+from tests.plans import scanned_rows
 
 STREAMED = ("request_feed", "violation_feed", "violation_pages", "lookup_responses")
 NEW_YEAR = at("2025-01-01")
@@ -80,6 +91,82 @@ def test_split_shuffled_and_replayed_input(spark, job, tmp_path, awkward_dir, ou
     assert_same(job(spark, landing.path, output_dir=output_dir), defined_result(job, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "job", [stream_daily_volume, stream_violation_counts, stream_request_summary]
+)
+def test_updates_by_difference_end_as_a_full_count(spark, job, tmp_path, awkward_dir, output_dir):
+    tables = made_up.awkward_tables()
+    landing = Landing(tmp_path / "input", **tables)
+    landing.land(lookup_responses=tables["lookup_responses"])
+    for half in (0, 1):
+        landing.land(**{name: tables[name][half::2] for name in ("request_feed", "violation_feed")})
+    result = job(spark, landing.path, output_dir=output_dir, pace=Pace(files_per_batch=1))
+    assert_same(result, defined_result(job, awkward_dir))
+    if job is stream_request_summary:
+        reported = re.findall(r"[s']: (\d+)", Path(output_dir, "report.txt").read_text())
+        assert tuple(map(int, reported)) == result.first()[:3]
+
+
+@pytest.mark.parametrize("other_rows", [0, 3_000])
+def test_a_batch_load_keeps_the_order_of_arrivals(spark, two_properties, output_dir, other_rows):
+    two_properties.land(request_feed=[delivery(99 + n, f"{n:x}", "YEW") for n in range(other_rows)])
+    for arrival in (10, 5, 1):
+        two_properties.land(request_feed=[delivery(arrival, "moved", str(arrival))])
+        stored = stream_load_requests(spark, two_properties.path, output_dir=output_dir)
+        if arrival == 5:
+            load_requests(spark, two_properties.path, output_dir=output_dir)
+    assert rows_of(stored.where("address != 'YEW'").select("address")) == [("1",)]
+
+
+@pytest.mark.parametrize("earlier_job", [violation_counts, late_violation_recount])
+def test_the_summary_catches_up_on_what_other_jobs_left(spark, earlier_job, tmp_path, output_dir):
+    landing = Landing(tmp_path / "input", service_requests=[("a", "Open", "FIR", NEW_YEAR)])
+    landing.land(
+        lookup_responses=[(1, NEW_YEAR, "FIR", 200, lookup_body("009"))],
+        violation_feed=[(1, NEW_YEAR, 1, "009", "2025-04-01")],
+    )
+    earlier_job(spark, landing.path, output_dir=output_dir)
+    summary = stream_request_summary(spark, landing.path, output_dir=output_dir)
+    assert rows_of(summary) == [(1, 1, 1, 100.0, 100.0)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [stream_request_summary, stream_open_backlog, stream_prompt_validation, stream_daily_volume],
+)
+def test_a_small_batch_reads_a_small_share_of_the_stored_rows(spark, job, tmp_path):
+    size = 50_000
+    names = [f"{number:05d}" for number in range(size + 2)]
+    ends = [names[0], names[size - 1]]
+    landing = Landing(tmp_path / "input")
+    cache = spark.range(size).selectExpr(
+        *["format_string('%05d', id)"] * 2, *["timestamp_seconds(0)"] * 2
+    )
+    Warehouse(spark, landing.path).table(ADDRESS_CACHE).replace(cache.toDF(*ADDRESS_CACHE.columns))
+
+    def run_on(places: dict[int, str]) -> None:
+        landing.land(
+            request_feed=[delivery(n, names[n], place) for n, place in places.items()],
+            violation_feed=[(n, NEW_YEAR, n, place, "2025-03-02") for n, place in places.items()],
+        )
+        job(spark, landing.path, output_dir=landing.path)
+
+    run_on(dict(enumerate(names[:size])))
+    with scanned_rows(spark) as scans:
+        run_on(dict(enumerate(ends, size)))
+    assert 0 < max(scans) <= 0.1 * size
+
+
+def test_a_new_file_without_a_column_stops_the_stream(spark, two_properties, output_dir):
+    for arrival in range(2):
+        two_properties.land(request_feed=[delivery(arrival, str(arrival), "ELM")])
+    second = max(Path(two_properties.path, "request_feed.parquet").iterdir())
+    pq.write_table(pq.read_table(second).drop_columns("status"), second)
+    with pytest.raises(StreamingQueryException, match="lacks the column status"):
+        stream_load_requests(spark, two_properties.path, output_dir=output_dir)
+    assert not Warehouse(spark, output_dir).table(SERVICE_REQUESTS).exists()
+
+
 def test_counts_follow_displaced_versions_across_a_stop(spark, two_properties, output_dir):
     def counts():
         return rows_of(stream_violation_counts(spark, two_properties.path, output_dir=output_dir))
