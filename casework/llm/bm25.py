@@ -44,7 +44,8 @@ def term_entries(words: Words) -> tuple[np.ndarray, np.ndarray]:
     runs = run_bounds(keys)
     distinct = keys[runs[:-1]]
     entries = (distinct & (TERMS - 1)) << _COUNT_BITS | np.minimum(np.diff(runs), _MAX_COUNT)
-    return entries.astype(np.uint32), np.searchsorted(distinct, np.arange(len(words.bounds)) * TERMS)
+    bounds = np.searchsorted(distinct, np.arange(len(words.bounds)) * TERMS)
+    return entries.astype(np.uint32), bounds
 
 
 def terms_of(entries: np.ndarray) -> np.ndarray:

@@ -75,7 +75,8 @@ def near_duplicate_vectors(
     blocks = ceil(longest / block_dimensions)
     random = np.random.default_rng(seed).normal(size=(blocks * block_dimensions,) * 2)
     is_single = isinstance(rows.schema["embedding"].dataType.elementType, FloatType)
-    space = _Subspaces(threshold, blocks, np.linalg.qr(random).Q, np.float32 if is_single else float)
+    dtype = np.float32 if is_single else np.float64
+    space = _Subspaces(threshold, blocks, np.linalg.qr(random).Q, dtype)
 
     packed = written(_packed(rows, space))
     totals = F.min("node").alias("node"), F.count("*").alias("copies")
@@ -168,11 +169,12 @@ def _join(tiles: pa.Table, space: _Subspaces) -> pa.Table:
     block, first, second = (tiles[name][0].as_py() for name in ("block", "first", "second"))
     nodes, copies, homes = (tiles[name].to_numpy() for name in ("node", "copies", "home"))
     vectors, squares, rotated = space.unpack(tiles["vector"].combine_chunks())
-    sides = np.flatnonzero(homes == first), None if first == second else np.flatnonzero(homes > first)
+    own = np.flatnonzero(homes == first)
+    partners = None if first == second else np.flatnonzero(homes == second)
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
 
     points = rotated[:, block].astype(np.float32)
-    for left, right in pairs_within(points, *sides, space.budget + _SLACK):
+    for left, right in pairs_within(points, own, partners, space.budget + _SLACK):
         products = np.einsum("ij,ij->i", vectors[left], vectors[right])
         similar = products / np.sqrt(squares[left] * squares[right]) >= space.threshold
         left, right = left[similar], right[similar]

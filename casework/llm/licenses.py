@@ -149,12 +149,13 @@ def _peaks(votes: DataFrame, patterns: list[_Pattern]) -> DataFrame:
     edits = F.get(F.lit([pattern.edits for pattern in patterns]), number)
     quorum = F.get(F.lit([pattern.quorum for pattern in patterns]), number)
     reach = max(pattern.edits for pattern in patterns)
-    around = Window.partitionBy("doc_id", "template").orderBy("diagonal").rangeBetween(-reach, reach)
-    neighbours = F.filter("around", lambda other: F.abs(other.diagonal - F.col("diagonal")) <= edits)
+    diagonal = F.col("diagonal")
+    around = Window.partitionBy("doc_id", "template").orderBy(diagonal).rangeBetween(-reach, reach)
+    neighbours = F.filter("around", lambda other: F.abs(other.diagonal - diagonal) <= edits)
     merged = F.aggregate(neighbours.votes, F.lit(0).cast("long"), lambda a, b: a + b)
     return (
         votes.withColumn("around", F.collect_list(F.struct("votes", "diagonal")).over(around))
-        .where((F.array_max(neighbours).diagonal == F.col("diagonal")) & (merged >= quorum))
+        .where((F.array_max(neighbours).diagonal == diagonal) & (merged >= quorum))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("template", "diagonal")).alias("peaks"))
     )

@@ -111,7 +111,9 @@ class MinHash:
         return (agreeing / self.size - chance) / (1 - chance)
 
 
-def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_docs: int = 512) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, scheme: MinHash = MinHash(), tile_docs: int = 512
+) -> DataFrame:
     """Group documents (``doc_id``, ``text``) whose sets of word shingles are similar.
 
     Returns per document ``n_shingles``, ``component_id`` (the smallest id that links reach) and

@@ -70,8 +70,8 @@ def pack_documents(
 
     A document is its token ids and then ``end_id``; a null or empty text is that id alone, and a
     long one runs over as many sequences as it needs. Returns per piece: ``doc_id``, ``doc_tokens``,
-    its ``start`` in the document, ``length``, ``sequence_id``, its ``offset`` there, and its ``ids``
-    as little-endian unsigned 32-bit integers. Equal scores are settled by a hash of the row.
+    its ``start`` in the document, ``length``, ``sequence_id``, its ``offset`` there, and its
+    ``ids`` as little-endian unsigned 32-bit integers. Equal scores go by a hash of the row.
 
     Every row is packed, also if its id is null or repeated, since a mix repeats documents on
     purpose; ``copy_id`` tells the rows apart. A document joins a copy of itself in a sequence only

@@ -76,7 +76,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best matches of every fiftieth embedding, with components in 256ths, rounded down."""
+    """The five best matches of every fiftieth embedding, with components in whole 256ths."""
 
     def quantized(component: Column) -> Column:
         scaled = 256 * component.cast("double")

@@ -94,7 +94,8 @@ class PivotTable:
             if len(table) and len(asked):
                 distances = matrix_from_binary(table["distances"].combine_chunks(), np.float64)
                 shard = Shard(table["vec_id"].to_numpy(), _matrix(table), distances, pivots)
-                for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked), strict=True):
+                query_ids = asked["vec_id"].to_pylist()
+                for query_id, query in zip(query_ids, _matrix(asked), strict=True):
                     ids, scores = shard.best(query, k, query_id if skip_own_id else None)
                     hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
             return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
@@ -126,7 +127,8 @@ def build_pivot_table(vectors: DataFrame, pivots: int = 32, sample_rows: int = 4
     size, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     rows = _resized(usable, longest or 1)
     sample = bounded_sample(rows, "vec_id", sample_rows, size).toArrow()
-    chosen = _farthest_first(_matrix(sample) if len(sample) else np.zeros((1, longest or 1)), pivots)
+    offered = _matrix(sample) if len(sample) else np.zeros((1, longest or 1))
+    chosen = _farthest_first(offered, pivots)
 
     def measure(batches: Batches) -> Batches:
         for batch in batches:

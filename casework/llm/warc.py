@@ -137,8 +137,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     targets = records.where("refers_to IS NULL").select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("response_page_id"), *columns
     )
-    revisits = lookup_join(records.where("refers_to IS NOT NULL").drop(*columns), targets, "refers_to")
-    return records.where("refers_to IS NULL").unionByName(revisits, allowMissingColumns=True)
+    revisits = records.where("refers_to IS NOT NULL").drop(*columns)
+    filled = lookup_join(revisits, targets, "refers_to")
+    return records.where("refers_to IS NULL").unionByName(filled, allowMissingColumns=True)
 
 
 def _responses(pages: DataFrame) -> DataFrame:

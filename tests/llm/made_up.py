@@ -43,7 +43,7 @@ def prose(seed: object, count: int = 120) -> str:
 
 def junk(seed: int) -> str:
     own = words(seed, 40 + seed % 90)
-    kinds = [f"{word}###" for word in own], [f"{word.upper()}!!" for word in own], own[:1] * len(own)
+    kinds = [f"{word}###" for word in own], [f"{word.upper()}!!" for word in own], own[:1] * 60
     return " ".join(kinds[seed % 3])
 
 

@@ -38,7 +38,8 @@ def examples():
 
 @pytest.fixture(scope="module")
 def model(spark, examples):
-    docs = [*((n, text) for n, (text, _) in enumerate(examples)), (900, None), (None, "a"), (901, "b")]
+    docs = [(n, text) for n, (text, _) in enumerate(examples)]
+    docs += [(900, None), (None, "a"), (901, "b")]
     labels = [(n, quality) for n, (_, quality) in enumerate(examples)]
     odd = [(1, 1), (0, 1), (900, 1), (None, 0), (901, None), (901, 7), (902, 1)]
     return fit_quality(table(spark, TEXTS, docs), table(spark, LABELS, labels + odd))

@@ -21,7 +21,7 @@ def scanned(spark, rows, *options) -> dict[int, tuple]:
 
 def test_every_place_of_every_phrase_is_found(spark):
     texts = [
-        *(None, "", "...", "cc", "CC BY", "cc by cc by cc cc by", "acc by", "cc_by-NC", "cc by"),
+        *(None, "", "...", "cc", "CC BY", "cc by cc by cc cc by", "acc by", "cc_by-NC", "cc\u00a0by"),
         "GNU Lesser General\nPublic  LICENSE; all rights reserved, all rights",
         "all rİghts reserved, general public licence, cc byé",
         f"{prose(1, 100_000)} All Rights Reserved. {prose(2, 50)} MIT license",
@@ -44,7 +44,8 @@ def test_reworded_notices_are_found_across_neighbouring_diagonals(spark):
     (notice,) = (template for template in NOTICES if template.label == "mit")
     own = [word.decode() for word in words_of(notice.text)]
     # No single diagonal has most of the votes once words are added and taken away.
-    reworded = [*own[:6], "entirely", *own[6:13], "here", *own[13:18], *own[19:24], "with", *own[25:]]
+    reworded = [*own[:6], "entirely", *own[6:13], "here", *own[13:18], *own[19:]]
+    reworded[-5] = "with"
     shuffled = [word for start in range(27, -1, -3) for word in own[start : start + 3]]
     texts = [["intro"] * 5 + reworded + ["outro"], own * 2, own[:15], shuffled, own[2:]]
     found = scanned(spark, list(enumerate(map(" ".join, texts))), [notice])

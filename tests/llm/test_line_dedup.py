@@ -38,7 +38,7 @@ def test_lines_go_at_exactly_the_stated_length_and_count(spark):
     texts = dict(
         enumerate(
             [
-                *(None, "", "\n", FOOTER, f"\t{FOOTER.upper()}\r\n\n{FOOTER}\n", f" {FOOTER}"),
+                *(None, "", "\n", FOOTER, f"\t{FOOTER.upper()}\r\n\n{FOOTER}\n", f"\u00a0{FOOTER}"),
                 *(f"{just_long}\n {just_short}  \n{prose(n, 30)}" for n in range(5)),
                 *[f"{rare}\n{rare}\n{'É' * 40}"] * 4,
                 "é" * 40,

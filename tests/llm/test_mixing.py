@@ -54,7 +54,8 @@ def test_positions_follow_the_integrals_of_the_schedules(spark):
     draws = rows_of(mix.draws)
     for source, integral in integrals.items():
         times = sorted(t for doc_id, _, _, t in draws if sources[doc_id % 6] == source)
-        assert list(map(integral, times)) == pytest.approx([(n + 0.5) / 2_000 for n in range(2_000)])
+        shares = [(n + 0.5) / 2_000 for n in range(2_000)]
+        assert list(map(integral, times)) == pytest.approx(shares)
 
     ordered = [row.doc_id for row in in_training_order(docs, mix.draws).collect()]
     assert ordered == [doc_id for _, doc_id in sorted((t, n) for n, _, _, t in draws)]
@@ -67,6 +68,6 @@ def test_no_documents(spark):
 
 
 def test_words_are_split_at_ascii_white_space_only(spark):
-    texts = [None, "", " a\x0bb c\x1f d ", "w " * 300_000]
+    texts = [None, "", " a\x0bb\u00a0c\x1f d ", "w " * 300_000]
     counts = table(spark, TEXTS, list(enumerate(texts))).select("doc_id", word_count("text"))
     assert rows_of(counts) == [(0, 0), (1, 0), (2, 3), (3, 300_000)]

@@ -20,8 +20,8 @@ from tests.llm.made_up import TEXTS, prose, table, words
 
 END = 1
 AWKWARD = [
-    *(None, "", " \n", "It's 12o'CLOCK...'LL", "ÀÉ×÷ßÿ Ñandú", "é ́ ΟΔΟΣ İ K"),
-    *("a<|endoftext|>b <|ENDOFTEXT|>", "x y z\x1f\x85w\0", "漢字 \U0001f3da ½ª"),
+    *(None, "", " \n", "It's 12o'CLOCK...'LL", "ÀÉ×÷ßÿ Ñandú", "e\u0301 \u0301 ΟΔΟΣ İ \u212a"),
+    *("a<|endoftext|>b <|ENDOFTEXT|>", "x\u00a0y\u2003z\x1f\x85w\0", "漢字 \U0001f3da ½ª"),
 ]
 
 
@@ -38,7 +38,8 @@ def index_of(texts: list[str]) -> InvertedIndex:
     split = split_words(pa.array(texts))
     entries, bounds = term_entries(split)
     frequencies = np.bincount(terms_of(entries), minlength=TERMS)
-    return InvertedIndex(entries, bounds, Bm25.from_counts(frequencies, len(texts), len(split.codes)))
+    corpus = Bm25.from_counts(frequencies, len(texts), len(split.codes))
+    return InvertedIndex(entries, bounds, corpus)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

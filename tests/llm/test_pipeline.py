@@ -75,7 +75,8 @@ def test_each_stage_takes_odd_rows_by_itself(spark, folder):
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, str(folder))
         once_each = result.where("start = 0") if name == "packing" else result
-        assert Counter(n for (n,) in once_each.select("doc_id").collect()) == Counter(expected[name])
+        found = [row.doc_id for row in once_each.select("doc_id").collect()]
+        assert Counter(found) == Counter(expected[name])
 
 
 def test_no_documents(spark, tmp_path):

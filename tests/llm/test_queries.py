@@ -93,7 +93,7 @@ def test_the_mix_meets_its_targets(spark, city_dir):
 
 
 def test_packed_pieces_have_the_checksums_of_their_tokens(spark, city_dir):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
     ids = {
         doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
         for doc_id, text in column(city_dir, "documents", "text").items()

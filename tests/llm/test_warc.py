@@ -42,7 +42,8 @@ def test_every_payload_comes_back(spark, folder):
     records = read_warc(spark, folder)
     restored = resolve_revisits(records, "payload").select("page_id", "payload", "response_page_id")
     holders = {1: 5, 3: 5}
-    assert rows_of(restored) == sorted((n, (h or "").encode(), holders.get(n)) for n, h in HTML.items())
+    expected = [(n, (html or "").encode(), holders.get(n)) for n, html in HTML.items()]
+    assert rows_of(restored) == sorted(expected)
     stored = {row.page_id: row for row in records.where("page_id < 7").collect()}
     assert stored[1].payload is None and stored[1].url == stored[1].record_id
     assert stored[3].refers_to_url == "http://a.example/%C3%A4%20b%0D%0AWARC-Type:%20revisit"
