@@ -30,5 +30,5 @@ def last_version(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
 
 def overlay(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
     """The fresh rows, and the stored rows whose key is not among them."""
-    both = stored.withColumn("_age", F.lit(1)).unionByName(fresh.withColumn("_age", F.lit(0)))
+    both = fresh.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
     return first_version(both, key, "_age").drop("_age")

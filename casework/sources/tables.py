@@ -65,7 +65,7 @@ class Table:
         """Add rows whose keys are known not to be stored. Returns their number."""
         rows = rows.select(*self.layout.columns)
         if self._is_due_for_rewrite():
-            return self._rewrite(rows, DataFrame.unionByName)
+            return self._rewrite(rows, lambda stored, fresh: fresh.unionByName(stored))
         return self._write("added", rows)
 
     def insert_absent(self, rows: DataFrame, within: KeySet | None = None) -> int:
@@ -87,7 +87,7 @@ class Table:
         changes = checkpointed(rows) if self.exists() else rows
         return self._rewrite(
             changes.where(~F.col(_REMOVED)).drop(_REMOVED),
-            lambda stored, fresh: self._absent_from(stored, changes).unionByName(fresh),
+            lambda stored, fresh: fresh.unionByName(self._absent_from(stored, changes)),
         )
 
     def merge(self, rows: DataFrame) -> int:
@@ -121,6 +121,7 @@ class Table:
         """Write the stored and the new rows as one folder, with every job's bookkeeping.
 
         A compaction gives each file a range of keys, so that a scan for a key can skip the others.
+        ``combine`` must start from the new rows: in a stream, only their session counts them.
         """
         if not self.exists():
             return self._write("full", rows)
@@ -138,7 +139,8 @@ class Table:
         return tally.totals()["rows"]
 
     def _write(self, kind: str, rows: DataFrame) -> int:
-        tally = Tally(rows, rows=F.count_if(~F.col(_REMOVED)) if kind == "changed" else F.count("*"))
+        count = F.count_if(~F.col(_REMOVED)) if kind == "changed" else F.count("*")
+        tally = Tally(rows, rows=count)
         self._save(kind, tally.rows)
         return tally.totals()["rows"]
 
