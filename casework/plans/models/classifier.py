@@ -50,6 +50,11 @@ def save(
     versions.finish(folder)
 
 
+def is_trained(warehouse: Warehouse, name: str) -> bool:
+    """Whether any version of a model has been saved."""
+    return bool(warehouse.models(name).finished())
+
+
 def load(warehouse: Warehouse, name: str) -> tuple[LogisticRegressionModel, str]:
     """The newest saved version of a model, and the folder that holds its tables."""
     folders = warehouse.models(name).finished()

@@ -5,7 +5,7 @@ One area has too few requests to show a trend or tell a storm from chance, so th
 daily totals of the whole city.
 """
 
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 import numpy as np
@@ -20,17 +20,19 @@ from casework.operators.lineage import checkpointed
 from casework.schemas import REQUEST_TIME
 from casework.sources.feeds import REQUESTS
 
-HISTORY_DAYS = 84
 # Each week weighs this much of the week after it in an area's level.
 WEEKLY_DECAY = 0.8
 # An area with this many requests a week gets half of its weekday pattern from the city's.
 CITY_WEIGHT = 100
+# A day far above the median of this many weeks around it is a storm, and weighs next to nothing.
+SEASON_WEEKS = 13
+STORM_WEIGHT = 0.001
 
 
 class CityPattern(NamedTuple):
     """What all areas share. Days count from the first day forecast, and weekdays are days mod 7."""
 
-    # What a request on each of the days -1, -2 and so on adds to a weekly level; 0 in a storm.
+    # What a request on each of the days -1, -2 and so on adds to a weekly level.
     weights: list[float]
     weekday_shares: list[float]
     daily_growth: float
@@ -46,7 +48,8 @@ def forecast_daily_requests(
 ) -> DataFrame:
     """Forecast each area's requests per day from ``first_day`` on, beside the ``actual`` counts.
 
-    Only the earlier days of that year are learned from, and only areas seen by then are forecast.
+    All earlier days since the year's first request are learned from, the recent ones most, and only
+    areas seen by then are forecast.
     """
     requests = REQUESTS.first_versions(REQUESTS.read(spark, data_dir), first_day.year, agency)
     day, count = F.col("day"), F.col("count")
@@ -55,10 +58,10 @@ def forecast_daily_requests(
         .groupBy("zipcode", F.datediff(utc_date(REQUEST_TIME), F.lit(first_day)).alias("day"))
         .count()
     )
-    history = range(-min(HISTORY_DAYS, (first_day - timedelta(1)).timetuple().tm_yday), 0)
-    # One total per day of the history, however many requests there are.
-    totals = daily.where(day.between(history[0], -1)).groupBy("day").sum("count").collect()
-    city = _fit_city(pd.Series(dict(totals), index=history, dtype=float).fillna(0))
+    # One total per day of the year, however many requests there are.
+    totals = dict(daily.where(day < 0).groupBy("day").sum("count").collect())
+    history = range(min(totals, default=-1), 0)
+    city = _fit_city(pd.Series(totals, index=history, dtype=float).fillna(0))
 
     weight = F.get(F.lit(city.weights), -day - 1)
     by_weekday = [total(F.when(F.pmod(day, F.lit(7)) == n, weight * count)) for n in range(7)]
@@ -86,12 +89,17 @@ def _fit_city(totals: pd.Series) -> CityPattern:
     """Fit the city's pattern to its number of requests on each day of the history."""
     days = totals.index.to_series()
     weekday = days % 7
-    typical = totals.groupby(weekday).transform("median")
+    season = totals.groupby(weekday).rolling(SEASON_WEEKS, min_periods=1, center=True)
+    typical = season.median().droplevel(0).sort_index()
     is_calm = totals <= 1.3 * typical + 3 * np.sqrt(typical + 1)
+    recency = np.where(is_calm, 1, STORM_WEIGHT) * WEEKLY_DECAY ** (-days / 7)
+
     changes = np.log1p(totals).diff(28).dropna() / 28
-    growth = float(changes.median()) if len(changes) else 0.0
+    growth = 0.0
+    if len(changes):
+        median = np.quantile(changes, 0.5, weights=recency[changes.index], method="inverted_cdf")
+        growth = float(median)
 
-    recency = is_calm * WEEKLY_DECAY ** (-days / 7)
     weights = recency / (recency * np.exp(growth * days)).groupby(weekday).transform("sum")
     levels = (weights * totals).groupby(weekday).sum().reindex(range(7), fill_value=0) + 0.1
     return CityPattern(weights.tolist()[::-1], (levels / levels.sum()).tolist(), growth)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions.addresses import clean_address
-from casework.functions.rules import has_account
+from casework.functions.rules import has_account, total
 from casework.operators.joins import lookup_join
 from casework.operators.lineage import written
 from casework.operators.one_edit import one_edit_join
@@ -21,9 +21,20 @@ from casework.sources.lookups import latest_answers, read_responses
 from casework.sources.warehouse import read_stored
 
 CONFIDENT = 0.6
-
-# A word, its first five letters and its last five.
-_FRAGMENTS = (r"\p{L}+", r"(?<!\p{L})\p{L}{5}", r"\p{L}{5}(?!\p{L})")
+# Below this confidence no account is suggested. One that reaches it has at least this share of some
+# clue, so a clue puts up few candidates however many accounts have it.
+PLAUSIBLE = 0.1
+# Counts against every link, so that words like ST, trusted next to nothing, decide none alone.
+DOUBT = 0.1
+
+# A word of letters, its first five and its last five, and an ordinal number such as 42ND.
+_ORDINAL = r"\d+(?:ST|ND|RD|TH)\b"
+_FRAGMENTS = (
+    r"(?<![\p{L}\d])\p{L}+",
+    r"(?<!\p{L})\p{L}{5}",
+    r"\p{L}{5}(?!\p{L})",
+    rf"(?<=\W){_ORDINAL}|\A{_ORDINAL}",
+)
 _CLUE = ("fragment", "number")
 
 
@@ -32,7 +43,7 @@ def link_unresolved_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every such address in the cache or the responses has a row. ``confidence`` runs from 0, with no
     suggestion, to 1, and ``is_confident`` marks the links that are fit to use unchecked. A corner
-    has no house number, so it can only be given the most asked-for property on its streets.
+    has no house number, so it is linked only to a resolved spelling of the same corner.
     """
     cached = read_stored(spark, data_dir, ADDRESS_CACHE).withColumnRenamed(ACCOUNT, "cached")
     answers = latest_answers(read_responses(spark, data_dir))
@@ -50,27 +61,42 @@ def link(addresses: DataFrame, spellings: DataFrame) -> DataFrame:
     """Give each address the account that its clues favour, as learned from resolved spellings.
 
     The confidence is the share of the address's trusted clues that point to that account. Fragments
-    that no resolved spelling has, such as those of added free text, count neither way.
+    that no resolved spelling has, such as those of added free text, count neither way. An unknown
+    ordinal, or any unknown word of a corner, may be another street, and counts fully against.
     """
-    pointers = written(_pointers(spellings))
-    trusted = lookup_join(_clues(addresses), _trust(pointers), "fragment")
-    votes = (
-        lookup_join(trusted, pointers.select(*_CLUE, ACCOUNT, "share"), *_CLUE)
-        .groupBy(ADDRESS, ACCOUNT)
-        .agg(F.sum(F.col("trust") * F.col("share")).alias("votes"), F.sum("trust").alias("trust"))
+    counts = written(_counts(spellings))
+    totals = written(_totals(counts))
+    shares = lookup_join(counts, totals.select(*_CLUE, "spellings"), *_CLUE).select(
+        *_CLUE, ACCOUNT, (F.col("count") / F.col("spellings")).alias("share")
+    )
+    may_be_street = F.col("fragment").rlike(_ORDINAL) | (F.col("number") == "")
+    trust = F.coalesce("trust", F.when(may_be_street, 1.0), F.lit(0.0))
+    clues = written(
+        lookup_join(_clues(addresses), _trust(totals), "fragment").withColumn("trust", trust)
+    )
+
+    leading = shares.where(F.col("share") >= PLAUSIBLE)
+    candidates = lookup_join(clues, leading, *_CLUE).select(ADDRESS, ACCOUNT).distinct()
+    votes = total(F.col("trust") * F.col("share")) / (F.sum("trust") + DOUBT)
+    ballots = lookup_join(candidates.join(clues, ADDRESS), shares, *_CLUE, ACCOUNT)
+    best = (
+        ballots.groupBy(ADDRESS, ACCOUNT)
+        .agg(F.round(votes, 6).alias("confidence"))
+        .groupBy(ADDRESS)
+        .agg(F.max(F.struct("confidence", ACCOUNT)).alias("best"))
     )
-    return (
-        votes.groupBy(ADDRESS)
-        .agg(
-            F.max(F.struct(F.round("votes", 9), ACCOUNT))[ACCOUNT].alias(ACCOUNT),
-            F.zeroifnull(F.round(F.max("votes") / F.sum("trust"), 6)).alias("confidence"),
-        )
-        .withColumn("is_confident", (F.col("confidence") >= CONFIDENT) & (_house_number() != ""))
+    confidence = F.col("best.confidence")
+    is_suggested = confidence >= F.when(_house_number() == "", CONFIDENT).otherwise(PLAUSIBLE)
+    return best.select(
+        ADDRESS,
+        F.when(is_suggested, F.col("best")[ACCOUNT]).alias(ACCOUNT),
+        F.when(is_suggested, confidence).otherwise(0.0).alias("confidence"),
+        (confidence >= CONFIDENT).alias("is_confident"),
     )
 
 
 def _house_number() -> Column:
-    return F.regexp_extract(ADDRESS, r"\A\W*(\d+)", 1)
+    return F.regexp_extract(F.upper(ADDRESS), rf"\A\W*(?!{_ORDINAL})(\d+)", 1)
 
 
 def _clues(addresses: DataFrame) -> DataFrame:
@@ -84,31 +110,28 @@ def _clues(addresses: DataFrame) -> DataFrame:
     )
 
 
-def _pointers(spellings: DataFrame) -> DataFrame:
-    """For each clue, its commonest account and that account's ``share`` of the clue's spellings.
+def _counts(spellings: DataFrame) -> DataFrame:
+    """The ``count`` of each account's spellings that have each clue, and the ``size`` of all."""
+    sizes = spellings.groupBy(ACCOUNT).agg(F.count("*").alias("size"))
+    return _clues(lookup_join(spellings, sizes, ACCOUNT)).groupBy(*_CLUE, ACCOUNT, "size").count()
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    """The number of ``spellings`` with each clue.
 
     The other columns count ordered pairs of spellings of which the first has the clue, by what the
-    second shares with it. Every spelling is also filed without its number, for corners.
+    second shares with it.
     """
-    sizes = spellings.groupBy(ACCOUNT).agg(F.count("*").alias("size"))
     count = F.col("count")
-    return (
-        _clues(lookup_join(spellings, sizes, ACCOUNT))
-        .withColumn("number", F.explode(F.array_distinct(F.array("number", F.lit("")))))
-        .groupBy(*_CLUE, ACCOUNT, "size")
-        .count()
-        .groupBy(*_CLUE)
-        .agg(
-            F.max(F.struct(count, ACCOUNT))[ACCOUNT].alias(ACCOUNT),
-            (F.max(count) / F.sum(count)).alias("share"),
-            (F.sum(count) * (F.sum(count) - 1.0)).alias("same_clue"),
-            F.sum(count * (F.col("size") - 1.0)).alias("same_account"),
-            F.sum(count * (count - 1.0)).alias("same_both"),
-        )
+    return counts.groupBy(*_CLUE).agg(
+        F.sum(count).alias("spellings"),
+        (F.sum(count) * (F.sum(count) - 1.0)).alias("same_clue"),
+        F.sum(count * (F.col("size") - 1.0)).alias("same_account"),
+        F.sum(count * (count - 1.0)).alias("same_both"),
     )
 
 
-def _trust(pointers: DataFrame) -> DataFrame:
+def _trust(totals: DataFrame) -> DataFrame:
     """Rate each fragment from 0 to 1 by how well it identifies a property, given a house number.
 
     Spellings that share it should share an account, which fails for ``ST``. Spellings that share an
@@ -117,5 +140,5 @@ def _trust(pointers: DataFrame) -> DataFrame:
     precision, recall = (
         (F.sum("same_both") + 1) / (F.sum(pairs) + 2) for pairs in ("same_clue", "same_account")
     )
-    numbered = pointers.where(F.col("number") != "")
+    numbered = totals.where(F.col("number") != "")
     return numbered.groupBy("fragment").agg((precision * recall).alias("trust"))

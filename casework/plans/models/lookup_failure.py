@@ -58,10 +58,10 @@ def screen_pending_addresses(
 ) -> DataFrame:
     """Score the pending addresses with the saved model, to clean the doubtful ones first.
 
-    Without an ``output_dir`` to take the model from, one is trained first.
+    If the output folder holds no model, one is trained first.
     """
     warehouse = Warehouse(spark, output_dir)
-    if output_dir is None:
+    if not classifier.is_trained(warehouse, MODEL):
         predict_lookup_failure(spark, data_dir, output_dir=warehouse.root)
     model, folder = classifier.load(warehouse, MODEL)
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")

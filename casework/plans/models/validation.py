@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casework.defaults import YEAR
 from casework.functions.rules import is_open
 from casework.functions.times import as_utc, instant
 from casework.operators.lineage import checkpointed
@@ -58,21 +59,26 @@ def predict_validation(
 
 
 def rank_open_requests(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = datetime(YEAR + 1, 1, 1),
 ) -> DataFrame:
     """Score the open requests with the saved model, to inspect the likeliest first.
 
-    Without an ``output_dir`` to take the model from, one is trained first.
+    Each request made by ``as_of`` gets the chance of a violation in the 30 days from then, going by
+    its property's record up to then. If the output folder holds no model, one is trained first.
     """
     warehouse = Warehouse(spark, output_dir)
-    if output_dir is None:
+    if not classifier.is_trained(warehouse, MODEL):
         predict_validation(spark, data_dir, output_dir=warehouse.root)
     model, _ = classifier.load(warehouse, MODEL)
     requests, cache, violations = read_state(spark, data_dir)
-    waiting = located(requests.where(is_open()).dropna(subset=REQUEST_TIME), cache)
-    histories = count_within(waiting, violations, HISTORY)
-    scored = classifier.with_probability(histories, _features(), model)
-    return scored.select(REQUEST_ID, ACCOUNT, REQUEST_TIME, "probability")
+    waiting = located(requests.where(is_open() & (F.col(REQUEST_TIME) <= instant(as_of))), cache)
+    now = waiting.withColumns({"made_at": F.col(REQUEST_TIME), REQUEST_TIME: instant(as_of)})
+    scored = classifier.with_probability(count_within(now, violations, HISTORY), _features(), model)
+    return scored.select(REQUEST_ID, ACCOUNT, F.col("made_at").alias(REQUEST_TIME), "probability")
 
 
 def _features() -> list[Column]:

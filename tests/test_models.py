@@ -1,6 +1,7 @@
 """Models must beat simple baselines on rows that they were not trained on."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -71,9 +72,16 @@ def test_predicting_validation(spark, city_dir, output_dir):
         scored = scored.merge(database.sql(RECENT_VIOLATIONS).df())
     assert roc_area(scored.probability, scored.label) > roc_area(scored.recent, scored.label)
 
-    ranked = rank_open_requests(spark, city_dir, output_dir=output_dir).toPandas()
-    both = ranked.merge(predicted, on=REQUEST_ID)
-    assert len(both) > 0 and np.allclose(both.probability_x, both.probability_y)
+    # Scored at the moment when it was made, a request gets the prediction made for it.
+    request = scored[scored.status == "Open"].iloc[0]
+    as_of = request[REQUEST_TIME].to_pydatetime()
+    ranked = rank_open_requests(spark, city_dir, output_dir=output_dir, as_of=as_of).toPandas()
+    probabilities = ranked.set_index(REQUEST_ID).probability
+    assert probabilities[request[REQUEST_ID]] == pytest.approx(request.probability)
+    waiting = known[known.status.isin(["Open", "open"]) & (known[REQUEST_TIME] <= as_of)]
+    assert sorted(ranked[REQUEST_ID]) == sorted(waiting[REQUEST_ID])
+    by_account = ranked.groupby(ACCOUNT).probability
+    assert by_account.size().max() > 1 and (by_account.nunique() == 1).all()
 
 
 def test_a_prediction_does_not_see_the_future(spark, tables):
@@ -116,11 +124,11 @@ def test_predicting_lookup_failure(spark, city_dir, output_dir):
 
 
 @pytest.mark.parametrize("job", [rank_open_requests, screen_pending_addresses])
-def test_scoring_trains_a_model_only_if_no_folder_is_named(spark, job, awkward_dir, output_dir):
-    probabilities = job(spark, awkward_dir).toPandas().probability
-    assert len(probabilities) > 0 and probabilities.between(0, 1).all()
-    with pytest.raises(FileNotFoundError, match="no trained"):
-        job(spark, awkward_dir, output_dir=output_dir)
+def test_scoring_trains_a_model_only_if_there_is_none(spark, job, awkward_dir, output_dir):
+    for _ in range(2):
+        probabilities = job(spark, awkward_dir, output_dir=output_dir).toPandas().probability
+        assert len(probabilities) > 0 and probabilities.between(0, 1).all()
+    assert len(list(Path(output_dir).glob("models/*/*"))) == 1
 
 
 def test_the_forecast_beats_recent_weekday_means(spark, city_dir):
@@ -148,6 +156,12 @@ def test_the_forecast_follows_a_trend_and_ignores_a_storm(spark, tables):
     assert [row[2] for row in rows] == pytest.approx([row[3] for row in rows], rel=0.02)
 
 
+def test_an_area_seen_only_in_spring_is_still_forecast(spark, tables):
+    feed = [(1, NEW_YEAR, "1", "", "", "2025-03-05", AGENCY, "", "00101")]
+    rows = rows_of(forecast_daily_requests(spark, tables(request_feed=feed)))
+    assert len(rows) == 28 and all(0 < forecast < 0.01 for _, _, forecast, _ in rows)
+
+
 def test_the_forecast_does_not_see_the_future(spark, tables):
     def forecast(*later):
         days = [("2025-10-28", None), ("2025-11-02T23:59:59", None), *later]
@@ -221,5 +235,19 @@ def test_only_addresses_beyond_other_remedies_are_linked(spark, tables):
     assert rows_of(link_unresolved_addresses(spark, data_dir).drop("confidence")) == [
         ("14 Mapletno St, by the gate", "008", True),
         ("?", None, False),
-        ("MAPLETON ST & FIR LN", "007", False),
+        ("MAPLETON ST & FIR LN", None, False),
     ]
+
+
+def test_numbered_streets_and_corners_stay_apart(spark):
+    streets = ["22ND", "5TH", "6TH"]
+    known = [(f"{n} N {street} ST", f"{n}/{street}") for n in (12, 14) for street in streets]
+    spellings = spark.createDataFrame([*known, ("5TH ST & FIR LN", "corner")], [ADDRESS, ACCOUNT])
+    expected = {
+        "12 N 5TH ST, by the gate": ("12/5TH", True),
+        "12 N 42ND ST, by the gate": (None, False),
+        "Fir Ln / 5th St": ("corner", True),
+        "5TH ST & YEW RD": (None, False),
+    }
+    links = link(spark.createDataFrame([(text,) for text in expected], [ADDRESS]), spellings)
+    assert {row[0]: row[1:] for row in rows_of(links.drop("confidence"))} == expected
