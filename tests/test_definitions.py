@@ -1,27 +1,30 @@
 """Every job that has a SQL definition must return exactly what the definition says."""
 
-import re
-
 import pytest
 
 from casework.catalog import JOBS
 from casework.definitions import sql_definition
+from casework.operators.lineage import written
 from tests.compare import assert_same, defined_result
+from tests.plans import UNSCALABLE, executed_plans
 
 DEFINED = [job for job in JOBS if sql_definition(job)]
 
-# Operators that test every pair of rows, or call Python for each row.
-UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
-
 
 @pytest.mark.parametrize("inputs", ["city_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", DEFINED, ids=lambda job: job.__name__)
 def test_job_matches_its_definition(spark, request, job, inputs):
     data_dir = request.getfixturevalue(inputs)
     expected = defined_result(job, data_dir)
-    result = job(spark, data_dir)
-    assert_same(result, expected)
-    assert not UNSCALABLE.search(result._jdf.queryExecution().sparkPlan().toString())
+    with executed_plans(spark) as plans:
+        assert_same(job(spark, data_dir), expected)
+    assert plans and not any(map(UNSCALABLE.search, plans))
+
+
+def test_a_plan_is_seen_although_its_job_returns_only_saved_rows(spark):
+    with executed_plans(spark) as plans:
+        written(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert any(map(UNSCALABLE.search, plans))
 
 
 def test_only_estimates_and_models_lack_a_definition():
