@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from casework.functions.rules import total
 from casework.operators.lineage import measured
+from casework.session import prefer
 
+SKEW_FACTOR_SETTING = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # A set of up to this size, some ten thousand values, can be written out in a filter.
 MAX_LISTED_BYTES = 640 * 1024
@@ -22,8 +24,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left
     turns that off. Comparing the first key as bytes gives the join a partitioning that no
     aggregate shares. A small ``lookup`` is still broadcast, by Spark's own size check.
 
+    The rows of a hot key compress so well that Spark's default skew factor of 5 underrates them, so
+    it is lowered to 2 in a session that has not set it.
+
     The result has the columns of ``rows``, then the other columns of ``lookup``.
     """
+    prefer(rows.sparkSession, SKEW_FACTOR_SETTING, 2)
     theirs = {key: f"_lookup_{key}" for key in keys}
     first, *others = keys
     condition = [_as_bytes(first) == _as_bytes(theirs[first])]

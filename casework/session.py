@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 # Settings that suit long runs. No job's result depends on them, and a cluster's own choice wins.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # The rows of a hot key compress so well that the default factor of 5 underrates them.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -25,13 +23,17 @@ def build_session(name: str) -> SparkSession:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    chosen = spark.sparkContext.getConf()
     for setting, value in PREFERRED_SETTINGS.items():
-        if not chosen.contains(setting):
-            spark.conf.set(setting, value)
+        prefer(spark, setting, value)
     return spark
 
 
+def prefer(spark: SparkSession, setting: str, value: object) -> None:
+    """Change a setting of the session for good, unless somebody has chosen a value for it."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""

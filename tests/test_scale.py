@@ -1,20 +1,24 @@
 """The properties of the plans that matter on a large cluster, checked on the plans that ran."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from casework.operators.joins import KeySet, lookup_join
+from casework.operators.joins import SKEW_FACTOR_SETTING, KeySet, lookup_join
 from casework.operators.lineage import CHECKPOINT_SETTING, shared_folder
 from casework.operators.timeline import count_later
+from casework.plans.addresses.cache import lookup_addresses
 from casework.plans.addresses.resolution import requests_per_address
 from casework.plans.quality.deliveries import reconcile_requests
 from casework.plans.reports.summary import request_summary
 from casework.plans.runs.end_to_end import run
 from casework.schemas import ACCOUNT, REQUEST_ID, REQUEST_TIME, VIOLATION_ID, VIOLATION_TIME
+from casework.sources import lookups
 from casework.sources.warehouse import Warehouse, read_state
+from tests.compare import assert_same, defined_result
 from tests.plans import executed_plans
 
 
@@ -98,6 +102,22 @@ def test_a_run_scans_each_feed_once_and_shuffles_no_body(spark, awkward_dir, set
     assert sum(bool(re.search(r"\) Exchange\s+Input .*_is_request", plan)) for plan in plans) == 1
 
 
+def test_lookups_for_too_many_addresses_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(lookups, "KeySet", partial(KeySet, max_bytes=0))
+    assert_same(lookup_addresses(spark, awkward_dir), defined_result(lookup_addresses, awkward_dir))
+
+
+def test_a_lookup_join_lowers_the_skew_factor_unless_it_was_chosen(spark, settings):
+    def factor_after_a_join() -> str:
+        lookup_join(spark.range(1), spark.range(1), "id")
+        return spark.conf.get(SKEW_FACTOR_SETTING)
+
+    with settings({SKEW_FACTOR_SETTING: "7"}):
+        assert factor_after_a_join() == "7"
+        spark.conf.unset(SKEW_FACTOR_SETTING)
+        assert factor_after_a_join() == "2"
+
+
 def test_scratch_and_default_output_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark)
     assert Warehouse(spark).root.startswith(shared_folder(spark))
