@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.tasks import ship_package, text_slices
+from casework.llm.tasks import prepare_workers, text_slices
 from casework.operators.versions import top_per_group
 
 UNDETERMINED = "und"
@@ -89,7 +89,7 @@ class LanguageModel:
         letter is ``und`` with score 0, as is every text if no language is known.
         """
         spark = SparkSession.active()
-        ship_package(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(LanguageModel(self.references))
 
         @F.arrow_udf("lang string, score double")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from casework.llm.bm25 import TERMS, Bm25, InvertedIndex, term_entries, terms_of
 from casework.llm.tasks import (
+    BATCH_BYTES,
     Batches,
     from_binary,
     map_batches,
@@ -36,7 +37,7 @@ _TOPICS = 4_096
 # What a document takes up besides its text, so that empty ones fill shards too.
 _ROW_BYTES = 256
 # Most work is done once per distinct word of a slice, so large slices pay.
-_SLICE_BYTES = 10 * 1024 * 1024
+_SLICE_BYTES = BATCH_BYTES
 
 _ENCODED_SCHEMA = "shard long, draw long, doc_id long, ids binary, entries binary"
 _PIECE_SCHEMA = (

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.tasks import Batches, map_batches, run_bounds, ship_package, text_slices
+from casework.llm.tasks import Batches, map_batches, prepare_workers, run_bounds, text_slices
 from casework.llm.words import as_bytes, split_words
 
 # The kinds of byte whose shares of a text are statistics.
@@ -57,7 +57,7 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """The chance that a text of any length is good; 0 if it is null or has no words."""
-        ship_package(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
@@ -77,7 +77,7 @@ def fit_quality(
     teach nothing. A repeated label counts once, and of contradicting ones 0 wins. Unless both
     classes have examples, every text with words gets the smoothed share of good ones, or 0.5.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("array<double>")
     def text_statistics(texts: pa.Array) -> pa.Array:

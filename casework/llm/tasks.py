@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,12 +19,22 @@ Batches = Iterator[pa.RecordBatch]
 
 # Arrays with an entry per word take many times the size of their text.
 SLICE_BYTES = 2 * 1024 * 1024
+# A batch is held several times over outside the heap, by the JVM and by Python.
+BATCH_BYTES = 5 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the Python workers with this package, and with small batches unless a size is set."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once, unless it already came as an archive."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
@@ -40,8 +51,17 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function that may use this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        # Workers outlive their tasks. With one allocator for Arrow and NumPy, what either frees
+        # serves both, and all of it can be handed back at the end.
+        pool = pa.system_memory_pool()
+        pa.set_memory_pool(pool)
+        yield from function(batches)
+        pool.release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(wraps(function)(run), schema)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
