@@ -85,4 +85,6 @@ class InvertedIndex:
         lists = self._lists[own][rows < 0]
         postings = ranges(self._starts[lists], self._lengths[lists])
         rare = np.bincount(self._owners[postings], self._weights[postings], self._size)
-        return rare + self._dense[rows[rows >= 0]].sum(axis=0)
+        is_asked = np.zeros(len(self._dense), np.float32)
+        is_asked[rows[rows >= 0]] = 1
+        return rare + is_asked @ self._dense
