@@ -165,7 +165,8 @@ def _cuts_passed(cuts: Column, count: int, falls: Mapping[str, bool]) -> Column:
         return cut.isNotNull() & (F.struct(*earlier) <= F.struct(*later))
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(has_passed(F.get(cuts, passed + stride - 1)), passed + stride).otherwise(passed)
+        further = passed + stride
+        return F.when(has_passed(F.get(cuts, further - 1)), further).otherwise(passed)
 
     strides = [1 << power for power in reversed(range(max(count, 1).bit_length()))]
     return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -104,7 +104,8 @@ class PagedEndpoint:
                 yield _as_deliveries(records, feed, agency)
                 continue
 
-            yield _as_deliveries(records.where(F.col("page_offset") < end.page_offset), feed, agency)
+            before_end = records.where(F.col("page_offset") < end.page_offset)
+            yield _as_deliveries(before_end, feed, agency)
             page = f"the page of {feed.name} at offset {end.page_offset}"
             if end.fault:
                 raise DownloadError(f"{page} is unfit: {end.fault}, status {end.http_status}")

@@ -138,7 +138,7 @@ def test_a_missing_column_fails_the_load(spark, tables):
 def test_a_later_file_without_a_column_stores_nothing(spark, tmp_path, output_dir, column):
     files = [tmp_path / "request_feed.parquet" / f"{number}.parquet" for number in range(2)]
     for file in files:
-        write_file(file, "request_feed", [(1, NEW_YEAR, file.stem, None, "A", "2025-06-01", AGENCY)])
+        write_file(file, "request_feed", [(1, NEW_YEAR, file.stem, None, "", "2025-06-01", AGENCY)])
     pq.write_table(pq.read_table(files[1]).drop_columns(column), files[1])
     with pytest.raises(SparkRuntimeException, match=f"lacks the column {column}"):
         load_requests(spark, str(tmp_path), output_dir=output_dir)

@@ -43,7 +43,7 @@ def test_a_request_is_validated_once_it_and_its_violation_are_both_known(spark,
             (2, weeks[2], "late", "Closed", "ELM", "2025-04-01", AGENCY),
             (3, weeks[3], "early", "Closed", "ELM", "2025-05-01", AGENCY),
         ],
-        violation_feed=[(1, weeks[0], 1, "007", "2025-05-01"), (2, weeks[1], 2, "007", "2025-05-02")],
+        violation_feed=[(n, weeks[n], n, "007", f"2025-05-0{n + 1}") for n in range(2)],
         address_cache=ELM,
     )
     counts = [row[1:] for row in rows_of(report_history(spark, data_dir))]
@@ -108,7 +108,7 @@ def test_the_flow_counts_only_entries_that_change_the_state(spark, tables):
         ("old", "Closed", "2025-01-05"),
     ]
     data_dir = tables(
-        service_requests=[("old", "", "", at("2024-12-31")), ("new", "", "", at("2025-01-02 09:00"))],
+        service_requests=[("old", "", "", at("2024-12-31")), ("new", "", "", at("2025-01-02 09"))],
         status_changes=[(n, name, status, at(t)) for n, (name, status, t) in enumerate(entries)],
     )
     days = rows_of(daily_case_flow(spark, data_dir))
