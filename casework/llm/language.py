@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm.tasks import prepare_workers, text_slices
+from casework.operators.lineage import written
 from casework.operators.versions import top_per_group
 
 UNDETERMINED = "und"
@@ -123,24 +124,24 @@ def fit_languages(
     as many documents, all chosen by hash. Languages share ``max_excerpts`` evenly if there are
     many, which bounds the model; more languages than that are an error.
     """
-    labelled = docs.where(F.col("lang").isNotNull())
-    languages = labelled.select("lang").distinct().count()
-    if languages > max_excerpts:
+    has_letter = F.col("text").rlike(r"\p{L}")
+    labelled = docs.select("doc_id", "lang", "text").where(F.isnotnull("lang") & has_letter)
+    sizes = written(labelled.groupBy("lang").count())
+    if (languages := sizes.count()) > max_excerpts:
         raise ValueError(f"{languages} languages cannot share {max_excerpts} excerpts")
     quota = min(excerpts_per_language, max_excerpts // max(languages, 1))
 
-    def sample(rows: DataFrame) -> DataFrame:
-        lettered = rows.where(F.col("text").rlike(r"\p{L}"))
-        first = top_per_group(lettered, ["lang"], [F.xxhash64("draw"), "text"], quota, "place")
-        return first.select("lang", "text").distinct()
+    def sample(rows: DataFrame, draw: Column) -> DataFrame:
+        return top_per_group(rows, ["lang"], [draw, "text"], quota, "place").select("lang", "text")
 
-    # Drawing by id keeps one much-copied text from taking a language's whole quota.
-    valid = F.make_valid_utf8("text").alias("text")
-    texts = sample(labelled.select("lang", valid, F.col("doc_id").alias("draw")))
+    # Thinning first spares a language's task the quota of every task that scans.
+    draw = F.xxhash64("doc_id", "text")
+    thinned = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(draw, "count") < 2 * quota)
+    texts = sample(thinned, draw).withColumn("text", F.make_valid_utf8("text"))
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{EXCERPT_CHARACTERS}}}"), 0)
-    excerpts = texts.select("lang", F.explode(pieces).alias("text")).distinct()
+    excerpts = texts.select("lang", F.explode(pieces).alias("text")).where(has_letter).distinct()
     chosen: dict[str, list[str]] = {}
-    for lang, excerpt in sorted(sample(excerpts.withColumn("draw", F.col("text"))).collect()):
+    for lang, excerpt in sorted(sample(excerpts, F.xxhash64("text")).collect()):
         chosen.setdefault(lang, []).append(excerpt)
     return LanguageModel({lang: normalized(" ".join(own)) for lang, own in chosen.items()})
 
