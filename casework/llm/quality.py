@@ -85,10 +85,10 @@ def fit_quality(
         return rows.cast(pa.list_(pa.float64()))
 
     known = labels.where(F.col("quality").isin(0, 1))
-    verdicts = known.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    classes = known.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     # Measuring before the join keeps the texts out of the shuffle.
     measured = docs.select("doc_id", text_statistics("text").alias("point"))
-    return _discriminant(_moments(measured.join(verdicts, "doc_id")), pooling, ridge)
+    return _discriminant(_moments(measured.join(classes, "doc_id")), pooling, ridge)
 
 
 def statistics(texts: pa.Array) -> np.ndarray:

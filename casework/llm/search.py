@@ -25,6 +25,7 @@ from casework.operators.versions import top_per_group
 _MAX_SQUARE = 2.0**62
 # Bounds are widened by this share of the squares involved, far more than rounding can move them.
 _SLACK = 1e-12
+_MAX_TASKS = 65_536
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -102,9 +103,9 @@ class PivotTable:
 
         def dealt(rows: DataFrame, shard: Column, block: Column):
             cells = rows.withColumn("shard", shard).withColumn("block", block)
-            # The work of a cell is far more than its bytes suggest, so each gets its own task.
             cells = cells.withColumn("cell", (F.col("shard") * blocks + F.col("block")).cast("int"))
-            return cells.repartitionById(shards * blocks, "cell").groupBy("cell")
+            # A cell is far more work than its bytes suggest, so Spark must not merge the tasks.
+            return cells.repartitionById(min(shards * blocks, _MAX_TASKS), "cell").groupBy("cell")
 
         hits = (
             dealt(self.rows, _one_of(shards), _each_of(blocks))

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from casework.operators.lineage import new_folder
+from casework.session import prefer
 from casework.sources.files import Files
 
 Batches = Iterator[pa.RecordBatch]
@@ -29,8 +30,7 @@ _supplied_applications: set[str] = set()
 
 def prepare_workers(spark: SparkSession) -> None:
     """Supply the Python workers with this package, and with small batches unless a size is set."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    prefer(spark, BATCH_BYTES_SETTING, BATCH_BYTES)
     _ship_package(spark)
 
 
