@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -12,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OBSERVATION_WAIT_SECONDS = 30.0
 
+# The folders made within the innermost ``scratch_scope``, if one is open.
+_scratch: ContextVar[list[str]] = ContextVar("scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -32,10 +37,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
+    """A ``new_folder`` that lasts as long as the enclosing ``scratch_scope``, if there is one."""
+    path = new_folder(spark, purpose)
+    _scratch.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints and scratch folders that a block made, when it ends or fails.
+
+    The block must write its results elsewhere, as DataFrames that read its scratch end with it.
+    """
+    made: list[str] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for path in made:
+            # A folder that stays behind only costs space, which is no reason to fail a job.
+            with suppress(Py4JError):
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now, so that every later use sees the same ones without redoing the work."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (made := _scratch.get(None)) is not None:
+        made.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
 
 
 class Tally:
@@ -81,6 +115,6 @@ def written(rows: DataFrame, *folders: str) -> DataFrame:
     without limit. A filter on the ``folders`` columns reads only its own part of the result.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = scratch_folder(spark)
     rows.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.operators.lineage import checkpointed
+from casework.operators.lineage import checkpointed, scratch_scope
 from casework.schemas import ARRIVAL
 from casework.session import changed_settings
 from casework.sources.feeds import Feed
@@ -87,13 +87,19 @@ def run_stream(
 ) -> None:
     """Pass each batch of new or updated rows to ``absorb``, going on from the saved progress.
 
-    The batch is saved first, or its files would be read and parsed again for every use. A stream
-    copies the session's settings when it starts, so ``settings`` apply to this stream alone.
+    The batch is saved first, or its files would be read and parsed again for every use. That copy
+    and all other scratch go when the batch ends, so an endless stream does not fill the disk. A
+    stream copies the session's settings when it starts, so ``settings`` apply to this one alone.
     """
+
+    def take(batch: DataFrame, _number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            absorb(checkpointed(batch))
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _number: absorb(checkpointed(batch)))
+        .foreachBatch(take)
         .option("checkpointLocation", warehouse.progress_path(name))
         .trigger(**trigger)
     )
