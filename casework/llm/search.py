@@ -5,27 +5,40 @@ difference between a query's and a vector's pivot distances is a lower bound on
 which with their lengths gives an upper bound on their inner product. Candidates are scored from the
 best bound down, until the next bound cannot reach the k-th score.
 
+The same bound saves shuffling. Vectors that lie close together form a region, and a query first
+meets one shard of its own. The k-th score there is a floor, and the query then visits only the
+regions whose range of pivot distances lets them reach it.
+
 Both the table and the queries may be of any size: a task meets one shard with one block of queries.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from casework.llm.rows import bounded_sample, one_per_id
-from casework.llm.tasks import Batches, map_batches, matrix_from_binary, matrix_to_binary
+from casework.llm.tasks import Batches, map_batches
 from casework.operators.lineage import written
 from casework.operators.versions import top_per_group
 
+# A summary of each region is sent to all tasks. Regions grow with the data, and have more shards.
+MAX_REGIONS = 512
+
 # Below this squared length, no inner product overflows 64 bits.
 _MAX_SQUARE = 2.0**62
+_NO_FLOOR = -(2**63)
 # Bounds are widened by this share of the squares involved, far more than rounding can move them.
 _SLACK = 1e-12
 _MAX_TASKS = 65_536
+_ROW_SCHEMA = "vec_id long, vector array<long>, distances array<double>, square double, region long"
+_ROUTED_SCHEMA = "vec_id long, vector array<long>, floor long, regions array<long>"
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -40,37 +53,58 @@ class Shard:
         self._squares = _widened_squares(vectors, distances)
         self.evaluated = 0
 
-    def best(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the top ``k``, but for the id ``skip``."""
+    def best(
+        self, query: np.ndarray, k: int, skip: int | None, floor: int = _NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the top ``k`` that reach the floor, but for the id ``skip``."""
         own = pivot_distances(query[None], self._pivots)
         apart = np.zeros(len(self._ids))
         for theirs, distance in zip(self._by_pivot, own[0], strict=True):
             np.maximum(apart, np.abs(theirs - distance), out=apart)
         bounds = (_widened_squares(query[None], own) + self._squares - apart**2) / 2
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self._ids[waiting] != skip]
+        waiting = np.flatnonzero((bounds >= floor) & (self._ids != skip))
+        waiting = waiting[np.argsort(-bounds[waiting])]
 
         ids = scores = np.empty(0, np.int64)
         step = 4 * k
-        while len(waiting) and (len(ids) < k or bounds[waiting[0]] >= scores[-1]):
+        while len(waiting) and bounds[waiting[0]] >= floor:
             rows, waiting = waiting[:step], waiting[step:]
             fresh = np.einsum("ij,j->i", self._vectors[rows], query)
             self.evaluated += len(rows)
-            contends = fresh >= (scores[-1] if len(ids) == k else fresh.min())
+            contends = fresh >= floor
             ids = np.concatenate([ids, self._ids[rows[contends]]])
             scores = np.concatenate([scores, fresh[contends]])
             top = np.lexsort((ids, -scores))[:k]
             ids, scores, step = ids[top], scores[top], min(2 * step, 2_048)
+            if len(ids) == k:
+                floor = scores[-1]
         return ids, scores
 
 
+class Regions(NamedTuple):
+    """Per region its centre, its size, its greatest squared length and its range for each pivot."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    squares: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def bounds(self, queries: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """The highest score that each query, with its pivot distances, can find in each region."""
+        apart = np.zeros((len(queries), len(self.sizes)))
+        for own, low, high in zip(distances.T[..., None], self.low.T, self.high.T, strict=True):
+            np.maximum(apart, np.maximum(low - own, own - high), out=apart)
+        return (_widened_squares(queries, distances)[:, None] + self.squares - apart**2) / 2
+
+
 @dataclass(frozen=True)
 class PivotTable:
-    """Saved ``rows`` of ``vec_id``, ``vector`` and ``distances``, their number, and the pivots."""
+    """The saved ``rows`` with their pivot ``distances`` and ``region``, and what those refer to."""
 
     rows: DataFrame
-    size: int
     pivots: np.ndarray
+    regions: Regions
 
     def search(
         self,
@@ -85,44 +119,71 @@ class PivotTable:
         Queries have the columns of the indexed vectors and follow the same rules. Returns
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
         """
-        pivots = self.pivots
-        queries = written(_resized(_usable(queries), pivots.shape[1]))
-        shards = max(ceil(self.size / shard_rows), 1)
-        blocks = max(ceil(queries.count() / block_rows), 1)
+        pivots, regions = self.pivots, self.regions
 
         def search_shard(table: pa.Table, asked: pa.Table) -> pa.Table:
             hits = [np.empty((3, 0), np.int64)]
             if len(table) and len(asked):
-                distances = matrix_from_binary(table["distances"].combine_chunks(), np.float64)
+                distances = _matrix(table, "distances")
                 shard = Shard(table["vec_id"].to_numpy(), _matrix(table), distances, pivots)
-                query_ids = asked["vec_id"].to_pylist()
-                for query_id, query in zip(query_ids, _matrix(asked), strict=True):
-                    ids, scores = shard.best(query, k, query_id if skip_own_id else None)
+                columns = asked["vec_id"].to_pylist(), _matrix(asked), asked["floor"].to_pylist()
+                for query_id, query, floor in zip(*columns, strict=True):
+                    ids, scores = shard.best(query, k, query_id if skip_own_id else None, floor)
                     hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
             return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
 
-        def dealt(rows: DataFrame, shard: Column, block: Column):
-            cells = rows.withColumn("shard", shard).withColumn("block", block)
-            cells = cells.withColumn("cell", (F.col("shard") * blocks + F.col("block")).cast("int"))
-            # A cell is far more work than its bytes suggest, so Spark must not merge the tasks.
-            return cells.repartitionById(min(shards * blocks, _MAX_TASKS), "cell").groupBy("cell")
-
-        hits = (
-            dealt(self.rows, _one_of(shards), _each_of(blocks))
-            .cogroup(dealt(queries, _each_of(shards), _one_of(blocks)))
+        meet = partial(self._meet, shard_rows=shard_rows, block_rows=block_rows)
+        queries = _resized(_usable(queries), pivots.shape[1])
+        queries = written(_measured(queries, pivots, regions.centres))
+        floors = (
+            meet(queries.withColumn("floor", F.lit(_NO_FLOOR)), every_shard=False)
             .applyInArrow(search_shard, _HIT_SCHEMA)
+            .groupBy(F.col("query_id").alias("vec_id"))
+            .agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
         )
+        routed = written(_routed(queries.join(floors, "vec_id", "left"), regions))
+        visits = routed.withColumn("region", F.explode("regions")).drop("regions")
+        hits = meet(visits, every_shard=True).applyInArrow(search_shard, _HIT_SCHEMA)
         best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", "score")
 
+    def _meet(
+        self, visits: DataFrame, every_shard: bool, shard_rows: int, block_rows: int
+    ) -> PandasCogroupedOps:
+        """Bring each visit together with one shard, or every shard, of its ``region``.
+
+        A region's rows are copied once for each block of its visitors, and not at all without any.
+        """
+        visitors = np.zeros_like(self.regions.sizes)
+        for region, count in visits.groupBy("region").count().collect():
+            visitors[region] = count
+        shards = np.maximum(np.ceil(self.regions.sizes / shard_rows), 1)
+        blocks = np.ceil(visitors / (1 if every_shard else shards) / block_rows)
+        cells = shards * blocks
+        tasks = int(np.clip(cells.sum(), 1, _MAX_TASKS))
+        n_shards, n_blocks, first = map(_of_region, (shards, blocks, np.cumsum(cells) - cells))
+
+        def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+            placed = rows.where(n_blocks > 0).withColumn("shard", shard).withColumn("block", block)
+            cell = (first + F.col("shard") * n_blocks + F.col("block")).cast("int")
+            # A cell is far more work than its bytes suggest, so Spark must not merge the tasks.
+            return placed.withColumn("cell", cell).repartitionById(tasks, "cell").groupBy("cell")
+
+        visited = _each_of(n_shards) if every_shard else _one_of(n_shards, "shard")
+        table = dealt(self.rows, _one_of(n_shards, "shard"), _each_of(n_blocks))
+        return table.cogroup(dealt(visits, visited, _one_of(n_blocks, "block")))
+
 
-def build_pivot_table(vectors: DataFrame, pivots: int = 32, sample_rows: int = 4_096) -> PivotTable:
+def build_pivot_table(
+    vectors: DataFrame, pivots: int = 32, sample_rows: int = 4_096, region_rows: int = 16_384
+) -> PivotTable:
     """Index all integer vectors (``vec_id``, ``vector``).
 
-    The pivots are spread out, farthest first, among at most ``sample_rows`` vectors; their choice
-    affects speed alone. Vectors that are null, empty or hold a null take no part, nor do those of
-    length 2**31 or more, whose scores could overflow. Shorter vectors are padded with zeros. Ids
-    follow ``one_per_id``.
+    The pivots are spread out, farthest first, among at most ``sample_rows`` vectors. That sample
+    also gives a region's centre for every ``region_rows`` vectors, up to ``MAX_REGIONS``. These
+    choices affect speed alone. Vectors that are null, empty or hold a null take no part, nor do
+    those of length 2**31 or more, whose scores could overflow. Shorter vectors are padded with
+    zeros. Ids follow ``one_per_id``.
     """
     usable = written(_usable(vectors))
     size, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -130,14 +191,9 @@ def build_pivot_table(vectors: DataFrame, pivots: int = 32, sample_rows: int = 4
     sample = bounded_sample(rows, "vec_id", sample_rows, size).toArrow()
     offered = _matrix(sample) if len(sample) else np.zeros((1, longest or 1))
     chosen = _farthest_first(offered, pivots)
-
-    def measure(batches: Batches) -> Batches:
-        for batch in batches:
-            distances = pivot_distances(_matrix(pa.table(batch)), chosen)
-            yield batch.append_column("distances", matrix_to_binary(distances))
-
-    table = map_batches(rows, measure, "vec_id long, vector array<long>, distances binary")
-    return PivotTable(written(table), size, chosen)
+    centres = offered[: min(ceil(size / region_rows) or 1, MAX_REGIONS)].astype(np.float64)
+    table = written(_measured(rows, chosen, centres))
+    return PivotTable(table, chosen, _summarized(table, centres, len(chosen)))
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -147,6 +203,56 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots])
 
 
+def _measured(rows: DataFrame, pivots: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Add each vector's pivot ``distances``, its ``square`` and its nearest centre's ``region``."""
+
+    def measure(batches: Batches) -> Batches:
+        for batch in batches:
+            vectors = _matrix(pa.table(batch))
+            distances = pivot_distances(vectors, pivots)
+            lists = pa.FixedSizeListArray.from_arrays(distances.ravel(), len(pivots))
+            remoteness = np.square(centres).sum(axis=1) - 2 * vectors @ centres.T
+            yield pa.record_batch(
+                {
+                    "vec_id": batch["vec_id"],
+                    "vector": batch["vector"],
+                    "distances": lists.cast(pa.list_(pa.float64())),
+                    "square": _widened_squares(vectors, distances),
+                    "region": remoteness.argmin(axis=1),
+                }
+            )
+
+    return map_batches(rows, measure, _ROW_SCHEMA)
+
+
+def _summarized(table: DataFrame, centres: np.ndarray, pivots: int) -> Regions:
+    def per_pivot(aggregate) -> Column:
+        return F.array(*(aggregate(F.get("distances", pivot)) for pivot in range(pivots)))
+
+    sizes, squares = np.zeros(len(centres), np.int64), np.full(len(centres), -np.inf)
+    low, high = np.zeros((2, len(centres), pivots))
+    facts = F.count("*"), F.max("square"), per_pivot(F.min), per_pivot(F.max)
+    for region, *found in table.groupBy("region").agg(*facts).collect():
+        sizes[region], squares[region], low[region], high[region] = found
+    return Regions(centres, sizes, squares, low, high)
+
+
+def _routed(queries: DataFrame, regions: Regions) -> DataFrame:
+    """List for each query the ``regions`` that may hold a score of at least its ``floor``."""
+
+    def route(batches: Batches) -> Batches:
+        for batch in batches:
+            table = pa.table(batch)
+            bounds = regions.bounds(_matrix(table), _matrix(table, "distances"))
+            reached = map(np.flatnonzero, bounds >= batch["floor"].to_numpy()[:, None])
+            listed = pa.array(reached, pa.list_(pa.int64()))
+            yield batch.drop_columns("distances").append_column("regions", listed)
+
+    floor = F.coalesce("floor", F.lit(_NO_FLOOR)).alias("floor")
+    asked = queries.select("vec_id", "vector", floor, "distances")
+    return map_batches(asked, route, _ROUTED_SCHEMA)
+
+
 def _widened_squares(vectors: np.ndarray, distances: np.ndarray) -> np.ndarray:
     squares = np.einsum("ij,ij->i", vectors, vectors)
     return squares + _SLACK * (squares + distances.max(axis=1) ** 2)
@@ -171,13 +277,17 @@ def _resized(rows: DataFrame, dimensions: int) -> DataFrame:
     return rows.withColumn("vector", F.slice(padded, 1, dimensions))
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+def _matrix(table: pa.Table, column: str = "vector") -> np.ndarray:
+    return table[column].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+
+
+def _of_region(numbers: np.ndarray) -> Column:
+    return F.get(F.lit(numbers.astype(np.int64)), F.col("region").cast("int"))
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), count)
+def _one_of(count: Column, purpose: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(purpose), "vec_id"), count)
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

@@ -67,14 +67,16 @@ def test_tiles_stay_small_when_points_coincide():
     assert (homes.sum(axis=0) == 1).all() and homes.sum(axis=1).max() <= 60
 
 
-def test_the_search_is_exact_across_shards_and_blocks(spark):
+@pytest.mark.parametrize("region_rows", [1_000, 20])
+def test_the_search_is_exact_across_regions_shards_and_blocks(spark, region_rows):
     chance = np.random.default_rng(4)
     matrix = chance.integers(-3, 4, (200, 5)) * chance.integers(1, 4, (200, 1))
     matrix = np.vstack([matrix, matrix[[7] * 100], np.zeros((2, 5), int), [[10**9, 0, 0, 0, 0]]])
     odd = [(-1, None), (-2, []), (-3, [1, None]), (-4, [2**40]), (None, [9]), (0, None)]
     rows = [*enumerate(matrix[:-1].tolist()), (302, [10**9]), (7, matrix[7].tolist()), *odd]
     vectors = table(spark, INTEGERS, rows)
-    found = build_pivot_table(vectors, pivots=6).search(vectors, 5, shard_rows=100, block_rows=160)
+    index = build_pivot_table(vectors, pivots=6, region_rows=region_rows)
+    found = index.search(vectors, 5, shard_rows=100, block_rows=160)
     expected = []
     for query, scores in enumerate((matrix @ matrix.T).tolist()):
         best = sorted((-score, n) for n, score in enumerate(scores) if n != query)[:5]
@@ -88,6 +90,22 @@ def test_fewer_candidates_than_asked_for(spark):
     assert rows_of(found) == [(1, 1, 1, 5), (1, 2, 2, -3)]
 
 
+def test_queries_skip_most_regions_of_clustered_vectors(spark):
+    chance = np.random.default_rng(6)
+    topics = chance.integers(-200, 200, (16, 64))
+    matrix = topics[chance.integers(16, size=1_600)] + chance.integers(-20, 20, (1_600, 64))
+    vectors = table(spark, INTEGERS, list(enumerate(matrix.tolist())))
+    index = build_pivot_table(vectors, region_rows=40)
+    found = index.search(vectors.where("vec_id < 100"), 5, skip_own_id=False)
+
+    queries = matrix[:100]
+    scores = queries @ matrix.T
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert [row[2] for row in rows_of(found)] == best.ravel().tolist()
+    bounds = index.regions.bounds(queries, pivot_distances(queries, index.pivots))
+    assert (bounds >= np.take_along_axis(scores, best[:, -1:], axis=1)).mean() < 0.25
+
+
 def test_pivots_eliminate_most_candidates_in_few_dimensions():
     matrix = np.random.default_rng(5).integers(-1_000, 1_000, (5_000, 4))
     pivots = matrix[:32]
