@@ -15,10 +15,10 @@ from pyspark.sql.types import ArrayType
 
 from casework.operators.lineage import checkpointed, measured
 
-# Pages that end within this many rows are found with a top-k, without sorting the table. One task
-# merges the tops of all others, so their number is limited too.
+# Pages that end within this many rows are found with a top-k. A fixed number of tasks merges the
+# tops of all others, so what reaches the last task does not grow with the table.
 MAX_TOP_ROWS = 20_000
-MAX_TOP_TASKS = 2_000
+MERGE_TASKS = 16
 
 # Slices reach the tasks by hash, so a task needs many small ones for the load to be even.
 _CUTS_PER_TASK = 16
@@ -118,11 +118,12 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 def page(rows: DataFrame, key: str, offset: int, limit: int, name: str) -> DataFrame:
     """The ``limit`` rows after the first ``offset`` by a unique key, with their places from 1."""
     end = offset + limit
+    tops = rows.sortWithinPartitions(key).where(_place_in_partition() < end)
     if end <= MAX_TOP_ROWS:
         place = F.row_number().over(Window.orderBy(key)).cast("bigint")
-        placed = rows.coalesce(MAX_TOP_TASKS).orderBy(key).limit(end).withColumn(name, place)
+        placed = tops.repartition(MERGE_TASKS, key).orderBy(key).limit(end).withColumn(name, place)
     else:
-        placed = numbered(rows, [key], name).withColumn(name, F.col(name) + 1)
+        placed = numbered(tops, [key], name).withColumn(name, F.col(name) + 1)
     return placed.where(F.col(name).between(offset + 1, end))
 
 
@@ -132,9 +133,12 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The cuts come from a sample and would differ if they were made again, so save the result.
     """
     tie_breaker = F.xxhash64(*rows.columns)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     in_order = rows.repartitionByRange(*order, tie_breaker).sortWithinPartitions(*order)
-    return in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
+    return in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: _place_in_partition()})
+
+
+def _place_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
 
 
 def _cuts(terms: DataFrame, in_order: list[Column], total: int) -> tuple[Counter[int], Column]:

@@ -58,6 +58,14 @@ def test_near_and_far_pages(skewed, monkeypatch, max_top_rows):
     assert rows_of(rows) == [(n, n + 1) for n in range(1490, 1500)]
 
 
+@pytest.mark.parametrize("max_top_rows", [10, 10_000])
+@pytest.mark.parametrize("tasks", [1, 20])
+def test_a_page_is_found_from_the_tops_of_unsorted_tasks(skewed, monkeypatch, max_top_rows, tasks):
+    monkeypatch.setattr(ordered, "MAX_TOP_ROWS", max_top_rows)
+    rows = page(skewed.repartition(tasks), "n", 10, 20, "place").select("n", "place")
+    assert rows_of(rows) == [(n, n + 1) for n in range(10, 30)]
+
+
 @pytest.mark.parametrize("max_bytes", [0, 10_000])
 def test_a_key_set_is_broadcast_only_when_small(skewed, settings, max_bytes):
     keys = KeySet(skewed.where("key IS NULL OR key < 'c'"), "key", max_bytes)
