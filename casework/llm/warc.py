@@ -4,6 +4,7 @@ Every record is its own Zstandard frame, so that it can be fetched alone. Such s
 poorly unless they share a dictionary, which is trained on the records and opens each archive.
 """
 
+import re
 from datetime import UTC, datetime
 from itertools import chain
 from math import ceil
@@ -142,6 +143,11 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return records.where("refers_to IS NULL").unionByName(filled, allowMissingColumns=True)
 
 
+def arrow_uri(location: str) -> str:
+    """A Hadoop location as Arrow wants it: escaped, and with its own name for S3."""
+    return quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@")
+
+
 def _responses(pages: DataFrame) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     record_id = _record_id("page_id")
@@ -192,5 +198,4 @@ def _train(samples: list[bytes], size: int) -> bytes:
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop writes it, which is not escaped."""
-    return FileSystem.from_uri(quote(location, safe="/:@"))
+    return FileSystem.from_uri(arrow_uri(location))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 import zstandard
 
-from casework.llm.warc import read_warc, resolve_revisits, write_warc
+from casework.llm.warc import arrow_uri, read_warc, resolve_revisits, write_warc
 from casework.llm.warc_format import DamagedArchive, decode_record, read_frames
 from tests.compare import rows_of
 from tests.llm.made_up import prose, table
@@ -88,3 +88,9 @@ def test_no_pages_and_folders_that_are_used_or_unfinished(spark, output_dir, tmp
         write_warc(table(spark, PAGES, []), output_dir, NOON)
     with pytest.raises(FileNotFoundError):
         read_warc(spark, str(tmp_path))
+
+
+def test_hadoop_locations_are_spelled_for_arrow():
+    # The bucket and the host are made up for the test.
+    assert arrow_uri("s3a://example/web crawl/100%") == "s3://example/web%20crawl/100%25"
+    assert arrow_uri("hdfs://example:8020/s3a:/pages") == "hdfs://example:8020/s3a:/pages"
