@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casework.llm.rows import one_per_id
 from casework.llm.sorted_runs import SortedRuns
 from casework.operators.joins import lookup_join
-from casework.operators.lineage import new_folder, written
+from casework.operators.lineage import scratch_folder, written
 
 _ENTRY_SCHEMA = "key binary, documents long, owner long"
 _KEY_BYTES = 16
@@ -111,7 +111,7 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule(), batches: int = 4)
     docs = _documents(docs)
     batch = F.pmod(F.xxhash64("doc_id"), batches)
     lines = written(hashed_lines(docs, rule).withColumn("batch", batch), "batch")
-    index = LineIndex(spark, new_folder(spark, "lines"), rule)
+    index = LineIndex(spark, scratch_folder(spark, "lines"), rule)
     for number in range(batches):
         index.add(str(number), lines.where(F.col("batch") == number))
     return index.clean(docs, lines)

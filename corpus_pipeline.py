@@ -19,7 +19,7 @@ from casework.llm.queries import (
     training_pieces,
 )
 from casework.llm.rows import one_per_id
-from casework.operators.lineage import new_folder
+from casework.operators.lineage import new_folder, scratch_scope
 from casework.sources.files import NumberedFolders
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -84,13 +84,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result and reading it for the next.
 
-    Run again with the same ``output_dir``, it goes on after the last stage that was finished.
+    Run again with the same ``output_dir``, it goes on after the last stage that was finished. A
+    stage's scratch is released once its result is written.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         attempts = NumberedFolders(spark, f"{output_dir}/{name}")
         if not attempts.finished():
-            attempts.write(stage(spark, docs, sf_dir).write, "rows")
+            with scratch_scope(spark):
+                attempts.write(stage(spark, docs, sf_dir).write, "rows")
         docs = spark.read.parquet(attempts.finished()[-1])
     return docs

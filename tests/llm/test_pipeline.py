@@ -8,6 +8,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import DOCUMENTS, edited, junk, prose, table
+from tests.test_recovery import losing_shuffles
+from tests.test_scratch import shared_entries
 
 FOOTER = "This footer stands at the end of many pages."
 CLEAN = range(120)
@@ -61,6 +63,23 @@ def test_a_second_run_repeats_no_finished_stage(spark, folder):
     assert pieces.count() == len(stage_rows(folder, "packing")) and set(folder.rglob("*")) == files
 
 
+def test_lost_shuffles_change_no_stage(spark, folder, tmp_path):
+    with losing_shuffles(spark) as recomputed:
+        corpus_pipeline.run(spark, str(folder), f"{tmp_path}/output")
+    assert recomputed
+
+    def documents(run: Path, name: str) -> Counter:
+        return Counter(tuple(row.values()) for row in stage_rows(run, name))
+
+    def tokens(run: Path) -> Counter:
+        pieces = stage_rows(run, "packing")
+        return Counter(piece["doc_id"] for piece in pieces for _ in range(piece["length"]))
+
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        assert documents(tmp_path, name) == documents(folder, name)
+    assert tokens(tmp_path) == tokens(folder)
+
+
 def test_each_stage_takes_odd_rows_by_itself(spark, folder):
     long = prose("long", 100_000)
     rows = [(901, None), (902, ""), (903, long), (903, long), (904, long), (None, "no id")]
@@ -79,5 +98,8 @@ def test_each_stage_takes_odd_rows_by_itself(spark, folder):
         assert Counter(found) == Counter(expected[name])
 
 
-def test_no_documents(spark, tmp_path):
+def test_no_documents_give_no_rows_and_leave_no_scratch(spark, tmp_path):
+    before = shared_entries(spark)
     assert corpus_pipeline.run(spark, write_input(spark, tmp_path, [], [])).collect() == []
+    (left,) = (path for path in shared_entries(spark) - before if path.is_dir())
+    assert left.name.startswith("corpus-")
