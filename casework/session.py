@@ -9,6 +9,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that must be in place when a session starts. No job's result depends on them.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints are written row by row with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # A run or a stream batch compiles more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile all of them again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 # Settings that suit long runs. No job's result depends on them, and a cluster's own choice wins.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,12 +29,7 @@ PREFERRED_SETTINGS = {
 
 def build_session(name: str) -> SparkSession:
     """A session without the web UI, in which Spark drops checkpoints that are no longer used."""
-    spark = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
     for setting, value in PREFERRED_SETTINGS.items():
         prefer(spark, setting, value)
     return spark
