@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.rules import has_account
 from casework.functions.times import DAY, period_number, shifted
-from casework.operators.joins import lookup_join
+from casework.operators.joins import KeySet, lookup_join
 from casework.operators.lineage import checkpointed
 from casework.operators.ordered import (
     Descending,
@@ -172,9 +172,11 @@ def later_pairs(requests: DataFrame, violations: DataFrame, block_size: int = 10
 
     Counted from the latest, a request is followed by exactly the first ``n`` violations of its
     account. It is joined to just the blocks that hold those, so the work is in proportion to the
-    result and a busy account spreads over as many join keys as it has blocks.
+    result and a busy account spreads over as many join keys as it has blocks. The violations of
+    accounts without a request never reach the timeline.
     """
-    timeline = _together(requests, _matchable(violations))
+    requests = checkpointed(requests)
+    timeline = _together(requests, KeySet(requests, ACCOUNT).keep(_matchable(violations)))
     later = F.col("_later")
     counts = {"_later": running_count(~F.col(_IS_REQUEST))}
     swept = checkpointed(sweep(timeline, [ACCOUNT], _latest_first(VIOLATION_ID), counts))

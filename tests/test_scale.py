@@ -3,13 +3,15 @@
 import re
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from casework.operators import timeline
 from casework.operators.joins import SKEW_FACTOR_SETTING, KeySet, lookup_join
 from casework.operators.lineage import CHECKPOINT_SETTING, shared_folder
-from casework.operators.timeline import count_later
+from casework.operators.timeline import count_later, later_pairs
 from casework.plans.addresses.cache import lookup_addresses
 from casework.plans.addresses.resolution import requests_per_address
 from casework.plans.quality.deliveries import reconcile_requests
@@ -65,6 +67,15 @@ def test_one_account_is_shared_evenly_among_tasks(spark, instants):
     assert max(rows_per_task) < 0.4 * size
 
 
+def test_pairs_sweep_only_the_accounts_that_have_requests(spark, monkeypatch):
+    rows = spark.range(1_000).withColumn(ACCOUNT, (F.col("id") % 100).cast("string"))
+    rows = rows.withColumn("time", F.timestamp_seconds("id"))
+    requests = rows.where("id IN (0, 99)").toDF(REQUEST_ID, ACCOUNT, REQUEST_TIME)
+    monkeypatch.setattr(timeline, "sweep", sweep := Mock(wraps=timeline.sweep))
+    assert later_pairs(requests, rows.toDF(VIOLATION_ID, ACCOUNT, VIOLATION_TIME)).count() == 18
+    assert sweep.call_args.args[0].count() == 2 + 20
+
+
 def test_versions_are_thinned_before_the_shuffle(spark, city_dir):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(reconcile_requests(spark, city_dir)))
 
