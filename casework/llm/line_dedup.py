@@ -6,7 +6,7 @@ with each run to shed the lines that are settled already, and adds the rest as a
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from casework.llm.rows import one_per_id
 from casework.llm.sorted_runs import SortedRuns
 from casework.operators.joins import lookup_join
 from casework.operators.lineage import scratch_folder, written
+from casework.sources.files import Note
 
 _ENTRY_SCHEMA = "key binary, documents long, owner long"
 _KEY_BYTES = 16
@@ -33,7 +34,11 @@ class LineRule:
 
 
 class LineIndex:
-    """The lines of all batches added to a folder so far. Always open it with the same rule."""
+    """The lines of all batches added to a folder so far.
+
+    Short lines are not recorded and settled ones are counted no further, so the folder serves only
+    the rule that it was first opened with. Any other is an error.
+    """
 
     def __init__(
         self,
@@ -43,6 +48,11 @@ class LineIndex:
         fan_out: int = 3,
         buckets: int | None = None,
     ) -> None:
+        note = Note(spark, f"{path}/rule.json")
+        if not (first := note.read()):
+            note.write(**asdict(rule))
+        elif LineRule(**first) != rule:
+            raise ValueError(f"{path} was built with {LineRule(**first)}, not {rule}")
         self.rule = rule
         self.runs = SortedRuns(spark, path, _ENTRY_SCHEMA, fan_out, buckets)
 

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pyarrow.dataset as ds
+import pytest
 
 from casework.llm.line_dedup import LineIndex, LineRule, dedup_lines, hashed_lines
 from tests.compare import rows_of
@@ -84,3 +85,10 @@ def test_runs_are_sorted_compacted_and_joined_without_a_shuffle(spark, output_di
     for part in merged.get_fragments():
         keys = part.to_table()["key"].to_pylist()
         assert keys == sorted(keys)
+
+
+def test_an_index_refuses_another_rule(spark, output_dir):
+    for _ in range(2):
+        LineIndex(spark, output_dir, LineRule(min_documents=5))
+    with pytest.raises(ValueError, match="min_documents=5"):
+        LineIndex(spark, output_dir, LineRule(min_documents=10))
