@@ -7,6 +7,7 @@ whole, nulls in ``lang``, ``source`` and ``n_chars`` pass through, and no docume
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
 from casework.llm.line_dedup import dedup_lines
 from casework.llm.minhash import near_duplicates
@@ -84,15 +85,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result and reading it for the next.
 
-    Run again with the same ``output_dir``, it goes on after the last stage that was finished. A
-    stage's scratch is released once its result is written.
+    Run again with the same ``output_dir``, it skips the stages whose last result came from input
+    files of the same paths, so a stopped run goes on and added files are not missed. A stage's
+    scratch is released once its result is written.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    label_files = read_table(spark, sf_dir, "labels").inputFiles()
     for name, stage in STAGES:
         attempts = NumberedFolders(spark, f"{output_dir}/{name}")
-        if not attempts.finished():
+        origin = xxh3_64_hexdigest("\n".join(sorted(docs.inputFiles() + label_files)).encode())
+        if not any(last.endswith(origin) for last in attempts.finished()[-1:]):
             with scratch_scope(spark):
-                attempts.write(stage(spark, docs, sf_dir).write, "rows")
+                attempts.write(stage(spark, docs, sf_dir).write, origin)
         docs = spark.read.parquet(attempts.finished()[-1])
     return docs

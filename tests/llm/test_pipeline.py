@@ -63,6 +63,15 @@ def test_a_second_run_repeats_no_finished_stage(spark, folder):
     assert pieces.count() == len(stage_rows(folder, "packing")) and set(folder.rglob("*")) == files
 
 
+def test_an_added_file_reaches_every_stage_of_a_second_run(spark, tmp_path, monkeypatch):
+    stages = [(name, lambda spark, docs, sf_dir: docs) for name in ("first", "second")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    data_dir = write_input(spark, tmp_path, [(1, "old")], [])
+    assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/output").count() == 1
+    table(spark, DOCUMENTS, [(2, "new")]).write.parquet(f"{data_dir}/documents.parquet", "append")
+    assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/output").count() == 2
+
+
 def test_lost_shuffles_change_no_stage(spark, folder, tmp_path):
     with losing_shuffles(spark) as recomputed:
         corpus_pipeline.run(spark, str(folder), f"{tmp_path}/output")
