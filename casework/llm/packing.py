@@ -7,6 +7,7 @@ document and its best unused neighbours. What does not fit seeds the next window
 last window needs padding.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +77,10 @@ def pack_documents(
     ``ids`` as little-endian unsigned 32-bit integers. Equal scores go by a hash of the row.
 
     Every row is packed, also if its id is null or repeated, since a mix repeats documents on
-    purpose; ``copy_id`` tells the rows apart. A document joins a copy of itself in a sequence only
-    when its shard has nothing else left. If documents have a ``position`` in a curriculum, from 0
-    to 1, sequence ids follow it, to within a shard or one of ``PHASES`` steps.
+    purpose; ``copy_id`` tells the rows apart, and many repeats spread over many shards. A document
+    joins a copy of itself in a sequence only when its shard has nothing else left. If documents
+    have a ``position`` in a curriculum, from 0 to 1, sequence ids follow it, to within a shard or
+    one of ``PHASES`` steps.
     """
     phase = F.floor(F.zeroifnull(F.lit(0) if position is None else position) * PHASES)
     rows = docs.select(
@@ -90,14 +93,16 @@ def pack_documents(
     plan = docs.sparkSession.sparkContext.broadcast(_Plan(corpus, shelf_starts, tokenizer))
 
     def encode(batches: Batches) -> Batches:
+        seen: Counter[int] = Counter()
         for batch in small_batches(batches, _SLICE_BYTES):
+            draws = _salt_repeats(batch["draw"].to_numpy(), seen)
             words = split_words(batch["text"])
             entries, bounds = term_entries(words)
             shelves = _shelves(batch, entries, bounds)
             start, end = plan.value.shelf_starts[shelves], plan.value.shelf_starts[shelves + 1]
             yield pa.record_batch(
                 {
-                    "shard": (start + batch["draw"].to_numpy() % (end - start)) // shard_bytes,
+                    "shard": (start + draws % (end - start)) // shard_bytes,
                     "draw": batch["draw"],
                     "doc_id": batch["doc_id"],
                     "ids": to_binary(*plan.value.encoder.encode(batch["text"], words)),
@@ -106,7 +111,7 @@ def pack_documents(
             )
 
     def pack(batches: Batches) -> Batches:
-        # Only rows alike in id and text can overfill a shard. It is then packed in parts.
+        # A row that very many tasks hold can overfill its shard, which is then packed in parts.
         shard, used = None, 0
         for part in sorted_groups(batches, ["shard"], max_bytes=8 * shard_bytes):
             if shard != (shard := part["shard"][0].as_py()):
@@ -150,6 +155,20 @@ def _shelves(batch: pa.RecordBatch, entries: np.ndarray, bounds: np.ndarray) ->
     return batch["phase"].to_numpy() * _TOPICS + least_terms % _TOPICS
 
 
+def _salt_repeats(draws: np.ndarray, seen: Counter[int]) -> np.ndarray:
+    """Give a new draw to each row that is like one that this task has ``seen``.
+
+    Such rows are interchangeable, so a retry sends each shard the same rows in whatever order it
+    reads them.
+    """
+    task, salted = TaskContext.get().partitionId(), draws.copy()
+    for row, draw in enumerate(draws.tolist()):
+        if repeats := seen[draw]:
+            salted[row] = hash((draw, task, repeats))
+        seen[draw] = repeats + 1
+    return salted
+
+
 def _pack_shard(
     shard: pa.RecordBatch, corpus: Bm25, window: int, end_id: int, first_id: int
 ) -> pa.RecordBatch:

@@ -116,3 +116,11 @@ def test_windows_are_filled_with_neighbours_but_not_with_copies():
     windows = np.array([document for document, _, _ in pieces]).reshape(10, 4)
     assert sorted(windows.ravel()) == list(range(40))
     assert all(len(set(own % 5)) == 1 and len(set(own % 20)) == 4 for own in windows)
+
+
+def test_a_row_repeated_throughout_the_table_is_spread_over_the_shards(spark):
+    docs = table(spark, TEXTS, [(7, "the same row")] * 3_000 + [(None, None)] * 3_000)
+    pieces = pack_documents(docs, tokenizer_path(), END, window=64, shard_bytes=30_000)
+    shards = pieces.where("start = 0").groupBy(F.shiftright("sequence_id", 32)).count()
+    sizes = [size for _, size in shards.collect()]
+    assert sum(sizes) == 6_000 and max(sizes) < 200
