@@ -1,6 +1,7 @@
 """The properties of the plans that matter on a large cluster, checked on the plans that ran."""
 
 import re
+from collections import Counter
 from functools import partial
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -8,9 +9,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from casework.operators import timeline
+from casework.operators import ordered, timeline
 from casework.operators.joins import SKEW_FACTOR_SETTING, KeySet, lookup_join
 from casework.operators.lineage import CHECKPOINT_SETTING, shared_folder
+from casework.operators.ordered import running_sum
 from casework.operators.timeline import count_later, later_pairs
 from casework.plans.addresses.cache import lookup_addresses
 from casework.plans.addresses.resolution import requests_per_address
@@ -21,7 +23,7 @@ from casework.schemas import ACCOUNT, REQUEST_ID, REQUEST_TIME, VIOLATION_ID, VI
 from casework.sources import lookups
 from casework.sources.warehouse import Warehouse, read_state
 from tests.compare import assert_same, defined_result
-from tests.plans import executed_plans
+from tests.plans import UNSCALABLE, executed_plans
 
 
 def final_plan(rows) -> str:
@@ -67,6 +69,33 @@ def test_one_account_is_shared_evenly_among_tasks(spark, instants):
     assert max(rows_per_task) < 0.4 * size
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_the_plan_of_a_sweep_does_not_grow_with_the_number_of_tasks(spark, settings, keys):
+    rows = spark.range(5_000).withColumn("key", F.col("id") % 3)
+
+    def plans_with(tasks: int) -> str:
+        with settings({"spark.sql.shuffle.partitions": tasks}), executed_plans(spark) as plans:
+            ordered.sweep(rows, keys, ["id"], {"sum": running_sum("id")}).collect()
+        return "".join(plans)
+
+    few, many = plans_with(16), plans_with(128)
+    assert len(many) < 1.2 * len(few)
+    assert not UNSCALABLE.search(many)
+
+
+def test_thousands_of_cuts_share_one_key_evenly_and_keep_its_order(spark, settings):
+    size, tasks = 60_000, 300
+    wide_cluster = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(wide_cluster):
+        swept = ordered.sweep(spark.range(size), [], ["id"], {"before": running_sum(F.lit(1))})
+        found = swept.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.before) for row in found) == [(n, n) for n in range(size)]
+    assert max(Counter(row.task for row in found).values()) < 3 * size / tasks
+
+
 def test_pairs_sweep_only_the_accounts_that_have_requests(spark, monkeypatch):
     rows = spark.range(1_000).withColumn(ACCOUNT, (F.col("id") % 100).cast("string"))
     rows = rows.withColumn("time", F.timestamp_seconds("id"))
