violation_counts_by_horizon: expand rows after the shuffle

Symptom: The job shuffled 153 MB for 30 MB of input, 119 MB of it for the timeline.
Evidence: Each case was copied for six span edges and given sort columns and a hash before the shuffle, which then carried 3.39 million rows.
Fix: sweep derives copies, sort terms and the hash after the shuffle, and sizes its tasks by the rows they sort. Only busy accounts are copied first, and their slices are found once and saved.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 654 -> 548 s, shuffle 1.54 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 45 -> 37 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2919 -> 1689 s, shuffle 9.21 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 149 -> 124 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1314 -> 897 s, shuffle 1.76 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 119 -> 115 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -8,12 +8,14 @@ worked on by itself, and what the earlier slices hand over is added afterwards.
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from casework.functions.rules import total
 from casework.operators.lineage import checkpointed, measured
 
 # Pages that end within this many rows are found with a top-k. A fixed number of tasks merges the
@@ -27,12 +29,16 @@ _CUTS_PER_TASK = 16
 _MIN_CUTS = 3
 # Each level of the search tree over a key's cuts settles this many bits of a row's slice.
 _BITS_PER_LEVEL = 6
+# So many rows take about a megabyte, the size below which Spark would merge tasks.
+_MIN_ROWS_PER_TASK = 25_000
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MERGING_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 _KEY = "_key"
 _TIE = "_tie"
 _SLICE = "_slice"
 _NODE = "_node"
-_BUSY = "_busy"
 _PLACE = "_place"
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
@@ -57,6 +63,14 @@ class Running:
     merge: Callable[[Column, Column], Column]
 
 
+@dataclass(frozen=True)
+class Copies:
+    """Makes a row count once for each element of the array ``values``, which it has as ``name``."""
+
+    name: str
+    values: Column
+
+
 def running_sum(value: Column | str) -> Running:
     """The sum over the earlier rows, 0 if there are none."""
     return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
@@ -82,34 +96,54 @@ def sweep(
     keys: Sequence[str],
     order: Sequence[Column | str | Descending],
     *steps: Mapping[str, Running],
+    copies: Copies | None = None,
 ) -> DataFrame:
     """Give each row aggregates of the rows that come before it among those with its keys.
 
     Each step maps new column names to aggregates, and may use the columns of the steps before it.
-    Rows that tie in ``order`` follow each other by their hash. The rows are shuffled once.
+    Rows that tie in ``order`` follow each other by their hash.
+
+    The rows are shuffled once, and what can be derived from them is derived after that: the terms
+    of the order, the hash and any ``copies``. Only a busy key is copied first, since the copies of
+    one of its rows may fall into different slices.
     """
-    # The first slice is saved with the rows, since Spark makes no hash join on a constant.
-    saved, totals = measured(rows.withColumn(_SLICE, F.lit(0)), rows=F.count("*"))
+
+    def copied(part: DataFrame) -> DataFrame:
+        return part.withColumn(copies.name, F.explode(copies.values)) if copies else part
+
+    columns = copied(rows).columns
     terms = {_KEY: _key_hash(keys)}
     terms |= {f"_order_{place}": term for place, term in enumerate(order)}
-    terms[_TIE] = F.xxhash64(*rows.columns)
+    terms[_TIE] = F.xxhash64(*columns)
     falls = {name: isinstance(term, Descending) for name, term in terms.items()}
     values = [term.value if falls[name] else term for name, term in terms.items()]
-    ranked = saved.select("*", *values).toDF(*saved.columns, *terms)
     in_order = [F.desc_nulls_first(name) if falls[name] else F.asc(name) for name in terms]
 
-    cuts = _cuts(ranked.select(*terms), in_order, totals["rows"])
-    result = _with_slices(ranked, cuts, falls)
-    crossing = result.where(_BUSY)
+    def ranked(part: DataFrame) -> DataFrame:
+        return part.select("*", *values).toDF(*part.columns, *terms)
+
+    size = total(F.array_size(copies.values)) if copies else F.count("*")
+    # The first slice is saved with the rows, since Spark makes no hash join on a constant.
+    saved, totals = measured(rows.withColumn(_SLICE, F.lit(0)), rows=size)
+    all_ranked = ranked(copied(saved))
+    cuts = _cuts(all_ranked.select(*terms), in_order, totals["rows"])
+    tasks = _task_count(rows.sparkSession, totals["rows"])
+
+    group = keys or [_SLICE]
+    whole = ranked(copied(_uncut(saved, keys, cuts).repartition(tasks, *group)))
     for step in steps:
-        result = _within_slices(result, keys, in_order[1:], step)
-        if cuts:
-            carry = _carry(crossing, keys, step)
-            result = _plus_carry(result, carry, keys, step)
-            if step is not steps[-1]:
-                crossing = _within_slices(crossing, keys, in_order[1:], step)
-                crossing = _plus_carry(crossing, carry, keys, step)
-    return result.drop(_SLICE, _BUSY, *terms)
+        whole = _within_groups(whole, group, in_order[1:], step)
+    parts = [whole]
+
+    if cuts:
+        crossing = checkpointed(_with_slices(all_ranked, cuts, falls).drop(*terms))
+        busy_tasks = min(tasks, sum(map(len, cuts.values())) // _CUTS_PER_TASK + 1)
+        busy = ranked(crossing.repartition(busy_tasks, *keys, _SLICE))
+        for step in steps:
+            within = _within_groups(busy, [*keys, _SLICE], in_order[1:], step)
+            busy = crossing = _plus_carry(within, _carry(crossing, keys, step), keys, step)
+        parts.append(busy)
+    return reduce(DataFrame.unionByName, (part.drop(_SLICE, *terms) for part in parts))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -145,41 +179,59 @@ def _place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
 
 
-def _cuts(terms: DataFrame, in_order: list[Column], total: int) -> dict[int, list[str]]:
+def _task_count(spark: SparkSession, size: int) -> int:
+    """How many tasks sweep so many rows: the session's shuffle partitions, or fewer for few rows.
+
+    Adaptive execution would merge tasks by the bytes that they fetch, and so overfill them, since
+    the rows widen and multiply between the shuffle and the sort.
+    """
+    most = int(spark.conf.get(_PARTITIONS_SETTING))
+    may_merge = spark.conf.get(_MERGING_SETTING).lower() == "true"
+    return min(most, size // _MIN_ROWS_PER_TASK + 1) if may_merge else most
+
+
+def _cuts(terms: DataFrame, in_order: list[Column], size: int) -> dict[int, list[str]]:
     """For each busy key's hash, its sorted cuts as JSON.
 
     Their number follows that of the tasks, whatever the size of the data. They can therefore be
     collected, and the carries of the slices between them broadcast.
     """
-    wanted = _CUTS_PER_TASK * int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = terms.where(F.pmod(_TIE, max(total, 1)) < wanted).orderBy(*in_order).limit(2 * wanted)
+    wanted = _CUTS_PER_TASK * int(terms.sparkSession.conf.get(_PARTITIONS_SETTING))
+    sample = terms.where(F.pmod(_TIE, max(size, 1)) < wanted).orderBy(*in_order).limit(2 * wanted)
     cuts = defaultdict(list)
     for key, cut in sample.select(_KEY, F.to_json(F.struct("*"), _EXACT_JSON)).collect():
         cuts[key].append(cut)
     return {key: own for key, own in cuts.items() if len(own) >= _MIN_CUTS}
 
 
+def _uncut(rows: DataFrame, keys: Sequence[str], cuts: Mapping[int, list[str]]) -> DataFrame:
+    """The rows of the keys that stay whole."""
+    if not cuts:
+        return rows
+    busy = rows.sparkSession.createDataFrame(pa.table({_KEY: list(cuts), _SLICE: [0] * len(cuts)}))
+    hashed = rows.withColumn(_KEY, _key_hash(keys))
+    return hashed.join(F.broadcast(busy), [_KEY, _SLICE], "left_anti").select(*rows.columns)
+
+
 def _with_slices(
     rows: DataFrame, cuts: Mapping[int, list[str]], falls: Mapping[str, bool]
 ) -> DataFrame:
-    """Move each row on by a slice for each cut of its key that it has passed, and mark busy keys.
+    """The rows of the busy keys, each moved on by a slice for each cut that it has passed.
 
     The cuts are broadcast as tables. As a constant they would be repeated in every task and every
     description of the plan, which fills the heap once there are a few hundred tasks. Each table is
     one level of a search tree, so that a row is joined to a few cuts and not to all of its key's.
     """
     kind = ArrayType(rows.select(*falls).schema)
-    is_busy = F.isnotnull(_NODE)
-    passed = F.when(is_busy, _cuts_passed(F.col(_NODE), falls)).otherwise(0)
-    most = max(map(len, cuts.values()), default=0)
-    rows = rows.withColumn(_BUSY, F.lit(False))
+    passed = _cuts_passed(F.col(_NODE), falls)
+    most = max(map(len, cuts.values()))
     for power in reversed(range(0, most.bit_length(), _BITS_PER_LEVEL)):
         stride = 1 << power
         level = rows.sparkSession.createDataFrame(_tree_level(cuts, stride))
         level = level.withColumn(_NODE, F.from_json(_NODE, kind, _EXACT_JSON))
         rows = (
-            rows.join(F.broadcast(level), [_KEY, _SLICE], "left")
-            .withColumns({_SLICE: F.col(_SLICE) + stride * passed, _BUSY: is_busy})
+            rows.join(F.broadcast(level), [_KEY, _SLICE])
+            .withColumn(_SLICE, F.col(_SLICE) + stride * passed)
             .drop(_NODE)
         )
     return rows
@@ -220,10 +272,10 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _within_slices(
-    rows: DataFrame, keys: Sequence[str], order: list[Column], step: Mapping[str, Running]
+def _within_groups(
+    rows: DataFrame, group: Sequence[str], order: list[Column], step: Mapping[str, Running]
 ) -> DataFrame:
-    earlier = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(*_ALL_BEFORE)
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(*_ALL_BEFORE)
 
     def within(run: Running) -> Column:
         # Merging with nothing gives a first row the value that stands for no rows.

@@ -21,6 +21,7 @@ from casework.functions.times import DAY, period_number, shifted
 from casework.operators.joins import KeySet, lookup_join
 from casework.operators.lineage import checkpointed
 from casework.operators.ordered import (
+    Copies,
     Descending,
     Running,
     running_count,
@@ -32,6 +33,7 @@ from casework.operators.ordered import (
 from casework.schemas import ACCOUNT, REQUEST_ID, REQUEST_TIME, VIOLATION_ID, VIOLATION_TIME
 
 _IS_REQUEST = "_is_request"
+_EDGE = "_edge"
 
 
 @dataclass(frozen=True)
@@ -101,14 +103,23 @@ def look_ahead(
     violations: DataFrame,
     aggregates: Mapping[str, Running],
     keys: Sequence[str] = (ACCOUNT,),
+    edges: Sequence[int] = (),
 ) -> DataFrame:
     """Add to every request aggregates of the violations that follow it.
 
     Apart from the keys, the two tables must not share a column name. The time columns may be of
     any one type that sorts.
+
+    With ``edges`` they must be instants. A violation is then taken once per edge, as if it were so
+    many microseconds earlier, and has that edge in the column ``_edge``, where requests have null.
     """
     timeline = _together(requests, _matchable(violations, keys[0]))
-    swept = sweep(timeline, keys, _latest_first(), aggregates)
+    order, copies = _latest_first(), None
+    if edges:
+        order = _latest_first(violation_time=shifted(VIOLATION_TIME, -F.col(_EDGE)))
+        own_edges = F.when(F.col(_IS_REQUEST), F.lit([None])).otherwise(F.lit(list(edges)))
+        copies = Copies(_EDGE, own_edges)
+    swept = sweep(timeline, keys, order, aggregates, copies=copies)
     return swept.where(_IS_REQUEST).select(*requests.columns, *aggregates)
 
 
@@ -152,19 +163,15 @@ def count_within(
     timeline once per such edge, moved back by that much, so one sweep serves all spans.
     """
     edges = sorted({edge for span in spans.values() for edge in (span.start, span.end)})
-    edge = F.col("_edge")
-    moved_cases = (
-        by_case(violations)
-        .agg(F.count("*").alias("_records"))
-        .withColumn("_edge", F.explode(F.lit(edges)))
-        .withColumn(VIOLATION_TIME, shifted(VIOLATION_TIME, -edge))
-    )
+    edge = F.col(_EDGE)
+    cases = by_case(violations).agg(F.count("*").alias("_records"))
 
     def inside(span: Span) -> Running:
         weight = F.lit(1) if span.cases else F.col("_records")
         return running_sum(F.when(edge == span.start, weight).when(edge == span.end, -weight))
 
-    return look_ahead(requests, moved_cases, {name: inside(span) for name, span in spans.items()})
+    counts = {name: inside(span) for name, span in spans.items()}
+    return look_ahead(requests, cases, counts, edges=edges)
 
 
 def later_pairs(requests: DataFrame, violations: DataFrame, block_size: int = 1024) -> DataFrame:
@@ -236,9 +243,11 @@ def _together(requests: DataFrame, violations: DataFrame) -> DataFrame:
     )
 
 
-def _latest_first(*ties: str) -> list[Descending | str]:
+def _latest_first(
+    *ties: str, violation_time: Column | str = VIOLATION_TIME
+) -> list[Descending | str]:
     """The order in which a request comes after just the violations that follow it in time."""
-    return [Descending(F.coalesce(REQUEST_TIME, VIOLATION_TIME)), Descending(_IS_REQUEST), *ties]
+    return [Descending(F.coalesce(REQUEST_TIME, violation_time)), Descending(_IS_REQUEST), *ties]
 
 
 def _earliest_first(*ties: str) -> list[Column | str]:

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +19,18 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in executions]
 
 
-@contextmanager
-def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the ``with`` block, has the rows that each Parquet scan in it read."""
+    return _metric_values(spark, "Scan parquet", "number of output rows")
+
+
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that, after the ``with`` block, has the rows that each shuffle in it wrote."""
+    return _metric_values(spark, "Exchange", "shuffle records written")
+
+
+@contextmanager
+def _metric_values(spark: SparkSession, operator: str, name: str) -> Iterator[list[int]]:
     counts: list[int] = []
     with _executions(spark) as executions:
         yield counts
@@ -29,8 +38,8 @@ def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
     for number in (execution.executionId() for execution in executions):
         values = store.executionMetrics(number).mkString("|")
         for node in as_list(store.planGraph(number).allNodes()):
-            for metric in as_list(node.metrics()) if node.name().startswith("Scan parquet") else []:
-                if metric.name() == "number of output rows":
+            for metric in as_list(node.metrics()) if node.name().startswith(operator) else []:
+                if metric.name() == name:
                     found = re.findall(rf"\b{metric.accumulatorId()} -> ([\d,]+)", values)
                     counts += [int(digits.replace(",", "")) for digits in found]
 
