match_one_to_one: pair whole accounts where they are swept

Symptom: The job shuffled 71 MB for 30 MB of input (112 MB while sweeps still shuffled their sort terms).
Evidence: Pairing by account and turn shuffled 469,000 rows (19 MB) again, although all but the busy accounts already lay whole in one task.
Fix: sweep takes follow-up work per key and applies it to whole and to busy keys apart, so one_to_one shuffles only the busy accounts a second time.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 526 -> 410 s, shuffle 1.10 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 386 -> 147 MB; at 6 GB of input CPU 1664 -> 1178 s, shuffle 6.62 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 78 -> 71 s, peak JVM execution memory of a task 503 -> 438 MB; with hot keys, at 1 GB of input CPU 579 -> 517 s, shuffle 1.15 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 386 -> 141 MB.

@@ -97,6 +97,7 @@ def sweep(
     order: Sequence[Column | str | Descending],
     *steps: Mapping[str, Running],
     copies: Copies | None = None,
+    per_key: Callable[[DataFrame], DataFrame] = lambda swept: swept,
 ) -> DataFrame:
     """Give each row aggregates of the rows that come before it among those with its keys.
 
@@ -106,6 +107,9 @@ def sweep(
     The rows are shuffled once, and what can be derived from them is derived after that: the terms
     of the order, the hash and any ``copies``. Only a busy key is copied first, since the copies of
     one of its rows may fall into different slices.
+
+    ``per_key`` is further work on the result that never combines rows of different keys. It is done
+    apart for the busy keys, so that it can group the others by their keys without a new shuffle.
     """
 
     def copied(part: DataFrame) -> DataFrame:
@@ -143,7 +147,7 @@ def sweep(
             within = _within_groups(busy, [*keys, _SLICE], in_order[1:], step)
             busy = crossing = _plus_carry(within, _carry(crossing, keys, step), keys, step)
         parts.append(busy)
-    return reduce(DataFrame.unionByName, (part.drop(_SLICE, *terms) for part in parts))
+    return reduce(DataFrame.unionByName, (per_key(part.drop(_SLICE, *terms)) for part in parts))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -214,22 +214,26 @@ def one_to_one(requests: DataFrame, violations: DataFrame) -> DataFrame:
         _matchable(violations).select(VIOLATION_ID, ACCOUNT, VIOLATION_TIME),
     )
     lead = F.when(~is_request, F.col("_violations") + 1 - F.col("_requests"))
-    swept = sweep(
+    unused = F.greatest("_highest_lead", F.lit(0))
+    turn = F.when(is_request, F.col("_requests")).otherwise(F.col("_violations") - unused)
+    sides = [REQUEST_ID, VIOLATION_ID, REQUEST_TIME, VIOLATION_TIME]
+
+    def paired(swept: DataFrame) -> DataFrame:
+        return (
+            swept.where(is_request | (lead <= unused))
+            .groupBy(ACCOUNT, turn)
+            .agg(*(F.max(name).alias(name) for name in sides))
+            .where(F.col(VIOLATION_ID).isNotNull())
+            .select(REQUEST_ID, VIOLATION_ID, ACCOUNT, REQUEST_TIME, VIOLATION_TIME)
+        )
+
+    return sweep(
         timeline,
         [ACCOUNT],
         _earliest_first(REQUEST_ID, VIOLATION_ID),
         {"_requests": running_count(is_request), "_violations": running_count(~is_request)},
         {"_highest_lead": running_max(lead)},
-    )
-    unused = F.greatest("_highest_lead", F.lit(0))
-    turn = F.when(is_request, F.col("_requests")).otherwise(F.col("_violations") - unused)
-    sides = [REQUEST_ID, VIOLATION_ID, REQUEST_TIME, VIOLATION_TIME]
-    return (
-        swept.where(is_request | (lead <= unused))
-        .groupBy(ACCOUNT, turn)
-        .agg(*(F.max(name).alias(name) for name in sides))
-        .where(F.col(VIOLATION_ID).isNotNull())
-        .select(REQUEST_ID, VIOLATION_ID, ACCOUNT, REQUEST_TIME, VIOLATION_TIME)
+        per_key=paired,
     )
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casework.operators.ordered import Copies, running_sum, sweep
-from casework.operators.timeline import count_within, days_after, days_before
-from casework.schemas import ACCOUNT, CODE_VIOLATIONS, REQUEST_ID, REQUEST_TIME
+from casework.operators.timeline import count_within, days_after, days_before, one_to_one
+from casework.schemas import ACCOUNT, CODE_VIOLATIONS, REQUEST_ID, REQUEST_TIME, VIOLATION_ID
 from tests.compare import assert_same, rows_of
 from tests.made_up import at
 from tests.plans import executed_plans, shuffled_rows
@@ -102,3 +102,32 @@ def test_spans_count_odd_rows_on_busy_and_quiet_accounts(spark, odd_rows):
         count_within(*frames(spark, requests, violations), SPANS),
         spark.createDataFrame(expected, f"{LOCATED}, before long, after long, cases long"),
     )
+
+
+def test_only_a_busy_account_is_shuffled_again_to_be_paired(spark, quiet, settings):
+    busy = frames(
+        spark,
+        [(str(n), "busy", START) for n in range(2_000, 2_500)],
+        [(n, "busy", START + timedelta(1)) for n in range(2_000, 2_500)],
+    )
+    requests, violations = (one.union(other) for one, other in zip(quiet, busy, strict=True))
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(many_tasks), shuffled_rows(spark) as shuffled:
+        pairs = rows_of(one_to_one(requests, violations).select(VIOLATION_ID, REQUEST_ID))
+    assert pairs == [(n, str(n)) for n in range(2_500)]
+    timeline, busy_pairing, slice_totals = 5_000, 1_000, 500
+    assert timeline < sum(shuffled) <= timeline + busy_pairing + slice_totals
+
+
+def test_one_to_one_pairs_odd_rows_on_busy_and_quiet_accounts(spark, odd_rows):
+    waiting, violations = (
+        sorted((time, number, account) for number, account, time in rows if account and time)
+        for rows in odd_rows
+    )
+    expected = []
+    for time, violation, account in violations:
+        if oldest := next((row for row in waiting if row[2] == account and row[0] < time), None):
+            waiting.remove(oldest)
+            expected.append((oldest[1], violation, account, oldest[0], time))
+    pairs = one_to_one(*frames(spark, *odd_rows))
+    assert_same(pairs, spark.createDataFrame(expected, pairs.schema))
