@@ -93,9 +93,12 @@ def followed_within(requests: DataFrame, violations: DataFrame, days: int) -> Da
     )
 
 
-def by_case(violations: DataFrame, key: str = ACCOUNT) -> GroupedData:
-    """Group the records that share an account and an instant, to put fewer rows on a timeline."""
-    return _matchable(violations, key).groupBy(key, VIOLATION_TIME)
+def by_case(violations: DataFrame, key: str = ACCOUNT, apart_by: Sequence[str] = ()) -> GroupedData:
+    """Group the records that share an account and an instant, to put fewer rows on a timeline.
+
+    Records that differ in one of the columns ``apart_by`` stay apart.
+    """
+    return _matchable(violations, key).groupBy(key, VIOLATION_TIME, *apart_by)
 
 
 def look_ahead(
@@ -104,6 +107,7 @@ def look_ahead(
     aggregates: Mapping[str, Running],
     keys: Sequence[str] = (ACCOUNT,),
     edges: Sequence[int] = (),
+    also_by: Mapping[str, Mapping[str, Running]] | None = None,
 ) -> DataFrame:
     """Add to every request aggregates of the violations that follow it.
 
@@ -112,6 +116,9 @@ def look_ahead(
 
     With ``edges`` they must be instants. A violation is then taken once per edge, as if it were so
     many microseconds earlier, and has that edge in the column ``_edge``, where requests have null.
+
+    ``also_by`` maps columns to further aggregates, for which that column stands in for the time.
+    Both tables must have such a column, and it must not be null in a violation that has a time.
     """
     timeline = _together(requests, _matchable(violations, keys[0]))
     order, copies = _latest_first(), None
@@ -119,8 +126,13 @@ def look_ahead(
         order = _latest_first(violation_time=shifted(VIOLATION_TIME, -F.col(_EDGE)))
         own_edges = F.when(F.col(_IS_REQUEST), F.lit([None])).otherwise(F.lit(list(edges)))
         copies = Copies(_EDGE, own_edges)
-    swept = sweep(timeline, keys, order, aggregates, copies=copies)
-    return swept.where(_IS_REQUEST).select(*requests.columns, *aggregates)
+    reordered = [
+        ([Descending(column), Descending(_IS_REQUEST)], step)
+        for column, step in (also_by or {}).items()
+    ]
+    swept = sweep(timeline, keys, order, aggregates, reordered=reordered, copies=copies)
+    further = [name for _, step in reordered for name in step]
+    return swept.where(_IS_REQUEST).select(*requests.columns, *aggregates, *further)
 
 
 def look_back(
@@ -136,11 +148,21 @@ def look_back(
 
 
 def count_later(
-    requests: DataFrame, violations: DataFrame, name: str = "violation_count", key: str = ACCOUNT
+    requests: DataFrame,
+    violations: DataFrame,
+    name: str = "violation_count",
+    key: str = ACCOUNT,
+    also_by: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add to every request the number of violations that follow it."""
-    cases = by_case(violations, key).agg(F.count("*").alias("_records"))
-    return look_ahead(requests, cases, {name: running_sum("_records")}, [key])
+    """Add to every request the number of violations that follow it.
+
+    ``also_by`` maps columns to the names of further counts, which compare that column instead of
+    the time; see ``look_ahead``.
+    """
+    records = running_sum("_records")
+    further = {column: {other: records} for column, other in (also_by or {}).items()}
+    cases = by_case(violations, key, list(further)).agg(F.count("*").alias("_records"))
+    return look_ahead(requests, cases, {name: records}, [key], also_by=further)
 
 
 def first_later(requests: DataFrame, violations: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from casework.defaults import AGENCY
 from casework.operators.ordered import Copies, running_sum, sweep
 from casework.operators.timeline import count_within, days_after, days_before, one_to_one
+from casework.plans.quality.deliveries import text_order_audit
 from casework.schemas import ACCOUNT, CODE_VIOLATIONS, REQUEST_ID, REQUEST_TIME, VIOLATION_ID
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, defined_result, rows_of
 from tests.made_up import at
 from tests.plans import executed_plans, shuffled_rows
 
@@ -131,3 +133,50 @@ def test_one_to_one_pairs_odd_rows_on_busy_and_quiet_accounts(spark, odd_rows):
             expected.append((oldest[1], violation, account, oldest[0], time))
     pairs = one_to_one(*frames(spark, *odd_rows))
     assert_same(pairs, spark.createDataFrame(expected, pairs.schema))
+
+
+def test_the_text_audit_groups_and_shuffles_once_for_both_orders(spark, tables):
+    numbers = range(2_000)
+    data_dir = tables(
+        request_feed=[(n, START, str(n), "Open", str(n), "2025-03-01", AGENCY) for n in numbers],
+        violation_feed=[(n, START, n, str(n), "2025-03-01T00:00:00Z") for n in numbers],
+        address_cache=[(str(n), str(n), START, START) for n in numbers],
+    )
+    with shuffled_rows(spark) as shuffled:
+        found = rows_of(text_order_audit(spark, data_dir))
+    assert found == sorted((str(n), str(n), 0, 1) for n in numbers)
+    first_versions, grouping, timeline = 4_000, 2_000, 4_000
+    assert sum(shuffled) == first_versions + grouping + timeline
+
+
+def test_the_text_audit_counts_odd_rows_on_busy_and_quiet_accounts(spark, tables, odd_rows):
+    draw = random.Random(12)
+    endings = ["", "T00:00:00Z", " 00:00:00", " 12:00:00", "T03:00:00+05:00", "T23:00:00-05:00"]
+    texts = [None, "", "soon", *(f"2025-03-0{day}{end}" for day in (1, 2) for end in endings)]
+    requests, violations = odd_rows
+    cache = [(account, account, START, START) for account in ["busy", "", *map(str, range(250))]]
+    data_dir = tables(
+        request_feed=[
+            (n, START, request, "Open", address, draw.choice(texts), AGENCY)
+            for n, (request, address, _) in enumerate([*requests, (None, "busy", None)])
+        ],
+        violation_feed=[
+            (n, START, violation, account, draw.choice(texts))
+            for n, (violation, account, _) in enumerate([*violations, (None, "busy", None)])
+        ],
+        address_cache=cache,
+    )
+    expected = defined_result(text_order_audit, data_dir)
+    assert {"busy"} < set(expected[ACCOUNT].to_pylist())
+    assert_same(text_order_audit(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("keys", [[ACCOUNT], []])
+def test_a_reordered_step_equals_a_second_sweep(spark, odd_rows, keys):
+    rows, _ = frames(spark, *odd_rows)
+    first = [REQUEST_TIME], {"place": running_sum(F.lit(1))}
+    second = [REQUEST_ID], {"sum": running_sum("place")}
+    assert_same(
+        sweep(rows, keys, *first, reordered=[second]),
+        sweep(sweep(rows, keys, *first), keys, *second),
+    )
