match_one_to_one: sort by the ids, not by copies of them

Symptom: Tasks that sort and pair a busy account set the job's peak memory, 92 MB on 30 MB of input.
Evidence: The sweep copied every order term into a column of its own, so each sorted row held both ids twice.
Fix: An order term that is a plain column is sorted by as it is, and Spark prunes the copy.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 526 -> 410 s, shuffle 1.10 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 386 -> 147 MB; at 6 GB of input CPU 1664 -> 1178 s, shuffle 6.62 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 78 -> 71 s, peak JVM execution memory of a task 503 -> 438 MB; with hot keys, at 1 GB of input CPU 579 -> 517 s, shuffle 1.15 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 386 -> 141 MB.

@@ -172,6 +172,11 @@ class _Ranking:
         self.falls = falls
         self.in_order = [F.desc_nulls_first(name) if falls[name] else F.asc(name) for name in terms]
         self._values = [term.value if falls[name] else term for name, term in terms.items()]
+        # A plain column is sorted by as it is, so that no copy of it takes room in the sort.
+        self.within_key = [
+            F.asc(term) if isinstance(term, str) else by_copy
+            for term, by_copy in zip(terms.values(), self.in_order, strict=True)
+        ][1:]
 
     def added_to(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *self._values).toDF(*rows.columns, *self.names)
@@ -210,7 +215,7 @@ def _swept_parts(
     busy_tasks = min(tasks, sum(map(len, cuts.values())) // _CUTS_PER_TASK + 1)
     busy = ranking.added_to(crossing.repartition(busy_tasks, *keys, _SLICE))
     for step in steps:
-        within = _within_groups(busy, [*keys, _SLICE], ranking.in_order[1:], step)
+        within = _within_groups(busy, [*keys, _SLICE], ranking.within_key, step)
         busy = crossing = _plus_carry(within, _carry(crossing, keys, step), keys, step)
     busy = busy.drop(*ranking.names)
     if not later:
@@ -226,7 +231,7 @@ def _in_place(
     ranking = _Ranking(group, order, rows.drop(_SLICE).columns)
     rows = ranking.added_to(rows)
     for step in steps:
-        rows = _within_groups(rows, group, ranking.in_order[1:], step)
+        rows = _within_groups(rows, group, ranking.within_key, step)
     return rows.drop(*ranking.names)
 
 

@@ -180,3 +180,9 @@ def test_a_reordered_step_equals_a_second_sweep(spark, odd_rows, keys):
         sweep(rows, keys, *first, reordered=[second]),
         sweep(sweep(rows, keys, *first), keys, *second),
     )
+
+
+def test_one_to_one_sorts_by_the_ids_and_not_by_copies_of_them(spark, odd_rows):
+    plan = one_to_one(*frames(spark, *odd_rows))._jdf.queryExecution().executedPlan().toString()
+    sorts = re.findall(r"Sort \[.*_tie.*", plan)
+    assert sorts and all(REQUEST_ID in sort and VIOLATION_ID in sort for sort in sorts)
